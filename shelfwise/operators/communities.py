@@ -5,51 +5,103 @@ would hand them the whole network. Modularity counts a link only beyond what the
 ends predict, so a link to a bestseller says little and a link between two small books says much.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.graph import STEPS_PER_CHECKPOINT
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import SIMILARITY_PLACES, both_ways
 from shelfwise.sources.storage import materialize
 
+# Applicants whose room differs by less than this factor are admitted in no particular order.
+ROOM_STEP = 1.1
+
 
 def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each linked book's circle, named by its least book, and how many of its links stay inside.
 
-    Every book starts as a circle of its own. In each pass all circles pick the neighbour whose
-    union with them gains most modularity, and join it if it is the larger of the two; then the
-    network is contracted. This ends when no union gains anything. A higher ``resolution`` gives
-    smaller circles.
+    Every book starts as a circle of its own. In each pass many circles join a larger neighbour,
+    and the network is contracted. Every union raises modularity and keeps the circle connected,
+    and the passes end when no such union is left. A higher ``resolution`` gives smaller circles.
     """
+    if resolution <= 0:
+        raise ValueError(f"the resolution must be above 0, got {resolution}")
     weight = F.rint(F.col("similarity") * 10**SIMILARITY_PLACES).alias("weight")
     book_arcs = both_ways(links.select("isbn1", "isbn2", weight), "circle", "neighbour")
     arcs = book_arcs = materialize(book_arcs, "arcs")
-    total_weight = arcs.agg(F.sum("weight")).first()[0] or 1.0
+    chance = resolution / (arcs.agg(F.sum("weight")).first()[0] or 1)
     members = arcs.select(F.col("circle").alias("isbn"), "circle").distinct()
-    while not (moves := materialize(_moves(arcs, resolution / total_weight), "moves")).isEmpty():
-        members = materialize(_moved(members, moves, "circle"), "members")
+    for step in count(1):
+        wishes = materialize(_wishes(arcs, chance), "wishes")
+        if wishes.isEmpty():
+            break
+        moves = materialize(_admitted(wishes), "moves")
         arcs = _moved(_moved(arcs, moves, "circle"), moves, "neighbour")
         arcs = arcs.groupBy("circle", "neighbour").agg(F.sum("weight").alias("weight"))
         arcs = materialize(arcs, "arcs")
-    return _described(members, book_arcs)
+        members = _moved(members, moves, "circle")
+        if step % STEPS_PER_CHECKPOINT == 0:
+            members = materialize(members, "members")
+    return _described(materialize(members, "members"), book_arcs)
 
 
-def _moves(arcs: DataFrame, chance: float) -> DataFrame:
-    """The circles that join a larger ``target``. A circle's volume is the weight of its arcs."""
+def _wishes(arcs: DataFrame, chance: float) -> DataFrame:
+    """The circles whose most rewarding neighbour, ``target``, is larger than they are.
+
+    A circle's ``volume`` is the weight of its arcs. ``room`` is how much the target may grow before
+    the union stops being a gain.
+    """
     volumes = arcs.groupBy("circle").agg(F.sum("weight").alias("volume"))
     options = lookup(arcs.where("circle != neighbour"), volumes, ["circle"])
     options = lookup(options, volumes.toDF("neighbour", "neighbour_volume"), ["neighbour"])
     gain = F.col("weight") - chance * (F.col("volume") * F.col("neighbour_volume"))
+
+    def stature(name: str, volume: str) -> Column:
+        # Ties go by hash: by name, a sorted chain of books would shrink by one link per pass.
+        return F.struct(
+            F.col(volume).alias("volume"), F.hash(name).alias("lot"), F.col(name).alias("name")
+        )
+
+    option = F.struct(gain.alias("gain"), stature("neighbour", "neighbour_volume").alias("target"))
+    room = F.col("best.gain") / (chance * F.col("volume"))
     return (
         options.where(gain > 0)
         .groupBy("circle", "volume")
-        .agg(F.max(F.struct(gain, "neighbour_volume", "neighbour")).alias("best"))
-        .where(
-            "best.neighbour_volume > volume"
-            " OR (best.neighbour_volume = volume AND best.neighbour > circle)"
-        )
-        .select("circle", F.col("best.neighbour").alias("target"))
+        .agg(F.max(option).alias("best"))
+        .where(F.col("best.target") > stature("circle", "volume"))
+        .select("circle", "volume", F.col("best.target.name").alias("target"), room.alias("room"))
+    )
+
+
+def _admitted(wishes: DataFrame) -> DataFrame:
+    """The wishes that come true: their target stays put, and still has room when their turn comes.
+
+    Applicants queue by falling room. A bestseller may have any number of them, so they advance in
+    lots, of which there are few; among equals, lots double in size. The very first always gets in.
+    """
+    moving = wishes.select(F.col("circle").alias("target"))
+    applicants = lookup(wishes, moving, ["target"], "left_anti").withColumns(
+        {
+            "tier": F.floor(F.log(ROOM_STEP, "room")),
+            "lot": F.floor(F.log2(F.pmod(F.xxhash64("circle"), F.lit(2**40)) + 1)),
+        }
+    )
+    key = ["target", "tier", "lot"]
+    queue = Window.partitionBy("target").orderBy(F.desc("tier"), "lot")
+    lots = applicants.groupBy(*key).agg(
+        F.sum("volume").alias("volume"),
+        F.min(F.col("room") + F.col("volume")).alias("limit"),
+        F.min("circle").alias("leader"),
+    )
+    verdicts = lots.select(
+        *key,
+        (F.sum("volume").over(queue) < F.col("limit")).alias("fits"),
+        F.first("leader").over(queue).alias("first"),
     )
+    admitted = lookup(applicants, verdicts, key).where("fits OR circle = first")
+    return admitted.select("circle", "target")
 
 
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:

@@ -78,13 +78,15 @@ def fill_sensitivity(
     repeated for the ten fill values.
     """
     rated = ratings.where(HAS_READER_AND_BOOK)
-    seed = rated.where(F.col("isbn") == isbn)
-    seed = seed.groupBy("user_id", F.col("book_rating").alias("seed_rating")).count()
-    seed = similarity.with_cohort_weight(seed, users, settings.age_range)
+    seed = (
+        similarity.with_cohort_weight(rated.where(F.col("isbn") == isbn), users, settings.age_range)
+        .groupBy("user_id", F.col("book_rating").alias("seed_rating"))
+        .agg(F.sum(F.col("n_matches") * F.col("n_matches")).alias("n"))
+    )
     counts = (
         lookup(rated.where(F.col("isbn") != isbn), seed, ["user_id"])
         .groupBy("isbn", "seed_rating", "book_rating")
-        .agg(F.expr("sum(count * n_matches * n_matches)").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     fill_values = F.explode(F.sequence(F.lit(LOWEST_SCORE), F.lit(HIGHEST_SCORE)))
     x, y = (

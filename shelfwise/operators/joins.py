@@ -28,8 +28,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution broadcasts the table if its measured size allows, and otherwise splits the
     partitions of hot keys. It splits only a join with shuffles of its own, though: not one that
     shares its partitioning with a grouping on the same key, before or after, as most lookups do.
-    Null-safe equality partitions by other expressions than the bare key, so this join never
-    shares. It also means that a null key matches a null key.
+    Null-safe equality partitions by other expressions than the bare key, so this join shares only
+    with a second lookup on the same keys directly next to it, which callers therefore avoid. It
+    also means that a null key matches a null key.
     """
     aliases = {key: f"_looked_up_{key}" for key in keys}
     match = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -55,6 +56,7 @@ def tiled_join(
         bands = {name: F.coalesce(f"{name}s", F.lit(1)) for name in (own, other)}
         return (
             side.join(grids, list(keys), "left")
+            .where(bands[other] > 0)
             .withColumn(own, F.pmod(scatter, bands[own]).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), bands[other] - 1)))
             .drop("_left_bands", "_right_bands")
@@ -67,14 +69,14 @@ def tiled_join(
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
-    """The keys whose output exceeds one tile, with the number of bands for either side."""
+    """The keys that exceed one tile, with the number of bands for either side; 0 if it is empty."""
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
     sizes = sides.groupBy(*keys).agg(
         F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
     )
-    output_rows = F.col("left").cast("double") * F.col("right")
+    work = (F.col("left") + 1.0) * (F.col("right") + 1.0)
     bands = [
         F.least(F.ceil(F.col(side) / tile_rows), F.lit(MAX_BANDS))
         .cast("int")
@@ -82,8 +84,8 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: in
         for side in ("left", "right")
     ]
     return (
-        sizes.where(output_rows > tile_rows**2)
-        .orderBy(output_rows.desc(), *keys)
+        sizes.where(F.greatest("left", "right") > tile_rows)
+        .orderBy(work.desc(), *keys)
         .limit(MAX_SPLIT_KEYS)
         .select(*keys, *bands)
     )

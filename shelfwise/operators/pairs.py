@@ -43,11 +43,13 @@ PAIR_SUMS = {
 ACTIVE_FROM = 16
 
 
-def to_entries(ratings: DataFrame, item: str = "isbn") -> DataFrame:
-    """Fold each reader's ratings of an item into one entry."""
-    score = F.col("book_rating").cast("double")
-    return ratings.groupBy("user_id", item).agg(
-        F.count("*").alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares")
+def to_entries(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Fold each reader's ratings of a book into one entry. Each rating counts ``weight`` times."""
+    score, weight = F.col("book_rating").cast("double"), F.lit(weight)
+    return ratings.groupBy("user_id", "isbn").agg(
+        F.sum(weight).alias("n"),
+        F.sum(weight * score).alias("total"),
+        F.sum(weight * score * score).alias("squares"),
     )
 
 

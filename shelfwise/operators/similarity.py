@@ -61,8 +61,8 @@ def cohort_entries(
     ratings: DataFrame, users: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The entries of the positive ratings that the readers of one age range gave, stored."""
-    entries = with_cohort_weight(to_entries(positive(ratings, settings)), users, settings.age_range)
-    return materialize(times(entries, F.col("n_matches")).drop("n_matches"), "entries")
+    weighted = with_cohort_weight(positive(ratings, settings), users, settings.age_range)
+    return materialize(to_entries(weighted, F.col("n_matches")), "entries")
 
 
 def all_pairs(
@@ -112,10 +112,9 @@ def neighbours(
     work is therefore linear in the ratings, and no other pairs are formed.
     """
     kept = positive(ratings, settings)
-    seed = to_entries(kept.where(F.col("isbn") == isbn)).drop("isbn")
-    seed = with_cohort_weight(seed, users, settings.age_range)
+    seed = with_cohort_weight(kept.where(F.col("isbn") == isbn), users, settings.age_range)
     # A reader who is listed twice has both ratings of every pair twice.
-    seed = times(seed, F.col("n_matches") * F.col("n_matches"))
+    seed = to_entries(seed, F.col("n_matches") * F.col("n_matches")).drop("isbn")
     sums = (
         lookup(kept.where(F.col("isbn") != isbn), seed, ["user_id"])
         .groupBy("isbn")

@@ -69,7 +69,7 @@ def recommendation_lines(seed: DataFrame, recommendations: DataFrame) -> DataFra
         _clause(", %s", "publisher"),
         _clause(", %d", "year_of_publication"),
         _clause(": similarity %.4f", "similarity"),
-        _clause(" over %d pairs of ratings", "pairs_num"),
+        _clause(", pairs of ratings %d", "pairs_num"),
     )
     entries = recommendations.select(
         F.col("place").alias("line_no"), "isbn", entry.alias("line_text")

@@ -11,7 +11,7 @@ SELECT user_id, age_range
 FROM book_users, (VALUES (1, 1, 20), (2, 21, 40), (3, 41, 200)) ranges(age_range, youngest, oldest)
 WHERE age = 'NULL' OR (
     regexp_full_match(age, ' *[+-]?[0-9]+(\.[0-9]+)? *')
-    AND trunc(TRY_CAST(age AS DOUBLE)) BETWEEN youngest AND oldest
+    AND trunc(TRY_CAST(age AS DECIMAL(38, 30))) BETWEEN youngest AND oldest
 )"""
 
 

@@ -91,16 +91,6 @@ def _best_regions(sums: DataFrame) -> DataFrame:
     return with_best_region(sums.select("genre", "n_listings", *figures))
 
 
-def train_scoring_model(sales: DataFrame, folder: Folder) -> Folder:
-    """Fit the forest on all usable listings and save it as ``<folder>/model``, unless it is there."""
-    model = folder / "model"
-    if not model.exists():
-        attempt = new_attempt(folder)
-        SalesModels.fit(usable(sales), {"forest": forest}).save(attempt)
-        attempt.rename_to(model)
-    return model
-
-
 class SalesScoring(FeedJob):
     """Predicted sales for each report, once however often it is delivered, from a saved model.
 
@@ -111,6 +101,16 @@ class SalesScoring(FeedJob):
         super().__init__(folder)
         self.models = SalesModels.load(model)
 
+    @classmethod
+    def trained_on(cls, folder: Folder, sales: DataFrame) -> "SalesScoring":
+        """The job for the forest in ``<folder>/model``, fitted and saved first if it is absent."""
+        model = folder / "model"
+        if not model.exists():
+            attempt = new_attempt(folder)
+            SalesModels.fit(usable(sales), {"forest": forest}).save(attempt)
+            attempt.rename_to(model)
+        return cls(folder, model)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         columns = ["update_id", "sales_rank", "global_sales", *ATTRIBUTES]
         return with_global_sales(stream).select(*columns).dropDuplicates(["update_id"])

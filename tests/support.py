@@ -2,7 +2,8 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -98,3 +99,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Assert that the result is what the statement gives on the same tables."""
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+def stored_rows(table: Path) -> list[dict]:
+    """The rows of a Parquet table in the order of its files."""
+    return [row for part in sorted(table.glob("part-*")) for row in pq.read_table(part).to_pylist()]
+
+
+def stored_lines(report: Path) -> list[str]:
+    """The lines of a text report in the order of its files."""
+    return "".join(part.read_text("utf-8") for part in sorted(report.glob("part-*"))).splitlines()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
