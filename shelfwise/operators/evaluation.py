@@ -17,6 +17,7 @@ from shelfwise.operators.ratings import (
     DEFAULTS,
     HAS_READER_AND_BOOK,
     Settings,
+    cohort,
     likes,
 )
 from shelfwise.operators.recommend import top_neighbours
@@ -79,7 +80,7 @@ def fill_sensitivity(
     """
     rated = ratings.where(HAS_READER_AND_BOOK)
     seed = (
-        similarity.with_cohort_weight(rated.where(F.col("isbn") == isbn), users, settings.age_range)
+        cohort(rated.where(F.col("isbn") == isbn), users, settings.age_range)
         .groupBy("user_id", F.col("book_rating").alias("seed_rating"))
         .agg(F.sum(F.col("n_matches") * F.col("n_matches")).alias("n"))
     )

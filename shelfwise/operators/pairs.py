@@ -219,19 +219,27 @@ def _renamed_moments(prefix: str) -> list[Column]:
     return [F.col(moment).alias(f"{prefix}_{moment}") for moment in MOMENTS]
 
 
-def rating_pairs(ratings: DataFrame) -> DataFrame:
+def rating_pairs(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
     """List every two ratings that one reader gave to different books, the lesser book first.
 
-    The output itself is quadratic in a reader's ratings; it is spread over tiles. To score pairs
-    of books, use :class:`Pairing`, which does without this list.
+    Each rating counts ``weight`` times. The output itself is quadratic in a reader's ratings; it
+    is spread over tiles. To score pairs of books, use :class:`Pairing`, which does without it.
     """
-    stored = materialize(ratings.select("user_id", "isbn", "book_rating"), "ratings")
-    sides = [stored.toDF("user_id", f"isbn{side}", f"rating{side}") for side in "12"]
-    return (
-        tiled_join(*sides, ["user_id"])
-        .where("isbn1 < isbn2")
-        .select("isbn1", "isbn2", "rating1", "rating2", "user_id")
-    )
+    columns = ["user_id", "isbn", "book_rating"]
+    counts = ratings.groupBy(*columns).agg(F.sum(F.lit(weight)).alias("n"))
+    # n equal ratings travel as sqrt(n) bundles: enough to spread, too few to meet quadratically.
+    n_bundles = F.ceil(F.sqrt("n"))
+    bundles = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
+    copies = F.floor((F.col("n") + F.col("bundle")) / n_bundles).alias("copies")
+    stored = materialize(bundles.select(*columns, "bundle", copies), "ratings")
+    sides = [
+        stored.toDF("user_id", *(f"{name}{side}" for name in ("isbn", "rating", "bundle", "copies")))
+        for side in "12"
+    ]
+    pairs = tiled_join(*sides, ["user_id"]).where("isbn1 < isbn2")
+    for side in "12":
+        pairs = pairs.withColumn(f"copy{side}", F.explode(F.sequence(F.lit(1), f"copies{side}")))
+    return pairs.select("isbn1", "isbn2", "rating1", "rating2", "user_id")
 
 
 def reader_load(entries: DataFrame) -> DataFrame:

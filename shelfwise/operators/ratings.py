@@ -84,14 +84,17 @@ def cohort_weights(users: DataFrame, age_ranges: Iterable[int] = AGE_RANGES) ->
     return members.groupBy("user_id", "age_range").agg(F.count("*").alias("n_matches"))
 
 
-def cohort(ratings: DataFrame, users: DataFrame, age_range: int) -> DataFrame:
-    """The ratings of one age range, each once per matching row of its reader.
+def cohort(ratings: DataFrame, users: DataFrame | None, age_range: int) -> DataFrame:
+    """The ratings of one age range. Each counts ``n_matches`` times: once per row of its reader.
 
-    Readers that ``users`` lacks drop out. A number that names no range keeps all ratings.
+    Readers that ``users`` lacks drop out. A number that names no range keeps every rating once,
+    and needs no ``users``.
     """
     if age_range not in AGE_RANGES:
-        return ratings
-    return lookup(ratings, memberships(users, [age_range]).drop("age_range"), ["user_id"])
+        return ratings.withColumn("n_matches", F.lit(1).cast("long"))
+    if users is None:
+        raise ValueError(f"age range {age_range} needs the table of readers")
+    return lookup(ratings, cohort_weights(users, [age_range]).drop("age_range"), ["user_id"])
 
 
 def all_cohorts(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import round_ratio
-from shelfwise.functions.ratings import AGE_RANGES
 from shelfwise.operators import catalog
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.pairs import (
@@ -24,7 +23,7 @@ from shelfwise.operators.pairs import (
 from shelfwise.operators.ratings import (
     DEFAULTS,
     Settings,
-    cohort_weights,
+    cohort,
     positive,
     real_scores,
     weigh_by_cohort,
@@ -48,20 +47,11 @@ def recommendable(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return scored.where(alike & (F.col("pairs_num") >= settings.min_pairs))
 
 
-def with_cohort_weight(rows: DataFrame, users: DataFrame | None, age_range: int) -> DataFrame:
-    """The rows of the range's readers, with ``n_matches``, the number of times that each counts."""
-    if age_range not in AGE_RANGES:
-        return rows.withColumn("n_matches", F.lit(1).cast("long"))
-    if users is None:
-        raise ValueError(f"age range {age_range} needs the table of readers")
-    return lookup(rows, cohort_weights(users, [age_range]).drop("age_range"), ["user_id"])
-
-
 def cohort_entries(
     ratings: DataFrame, users: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The entries of the positive ratings that the readers of one age range gave, stored."""
-    weighted = with_cohort_weight(positive(ratings, settings), users, settings.age_range)
+    weighted = cohort(positive(ratings, settings), users, settings.age_range)
     return materialize(to_entries(weighted, F.col("n_matches")), "entries")
 
 
@@ -112,7 +102,7 @@ def neighbours(
     work is therefore linear in the ratings, and no other pairs are formed.
     """
     kept = positive(ratings, settings)
-    seed = with_cohort_weight(kept.where(F.col("isbn") == isbn), users, settings.age_range)
+    seed = cohort(kept.where(F.col("isbn") == isbn), users, settings.age_range)
     # A reader who is listed twice has both ratings of every pair twice.
     seed = to_entries(seed, F.col("n_matches") * F.col("n_matches")).drop("isbn")
     sums = (

@@ -10,7 +10,7 @@ from shelfwise.operators.ratings import DEFAULTS, Settings, cohort_weights, posi
 from shelfwise.sources.journal import Batch, append_partitions
 from shelfwise.sources.storage import Folder, materialize
 from shelfwise.sources.tables import RATING_COLUMNS
-from shelfwise.streaming.feeds import FeedJob
+from shelfwise.streaming.feeds import FeedJob, first_deliveries
 
 
 class DailyRatings(FeedJob):
@@ -19,7 +19,7 @@ class DailyRatings(FeedJob):
     An event that arrived more than ``max_delay`` after it happened goes to the table
     ``late_events`` instead. That is judged from its own two timestamps, not from a watermark, so
     batch boundaries do not matter. The watermark follows ``arrived_at`` and only bounds how long
-    ids are remembered: the stream must be in order of arrival to within ``max_disorder``.
+    events are remembered: the stream must be in order of arrival to within ``max_disorder``.
     """
 
     def __init__(self, folder: Folder, max_delay: str = "24 hours", max_disorder: str = "2 days"):
@@ -28,12 +28,8 @@ class DailyRatings(FeedJob):
         self.max_disorder = max_disorder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.withColumn("received", F.col("arrived_at").cast("timestamp"))
-            .withWatermark("received", self.max_disorder)
-            .dropDuplicates(["event_id", "received"])
-            .drop("received")
-        )
+        timed = stream.withColumn("received", F.col("arrived_at").cast("timestamp"))
+        return first_deliveries(timed.withWatermark("received", self.max_disorder)).drop("received")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         late = F.expr(f"arrived_at > rated_at + INTERVAL {self.max_delay}")
@@ -63,8 +59,8 @@ class DailyRatings(FeedJob):
 class CohortRouting(FeedJob):
     """Positive ratings, zeros filled, appended to ``cohorts/age_range=<n>`` for their reader.
 
-    A copy of an event may come at any time, so all ids are remembered; at scale that needs a state
-    store on disk, such as RocksDB.
+    A copy of an event may come at any time, so all events are remembered; at scale that needs a
+    state store on disk, such as RocksDB.
     """
 
     _SCHEMA = (
@@ -80,7 +76,7 @@ class CohortRouting(FeedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         given = positive(stream.where("NOT withdrawn"), self.settings)
-        return given.select("event_id", *RATING_COLUMNS).dropDuplicates(["event_id"])
+        return first_deliveries(given.select("event_id", *RATING_COLUMNS))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         routed = lookup(rows, self.weights, ["user_id"])

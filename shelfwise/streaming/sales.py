@@ -11,7 +11,7 @@ from shelfwise.operators.pairs import add_up
 from shelfwise.operators.sales import best_year_first, with_best_region, with_global_sales
 from shelfwise.sources.journal import Batch, new_attempt
 from shelfwise.sources.storage import Folder
-from shelfwise.streaming.feeds import FeedJob
+from shelfwise.streaming.feeds import FeedJob, first_deliveries
 from shelfwise.streaming.merges import keyless
 
 
@@ -113,7 +113,7 @@ class SalesScoring(FeedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         columns = ["update_id", "sales_rank", "global_sales", *ATTRIBUTES]
-        return with_global_sales(stream).select(*columns).dropDuplicates(["update_id"])
+        return first_deliveries(with_global_sales(stream).select(*columns))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         scored = self.models.predict(rows).withColumnRenamed("forest_prediction", "prediction")
