@@ -18,6 +18,7 @@ from shelfwise.errors import NothingToScoreError
 from shelfwise.jobs.sales_prediction import predict_sales
 from shelfwise.operators import sales as reports
 from shelfwise.operators import wording
+from shelfwise.session import run_together
 from shelfwise.sources import delivery
 from shelfwise.sources.storage import Folder, output_folder
 
@@ -33,12 +34,16 @@ def sales_analysis_job(
     output = output_folder(spark, output_dir)
     lines = delivery.read_delivery(spark, input_dir, delivery.SALES)
     sales = delivery.load(lines, delivery.SALES, output / "load")
-    sections = _write_reports(sales, output)
+    steps = [_write_reports, _write_predictions]
+    sections, _ = run_together(spark, lambda step: step(sales, output), steps)
+    return _overview(sections)
+
+
+def _write_predictions(sales: DataFrame, output: Folder) -> None:
     try:
         predict_sales(sales, output)
     except NothingToScoreError as error:
-        log.warning("the reports are written, but no model: %s", error)
-    return _overview(sections)
+        log.warning("there will be reports, but no model: %s", error)
 
 
 def _write_reports(sales: DataFrame, output: Folder) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import DEFAULT_SEED, TRAINING_SHARE, in_training
@@ -56,7 +56,7 @@ def is_scorable() -> Column:
     return _all_present([f"{attribute}_index" for attribute in ATTRIBUTES])
 
 
-def _by_label(rows: DataFrame):
+def _by_label(rows: DataFrame) -> GroupedData:
     stacked = rows.unpivot("global_sales", list(ATTRIBUTES), "attribute", "label")
     return stacked.groupBy("attribute", "label")
 
@@ -106,7 +106,7 @@ class LabelEncoding:
         return {name: range(end - width, end) for name, width, end in zip(ATTRIBUTES, widths, ends)}
 
     def index(self, rows: DataFrame) -> DataFrame:
-        """Add ``<attribute>_index`` and the label's ``<attribute>_mean``; null for unseen labels."""
+        """Add each label's ``<attribute>_index`` and ``<attribute>_mean``; null if it is unseen."""
         mean = F.col("units") / MILLION / F.col("n_rows")
         for attribute in ATTRIBUTES:
             own = self.labels.where(F.col("attribute") == attribute)
@@ -207,4 +207,5 @@ def attribute_effects(sales: DataFrame) -> DataFrame:
             F.when(share > 1, 1.0).otherwise(share).alias("explained_share"),
         )
 
-    return labels.agg(F.array(*map(effect, ATTRIBUTES)).alias("effects")).select(F.inline("effects"))
+    effects = F.array(*map(effect, ATTRIBUTES)).alias("effects")
+    return labels.agg(effects).select(F.inline("effects"))

@@ -57,7 +57,7 @@ def boosted(examples: DataFrame, max_depth: int = 5, seed: int = DEFAULT_SEED) -
 
 
 def ridge(examples: DataFrame, penalty: float = 0.001) -> Transformer:
-    """The linear model with the least mean squared error plus ``penalty`` times its squared weights.
+    """The linear model that minimises mean squared error plus ``penalty`` times squared weights.
 
     Spark divides the penalty by the standard deviation of the target, so it is multiplied by that
     here: by the population value for the normal equations, by the unbiased one for L-BFGS.

@@ -28,7 +28,7 @@ def _frequent_pairs(likes: DataFrame, min_readers: int) -> DataFrame:
 
 
 def association_rules(likes: DataFrame, min_readers: int = 10) -> DataFrame:
-    """For fans of ``seed_isbn``: the share who also like ``isbn``, and its lift over all readers."""
+    """For fans of ``seed_isbn``: the share who also like ``isbn``, and its lift over chance."""
     likes = materialize(likes, "likes")
     directions = [
         F.struct(F.col(seed).alias("seed"), F.col(other).alias("other"))

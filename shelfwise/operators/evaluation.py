@@ -113,7 +113,7 @@ def fill_sensitivity(
 def holdout_hits(ratings: DataFrame, settings: Settings = ANY_AGE) -> DataFrame:
     """Hide a fifth of the liked books, and see which the neighbours of the others lead back to.
 
-    ``n_known`` counts the reader's remaining books, ``n_sources`` those that lead to the hidden one.
+    ``n_known`` counts the reader's other books, ``n_sources`` those that lead to the hidden one.
     """
     visible = in_training("user_id", "isbn")
     known = similarity.cohort_entries(ratings.where(visible), None, settings)

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.grouping import with_group_size
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import both_ways
 from shelfwise.sources.storage import materialize, scratch_folder
@@ -22,11 +23,6 @@ def _only_book(links: DataFrame, isbn: str) -> DataFrame:
     return links.sparkSession.range(1, numPartitions=1).select(F.lit(isbn).alias("isbn"))
 
 
-def with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
-    """Add the number of rows that share each row's ``group``."""
-    return lookup(members, members.groupBy(group).agg(F.count("*").alias(name)), [group])
-
-
 def clusters(links: DataFrame) -> DataFrame:
     """The connected components, each named by its least book.
 
@@ -104,8 +100,8 @@ def random_walk(links: DataFrame, isbn: str, restart: float = 0.15, steps: int =
         return scores
     jump = scores.withColumn("score", F.lit(float(restart)))
     for step in range(1, steps + 1):
-        flow = lookup(moves, scores, ["isbn"]).selectExpr("target AS isbn", "score * chance AS score")
-        scores = flow.union(jump).groupBy("isbn").agg(F.sum("score").alias("score"))
+        flow = lookup(moves, scores, ["isbn"]).selectExpr("target", "score * chance")
+        scores = jump.union(flow).groupBy("isbn").agg(F.sum("score").alias("score"))
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
     return scores.where("score > 0")

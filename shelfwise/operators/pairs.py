@@ -17,7 +17,7 @@ a result:
 * What remains of a large reader is cut into tiles that run in different tasks.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,13 +82,6 @@ def summed_products(first: Column, second: Column) -> list[Column]:
     return [F.sum(first[x] * second[y]).alias(name) for name, (x, y) in PAIR_SUMS.items()]
 
 
-def add_up(rows: DataFrame, measures: Collection[str]) -> DataFrame:
-    """Sum the given measures over the rows that agree in all other columns."""
-    key = [name for name in rows.columns if name not in measures]
-    sums = [F.sum(name).alias(name) for name in rows.columns if name in measures]
-    return rows.groupBy(*key).agg(*sums)
-
-
 @dataclass(frozen=True)
 class Pairing:
     """Finds the pairs of items with at least ``min_pairs`` pairs of ratings, and their sums.
@@ -129,7 +122,7 @@ class Pairing:
         return self.settle(self.candidates(self.partial_sums(marked, marked)), held)
 
     def hold_back(self, offers: DataFrame) -> DataFrame:
-        """The entries that each item holds back: by falling ``activity``, while the budget lasts."""
+        """The entries that each item holds back: by falling ``activity``, within the budget."""
         item = [*self.within, self.item]
         order = [F.desc("activity"), "user_id"]
         cost = F.pow("n", 2)
@@ -232,10 +225,8 @@ def rating_pairs(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
     bundles = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
     copies = F.floor((F.col("n") + F.col("bundle")) / n_bundles).alias("copies")
     stored = materialize(bundles.select(*columns, "bundle", copies), "ratings")
-    sides = [
-        stored.toDF("user_id", *(f"{name}{side}" for name in ("isbn", "rating", "bundle", "copies")))
-        for side in "12"
-    ]
+    names = ["isbn", "rating", "bundle", "copies"]
+    sides = [stored.toDF("user_id", *(name + side for name in names)) for side in "12"]
     pairs = tiled_join(*sides, ["user_id"]).where("isbn1 < isbn2")
     for side in "12":
         pairs = pairs.withColumn(f"copy{side}", F.explode(F.sequence(F.lit(1), f"copies{side}")))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from shelfwise.errors import BadRequestError
 from shelfwise.functions.numbers import INTEGER_PATTERN, matches
 from shelfwise.functions.ratings import AGE_RANGES, ALL_AGES
+from shelfwise.operators.grouping import add_up
 from shelfwise.operators.joins import lookup, tiled_join
 from shelfwise.operators.pairs import (
     MOMENTS,
     PAIR_SUMS,
     active_readers,
-    add_up,
     summed_products,
     times,
     to_entries,

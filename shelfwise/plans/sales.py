@@ -37,7 +37,7 @@ def genre_best_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_platform_best_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the best region of each genre on each platform, sorted by genre, and count the groups."""
+    """Find each genre's best region on each platform, sorted by genre, and count the groups."""
     cells = materialize(sales.best_regions(_chart(spark, data_dir), "genre", "platform"), "cells")
     counted = cells.withColumn("n_groups", sales.count_groups(cells).scalar())
     return counted.orderBy("genre", "platform")

@@ -78,18 +78,18 @@ def read_delivery(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Per file: its first line that is not blank, if any, and the number of its last line."""
+    """Per file: ``header``, its first line that is not blank, and its number, ``skip_to``."""
     filled = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
     return lines.groupBy("file_name", "dataset").agg(
         F.min_by("line_text", filled).alias("header"),
-        F.min(filled).alias("header_line"),
+        F.min(filled).alias("skip_to"),
         F.max("line_no").alias("last_line"),
     )
 
 
 def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     filled = lines.where(~is_blank(F.col("line_text")))
-    return lookup(filled, files.drop("dataset"), ["file_name"]).where("line_no > header_line")
+    return lookup(filled, files.drop("dataset"), ["file_name"]).where("line_no > skip_to")
 
 
 def _computed_once(value: Column) -> Column:
@@ -152,33 +152,40 @@ def parse_lines(lines: DataFrame, files: DataFrame, layout: Layout) -> DataFrame
 def load(lines: DataFrame, layout: Layout, folder: Folder) -> DataFrame:
     """Load one dataset into the journal at ``folder``, and return all rows loaded so far.
 
-    The journal gets three tables: the typed ``rows``, the ``rejected`` lines with their reasons,
-    and the ``files`` seen, with the columns they lack. A rerun takes only new files and the lines
-    that known files have gained, so no line is loaded twice.
+    The journal gets three tables: the typed ``rows``; the ``rejected`` ones, which alone have a
+    ``reason`` and their ``line_text``; and the ``files`` seen, with the columns they lack. A rerun
+    takes only new files and the lines that known files have gained, so no line is loaded twice.
     """
     journal = Journal(folder)
-    files = bind_headers(lines, layout)
+    columns = ["file_name", "line_no", *layout.schema.names]
     seen = journal.find("files")
-    if seen is None:
-        files = files.withColumn("loaded_before", F.lit(None).cast("long"))
-    else:
-        progress = seen.groupBy("file_name").agg(F.max("last_line").alias("loaded_before"))
-        files = files.join(progress, "file_name", "left").where(_is_new("last_line"))
+    files = _with_unread_lines(bind_headers(lines, layout), seen)
     if seen is None or not files.isEmpty():
         with journal.commit(journal.next_batch_id()) as batch:
             files = batch.add("files", files)
             _log_refused(files)
-            resumed = files.withColumn("header_line", F.greatest("header_line", "loaded_before"))
-            parsed = parse_lines(lines, resumed, layout)
-            key = ["file_name", "line_no"]
-            batch.add("rows", parsed.where("reason IS NULL").select(*key, *layout.schema.names))
-            rejected = parsed.where("reason IS NOT NULL").select(*key, "reason", "line_text")
-            batch.add("rejected", rejected)
-    return journal.read("rows")
-
-
-def _is_new(line_no: str) -> Column:
-    return F.isnull("loaded_before") | (F.col(line_no) > F.col("loaded_before"))
+            faulty = F.isnotnull("reason")
+            routed = parse_lines(lines, files, layout).select(
+                *columns,
+                "reason",
+                F.when(faulty, F.col("line_text")).alias("line_text"),
+                F.when(faulty, "rejected").otherwise("rows").alias("table"),
+            )
+            batch.distribute(routed, "table", ["rows", "rejected"])
+    return journal.read("rows").select(*columns)
+
+
+def _with_unread_lines(files: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The files that are new or have grown, with ``skip_to`` moved past what is already loaded."""
+    if seen is None:
+        return files
+    progress = seen.groupBy("file_name").agg(F.max("last_line").alias("loaded_to"))
+    return (
+        files.join(progress, "file_name", "left")
+        .where("loaded_to IS NULL OR loaded_to < last_line")
+        .withColumn("skip_to", F.greatest("skip_to", "loaded_to"))
+        .drop("loaded_to")
+    )
 
 
 def _log_refused(files: DataFrame) -> None:

@@ -17,7 +17,8 @@ from shelfwise.streaming.feeds import FeedJob
 def keyless(changes: DataFrame, *key: str) -> DataFrame:
     """The changes that cannot be applied for want of a key, with the ``reason``."""
     lacking = F.concat_ws(" and ", *(F.when(F.isnull(name), name) for name in key))
-    return changes.where(lacking != "").distinct().withColumn("reason", F.concat(F.lit("no "), lacking))
+    reason = F.concat(F.lit("no "), lacking)
+    return changes.where(lacking != "").distinct().withColumn("reason", reason)
 
 
 class RatingMerge(FeedJob):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ratings import UNSCORED, is_score
+from shelfwise.operators.grouping import add_up
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.pairs import add_up
 from shelfwise.operators.ratings import DEFAULTS, Settings, cohort_weights, positive
 from shelfwise.sources.journal import Batch, append_partitions
 from shelfwise.sources.storage import Folder, materialize

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.sales import ATTRIBUTES, REGIONS, sum_sales, to_millions, to_units
 from shelfwise.ml.features import usable
 from shelfwise.ml.regression import SalesModels, forest
+from shelfwise.operators.grouping import add_up
 from shelfwise.operators.merge import latest_reports
-from shelfwise.operators.pairs import add_up
 from shelfwise.operators.sales import best_year_first, with_best_region, with_global_sales
 from shelfwise.sources.journal import Batch, new_attempt
 from shelfwise.sources.storage import Folder

@@ -18,6 +18,7 @@ AGES = [
     *[" 30 ", "+22", "20.5", "40.9", "20.99999999999999999999", "0.5", "030"],
     *["0", "-3", "201", "30s", "3e1", "30.", "null", " NULL", "", "99999999999", None],
 ]
+YEARS = [*["2008"] * 5, "2007", "2009", "1979", "2017", "N/A", "20081", "٢٠٠٨", None]
 START = datetime(2024, 3, 4)
 
 
@@ -65,7 +66,7 @@ def _listing(chance: random.Random, rank: int | None) -> tuple:
         rank,
         chance.choice([*(f"Title {n}" for n in range(25)), 'A, "B"', "100%s", None]),
         platform,
-        chance.choice([*["2008"] * 5, "2007", "2009", "1979", "2017", "N/A", "20081", "٢٠٠٨", None]),
+        chance.choice(YEARS),
         chance.choice([*["Quest"] * 3, "quest", "", *WIDE_LETTERS, None]),
         chance.choice([*["Acme"] * 5, "N/A", "Beta", f"Rare {rank}", None]),
         *([None] * 4 if platform == "Mute" else figures),

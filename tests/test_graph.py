@@ -22,7 +22,8 @@ def links_of(spark, pairs, weights=None):
 def test_clusters_follow_long_chains_and_hubs(spark):
     names = [f"{number:03d}" for number in range(300)]
     random.Random(3).shuffle(names)
-    chain, ordered_chain, star, couple = names[:120], sorted(names[120:200]), names[200:298], names[298:]
+    chain, ordered_chain = names[:120], sorted(names[120:200])
+    star, couple = names[200:298], names[298:]
     pairs = [*pairwise(chain), *pairwise(ordered_chain), tuple(couple)]
     pairs += [(star[0], leaf) for leaf in star[1:]]
     degrees = Counter(book for pair in pairs for book in pair)
@@ -43,7 +44,8 @@ def test_hops_take_the_shortest_way_via_the_least_book(spark):
 
 
 def test_walk_equals_repeated_matrix_products(spark):
-    pairs, weights, books = ["ab", "ac", "bc", "cd", "de", "ef", "fg"], [1, 2, 3, 1, 2, 1, 1], "abcdefg"
+    books = "abcdefg"
+    pairs, weights = ["ab", "ac", "bc", "cd", "de", "ef", "fg"], [1, 2, 3, 1, 2, 1, 1]
     matrix = np.zeros((7, 7))
     for (first, second), weight in zip(pairs, weights):
         matrix[books.index(first), books.index(second)] = weight
@@ -76,7 +78,8 @@ def test_circles_stay_apart_although_a_bestseller_links_them_all(spark):
 def test_circles_of_the_sample_are_connected_and_modular(spark):
     data_dir = sample_dir("sf0.01")
     circle = {row.isbn: row.community_isbn for row in book_communities(spark, data_dir).collect()}
-    links = [(row["isbn1"], row["isbn2"]) for row in run_sql(data_dir, LINKS_OF_ALL_AGES).to_pylist()]
+    ends = run_sql(data_dir, LINKS_OF_ALL_AGES).to_pydict()
+    links = list(zip(ends["isbn1"], ends["isbn2"]))
     assert set(circle) == {book for link in links for book in link}
 
     inner = [link for link in links if circle[link[0]] == circle[link[1]]]

@@ -42,7 +42,8 @@ def test_sales_command_writes_reports_and_models(spark, tmp_path):
         "That year's best seller was \"Game, Part 60\" on P0, from Pub.",
         "The chart has 4 combinations of genre and platform.",
     ]
-    assert [row["genre"] for row in stored_rows(output / "genre_platforms")] == "G0 G1 G2 G3".split()
+    cells = stored_rows(output / "genre_platforms")
+    assert [row["genre"] for row in cells] == ["G0", "G1", "G2", "G3"]
     assert [row["platform"] for row in stored_rows(output / "platforms")] == ["P0", "P1"]
     errors = stored_rows(output / "model_errors")
     assert {row["model_name"] for row in errors} == {"forest", "boosted"}
@@ -52,7 +53,8 @@ def test_sales_command_writes_reports_and_models(spark, tmp_path):
 def test_sales_reports_are_delivered_even_without_a_model(spark, tmp_path, caplog):
     write_lines(tmp_path / "sales" / "one.csv", [SALES_HEADER, "1,Alpha,P,2006,,Pub,1,2,0,0"])
     overview = sales_analysis_job(spark, str(tmp_path)).select("section", "units")
-    assert dict(overview.collect()) == {"best_year": 3, "genre": 2, "genre_platform": 2, "platform": 2}
+    expected = {"best_year": 3, "genre": 2, "genre_platform": 2, "platform": 2}
+    assert dict(overview.collect()) == expected
     assert "no row can be scored" in caplog.text
 
 
@@ -96,6 +98,7 @@ def test_follow_command_drains_a_folder_of_files(spark, awkward_dir, tmp_path, f
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     shutil.copy(f"{awkward_dir}/game_sales_feed.parquet", inbox)
-    assert cli.main(["follow", "listing-merge", str(inbox), folder.path, "--tables", awkward_dir]) == 0
+    command = ["follow", "listing-merge", str(inbox), folder.path, "--tables", awkward_dir]
+    assert cli.main(command) == 0
     (published,) = folder.glob("published/*")
     assert_matches_sql(spark.read.parquet(published), awkward_dir, feeds_sql.MERGE_SALES_FEED)

@@ -32,7 +32,8 @@ def planted_dir(tmp_path_factory):
         total = {"Hit": 3, "Mid": 1}.get(genre, 0) + 0.6 * (platform == "P") + chance.random()
         publisher = chance.choice([*"ABC" * 30, f"Rare {rank}"])
         labels = platform, chance.choice(["2001", "2002", "N/A"]), genre, publisher
-        listings.append((rank, None, *labels, round(total, 2), 0.0, 0.0, 0.0 if rank % 50 else None))
+        figures = round(total, 2), 0.0, 0.0, 0.0 if rank % 50 else None
+        listings.append((rank, None, *labels, *figures))
     return write_tables(tmp_path_factory.mktemp("planted"), game_sales=listings)
 
 
@@ -66,8 +67,8 @@ def test_job_delivers_the_model_with_the_lower_error(spark, planted_dir, tmp_pat
     predictions = sales_prediction_job(spark, planted_dir, str(tmp_path))
     errors = {row["model_name"]: row for row in stored_rows(tmp_path / "model_errors")}
     for name, row in errors.items():
-        judge = RegressionEvaluator(labelCol="global_sales", predictionCol=f"{name}_prediction")
-        assert row["rmse"] == pytest.approx(judge.evaluate(predictions))
+        evaluator = RegressionEvaluator(labelCol="global_sales", predictionCol=f"{name}_prediction")
+        assert row["rmse"] == pytest.approx(evaluator.evaluate(predictions))
         assert row["rmse"] < 0.5 * row["baseline_rmse"]
     best = min(errors, key=lambda name: errors[name]["rmse"])
     assert {name: row["is_best"] for name, row in errors.items()} == {
@@ -116,7 +117,7 @@ def test_pooling_listings_does_not_change_boosted_trees(spark, planted_dir, side
     )
 
 
-@pytest.mark.parametrize("limit", [regression.NORMAL_EQUATIONS_LIMIT, 0], ids=["direct", "iterated"])
+@pytest.mark.parametrize("limit", [regression.NORMAL_EQUATIONS_LIMIT, 0], ids=["normal", "l-bfgs"])
 def test_ridge_equals_the_closed_form(spark, planted_dir, sides, monkeypatch, limit):
     monkeypatch.setattr(regression, "NORMAL_EQUATIONS_LIMIT", limit)
     train, test = (side.toPandas().set_index("sales_rank") for side in sides)
@@ -124,8 +125,9 @@ def test_ridge_equals_the_closed_form(spark, planted_dir, sides, monkeypatch, li
     centred, mean = design - design.mean(), train.global_sales.mean()
     gram = centred.T @ centred + 0.001 * len(train) * np.eye(design.shape[1])
     weights = np.linalg.solve(gram, centred.T @ (train.global_sales - mean))
-    scored = pd.get_dummies(test[test.publisher.isin(train.publisher)][list(ATTRIBUTES)], dtype=float)
-    expected = mean + (scored.reindex(columns=design.columns, fill_value=0) - design.mean()) @ weights
+    scored = test[test.publisher.isin(train.publisher)][list(ATTRIBUTES)]
+    scored = pd.get_dummies(scored, dtype=float).reindex(columns=design.columns, fill_value=0)
+    expected = mean + (scored - design.mean()) @ weights
     predicted = prediction.sales_ridge_predictions(spark, planted_dir).drop("global_sales")
     assert dict(predicted.collect()) == pytest.approx(expected.to_dict(), abs=1e-4)
 
@@ -134,7 +136,8 @@ def test_tuning_marks_the_depth_with_the_lowest_mean_error(spark, planted_dir):
     table = prediction.sales_forest_tuning(spark, planted_dir).toPandas()
     usable = features.usable(read_table(spark, planted_dir, "game_sales")).toPandas()
     assert sorted(zip(table.max_depth, table.fold)) == [(d, f) for d in (3, 5, 8) for f in range(3)]
-    assert (table.is_best == (table.max_depth == table.groupby("max_depth").rmse.mean().idxmin())).all()
+    best_depth = table.groupby("max_depth").rmse.mean().idxmin()
+    assert (table.is_best == (table.max_depth == best_depth)).all()
     for row in table.itertuples():
         own = usable.sales_rank % 3 == row.fold
         assert row.train_rows == (~own).sum()
@@ -143,7 +146,8 @@ def test_tuning_marks_the_depth_with_the_lowest_mean_error(spark, planted_dir):
 
 
 def test_importance_finds_the_planted_attributes(spark, planted_dir, sides):
-    rows = {row.attribute: row for row in prediction.sales_feature_importance(spark, planted_dir).collect()}
+    importance = prediction.sales_feature_importance(spark, planted_dir)
+    rows = {row.attribute: row for row in importance.collect()}
     train = sides[0].toPandas()
     assert all(rows[name].n_labels == train[name].nunique() for name in ATTRIBUTES)
     assert sum(row.importance for row in rows.values()) == pytest.approx(1)

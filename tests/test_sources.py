@@ -61,7 +61,8 @@ def test_load_reports_files_and_quarantines_lines(spark, folder, caplog):
     )
     loaded = delivery.load(lines, delivery.RATINGS, folder)
     assert bag(loaded) == bag([("good", 3, "1", "012", 7), ("good", 5, None, "014", None)])
-    assert bag(Journal(folder).read("rejected")) == bag(
+    rejected = Journal(folder).read("rejected")
+    assert bag(rejected.select("file_name", "line_no", "reason", "line_text")) == bag(
         [
             ("good", 4, "bad number in BookRating", "013;seven;1"),
             ("lacking", 2, "file lacks ISBN,BookRating", "1;7"),
@@ -75,16 +76,14 @@ def test_load_reports_files_and_quarantines_lines(spark, folder, caplog):
 def test_reruns_load_no_line_twice(spark, folder, monkeypatch):
     header = "UserID;ISBN;BookRating"
     first = lines_of(spark, a=[header, "1;x;1", "1;x;1"])
-    add = Batch.add
+    distribute = Batch.distribute
 
-    def stop_before_the_end(batch, table, rows):
-        written = add(batch, table, rows)
-        if table == "rejected":
-            raise InterruptedError
-        return written
+    def write_then_stop(*args):
+        distribute(*args)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Batch, "add", stop_before_the_end)
+        patch.setattr(Batch, "distribute", write_then_stop)
         delivery.load(first, delivery.RATINGS, folder)
     assert delivery.load(first, delivery.RATINGS, folder).count() == 2
     assert delivery.load(first, delivery.RATINGS, folder).count() == 2

@@ -132,7 +132,10 @@ def test_restated_listings_move_between_genres(spark, folder):
     sales = frame(spark, "game_sales", [listing(1, "Old", 5.0), listing(2, "New", 0.3)])
     batches = [
         [(10, *listing(1, "New", None), at(5), at(5))],
-        [(11, *listing(1, "Stale", 9.0), at(1), at(6)), (12, *listing(2, "New", None), at(6), at(6))],
+        [
+            (11, *listing(1, "Stale", 9.0), at(1), at(6)),
+            (12, *listing(2, "New", None), at(6), at(6)),
+        ],
     ]
     published = [
         [("New", 2, 0.3, 0.2, None, None, 0.3, "Na")],
