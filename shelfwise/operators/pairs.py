@@ -121,18 +121,15 @@ class Pairing:
         marked = materialize(self.mark_held(entries, held), "marked")
         return self.settle(self.candidates(self.partial_sums(marked, marked)), held)
 
-    def hold_back(self, offers: DataFrame) -> DataFrame:
-        """The entries that each item holds back: by falling ``activity``, within the budget."""
+    def hold_back(self, offers: DataFrame, by: str = "activity") -> DataFrame:
+        """The offered entries that each item holds back: largest ``by`` first, within budget."""
         item = [*self.within, self.item]
-        order = [F.desc("activity"), "user_id"]
+        order = [F.desc(by), "user_id"]
         cost = F.pow("n", 2)
         leading = top_per_group(offers.where(cost <= self.budget), item, order, self.budget)
         spent = F.sum(cost).over(Window.partitionBy(*item).orderBy(*order))
-        return (
-            leading.withColumn("spent", spent)
-            .where(F.col("spent") <= self.budget)
-            .select(*item, "user_id", *MOMENTS)
-        )
+        affordable = leading.withColumn("spent", spent).where(F.col("spent") <= self.budget)
+        return affordable.select(*offers.columns)
 
     def mark_held(self, entries: DataFrame, held: DataFrame) -> DataFrame:
         """Add the flag ``held`` to the entries."""

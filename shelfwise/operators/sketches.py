@@ -18,16 +18,23 @@ MERGE_GROUPS = 256
 def readers_per_publisher(ratings: DataFrame, books: DataFrame, precision: int = 13) -> DataFrame:
     """Each publisher's exact number of ratings and estimated number of distinct readers.
 
-    A sketch has up to ``2 ** precision`` registers; the default errs by about 1%. A book whose
-    catalog rows disagree counts for each publisher they name.
+    Readers are sketched per book, and only those sketches meet the catalog. A book whose catalog
+    rows disagree counts for each publisher they name. A sketch has up to ``2 ** precision``
+    registers; the default errs by about 1%.
     """
-    imprints = books.select("isbn", "publisher").dropna().distinct()
     # The sketch ignores empty text, so it is given a hash of the reader instead.
-    readers = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), precision))
+    audience = F.hll_sketch_agg(F.xxhash64("user_id"), precision)
+    per_book = (
+        ratings.dropna(subset=["user_id", "isbn"])
+        .groupBy("isbn")
+        .agg(F.count("*").alias("n_ratings"), audience.alias("audience"))
+    )
+    imprints = books.select("isbn", "publisher").dropna().distinct()
+    n_ratings, n_readers = F.sum("n_ratings"), F.hll_sketch_estimate(F.hll_union_agg("audience"))
     return (
-        lookup(ratings.dropna(subset=["user_id", "isbn"]), imprints, ["isbn"])
+        lookup(imprints, per_book, ["isbn"])
         .groupBy("publisher")
-        .agg(F.count("*").alias("n_ratings"), F.least(readers, F.count("*")).alias("n_readers"))
+        .agg(n_ratings.alias("n_ratings"), F.least(n_readers, n_ratings).alias("n_readers"))
     )
 
 

@@ -6,10 +6,13 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfwise.cli import FEED_JOBS
 from shelfwise.functions.sales import ATTRIBUTES
 from shelfwise.ml.features import usable
+from shelfwise.operators import similarity
+from shelfwise.operators.merge import merge_ratings
 from shelfwise.operators.ratings import Settings
 from shelfwise.plans import feeds, feeds_sql
 from shelfwise.sources.storage import Folder
@@ -158,3 +161,20 @@ def test_pairs_enter_and_leave_with_the_feed(spark, folder):
     for batch_id in (0, 0, 1):
         job.apply(frame(spark, "rating_feed", events), batch_id)
         assert bag(job.result()) == bag([("a", "c", 0.9487, 2)])
+
+
+def test_a_reader_of_everything_who_comes_late_displaces_the_held_entries(spark, folder):
+    # Each book starts with nine readers of 20 books, which uses up its budget.
+    books = spark.range(2_000).selectExpr("id", "string(id) AS isbn", "int(5 + id % 6) AS score")
+    ratings = books.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(9)))).selectExpr(
+        "concat(id div 20, '-', copy) AS user_id", "isbn", "4 + (hash(id, copy) & 3) book_rating"
+    )
+    events = books.selectExpr(
+        "id AS event_id", "'bot' AS user_id", "isbn", "score AS book_rating", "false AS withdrawn"
+    ).withColumn("rated_at", F.lit(at(0)))
+    job = SimilarityRefresh.built_from(folder, ratings)
+    job.apply(events, 0)
+    everything = Settings(age_range=0, min_similarity=0)
+    rebuilt = bag(similarity.links(merge_ratings(ratings, events), None, everything))
+    assert rebuilt and bag(job.result()) == rebuilt
+    assert job.journal.read("sums").count() < 2_000 * 20
