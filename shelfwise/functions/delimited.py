@@ -15,23 +15,23 @@ _QUOTED_FIELD = r'"(?:[^"\\]++|\\"?+)*+"'
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The line's fields as an array, quotes still on. The separator is one character."""
+    """The line's fields as an array, without their quotes. The separator is one character."""
     mark = re.escape(separator)
     field = f"({_QUOTED_FIELD}|[^{mark}]*+){mark}"
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark, -1))
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, mark, -1))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('\\"'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+def empty_to_null(text: Column) -> Column:
+    """The text, or null if it is empty."""
+    return F.when(text != "", text)
 
 
 def is_blank(line: Column) -> Column:

@@ -6,6 +6,7 @@ then parsed wherever they lie; no file is ever gathered in one task.
 """
 
 import logging
+import string
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.functions.delimited import field_value, is_blank, split_fields, unquote
+from shelfwise.functions.delimited import empty_to_null, is_blank, split_fields
 from shelfwise.functions.numbers import parse_number
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.delimited import read_lines
@@ -92,60 +93,58 @@ def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(filled, files.drop("dataset"), ["file_name"]).where("line_no > skip_to")
 
 
-def _computed_once(value: Column) -> Column:
-    """The value behind a generator, which keeps later filters from repeating its computation."""
-    return F.explode(F.array(value))
+def _joined_or_null(names: Column) -> Column:
+    return empty_to_null(F.array_join(names, ","))
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def bind_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per file of the dataset: where its required columns stand, and which it lacks."""
-    header = split_fields(F.coalesce("header", F.lit("")), layout.separator)
-    names = F.transform(header, unquote)
-    positions = [
-        F.array_position(F.transform("names", _matcher(name)), True).cast("int")
-        for name in layout.names
-    ]
-    absent = [F.when(F.col("positions")[at] == 0, name) for at, name in enumerate(layout.names)]
+    header = split_fields(_ascii_lower(F.coalesce("header", F.lit(""))), layout.separator)
+    required = F.lit(layout.names)
+    positions = F.transform(
+        required, lambda name: (F.array_position("names", _ascii_lower(name)) - 1).cast("int")
+    )
+    missing = F.filter(required, lambda _, at: F.col("positions")[at] < 0)
     return (
         _first_lines(lines.where(F.col("dataset") == layout.dataset))
-        .withColumn("names", names)
-        .withColumns({"width": F.size("names"), "positions": F.array(*positions)})
-        .withColumn("missing_columns", F.nullif(F.concat_ws(",", *absent), F.lit("")))
+        .withColumn("names", header)
+        .withColumns({"width": F.size("names"), "positions": positions})
+        .withColumn("missing_columns", _joined_or_null(missing))
         .drop("header", "names")
     )
 
 
-def _matcher(required: str):
-    return lambda name: name.rlike(rf"(?iu)\A\Q{required}\E\z")
-
-
 def parse_lines(lines: DataFrame, files: DataFrame, layout: Layout) -> DataFrame:
     """Parse the data lines of the given files, as :func:`bind_headers` describes them.
 
     Each line gets the typed columns, ``ragged`` (its width is not the header's) and ``reason``,
     which is null unless the line has to be rejected.
     """
-    texts = [
-        field_value(F.get("fields", F.col("positions")[at] - 1)) for at in range(len(layout.names))
-    ]
-    columns, malformed = [], []
+    texts, columns, malformed = {}, [], []
     for at, (name, field) in enumerate(zip(layout.names, layout.schema)):
-        text, type_name = F.col("texts")[at], field.dataType.simpleString()
+        texts[f"text{at}"] = empty_to_null(F.get("fields", F.get("positions", at)))
+        text, type_name = F.col(f"text{at}"), field.dataType.simpleString()
         if type_name == "string":
             columns.append(text.alias(field.name))
         else:
             columns.append(parse_number(text, type_name).alias(field.name))
-            malformed.append(F.when(text.isNotNull() & F.col("row")[field.name].isNull(), name))
+            malformed.append(F.when(text.isNotNull() & F.isnull(field.name), name))
     reason = F.coalesce(
         F.concat(F.lit("file lacks "), "missing_columns"),
-        F.concat(F.lit("bad number in "), F.nullif(F.concat_ws(",", *malformed), F.lit(""))),
+        F.concat(F.lit("bad number in "), _joined_or_null(F.array(*malformed))),
     )
+    ragged = F.size("fields") != F.col("width")
     return (
         _data_lines(lines.where(F.col("dataset") == layout.dataset), files)
         .withColumn("fields", split_fields(F.col("line_text"), layout.separator))
-        .withColumns({"texts": F.array(*texts), "ragged": F.size("fields") != F.col("width")})
-        .withColumn("row", _computed_once(F.struct(*columns)))
-        .select("file_name", "line_no", "line_text", "row.*", "ragged", reason.alias("reason"))
+        .withColumns({**texts, "ragged": ragged})
+        .select("*", *columns)
+        .withColumn("reason", reason)
+        .select("file_name", "line_no", "line_text", *layout.schema.names, "ragged", "reason")
     )
 
 
@@ -217,10 +216,11 @@ def _dataset_report(lines: DataFrame, layout: Layout) -> DataFrame:
     return described.join(counts, "file_name", "left").fillna(0, list(tallies))
 
 
-def _fields_by_dataset(line: str) -> Column:
+def _each_field(rows: DataFrame, line: str, name: str) -> DataFrame:
     commas = split_fields(F.col(line), SALES.separator)
     semicolons = split_fields(F.col(line), RATINGS.separator)
-    return F.when(F.col("dataset") == SALES.dataset, commas).otherwise(semicolons)
+    fields = F.when(F.col("dataset") == SALES.dataset, commas).otherwise(semicolons)
+    return rows.select("file_name", F.posexplode(fields).alias("position", name))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -231,15 +231,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """
     files = _first_lines(lines)
     key = ["file_name", "position"]
-    columns = files.select(
-        "file_name", F.posexplode(_fields_by_dataset("header")).alias("position", "field")
-    )
-    values = (
-        _data_lines(lines, files)
-        .select("file_name", F.posexplode(_fields_by_dataset("line_text")).alias(key[1], "field"))
-        .select(*key, field_value(F.col("field")).alias("value"))
-        .dropna(subset="value")
-    )
+    columns = _each_field(files, "header", "column_name")
+    values = _each_field(_data_lines(lines, files), "line_text", "value").where("value != ''")
     value, text_rank = F.col("value"), len(INFERRED_TYPES) - 1
     fits = [
         F.when(parse_number(value, type_name).isNotNull(), rank)
@@ -254,7 +247,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     return described.select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
-        unquote(F.col("field")).alias("column_name"),
+        "column_name",
         F.lit(list(INFERRED_TYPES))[F.col("rank")].alias("inferred_type"),
         "n_values",
         F.when(F.col("rank") < text_rank, F.col("padded")).otherwise(0).alias("zeros_lost"),

@@ -73,16 +73,12 @@ def test_book_numbers_are_repaired_where_that_is_safe(spark):
 def test_fields_may_be_quoted_empty_or_very_long(spark):
     long_title = 'ab;\\"' * 50_000
     expected = {
-        "a; b ;;": ["a", " b ", None, None],
-        '"a;b";"";"say \\"hi\\""': ["a;b", None, 'say "hi"'],
+        "a; b ;;": ["a", " b ", "", ""],
+        '"a;b";"";"say \\"hi\\""': ["a;b", "", 'say "hi"'],
         '5" disk;"c:\\d";\\': ['5" disk', "c:\\d", "\\"],
         f'"{long_title}";end': [long_title.replace("\\", ""), "end"],
     }
-
-    def values(line):
-        return F.transform(delimited.split_fields(line, ";"), delimited.field_value)
-
-    assert evaluate(spark, values, expected) == expected
+    assert evaluate(spark, lambda line: delimited.split_fields(line, ";"), expected) == expected
 
 
 @pytest.mark.parametrize("share, seed, limit", [(0.8, 42, "cccccccd"), (0.25, 7, "40000000")])

@@ -178,3 +178,12 @@ def test_a_reader_of_everything_who_comes_late_displaces_the_held_entries(spark,
     rebuilt = bag(similarity.links(merge_ratings(ratings, events), None, everything))
     assert rebuilt and bag(job.result()) == rebuilt
     assert job.journal.read("sums").count() < 2_000 * 20
+
+
+def test_withdrawing_an_absurd_rating_leaves_no_trace(spark, folder):
+    rows = [("u", "a", 8), ("u", "b", 8), ("v", "a", 8), ("v", "b", 4)]
+    rows += [("w", "a", 2**31 - 1), ("w", "b", 9)]
+    settings = Settings(age_range=0, min_pairs=2)
+    job = SimilarityRefresh.built_from(folder, frame(spark, "book_ratings", rows), settings)
+    job.apply(frame(spark, "rating_feed", [(1, "w", "a", 0, True, at(1), at(1))]), 0)
+    assert bag(job.result()) == bag([("a", "b", 0.9487, 2)])
