@@ -56,8 +56,16 @@ def is_scorable() -> Column:
     return _all_present([f"{attribute}_index" for attribute in ATTRIBUTES])
 
 
-def _by_label(rows: DataFrame) -> GroupedData:
-    stacked = rows.unpivot("global_sales", list(ATTRIBUTES), "attribute", "label")
+def pool(listings: DataFrame, pools: int) -> DataFrame:
+    """Count and sum usable listings, as ``n_rows`` and ``units``, in pools of equal labels."""
+    number = F.pmod(F.hash("sales_rank"), F.lit(pools)).alias("pool")
+    return listings.groupBy(*ATTRIBUTES, number).agg(
+        F.count("*").alias("n_rows"), F.sum(to_units("global_sales")).alias("units")
+    )
+
+
+def _by_label(rows: DataFrame, *values: str) -> GroupedData:
+    stacked = rows.unpivot(list(values), list(ATTRIBUTES), "attribute", "label")
     return stacked.groupBy("attribute", "label")
 
 
@@ -77,8 +85,14 @@ class LabelEncoding:
     @classmethod
     def fit(cls, train: DataFrame) -> "LabelEncoding":
         """Learn the encoding from usable listings."""
-        counts = _by_label(train).agg(
-            F.count("*").alias("n_rows"), F.sum(to_units("global_sales")).alias("units")
+        singles = train.withColumns({"n_rows": F.lit(1), "units": to_units("global_sales")})
+        return cls.fit_pooled(singles)
+
+    @classmethod
+    def fit_pooled(cls, pools: DataFrame) -> "LabelEncoding":
+        """Learn the encoding from the result of :func:`pool`."""
+        counts = _by_label(pools, "n_rows", "units").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units")
         )
         return cls.from_table(number_rows(counts, ["attribute", F.desc("n_rows"), "label"]))
 
@@ -192,7 +206,9 @@ def attribute_effects(sales: DataFrame) -> DataFrame:
     total = F.col("global_sales")
     spread = F.when(F.min(total) < F.max(total), F.var_pop(total) * F.count("*"))
     overall = rows.agg(F.struct(F.avg(total).alias("mean"), spread.alias("spread"))).scalar()
-    labels = _by_label(rows).agg(F.count("*").alias("n"), F.avg(total).alias("mean"))
+    labels = _by_label(rows, "global_sales").agg(
+        F.count("*").alias("n"), F.avg(total).alias("mean")
+    )
     labels = labels.withColumn("overall", overall).withColumn(
         "share", F.expr("try_divide(n * pow(mean - overall.mean, 2), overall.spread)")
     )

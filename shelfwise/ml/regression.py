@@ -13,14 +13,15 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.errors import NothingToScoreError
 from shelfwise.functions.hashing import DEFAULT_SEED
-from shelfwise.functions.sales import ATTRIBUTES, MILLION, to_units
-from shelfwise.ml.features import LabelEncoding, is_scorable, rmse, usable
+from shelfwise.functions.sales import ATTRIBUTES, MILLION
+from shelfwise.ml.features import LabelEncoding, is_scorable, pool, rmse, usable
 from shelfwise.session import run_together
 from shelfwise.sources.storage import Folder, materialize
 
@@ -30,8 +31,8 @@ log = logging.getLogger(__name__)
 # still draw some of them without the others.
 POOLS_PER_COMBINATION = 8
 
-EXAMPLES_PER_TASK = 5_000
-MAX_TRAINING_TASKS = 4_096
+EXAMPLES_PER_TASK = 20_000
+MIN_TRAINING_TASKS = 4
 
 # The most features for which Spark solves the normal equations; beyond it, it iterates.
 NORMAL_EQUATIONS_LIMIT = 4_096
@@ -85,6 +86,18 @@ def ridge(examples: DataFrame, penalty: float = 0.001) -> Transformer:
 TREE_LEARNERS: Mapping[str, Learner] = {"forest": forest, "boosted": boosted}
 
 
+def _examples(pools: DataFrame, encoding: LabelEncoding, drop_last: bool) -> DataFrame:
+    """Encoded pools, laid out by their content so that a seed gives one model on any cluster."""
+    key = [*ATTRIBUTES, "pool"]
+    tasks = MIN_TRAINING_TASKS + pools.count() // EXAMPLES_PER_TASK
+    laid_out = encoding.index(pools).repartition(tasks, *key).sortWithinPartitions(*key)
+    return encoding.with_features(laid_out, drop_last).select(
+        "features",
+        (F.col("units") / MILLION / F.col("n_rows")).alias("global_sales"),
+        F.col("n_rows").cast("double").alias("weight"),
+    )
+
+
 @dataclass(frozen=True)
 class SalesModels:
     """Fitted regressors by name, with the label encoding that they share."""
@@ -97,24 +110,14 @@ class SalesModels:
     def fit(
         cls, train: DataFrame, learners: Mapping[str, Learner], drop_last: bool = True
     ) -> "SalesModels":
-        """Fit all learners side by side, on examples that are encoded once.
-
-        The examples are laid out by their content, so a seed gives the same model on any cluster.
-        """
-        encoding = LabelEncoding.fit(train)
+        """Fit all learners side by side, on examples that are encoded once."""
+        pools = materialize(pool(train, POOLS_PER_COMBINATION), "pools")
+        encoding = LabelEncoding.fit_pooled(pools)
         if not encoding.train_rows:
-            raise NothingToScoreError("no row can be scored: there are no usable training rows")
-        key = [*ATTRIBUTES, "pool"]
-        mean = F.sum(to_units("global_sales")) / MILLION / F.count("*")
-        pools = (
-            train.withColumn("pool", F.pmod(F.hash("sales_rank"), F.lit(POOLS_PER_COMBINATION)))
-            .groupBy(*key)
-            .agg(mean.alias("global_sales"), F.count("*").cast("double").alias("weight"))
-        )
-        tasks = min(math.ceil(encoding.train_rows / EXAMPLES_PER_TASK), MAX_TRAINING_TASKS)
-        laid_out = encoding.index(pools).repartition(tasks, *key).sortWithinPartitions(*key)
-        examples = encoding.with_features(laid_out, drop_last)
-        examples = examples.select("features", "global_sales", "weight").persist()
+            # No label is known, so no listing will ever reach this stand-in.
+            blank = SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")
+            return cls(encoding, dict.fromkeys(learners, blank), drop_last)
+        examples = _examples(pools, encoding, drop_last).persist()
         try:
             examples.count()
             fitted = run_together(
@@ -231,12 +234,13 @@ def tune_forest_depth(
 def attribute_importance(train: DataFrame) -> DataFrame:
     """The share of the forest's reduction in squared error that comes from each attribute."""
     models = SalesModels.fit(train, {"forest": forest})
-    shares = models.regressors["forest"].featureImportances.toArray()
+    trained = models.encoding.train_rows > 0
+    shares = models.regressors["forest"].featureImportances.toArray() if trained else []
     rows = [
         {
             "attribute": attribute,
             "n_labels": models.encoding.sizes[attribute],
-            "importance": float(shares[block.start : block.stop].sum()),
+            "importance": math.fsum(shares[block.start : block.stop]),
         }
         for attribute, block in models.encoding.blocks().items()
     ]

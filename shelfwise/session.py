@@ -39,9 +39,10 @@ def run_together(
 ) -> list[Result]:
     """Call ``work`` on a few items at once, so that their Spark jobs share the cluster."""
     items = list(items)
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        calls = [
-            pool.submit(contextvars.copy_context().run, inheriting(work), item) for item in items
-        ]
+        calls = []
+        for item in items:
+            # Wrapping copies the caller's job properties, and threads must not share that copy.
+            inheriting = inheritable_thread_target(spark)(work)
+            calls.append(pool.submit(contextvars.copy_context().run, inheriting, item))
         return [call.result() for call in calls]
