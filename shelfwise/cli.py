@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.errors import BadRequestError, MissingColumnsError, NothingToScoreError
@@ -36,6 +37,16 @@ from shelfwise.streaming.similarity import SimilarityRefresh, SimilarityStream
 
 PREVIEW_ROWS = 20
 
+# Mistakes that a message explains better than a traceback. Spark reports a missing input, or an
+# output that exists already, as an AnalysisException.
+_USAGE_ERRORS = (
+    AnalysisException,
+    BadRequestError,
+    FileNotFoundError,
+    MissingColumnsError,
+    NothingToScoreError,
+)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (loading, quality, sales, prediction, similarity, recommendation, network, feeds)
@@ -166,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder("shelfwise").getOrCreate()
     try:
         args.run(spark, args).show(PREVIEW_ROWS, truncate=60)
-    except (BadRequestError, MissingColumnsError, NothingToScoreError) as error:
+    except _USAGE_ERRORS as error:
         print(f"shelfwise: {error}", file=sys.stderr)
         return 1
     return 0

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import recommend, wording
+from shelfwise.operators import catalog, recommend, wording
 from shelfwise.operators.ratings import DEFAULTS, Settings
 from shelfwise.operators.requests import parse_arguments
 from shelfwise.session import run_together
@@ -50,7 +50,7 @@ def book_recommendation_job(
 
     layouts = [delivery.RATINGS, delivery.BOOKS, delivery.USERS]
     ratings, books, users = run_together(spark, load, layouts)
-    seed = wording.described_seed(books, isbn)
+    seed = catalog.describe_one(books, isbn)
     if not seed.first().in_catalog:
         log.warning("book %s is not in the catalog", isbn)
     found = recommend.for_book(ratings, users, books, isbn, settings)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import DEFAULT_SEED, TRAINING_SHARE, in_training
+from shelfwise.functions.nulls import present
 from shelfwise.functions.sales import ATTRIBUTES, MILLION, REGIONS, to_units
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import number_rows
@@ -21,13 +22,9 @@ POSITION_COLUMNS = {
 }
 
 
-def _all_present(columns: list[str]) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def usable(sales: DataFrame) -> DataFrame:
     """The listings that have all four labels and all four figures, with ``global_sales``."""
-    return with_global_sales(sales.where(_all_present([*ATTRIBUTES, *REGIONS])))
+    return with_global_sales(sales.where(present(*ATTRIBUTES, *REGIONS)))
 
 
 def with_side(
@@ -53,7 +50,7 @@ def rmse(prediction: Column) -> Column:
 
 def is_scorable() -> Column:
     """After :meth:`LabelEncoding.index`: true if every label of the row occurred in training."""
-    return _all_present([f"{attribute}_index" for attribute in ATTRIBUTES])
+    return present(*(f"{attribute}_index" for attribute in ATTRIBUTES))
 
 
 def pool(listings: DataFrame, pools: int) -> DataFrame:
@@ -162,7 +159,7 @@ def encode_sides(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of the split as vector positions, and one row that counts the listings dropped."""
     encoding = LabelEncoding.fit(split(sales)[0])
     indexed = encoding.index(with_side(with_global_sales(sales)))
-    labelled, priced = _all_present(list(ATTRIBUTES)), _all_present(list(REGIONS))
+    labelled, priced = present(*ATTRIBUTES), present(*REGIONS)
     dropped = indexed.agg(
         F.count_if(~labelled).alias("null_label_rows"),
         F.count_if(labelled & ~priced).alias("null_sales_rows"),

@@ -1,12 +1,12 @@
 """Finding the rows that reports and recommendations would skip, misplace or count twice."""
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import isbn
+from shelfwise.functions.nulls import present
 from shelfwise.functions.ratings import HIGHEST_SCORE, UNSCORED
 from shelfwise.functions.sales import ATTRIBUTES, REGIONS, calendar_year
 from shelfwise.operators.joins import lookup
@@ -19,15 +19,15 @@ def sales_issues(sales: DataFrame, years: tuple[int, int] = CHART_YEARS) -> Data
     """One row per listing and issue that it has; clean listings give none."""
     listing = ["game_name", "platform", "release_year"]
     repeated = (
-        sales.dropna(subset=listing)
+        sales.where(present(*listing))
         .groupBy(*listing)
         .agg(F.min("sales_rank").alias("first_rank"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     year = calendar_year(F.col("release_year"))
     issues = {
-        "missing_label": reduce(or_, map(F.isnull, ATTRIBUTES)),
-        "missing_sales": reduce(or_, map(F.isnull, REGIONS)),
+        "missing_label": ~present(*ATTRIBUTES),
+        "missing_sales": ~present(*REGIONS),
         "unknown_year": F.isnotnull("release_year") & year.isNull(),
         "year_out_of_range": ~year.between(*years),
         "repeated_listing": F.col("sales_rank") > F.col("first_rank"),
@@ -77,8 +77,8 @@ def _tally(groups: DataFrame, **checks: Column) -> DataFrame:
 
 def isbn_repairs(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """The rated book numbers that the catalog lacks, and whether a repair would find them."""
-    catalog = books.select("isbn").dropna().distinct()
-    counts = ratings.dropna(subset="isbn").groupBy("isbn").agg(F.count("*").alias("n_ratings"))
+    catalog = books.where(present("isbn")).select("isbn").distinct()
+    counts = ratings.where(present("isbn")).groupBy("isbn").agg(F.count("*").alias("n_ratings"))
     unknown = counts.join(catalog, "isbn", "left_anti")
     repaired = unknown.withColumn("repaired_isbn", isbn.repair(F.col("isbn")))
     targets = catalog.select(F.col("isbn").alias("repaired_isbn"), F.lit(True).alias("listed"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.nulls import present
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.tables import SCHEMAS, require_columns
 
@@ -20,14 +21,16 @@ _COLUMNS = [name for name in SCHEMAS["books"].names if name != "isbn"]
 
 def _least_row(columns: Sequence[str]) -> Column:
     order = [part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    return F.min(F.struct(*order)).alias("least")
+    return F.min(F.struct(*order))
 
 
 def resolve(books: DataFrame) -> DataFrame:
     """One row per book number, with how many rows and distinct versions the catalog has of it."""
-    versions = books.dropna(subset="isbn").groupBy("isbn", *_COLUMNS).count()
+    versions = books.where(present("isbn")).groupBy("isbn", *_COLUMNS).count()
     resolved = versions.groupBy("isbn").agg(
-        _least_row(_COLUMNS), F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")
+        _least_row(_COLUMNS).alias("least"),
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_versions"),
     )
     return resolved.select("isbn", *(f"least.{name}" for name in _COLUMNS), "n_rows", "n_versions")
 
@@ -37,18 +40,25 @@ def find(books: DataFrame, isbn: str) -> DataFrame:
     return resolve(books.where(F.col("isbn") == isbn)).select("isbn", *_COLUMNS)
 
 
+def _details() -> list[Column]:
+    """Aggregates: what the catalog rows of one book say about it."""
+    least = _least_row([name for name in _COLUMNS if name in DETAILS])
+    return [(F.count("*") > 0).alias("in_catalog"), *(least[name].alias(name) for name in DETAILS)]
+
+
 def describe(rows: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``in_catalog`` and the details of each row's ``isbn``, never adding or losing a row."""
     require_columns(books, ["isbn", *DETAILS], "books")
-    wanted = lookup(books, rows.select("isbn").dropna().distinct(), ["isbn"], "left_semi")
-    details = (
-        wanted.groupBy("isbn")
-        .agg(_least_row([name for name in _COLUMNS if name in DETAILS]))
-        .select("isbn", F.lit(True).alias("in_catalog"), *(f"least.{name}" for name in DETAILS))
-    )
+    wanted = rows.where(present("isbn")).select("isbn").distinct()
+    details = lookup(books, wanted, ["isbn"], "left_semi").groupBy("isbn").agg(*_details())
     return lookup(rows, details, ["isbn"], "left").fillna({"in_catalog": False})
 
 
+def describe_one(books: DataFrame, isbn: str) -> DataFrame:
+    """Exactly one row like those of :func:`describe`, whether or not the catalog has the book."""
+    return books.where(F.col("isbn") == isbn).agg(F.lit(isbn).alias("isbn"), *_details())
+
+
 def authors(books: DataFrame) -> DataFrame:
     """Each book's ``author`` in lower case and without outer spaces; the least if rows disagree."""
     named = books.select("isbn", F.trim(F.lower("book_author")).alias("author"))

@@ -21,6 +21,7 @@ from shelfwise.operators.ratings import (
     likes,
 )
 from shelfwise.operators.recommend import top_neighbours
+from shelfwise.sources.storage import materialize
 
 SIMILARITY_LIMITS = (0.9, 0.95, 0.98, 0.99)
 PAIR_LIMITS = (1, 2, 5, 10, 20)
@@ -85,7 +86,7 @@ def fill_sensitivity(
         .agg(F.sum(F.col("n_matches") * F.col("n_matches")).alias("n"))
     )
     counts = (
-        lookup(rated.where(F.col("isbn") != isbn), seed, ["user_id"])
+        lookup(rated.where(F.col("isbn") != isbn), materialize(seed, "seed"), ["user_id"])
         .groupBy("isbn", "seed_rating", "book_rating")
         .agg(F.sum("n").alias("n"))
     )

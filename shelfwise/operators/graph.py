@@ -99,9 +99,9 @@ def random_walk(links: DataFrame, isbn: str, restart: float = 0.15, steps: int =
     if moves.where(F.col("isbn") == isbn).isEmpty():
         return scores
     jump = scores.withColumn("score", F.lit(float(restart)))
-    for step in range(1, steps + 1):
-        flow = lookup(moves, scores, ["isbn"]).selectExpr("target", "score * chance")
-        scores = jump.union(flow).groupBy("isbn").agg(F.sum("score").alias("score"))
+    for step in range(steps):
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
+        flow = lookup(moves, scores, ["isbn"]).selectExpr("target", "score * chance")
+        scores = jump.union(flow).groupBy("isbn").agg(F.sum("score").alias("score"))
     return scores.where("score > 0")

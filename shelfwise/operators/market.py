@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.nulls import present
 from shelfwise.functions.sales import REGIONS, calendar_year, sum_sales, to_millions, to_units
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import number_rows, top_per_group
@@ -24,7 +25,7 @@ def chart_order(sales: DataFrame) -> DataFrame:
 def top_titles(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each year's best-selling titles, with all their platforms added together."""
     title = ["release_year", "game_name"]
-    listings = with_global_sales(sales).dropna(subset=["game_name", *REGIONS])
+    listings = with_global_sales(sales.where(present("game_name", *REGIONS)))
     best_first = F.struct((-F.col("global_sales")).alias("shortfall"), "sales_rank")
     editions = listings.groupBy(*title, "platform").agg(
         F.sum(to_units("global_sales")).alias("units"), F.min(best_first).alias("best_listing")
@@ -57,8 +58,9 @@ def genre_ranking(sales: DataFrame) -> DataFrame:
 
 def platform_shares(sales: DataFrame) -> DataFrame:
     """Each platform's sales by calendar year, its share of that year and its growth on the last."""
+    labels = ["platform", "release_year"]
     dated = sales.withColumn("release_year", calendar_year(F.col("release_year")))
-    cells = totals_by(dated, "platform", "release_year").dropna()
+    cells = totals_by(dated.where(present(*labels, *REGIONS)), *labels)
     markets = cells.groupBy("release_year").agg(sum_sales("global_sales").alias("market"))
     year_before = Window.partitionBy("platform").orderBy("release_year").rangeBetween(-1, -1)
     earlier = F.max("global_sales").over(year_before)

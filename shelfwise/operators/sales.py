@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.nulls import present
 from shelfwise.functions.sales import REGIONS, best_region, best_sales, global_sales, sum_sales
 
 
@@ -39,6 +40,7 @@ def best_year_top_title(sales: DataFrame, ties: Sequence[str] = ("sales_rank",))
     Of listings that sold the same, the least by the ``ties`` columns wins.
     """
     year = best_year(sales).withColumnRenamed("global_sales", "year_sales")
+    # The broadcast side has at most one row.
     listings = sales.join(F.broadcast(year), "release_year")
     return (
         listings.withColumn("title_sales", global_sales())
@@ -72,7 +74,7 @@ def platform_leaders(cells: DataFrame) -> DataFrame:
     """
     standing = F.rank().over(Window.partitionBy("platform").orderBy(F.desc("best_sales")))
     return (
-        cells.dropna(subset=["platform", "best_sales"])
+        cells.where(present("platform", "best_sales"))
         .withColumn("standing", standing)
         .where("standing = 1")
         .select("platform", "genre", "best_sales", "best_region")

@@ -105,6 +105,8 @@ def neighbours(
     seed = cohort(kept.where(F.col("isbn") == isbn), users, settings.age_range)
     # A reader who is listed twice has both ratings of every pair twice.
     seed = to_entries(seed, F.col("n_matches") * F.col("n_matches")).drop("isbn")
+    # Once stored its size is known, so for most books the ratings need not be shuffled at all.
+    seed = materialize(seed, "seed")
     sums = (
         lookup(kept.where(F.col("isbn") != isbn), seed, ["user_id"])
         .groupBy("isbn")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.nulls import present
 from shelfwise.functions.sales import REGIONS
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.sales import with_global_sales
@@ -25,11 +26,11 @@ def readers_per_publisher(ratings: DataFrame, books: DataFrame, precision: int =
     # The sketch ignores empty text, so it is given a hash of the reader instead.
     audience = F.hll_sketch_agg(F.xxhash64("user_id"), precision)
     per_book = (
-        ratings.dropna(subset=["user_id", "isbn"])
+        ratings.where(present("user_id", "isbn"))
         .groupBy("isbn")
         .agg(F.count("*").alias("n_ratings"), audience.alias("audience"))
     )
-    imprints = books.select("isbn", "publisher").dropna().distinct()
+    imprints = books.where(present("isbn", "publisher")).select("isbn", "publisher").distinct()
     n_ratings, n_readers = F.sum("n_ratings"), F.hll_sketch_estimate(F.hll_union_agg("audience"))
     return (
         lookup(imprints, per_book, ["isbn"])
@@ -47,7 +48,7 @@ def most_rated_books(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     cut = 0.75 * share
     capacity, wanted = math.ceil(16 / share), math.ceil(2 / share)
     partial = (
-        ratings.dropna(subset="isbn")
+        ratings.where(present("isbn"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(isbn, {capacity})").alias("sketch"),
@@ -67,5 +68,5 @@ def sales_quantiles(sales: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     accuracy = math.ceil(1 / rank_error)
     estimates = F.percentile_approx("global_sales", list(QUANTILES.values()), accuracy)
     columns = [estimates[at].alias(name) for at, name in enumerate(QUANTILES)]
-    totals = with_global_sales(sales.dropna(subset=list(REGIONS)))
+    totals = with_global_sales(sales.where(present(*REGIONS)))
     return totals.groupBy("genre").agg(F.count("*").alias("n_listings"), *columns)

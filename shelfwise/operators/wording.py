@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalog
-
 
 def _clause(template: str, column: str) -> Column:
     """The template filled with the column, or nothing if the column is null."""
@@ -53,14 +51,8 @@ def _book_name() -> Column:
     )
 
 
-def described_seed(books: DataFrame, isbn: str) -> DataFrame:
-    """Exactly one row on the book that was asked about, whether or not the catalog has it."""
-    seed = books.sparkSession.range(1, numPartitions=1).select(F.lit(isbn).alias("isbn"))
-    return catalog.describe(seed, books.where(F.col("isbn") == isbn))
-
-
 def recommendation_lines(seed: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """A heading on the :func:`described_seed` as line 0, then a line for each recommendation."""
+    """A heading on the described ``seed`` book as line 0, then a line for each recommendation."""
     unlisted = F.when(~F.col("in_catalog"), ", which is not in the catalog")
     heading = _sentence("Books like ", _book_name(), unlisted, ":")
     entry = _sentence(

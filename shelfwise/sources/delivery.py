@@ -19,7 +19,7 @@ from shelfwise.functions.numbers import parse_number
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.delimited import read_lines
 from shelfwise.sources.journal import Journal
-from shelfwise.sources.storage import Folder
+from shelfwise.sources.storage import Folder, materialize
 from shelfwise.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def read_delivery(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return read_lines(spark, own.path if own.exists() else path, layout.dataset)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def find_headers(lines: DataFrame) -> DataFrame:
     """Per file: ``header``, its first line that is not blank, and its number, ``skip_to``."""
     filled = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
     return lines.groupBy("file_name", "dataset").agg(
@@ -101,7 +101,7 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def bind_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+def bind_headers(headers: DataFrame, layout: Layout) -> DataFrame:
     """One row per file of the dataset: where its required columns stand, and which it lacks."""
     header = split_fields(_ascii_lower(F.coalesce("header", F.lit(""))), layout.separator)
     required = F.lit(layout.names)
@@ -110,7 +110,7 @@ def bind_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     missing = F.filter(required, lambda _, at: F.col("positions")[at] < 0)
     return (
-        _first_lines(lines.where(F.col("dataset") == layout.dataset))
+        headers.where(F.col("dataset") == layout.dataset)
         .withColumn("names", header)
         .withColumns({"width": F.size("names"), "positions": positions})
         .withColumn("missing_columns", _joined_or_null(missing))
@@ -158,7 +158,7 @@ def load(lines: DataFrame, layout: Layout, folder: Folder) -> DataFrame:
     journal = Journal(folder)
     columns = ["file_name", "line_no", *layout.schema.names]
     seen = journal.find("files")
-    files = _with_unread_lines(bind_headers(lines, layout), seen)
+    files = _with_unread_lines(bind_headers(find_headers(lines), layout), seen)
     if seen is None or not files.isEmpty():
         with journal.commit(journal.next_batch_id()) as batch:
             files = batch.add("files", files)
@@ -195,12 +195,13 @@ def _log_refused(files: DataFrame) -> None:
 
 def load_report(lines: DataFrame) -> DataFrame:
     """Per file of the known datasets: the columns it lacks, and how many lines load or fail."""
-    reports = [_dataset_report(lines, layout) for layout in LAYOUTS.values()]
+    headers = materialize(find_headers(lines), "headers")
+    reports = [_dataset_report(lines, headers, layout) for layout in LAYOUTS.values()]
     return reduce(DataFrame.unionByName, reports)
 
 
-def _dataset_report(lines: DataFrame, layout: Layout) -> DataFrame:
-    files = bind_headers(lines, layout)
+def _dataset_report(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+    files = bind_headers(headers, layout)
     tallies = {
         "data_lines": F.count("*"),
         "ragged_lines": F.count_if("ragged"),
@@ -229,7 +230,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     ``zeros_lost`` counts the values whose leading zeros that type would strip, which is how
     inference damages book numbers.
     """
-    files = _first_lines(lines)
+    files = materialize(find_headers(lines), "headers")
     key = ["file_name", "position"]
     columns = _each_field(files, "header", "column_name")
     values = _each_field(_data_lines(lines, files), "line_text", "value").where("value != ''")

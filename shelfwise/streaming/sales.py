@@ -10,7 +10,7 @@ from shelfwise.operators.grouping import add_up
 from shelfwise.operators.merge import latest_reports
 from shelfwise.operators.sales import best_year_first, with_best_region, with_global_sales
 from shelfwise.sources.journal import Batch, new_attempt
-from shelfwise.sources.storage import Folder
+from shelfwise.sources.storage import Folder, materialize
 from shelfwise.streaming.feeds import FeedJob, first_deliveries
 from shelfwise.streaming.merges import keyless
 
@@ -61,7 +61,7 @@ class GenreRegions(FeedJob):
         versions = self.sales.unionByName(
             self.journal.read_with("reports", reports.limit(0)), allowMissingColumns=True
         )
-        earlier = versions.join(reports, "sales_rank", "left_semi")
+        earlier = materialize(versions.join(reports, "sales_rank", "left_semi"), "versions")
         changes = _contributions(latest_reports(earlier), -1).unionByName(
             _contributions(latest_reports(earlier.unionByName(reports)), 1)
         )

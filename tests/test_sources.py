@@ -94,7 +94,7 @@ def test_reruns_load_no_line_twice(spark, folder, monkeypatch):
 
 
 def test_journal_reads_the_last_whole_version_and_what_came_after(spark, folder):
-    journal = Journal(folder, fold_every=3)
+    journal = Journal(folder, fold_at=3)
     assert journal.find("ids") is None
     for batch_id in range(4):
         with journal.commit(batch_id) as batch:

@@ -61,7 +61,7 @@ def resumed(spark, awkward_dir, tmp_path_factory):
             replay(feed, doomed, arrival)
         published_so_far = bag(doomed.result())
         job = make(root / name, *tables)
-        job.journal = replace(job.journal, fold_every=3)
+        job.journal = replace(job.journal, fold_at=2)
         replay(feed, job, arrival)
         assert bag(job.result()) != published_so_far
         return job
