@@ -11,17 +11,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.grouping import with_group_size
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.pairs import Pairing, presence_entries
 from shelfwise.sources.storage import materialize
 
 
-def _frequent_pairs(likes: DataFrame, min_readers: int) -> DataFrame:
+def _popular(likes: DataFrame, min_readers: int) -> DataFrame:
+    """The likes of the books that have enough ``fans`` to be part of any frequent set, stored."""
+    counted = with_group_size(likes, "isbn", "fans")
+    return materialize(counted.where(F.col("fans") >= min_readers), "popular")
+
+
+def _frequent_pairs(popular: DataFrame, min_readers: int) -> DataFrame:
     """Pairs with ``n_users`` common fans; ``book1`` and ``book2`` are ``(fans, isbn)`` structs."""
-    sums = Pairing(min_readers).sums(presence_entries(likes))
+    sums = Pairing(min_readers).sums(presence_entries(popular.drop("fans")))
     pairs = sums.select("isbn1", "isbn2", F.col("pairs_num").alias("n_users"))
-    fans = likes.groupBy("isbn").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_readers)
-    books = fans.select("isbn", F.struct("fans", "isbn"))
+    books = popular.select("isbn", "fans").distinct().select("isbn", F.struct("fans", "isbn"))
     for side in "12":
         pairs = lookup(pairs, books.toDF(f"isbn{side}", f"book{side}"), [f"isbn{side}"])
     return pairs.select("book1", "book2", "n_users")
@@ -34,7 +40,8 @@ def association_rules(likes: DataFrame, min_readers: int = 10) -> DataFrame:
         F.struct(F.col(seed).alias("seed"), F.col(other).alias("other"))
         for seed, other in (("book1", "book2"), ("book2", "book1"))
     ]
-    rules = _frequent_pairs(likes, min_readers).select("n_users", F.inline(F.array(*directions)))
+    pairs = _frequent_pairs(_popular(likes, min_readers), min_readers)
+    rules = pairs.select("n_users", F.inline(F.array(*directions)))
     confidence = F.col("n_users") / F.col("seed.fans")
     popularity = F.col("other.fans") / likes.agg(F.count_distinct("user_id")).scalar()
     return rules.select(
@@ -56,15 +63,17 @@ def frequent_sets(likes: DataFrame, min_readers: int = 20, min_share: float = 0.
     likes = materialize(likes, "likes")
     readers = likes.select("user_id").distinct().count()
     support = max(min_readers, math.ceil(readers * Fraction(str(min_share))))
-    pairs = _frequent_pairs(likes, support).select(
+    popular = _popular(likes, support)
+    pairs = _frequent_pairs(popular, support).select(
         F.least("book1", "book2")["isbn"].alias("rarest"),
         F.greatest("book1", "book2")["isbn"].alias("isbn"),
         "n_users",
     )
     pairs = materialize(pairs, "pairs")
-    offered = lookup(likes.withColumnRenamed("isbn", "rarest"), pairs.drop("n_users"), ["rarest"])
+    starts = popular.select("user_id", F.col("isbn").alias("rarest"))
+    offered = lookup(starts, pairs.drop("n_users"), ["rarest"])
     branches = (
-        lookup(offered, likes, ["user_id", "isbn"], "left_semi")
+        lookup(offered, popular, ["user_id", "isbn"], "left_semi")
         .groupBy("user_id", "rarest")
         .agg(F.sort_array(F.collect_list("isbn")).alias("followers"))
         .where(F.size("followers") > 1)

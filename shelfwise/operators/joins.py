@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A tile joins about this many rows of one side with as many of the other.
 TILE_ROWS = 256
 
-# Bounds the broadcast list of split keys. Any key beyond it causes less than this
-# fraction of the work, so leaving it whole does no harm.
-MAX_SPLIT_KEYS = 100_000
+# Large keys are dealt into buckets, and the largest of each bucket are split. That bounds the
+# broadcast list of them; a key beyond it is too small a part of the work to need splitting.
+KEY_BUCKETS = 1_000
+SPLIT_KEYS_PER_BUCKET = 100
 
 # Bounds the number of copies made of one row.
 MAX_BANDS = 16_384
@@ -83,9 +84,10 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: in
         .alias(f"_{side}_bands")
         for side in ("left", "right")
     ]
+    bucket = Window.partitionBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)))
     return (
         sizes.where(F.greatest("left", "right") > tile_rows)
-        .orderBy(work.desc(), *keys)
-        .limit(MAX_SPLIT_KEYS)
+        .withColumn("standing", F.row_number().over(bucket.orderBy(work.desc(), *keys)))
+        .where(F.col("standing") <= SPLIT_KEYS_PER_BUCKET)
         .select(*keys, *bands)
     )

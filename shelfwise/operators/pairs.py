@@ -42,6 +42,9 @@ PAIR_SUMS = {
 # Readers with fewer entries cause too few pairs to be worth holding back.
 ACTIVE_FROM = 16
 
+# Bounds the entries that one item holds back, which travel together as one value.
+MAX_BUDGET = 64
+
 
 def to_entries(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Fold each reader's ratings of a book into one entry. Each rating counts ``weight`` times."""
@@ -100,7 +103,7 @@ class Pairing:
 
         The quarter left over rules out most chance meetings before held entries are looked at.
         """
-        return max(self.min_pairs, 0) * 3 // 4
+        return min(max(self.min_pairs, 0) * 3 // 4, MAX_BUDGET)
 
     @property
     def key(self) -> list[str]:

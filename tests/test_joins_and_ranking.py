@@ -65,8 +65,18 @@ def test_tiled_join_spreads_exact_copies(spark):
     assert largest_task_share(tiled) < 0.3
 
 
+def test_tiled_join_spreads_a_key_that_is_large_on_one_side_only(spark):
+    single = spark.range(997).selectExpr("if(id = 0, 'hot', string(id)) AS key")
+    assert largest_task_share(tiled_join(single, uneven(spark, 9_000), ["key"], 16)) < 0.25
+    without = single.where("key != 'hot'")
+    assert bag(tiled_join(without, uneven(spark, 900), ["key"], 16)) == bag(
+        without.join(uneven(spark, 900), "key")
+    )
+
+
 def test_keys_beyond_the_split_list_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SPLIT_KEYS", 2)
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 1)
+    monkeypatch.setattr(joins, "SPLIT_KEYS_PER_BUCKET", 2)
     rows = spark.range(100).selectExpr("id % 5 AS key", "id")
     other = rows.toDF("key", "other")
     assert bag(tiled_join(rows, other, ["key"], tile_rows=3)) == bag(rows.join(other, "key"))

@@ -161,6 +161,8 @@ def test_pairs_enter_and_leave_with_the_feed(spark, folder):
     for batch_id in (0, 0, 1):
         job.apply(frame(spark, "rating_feed", events), batch_id)
         assert bag(job.result()) == bag([("a", "c", 0.9487, 2)])
+    with pytest.raises(ValueError, match="other settings"):
+        SimilarityRefresh(folder, replace(settings, min_pairs=3))
 
 
 def test_a_reader_of_everything_who_comes_late_displaces_the_held_entries(spark, folder):
