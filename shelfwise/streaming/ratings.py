@@ -28,8 +28,10 @@ class DailyRatings(FeedJob):
         self.max_disorder = max_disorder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.withColumn("received", F.col("arrived_at").cast("timestamp"))
-        return first_deliveries(timed.withWatermark("received", self.max_disorder)).drop("received")
+        # A watermark starts at the epoch, and would drop an event whose clock was never set.
+        received = F.greatest(F.col("arrived_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+        timed = stream.withColumn("received", received).withWatermark("received", self.max_disorder)
+        return first_deliveries(timed).drop("received")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         late = F.expr(f"arrived_at > rated_at + INTERVAL {self.max_delay}")

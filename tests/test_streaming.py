@@ -17,8 +17,9 @@ from shelfwise.operators.ratings import Settings
 from shelfwise.plans import feeds, feeds_sql
 from shelfwise.sources.storage import Folder
 from shelfwise.sources.tables import read_table, read_tables
-from shelfwise.streaming.feeds import replay
+from shelfwise.streaming.feeds import read_stream, replay
 from shelfwise.streaming.merges import ListingMerge, RatingMerge
+from shelfwise.streaming.ratings import CohortRouting, DailyRatings
 from shelfwise.streaming.sales import GenreRegions
 from shelfwise.streaming.similarity import SimilarityRefresh
 from tests.support import assert_matches_sql, bag, frame, sample_dir
@@ -115,6 +116,23 @@ def test_each_age_range_has_its_own_folder(resumed):
         assert alone.count() == job.result().where(f"age_range = {age_range}").count() > 0
 
 
+def test_copies_in_later_batches_count_once(spark, folder):
+    never_set = datetime(1970, 1, 1)
+    events = [(0, "u", "a", 4, False, never_set, never_set)]
+    events += [(number, "u", "a", 8, False, at(number), at(number)) for number in (1, 2, 500)]
+    users = frame(spark, "book_users", [("u", None, "30")])
+    daily, cohorts = DailyRatings(folder / "daily"), CohortRouting(folder / "cohorts", users)
+    inbox = (folder / "inbox").path
+    for delivery in (events[:2], events[1:], events):
+        rows = frame(spark, "rating_feed", delivery)
+        rows.write.parquet(inbox, mode="append")
+        queries = [job.start(read_stream(spark, inbox, rows.schema)) for job in (daily, cohorts)]
+        for query in queries:
+            query.awaitTermination()
+    assert [row.n_events for row in daily.result().orderBy("rating_day").collect()] == [1, 2, 1]
+    assert sorted(row.event_id for row in cohorts.result().collect()) == [0, 1, 2, 500]
+
+
 def test_a_late_older_event_does_not_undo_a_withdrawal(spark, folder):
     ratings = frame(spark, "book_ratings", [("u", "a", 3), ("u", "a", 4), (None, "a", 5)] * 2)
     newer = frame(spark, "rating_feed", [(1, "u", "a", 0, True, at(5), at(5))])
