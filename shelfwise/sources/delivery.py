@@ -178,9 +178,11 @@ def _with_unread_lines(files: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The files that are new or have grown, with ``skip_to`` moved past what is already loaded."""
     if seen is None:
         return files
-    progress = seen.groupBy("file_name").agg(F.max("last_line").alias("loaded_to"))
+    # A refused file counts as new once its header has been put right.
+    version = ["file_name", "missing_columns"]
+    progress = seen.groupBy(*version).agg(F.max("last_line").alias("loaded_to"))
     return (
-        files.join(progress, "file_name", "left")
+        lookup(files, progress, version, "left")
         .where("loaded_to IS NULL OR loaded_to < last_line")
         .withColumn("skip_to", F.greatest("skip_to", "loaded_to"))
         .drop("loaded_to")

@@ -72,6 +72,10 @@ def test_load_reports_files_and_quarantines_lines(spark, folder, caplog):
     assert dict(files.collect()) == {"good": None, "lacking": "ISBN,BookRating"}
     assert "lacking is not loaded: it lacks ISBN,BookRating" in caplog.text
 
+    mended = lines_of(spark, lacking=["UserID;BookRating;ISBN", "1;7;015"])
+    loaded_since = bag(delivery.load(mended, delivery.RATINGS, folder)) - bag(loaded)
+    assert loaded_since == bag([("lacking", 2, "1", "015", 7)])
+
 
 def test_reruns_load_no_line_twice(spark, folder, monkeypatch):
     header = "UserID;ISBN;BookRating"
