@@ -116,6 +116,12 @@ def test_each_age_range_has_its_own_folder(resumed):
         assert alone.count() == job.result().where(f"age_range = {age_range}").count() > 0
 
 
+def test_a_replay_refuses_a_table_that_has_grown_since(spark, resumed, awkward_dir):
+    sales = read_table(spark, awkward_dir, "game_sales")
+    with pytest.raises(ValueError, match="has changed"):
+        replay(sales.union(sales.limit(1)), resumed["year-leaders"])
+
+
 def test_copies_in_later_batches_count_once(spark, folder):
     never_set = datetime(1970, 1, 1)
     events = [(0, "u", "a", 4, False, never_set, never_set)]
@@ -179,6 +185,11 @@ def test_pairs_enter_and_leave_with_the_feed(spark, folder):
     for batch_id in (0, 0, 1):
         job.apply(frame(spark, "rating_feed", events), batch_id)
         assert bag(job.result()) == bag([("a", "c", 0.9487, 2)])
+    stale, fresh = (3, "v", "b", 1, False, at(0), at(2)), (4, "v", "c", 8, False, at(2), at(2))
+    job.refresh(frame(spark, "rating_feed", [*events, stale]))
+    assert job.next_batch_id() == 2
+    job.refresh(frame(spark, "rating_feed", [*events, stale, fresh]))
+    assert bag(job.result()) == bag([("a", "c", 1.0, 2)])
     with pytest.raises(ValueError, match="other settings"):
         SimilarityRefresh(folder, replace(settings, min_pairs=3))
 
