@@ -95,7 +95,7 @@ class LabelEncoding:
 
     @classmethod
     def from_table(cls, labels: DataFrame) -> "LabelEncoding":
-        """Restore the encoding from its stored ``labels``."""
+        """Restore the encoding from its stored ``labels``, fetching one row per attribute."""
         blocks = labels.groupBy("attribute").agg(
             F.count("*").alias("size"),
             F.min("place").alias("start"),

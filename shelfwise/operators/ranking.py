@@ -62,6 +62,7 @@ def number_runs(runs: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
 
 def _number_partitions(runs: DataFrame, name: str) -> DataFrame:
     """As :func:`number_runs` for a single group, where one literal per partition spares a join."""
+    # One row is collected per partition of the sort, however many rows there are.
     extents = {run: (size, first) for run, size, first in _run_extents(runs, ()).collect()}
     sizes, firsts = zip(*(extents.get(run, (0, 0)) for run in range(max(extents, default=0) + 1)))
     starts = accumulate(sizes, initial=1)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.errors import BadRequestError
@@ -121,15 +121,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     in a book on their own, unless they rated it repeatedly; such entries are paired at once.
     Their single ratings are looked up afterwards, for the books that came close enough.
     """
-    budget = F.least(F.col("min_pairs") * 0.75, F.lit(MAX_HELD_READERS))
-    order = [F.desc("activity"), "user_id"]
-    offers = lookup(seeds.where(F.col("n") <= budget), active_readers(entries), ["user_id"])
-    held = (
-        top_per_group(offers, _QUESTION, order, MAX_HELD_READERS)
-        .withColumn("spent", F.sum("n").over(Window.partitionBy(*_QUESTION).orderBy(*order)))
-        .where(F.col("spent") <= budget)
-    )
-    held = materialize(held.select(*seeds.columns), "held")
+    held = materialize(_hold_back(seeds, entries), "held")
     others = seeds.join(held, [*_QUESTION, "user_id"], "left_anti")
     marked = held.withColumn("held", F.lit(True)).unionByName(
         others.withColumn("held", F.lit(False))
@@ -144,7 +136,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
         .where("isbn != seed_isbn")
         .groupBy(*key)
         .agg(*sums)
-        .where(F.col("pairs_num") >= F.col("min_pairs") - budget)
+        .where(F.col("pairs_num") >= F.col("min_pairs") - _budget())
     )
     candidates = materialize(candidates, "candidates")
     held_seeds = _packed(held, "seed").select(*_QUESTION, "user_id", "seed")
@@ -154,5 +146,22 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     return add_up(candidates.unionByName(rest), PAIR_SUMS)
 
 
+def _budget() -> Column:
+    """How many pairs of ratings a question may put off for any one book."""
+    return F.least(F.col("min_pairs") * 0.75, F.lit(MAX_HELD_READERS))
+
+
+def _hold_back(seeds: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of each question's most active readers, for as long as its budget lasts."""
+    order = [F.desc("activity"), "user_id"]
+    offers = lookup(seeds.where(F.col("n") <= _budget()), active_readers(entries), ["user_id"])
+    return (
+        top_per_group(offers, _QUESTION, order, MAX_HELD_READERS)
+        .withColumn("spent", F.sum("n").over(Window.partitionBy(*_QUESTION).orderBy(*order)))
+        .where(F.col("spent") <= _budget())
+        .select(*seeds.columns)
+    )
+
+
 def _packed(entries: DataFrame, name: str) -> DataFrame:
     return entries.withColumn(name, F.struct(*MOMENTS)).drop(*MOMENTS)

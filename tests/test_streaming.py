@@ -211,6 +211,13 @@ def test_a_reader_of_everything_who_comes_late_displaces_the_held_entries(spark,
     assert job.journal.read("sums").count() < 2_000 * 20
 
 
+def test_constant_displacement_changes_no_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("shelfwise.streaming.similarity.DISPLACEMENT_FACTOR", 0.5)
+    monkeypatch.setattr("shelfwise.operators.pairs.ACTIVE_FROM", 2)
+    refreshed = feeds.similarity_incremental_refresh(spark, awkward_dir)
+    assert_matches_sql(refreshed, awkward_dir, feeds_sql.SIMILARITY_INCREMENTAL_REFRESH)
+
+
 def test_withdrawing_an_absurd_rating_leaves_no_trace(spark, folder):
     rows = [("u", "a", 8), ("u", "b", 8), ("v", "a", 8), ("v", "b", 4)]
     rows += [("w", "a", 2**31 - 1), ("w", "b", 9)]
