@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.components import stars
 from shelfwise.operators.grouping import with_group_size
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import both_ways
@@ -24,47 +25,14 @@ def _only_book(links: DataFrame, isbn: str) -> DataFrame:
 
 
 def clusters(links: DataFrame) -> DataFrame:
-    """The connected components, each named by its least book.
-
-    Links are rewired towards lesser books until each component is a star, which takes a number of
-    passes that is logarithmic in practice even for long chains (Kiveris and others, "Connected
-    components in MapReduce and beyond", SoCC 2014).
-    """
+    """The connected components, each named by its least book."""
     links = materialize(links.select("isbn1", "isbn2"), "links")
-    stars = links.toDF("low", "high")
-    while not _all_stars(stars):
-        stars = materialize(_merge_lows(materialize(_skip_ahead(stars), "stars")), "stars")
-    members = stars.select(
-        F.explode(F.array("low", "high")).alias("isbn"), F.col("low").alias("cluster_isbn")
-    ).distinct()
+    ends = F.explode(F.array("low", "high")).alias("isbn")
+    members = stars(links).select(ends, F.col("low").alias("cluster_isbn")).distinct()
     degrees = both_ways(links).groupBy("isbn").agg(F.count("*").alias("n_links"))
     return with_group_size(members, "cluster_isbn", "cluster_size").join(degrees, "isbn")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _skip_ahead(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge on to that book's own least neighbour."""
-    onward = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], "left")
-    return onward.select(F.coalesce("least", "low").alias("low"), "high").distinct()
-
-
-def _merge_lows(edges: DataFrame) -> DataFrame:
-    """Attach each book, and all its lesser neighbours, to the least of those."""
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    rewired = lookup(edges, _least_neighbours(edges), ["high"])
-    return rewired.select(F.col("least").alias("low"), moved.alias("high")).distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every book with a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "isbn"))
-    books = ends.groupBy("isbn").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return books.where("is_high = 1 AND edges > 1").isEmpty()
-
-
 def hops_from(links: DataFrame, isbn: str) -> DataFrame:
     """Every book that links lead to from one book: in how many ``hops``, and via which book."""
     edges = materialize(both_ways(links.select("isbn1", "isbn2"), "via_isbn", "isbn"), "edges")

@@ -106,8 +106,13 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _scoped_scratch.reset(token)
         for folder in made:
-            file_system, location = folder._resolve()
-            file_system.delete(location, True)
+            _remove_scratch(folder)
+
+
+def _remove_scratch(folder: Folder) -> None:
+    """Remove a folder that :func:`scratch_folder` made."""
+    file_system, location = folder._resolve()
+    file_system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
@@ -122,3 +127,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     steps read single columns and tells the planner its true size before anything is broadcast.
     """
     return (scratch_folder(rows.sparkSession, purpose) / "rows").write(rows)
+
+
+class LoopState:
+    """The scratch table of a loop, where each pass is computed from the one before.
+
+    Storing a pass removes the table of the last one, so a long loop holds two tables at most.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`; what the previous call returned can no longer be read."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        stored = (folder / "rows").write(rows)
+        if self._latest:
+            _remove_scratch(self._latest)
+        self._latest = folder
+        return stored
