@@ -68,9 +68,9 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
     return docs.withColumn("block", block).repartition(partitions, "block"), blocks
 
 
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The lists ``values[bounds[i]:bounds[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -8,16 +8,18 @@ from shelfwise.operators.joins import lookup
 from shelfwise.sources.storage import materialize
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, counts: bool = True
+) -> DataFrame:
     """Remove from every ``text`` the lines that at least ``min_documents`` documents hold.
 
     Lines end at ``\\n``. They are compared without white space at their ends and with A to Z in
     lower case; those left with fewer than ``min_chars`` code points always stay.
 
-    Returns every row with all its columns, the cleaned ``text``, and the counts ``n_lines``
-    (before) and ``n_dropped``, which replace columns of those names. A null or empty text is one
-    empty line and comes back empty. Rows equal in ``doc_id`` and ``text`` count as one document,
-    also where the id is null, and are cleaned alike.
+    Returns every row with all its columns and the cleaned ``text``. With ``counts`` it adds
+    ``n_lines`` (before) and ``n_dropped``, which replace columns of those names. A null or empty
+    text is one empty line and comes back empty. Rows equal in ``doc_id`` and ``text`` count as one
+    document, also where the id is null, and are cleaned alike. Texts may have any length.
 
     Only digests and positions are shuffled to find the lines; the texts move once at most.
     """
@@ -39,12 +41,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         )
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return unpack(
-        marked,
-        text=F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n"),
-        n_lines=F.size("lines").cast("long"),
-        n_dropped=F.size("dropped").cast("long"),
-    )
+    text = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
+    sizes = {f"n_{name}": F.size(name).cast("long") for name in ("lines", "dropped") if counts}
+    return unpack(marked, text=text, **sizes)
 
 
 def _lines(text: str) -> Column:

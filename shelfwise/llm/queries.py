@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, html_text, lines, mixing, warc
+from shelfwise.llm import bpe, html_text, lines, mixing, quality, simhash, substrings, warc
+from shelfwise.llm.maxent import MaxEnt
 from shelfwise.sources.storage import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -32,6 +33,25 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and perplexity, and whether the quality rules keep it."""
+    assessed = quality.assess(read_documents(spark, data_dir))
+    verdict = ["base_failed", "kept", "perplexity", "band_low", "band_high"]
+    return assessed.select("doc_id", *quality.COUNTS, *verdict)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and its group of near duplicates."""
+    return simhash.near_duplicates(read_documents(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when repeated passages go."""
+    cleaned = substrings.remove_repeats(read_documents(spark, data_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of their decoding."""
     ranks = bpe.read_ranks(VOCABULARY_FILE)
@@ -57,3 +77,19 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_pages(spark, data_dir), folder / "archives")
     records = warc.read_archives(folder / "archives", folder / "quarantine", payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability by a model of four fifths of them; the rest is held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = MaxEnt.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -22,14 +22,21 @@ class Words:
         self.flat = lists.flatten().cast(pa.string())
         self.counts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
         self.bounds = bounds_of(self.counts)
+        self._encoded: pa.DictionaryArray | None = None
 
     def __len__(self) -> int:
         return len(self.flat)
 
+    def distinct(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, and for each word its index among them."""
+        if self._encoded is None:
+            self._encoded = self.flat.dictionary_encode()
+        return self._encoded.dictionary, self._encoded.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        encoded = self.flat.dictionary_encode()
-        return hash_strings(encoded.dictionary).take(encoded.indices.to_numpy())
+        different, index = self.distinct()
+        return hash_strings(different).take(index)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the words, each followed by one space, and the bounds of each."""
@@ -49,8 +56,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of unsigned 64-bit values."""
-    mixed = first * _GOLDEN
-    mixed += second
+    mixed = first * _GOLDEN + second
     mixed ^= mixed >> np.uint64(32)
     mixed *= _SCRAMBLE
     return mixed
@@ -66,6 +72,16 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def repeats(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once, first occurrences included."""
+    order = np.argsort(values)
+    ordered = values[order]
+    equal_to_next = np.flatnonzero(ordered[:-1] == ordered[1:])
+    repeated = np.zeros(len(values), bool)
+    repeated[order[equal_to_next]] = repeated[order[equal_to_next + 1]] = True
+    return repeated
+
+
 def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the half-open spans."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
