@@ -23,10 +23,13 @@ def parse_number(text: Column, type_name: str) -> Column:
 
 
 def round_ratio(ratio: Column, places: int) -> Column:
-    """Round a value of small magnitude, halves away from zero.
+    """``F.round`` for a value of small magnitude: halves go away from zero.
 
     ``F.round`` builds a decimal from the text of every value, which is the larger part of the
-    work when all book pairs are scored.
+    work when all book pairs are scored. It is needed only next to a half, where the error of
+    scaling a double could tip the result.
     """
     scale = float(10**places)
-    return F.signum(ratio).cast("long") * F.floor(F.abs(ratio) * scale + 0.5) / scale
+    nearest = F.floor(ratio * scale + 0.5)
+    beside_half = F.abs(ratio * scale - nearest) > 0.4999
+    return F.when(beside_half, F.round(ratio, places)).otherwise(nearest / scale)

@@ -35,6 +35,14 @@ def test_ratios_round_halves_away_from_zero(spark):
     assert math.copysign(1, rounded[-0.001]) == 1
 
 
+@pytest.mark.parametrize("places", [4, 6])
+def test_ratios_round_as_spark_does_on_every_half(spark, places):
+    halves = spark.range(-(10**places), 10**places).select((F.col("id") + 0.5) / 10**places)
+    ratio = F.col("ratio")
+    differing = numbers.round_ratio(ratio, places) != F.round(ratio, places)
+    assert halves.toDF("ratio").where(differing).count() == 0
+
+
 def test_sales_sums_round_as_decimals_do(spark):
     figures = frame(spark, "figure double", [(0.7,), (0.1,), (0.205,), (None,)])
     assert figures.agg(sales.sum_sales("figure")).first()[0] == 1.01
