@@ -1 +1,8 @@
 """Learned models: sales regression and latent factors of readers and books."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
