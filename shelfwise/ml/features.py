@@ -53,14 +53,19 @@ def is_scorable() -> Column:
     return present(*(f"{attribute}_index" for attribute in ATTRIBUTES))
 
 
-def pool(listings: DataFrame, pools: int) -> DataFrame:
-    """Count and sum usable listings, as ``n_rows`` and ``units``, in pools of equal labels."""
-    number = F.pmod(F.hash("sales_rank"), F.lit(pools)).alias("pool")
-    return listings.groupBy(*ATTRIBUTES, number).agg(
+def pool(listings: DataFrame) -> DataFrame:
+    """Count and sum the usable listings with equal labels, as ``n_rows`` and ``units``."""
+    return listings.groupBy(*ATTRIBUTES).agg(
         F.count("*").alias("n_rows"), F.sum(to_units("global_sales")).alias("units")
     )
 
 
+def singles(listings: DataFrame) -> DataFrame:
+    """Each usable listing as a pool of its own."""
+    units = to_units("global_sales").alias("units")
+    return listings.select(*ATTRIBUTES, "sales_rank", F.lit(1).alias("n_rows"), units)
+
+
 def _by_label(rows: DataFrame, *values: str) -> GroupedData:
     stacked = rows.unpivot(list(values), list(ATTRIBUTES), "attribute", "label")
     return stacked.groupBy("attribute", "label")
@@ -82,8 +87,7 @@ class LabelEncoding:
     @classmethod
     def fit(cls, train: DataFrame) -> "LabelEncoding":
         """Learn the encoding from usable listings."""
-        singles = train.withColumns({"n_rows": F.lit(1), "units": to_units("global_sales")})
-        return cls.fit_pooled(singles)
+        return cls.fit_pooled(singles(train))
 
     @classmethod
     def fit_pooled(cls, pools: DataFrame) -> "LabelEncoding":

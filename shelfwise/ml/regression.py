@@ -1,8 +1,8 @@
 """Predicting worldwide sales from platform, year, genre and publisher.
 
-Under squared loss a model sees listings with equal labels only through their number and their mean.
-Training rows are therefore pooled into weighted examples first, and the cost of fitting grows with
-the combinations of labels instead of with the table.
+Under squared loss, boosting and ridge see listings with equal labels only through their number and
+their mean, so they learn the same from one weighted example for each combination of labels. A
+forest draws its bootstrap samples from the listings themselves, and is fitted on those.
 """
 
 import logging
@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 from shelfwise.errors import NothingToScoreError
 from shelfwise.functions.hashing import DEFAULT_SEED
 from shelfwise.functions.sales import ATTRIBUTES, MILLION
-from shelfwise.ml.features import LabelEncoding, is_scorable, pool, rmse, usable
+from shelfwise.ml.features import LabelEncoding, is_scorable, pool, rmse, singles, usable
 from shelfwise.session import run_together
 from shelfwise.sources.storage import Folder, materialize
 
 log = logging.getLogger(__name__)
 
-# Listings with equal labels form up to this many examples, so that a forest's bootstrap can
-# still draw some of them without the others.
-POOLS_PER_COMBINATION = 8
-
 EXAMPLES_PER_TASK = 20_000
 MIN_TRAINING_TASKS = 4
 
@@ -86,10 +82,14 @@ def ridge(examples: DataFrame, penalty: float = 0.001) -> Transformer:
 TREE_LEARNERS: Mapping[str, Learner] = {"forest": forest, "boosted": boosted}
 
 
-def _examples(pools: DataFrame, encoding: LabelEncoding, drop_last: bool) -> DataFrame:
+def _takes_pools(learn: Learner) -> bool:
+    """Whether pooling the listings is known to leave this learner's result as it is."""
+    return getattr(learn, "func", learn) in (boosted, ridge)
+
+
+def _examples(pools: DataFrame, size: int, encoding: LabelEncoding, drop_last: bool) -> DataFrame:
     """Encoded pools, laid out by their content so that a seed gives one model on any cluster."""
-    key = [*ATTRIBUTES, "pool"]
-    tasks = MIN_TRAINING_TASKS + pools.count() // EXAMPLES_PER_TASK
+    key, tasks = pools.columns, MIN_TRAINING_TASKS + size // EXAMPLES_PER_TASK
     laid_out = encoding.index(pools).repartition(tasks, *key).sortWithinPartitions(*key)
     return encoding.with_features(laid_out, drop_last).select(
         "features",
@@ -110,21 +110,27 @@ class SalesModels:
     def fit(
         cls, train: DataFrame, learners: Mapping[str, Learner], drop_last: bool = True
     ) -> "SalesModels":
-        """Fit all learners side by side, on examples that are encoded once."""
-        pools = materialize(pool(train, POOLS_PER_COMBINATION), "pools")
+        """Fit all learners side by side, with one encoding of the labels."""
+        pools = materialize(pool(train), "pools")
         encoding = LabelEncoding.fit_pooled(pools)
         if not encoding.train_rows:
             # No label is known, so no listing will ever reach this stand-in.
             blank = SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")
             return cls(encoding, dict.fromkeys(learners, blank), drop_last)
-        examples = _examples(pools, encoding, drop_last).persist()
+
+        def fit_one(learn: Learner) -> Transformer:
+            pooled = _takes_pools(learn)
+            rows, size = (pools, pools.count()) if pooled else (singles(train), encoding.train_rows)
+            examples = _examples(rows, size, encoding, drop_last).persist()
+            cached.append(examples)
+            return learn(examples)
+
+        cached: list[DataFrame] = []
         try:
-            examples.count()
-            fitted = run_together(
-                train.sparkSession, lambda learn: learn(examples), learners.values()
-            )
+            fitted = run_together(train.sparkSession, fit_one, learners.values())
         finally:
-            examples.unpersist()
+            for examples in cached:
+                examples.unpersist()
         return cls(encoding, dict(zip(learners, fitted)), drop_last)
 
     def predict(self, listings: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def run_trial(
         "rmse",
         (F.col("position") == best).alias("is_best"),
     )
-    return Trial(predictions, errors)
+    return Trial(predictions, materialize(errors, "errors"))
 
 
 def tune_forest_depth(
@@ -225,7 +231,7 @@ def tune_forest_depth(
         )
 
     results = run_together(sales.sparkSession, validate, range(folds))
-    errors = materialize(reduce(DataFrame.unionByName, results), "errors")
+    errors = reduce(DataFrame.unionByName, results)
     means = errors.groupBy("max_depth").agg(F.avg("rmse").alias("rmse"))
     best = means.orderBy(F.asc_nulls_last("rmse"), "max_depth").limit(1).select("max_depth")
     return errors.withColumn("is_best", F.col("max_depth") == best.scalar())

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfwise.errors import NothingToScoreError
@@ -18,6 +19,7 @@ from shelfwise.ml import features, regression
 from shelfwise.ml.features import LabelEncoding
 from shelfwise.ml.regression import SalesModels
 from shelfwise.plans import prediction
+from shelfwise.sources.storage import materialize
 from shelfwise.sources.tables import read_table
 from tests.support import bag, frame, stored_rows, write_tables
 
@@ -155,6 +157,38 @@ def test_importance_finds_the_planted_attributes(spark, planted_dir, sides):
     assert rows["platform"].importance > rows["release_year"].importance
 
 
+def test_importances_are_near_the_mean_of_plain_forests(spark, planted_dir, sides):
+    encoding = LabelEncoding.fit(sides[0])
+    rows = materialize(encoding.with_features(encoding.index(sides[0])), "rows")
+    plain = partial(RandomForestRegressor, labelCol="global_sales")
+    mean = np.mean([plain(seed=seed).fit(rows).featureImportances for seed in range(4)], axis=0)
+    expected = {name: mean[list(block)].sum() for name, block in encoding.blocks().items()}
+    found = prediction.sales_feature_importance(spark, planted_dir).drop("n_labels")
+    assert dict(found.collect()) == pytest.approx(expected, abs=0.15)
+
+
+def test_only_boosting_and_ridge_learn_from_pools(sides):
+    def counting_forest(examples):
+        assert bag(examples.select("weight")) == {(1,): sides[0].count()}
+        return regression.forest(examples, max_depth=1)
+
+    SalesModels.fit(sides[0], {"forest": counting_forest})
+    assert not regression._takes_pools(partial(regression.forest, max_depth=3))
+
+
+def test_dropped_listings_are_counted_by_cause(spark, planted_dir, sides, tmp_path):
+    encoded = prediction.sales_feature_vectors(spark, planted_dir, str(tmp_path))
+    listings = read_table(spark, planted_dir, "game_sales").toPandas()
+    train, test = (side.toPandas() for side in sides)
+    (dropped,) = stored_rows(tmp_path / "dropped")
+    assert dropped == {
+        "null_label_rows": listings.genre.isna().sum(),
+        "null_sales_rows": (listings.genre.notna() & listings.other_sales.isna()).sum(),
+        "unseen_label_rows": (~test.publisher.isin(train.publisher)).sum(),
+    }
+    assert min(dropped.values()) > 0 and encoded.count() + sum(dropped.values()) == len(listings)
+
+
 @pytest.mark.parametrize("genres", [["G"], ["G", "H"]])
 def test_attributes_with_a_single_label_do_no_harm(spark, genres):
     rows = [
