@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.grouping import with_group_size
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, tiled_join
 from shelfwise.operators.pairs import Pairing, presence_entries
 from shelfwise.sources.storage import materialize
 
@@ -71,7 +71,7 @@ def frequent_sets(likes: DataFrame, min_readers: int = 20, min_share: float = 0.
     )
     pairs = materialize(pairs, "pairs")
     starts = popular.select("user_id", F.col("isbn").alias("rarest"))
-    offered = lookup(starts, pairs.drop("n_users"), ["rarest"])
+    offered = tiled_join(starts, pairs.drop("n_users"), ["rarest"])
     branches = (
         lookup(offered, popular, ["user_id", "isbn"], "left_semi")
         .groupBy("user_id", "rarest")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.graph import STEPS_PER_CHECKPOINT
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import SIMILARITY_PLACES, both_ways
-from shelfwise.sources.storage import materialize
+from shelfwise.sources.storage import LoopState, materialize
 
 # Applicants whose room differs by less than this factor are admitted in no particular order.
 ROOM_STEP = 1.1
@@ -33,17 +33,18 @@ def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     arcs = book_arcs = materialize(book_arcs, "arcs")
     chance = resolution / (arcs.agg(F.sum("weight")).first()[0] or 1)
     members = arcs.select(F.col("circle").alias("isbn"), "circle").distinct()
+    state = {name: LoopState(name) for name in ("wishes", "arcs", "members")}
     for step in count(1):
-        wishes = materialize(_wishes(arcs, chance), "wishes")
+        wishes = state["wishes"].store(_wishes(arcs, chance))
         if wishes.isEmpty():
             break
         moves = materialize(_admitted(wishes), "moves")
         arcs = _moved(_moved(arcs, moves, "circle"), moves, "neighbour")
         arcs = arcs.groupBy("circle", "neighbour").agg(F.sum("weight").alias("weight"))
-        arcs = materialize(arcs, "arcs")
+        arcs = state["arcs"].store(arcs)
         members = _moved(members, moves, "circle")
         if step % STEPS_PER_CHECKPOINT == 0:
-            members = materialize(members, "members")
+            members = state["members"].store(members)
     return _described(materialize(members, "members"), book_arcs)
 
 

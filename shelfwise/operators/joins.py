@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A tile joins about this many rows of one side with as many of the other.
 TILE_ROWS = 256
 
-# Large keys are dealt into buckets, and the largest of each bucket are split. That bounds the
-# broadcast list of them; a key beyond it is too small a part of the work to need splitting.
-KEY_BUCKETS = 1_000
-SPLIT_KEYS_PER_BUCKET = 100
+# Keys are hashed to slots, and all keys of a slot are cut as finely as its largest one needs. So
+# every large key is split, and yet the broadcast list of them has a bound.
+KEY_SLOTS = 1 << 20
 
 # Bounds the number of copies made of one row.
 MAX_BANDS = 16_384
 
+_TILE = ("_left_band", "_right_band")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before adapting it."""
@@ -47,47 +48,100 @@ def tiled_join(
     Here each of its sides is cut into bands, and each left band meets each right band in a tile
     of its own. Both sides are read twice, so they should be stored tables or cheap to compute.
     """
-    grids = F.broadcast(_grids(left, right, keys, tile_rows))
-    tile = [*keys, "_left_band", "_right_band"]
-    partitions = shuffle_partitions(left.sparkSession)
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    sides = left.selectExpr(*keys, "false AS is_right").union(right.selectExpr(*keys, "true"))
+    grids = _grids(sides, keys, F.col("is_right"), tile_rows)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id parts exact copies and, unlike a random number, survives a task retry.
         scatter = F.xxhash64(*side.columns, F.spark_partition_id())
-        bands = {name: F.coalesce(f"{name}s", F.lit(1)) for name in (own, other)}
-        return (
-            side.join(grids, list(keys), "left")
-            .where(bands[other] > 0)
-            .withColumn(own, F.pmod(scatter, bands[own]).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), bands[other] - 1)))
-            .drop("_left_bands", "_right_bands")
-            .repartition(partitions, *tile)
+        tiles = (
+            _with_bands(side, keys, grids)
+            .withColumn(own, F.pmod(scatter, F.col(f"{own}s")).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         )
+        return tiles.drop("_left_bands", "_right_bands")
+
+    left_tiles = spread(left, "_left_band", "_right_band")
+    return _join_tiles(left_tiles, spread(right, "_right_band", "_left_band"), keys).drop(*_TILE)
 
-    left_tiles = spread(left.dropna(subset=list(keys)), "_left_band", "_right_band")
-    right_tiles = spread(right.dropna(subset=list(keys)), "_right_band", "_left_band")
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_band", "_right_band")
 
+def tiled_pairs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    passive: Column | bool = False,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Every two rows of a key that differ in ``item``, once, unless both are ``passive``.
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
-    """The keys that exceed one tile, with the number of bands for either side; 0 if it is empty."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
+    The other columns come twice, ending in 1 for the row with the lesser item and in 2 for the
+    other. Large keys are cut into bands as in :func:`tiled_join`, but only the upper triangle of
+    tiles is built, and no tile of two passive bands.
+    """
+    rows, passive = rows.dropna(subset=list(keys)), F.lit(passive)
+    values = [name for name in rows.columns if name not in keys]
+    active_bands, passive_bands = F.col("_left_bands"), F.col("_right_bands")
+    scatter = F.xxhash64(*rows.columns)
+    band = F.when(passive, active_bands + F.pmod(scatter, passive_bands))
+    band = band.otherwise(F.pmod(scatter, active_bands)).cast("int")
+    # The passive rows of a small key share its one tile.
+    band = F.when(F.col("_split"), band).otherwise(0)
+    grids = _grids(rows, keys, passive, tile_rows).withColumn("_split", F.lit(True))
+    banded = _with_bands(rows, keys, grids)
+    last_band = F.when(F.col("_split"), active_bands + passive_bands - 1).otherwise(0)
+
+    left = banded.where(~passive).select(
+        *keys,
+        *(F.col(name).alias(f"{name}1") for name in values),
+        band.alias("_left_band"),
+        F.explode(F.sequence(band, last_band)).alias("_right_band"),
     )
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+    right = banded.select(
+        *keys,
+        *(F.col(name).alias(f"{name}2") for name in values),
+        passive.alias("_passive"),
+        F.explode(F.sequence(F.lit(0), F.least(band, active_bands - 1))).alias("_left_band"),
+        band.alias("_right_band"),
     )
-    work = (F.col("left") + 1.0) * (F.col("right") + 1.0)
-    bands = [
-        F.least(F.ceil(F.col(side) / tile_rows), F.lit(MAX_BANDS))
-        .cast("int")
-        .alias(f"_{side}_bands")
-        for side in ("left", "right")
+    first, second = F.col(f"{item}1"), F.col(f"{item}2")
+    met_once = F.col("_passive") | (F.col("_left_band") != F.col("_right_band"))
+    wanted = F.when(met_once, first != second).otherwise(first < second)
+    met = _join_tiles(left, right, keys).where(wanted)
+    ordered = [
+        F.expr(f"if(_ascending, {name}{own}, {name}{other})").alias(name + own)
+        for own, other in ("12", "21")
+        for name in values
     ]
-    bucket = Window.partitionBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)))
-    return (
-        sizes.where(F.greatest("left", "right") > tile_rows)
-        .withColumn("standing", F.row_number().over(bucket.orderBy(work.desc(), *keys)))
-        .where(F.col("standing") <= SPLIT_KEYS_PER_BUCKET)
-        .select(*keys, *bands)
+    return met.withColumn("_ascending", first < second).select(*keys, *ordered)
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    # As text, equal keys hash alike even where the two sides hold them in different widths.
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_SLOTS))
+
+
+def _grids(rows: DataFrame, keys: Sequence[str], is_right: Column, tile_rows: int) -> DataFrame:
+    """The slots of the keys that exceed one tile, with the number of bands for either side."""
+    sizes = rows.groupBy(*keys).agg(
+        F.count_if(~is_right).alias("left"), F.count_if(is_right).alias("right")
     )
+
+    def bands(side: str) -> Column:
+        needed = F.greatest(F.ceil(F.max(side) / tile_rows), F.lit(1))
+        return F.least(needed, F.lit(MAX_BANDS)).cast("int").alias(f"_{side}_bands")
+
+    large = sizes.where(F.greatest("left", "right") > tile_rows)
+    return large.groupBy(_slot(keys).alias("_slot")).agg(bands("left"), bands("right"))
+
+
+def _with_bands(rows: DataFrame, keys: Sequence[str], grids: DataFrame) -> DataFrame:
+    gridded = rows.join(F.broadcast(grids), _slot(keys) == F.col("_slot"), "left")
+    return gridded.drop("_slot").fillna(1, ["_left_bands", "_right_bands"])
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Tiles are small on input, so adaptive execution must not merge their partitions.
+    tile, partitions = [*keys, *_TILE], shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(partitions, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile)

@@ -14,16 +14,16 @@ a result:
   the held entries compared. A reader of every book thus costs work in proportion to their books,
   not to the square of it. This is prefix filtering with an l2-norm bound, after Anastasiu and
   Karypis, "L2AP" (ICDE 2014).
-* What remains of a large reader is cut into tiles that run in different tasks.
+* What remains of a large reader is cut into a triangle of tiles that run in different tasks.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import lookup, tiled_join, tiled_pairs
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.sources.storage import materialize
 
@@ -85,6 +85,11 @@ def summed_products(first: Column, second: Column) -> list[Column]:
     return [F.sum(first[x] * second[y]).alias(name) for name, (x, y) in PAIR_SUMS.items()]
 
 
+def pair_products() -> dict[str, Column]:
+    """What two entries add to each pair sum, where their moments end in 1 and in 2."""
+    return {name: F.col(f"{x}1") * F.col(f"{y}2") for name, (x, y) in PAIR_SUMS.items()}
+
+
 @dataclass(frozen=True)
 class Pairing:
     """Finds the pairs of items with at least ``min_pairs`` pairs of ratings, and their sums.
@@ -96,14 +101,16 @@ class Pairing:
     min_pairs: int = 1
     item: str = "isbn"
     within: tuple[str, ...] = ()
+    reserve: bool = True
 
     @property
     def budget(self) -> int:
         """How many pairs of ratings may be skipped for any two items.
 
-        The quarter left over rules out most chance meetings before held entries are looked at.
+        A ``reserve`` of a quarter rules out most chance meetings before held entries are compared.
         """
-        return min(max(self.min_pairs, 0) * 3 // 4, MAX_BUDGET)
+        most = self.min_pairs * 3 // 4 if self.reserve else self.min_pairs - 1
+        return min(max(most, 0), MAX_BUDGET)
 
     @property
     def key(self) -> list[str]:
@@ -117,22 +124,39 @@ class Pairing:
         """
         reader = [*self.within, "user_id"]
         if not self.budget:
-            marked = entries.withColumn("held", F.lit(False))
-            return self.partial_sums(marked, marked)
+            return self.own_sums(entries.withColumn("held", F.lit(False)))
         offers = lookup(entries, active_readers(entries, reader), reader)
-        held = materialize(self.hold_back(offers), "held")
+        unreserved = replace(self, reserve=False)
+        held = materialize(unreserved._spend(offers, "activity"), "held")
+        pairing = unreserved if self._reserve_is_costly(held) else self
+        held = held.where(F.col("spent") <= pairing.budget)
         marked = materialize(self.mark_held(entries, held), "marked")
-        return self.settle(self.candidates(self.partial_sums(marked, marked)), held)
+        return self.settle(pairing.candidates(self.own_sums(marked)), held)
+
+    def _reserve_is_costly(self, held: DataFrame) -> bool:
+        """Whether spending the reserve would spare the active readers nine tenths of their pairs.
+
+        That takes a very active reader who is listed three times, say, or eight such readers.
+        """
+        if self.budget == replace(self, reserve=False).budget:
+            return False
+        readers = held.groupBy(*self.within, "user_id", "activity").agg(
+            F.count_if(F.col("spent") <= self.budget).alias("fewer"), F.count("*").alias("more")
+        )
+        kept, spent = (F.sum(F.pow("activity", 2) - F.pow(size, 2)) for size in ("fewer", "more"))
+        return bool(readers.agg(kept > 10 * spent).first()[0])
 
     def hold_back(self, offers: DataFrame, by: str = "activity") -> DataFrame:
         """The offered entries that each item holds back: largest ``by`` first, within budget."""
+        return self._spend(offers, by).select(*offers.columns)
+
+    def _spend(self, offers: DataFrame, by: str) -> DataFrame:
         item = [*self.within, self.item]
         order = [F.desc(by), "user_id"]
         cost = F.pow("n", 2)
         leading = top_per_group(offers.where(cost <= self.budget), item, order, self.budget)
         spent = F.sum(cost).over(Window.partitionBy(*item).orderBy(*order))
-        affordable = leading.withColumn("spent", spent).where(F.col("spent") <= self.budget)
-        return affordable.select(*offers.columns)
+        return leading.withColumn("spent", spent).where(F.col("spent") <= self.budget)
 
     def mark_held(self, entries: DataFrame, held: DataFrame) -> DataFrame:
         """Add the flag ``held`` to the entries."""
@@ -140,13 +164,20 @@ class Pairing:
         flags = held.select(*key, F.lit(True).alias("held"))
         return entries.join(flags, key, "left").fillna({"held": False})
 
+    def own_sums(self, marked: DataFrame) -> DataFrame:
+        """Sums over each reader's pairs of marked entries, except those where both are held."""
+        reader = [*self.within, "user_id"]
+        entries = marked.select(*reader, self.item, *MOMENTS, "held")
+        met = tiled_pairs(entries, reader, self.item, passive=F.col("held"))
+        sums = [F.sum(product).alias(name) for name, product in pair_products().items()]
+        return met.groupBy(*self.key).agg(*sums)
+
     def partial_sums(
         self, left: DataFrame, right: DataFrame, also_equal: Sequence[str] = ()
     ) -> DataFrame:
-        """Sums over the pairs of marked entries, except those where both are held.
+        """As :meth:`own_sums`, which it equals if both sides are the same.
 
-        With the same entries on both sides every such pair counts once. The result is linear in
-        each side, which is what lets stored sums be updated from changes alone.
+        The result is linear in each side, which lets stored sums be updated from changes alone.
         """
         reader = [*self.within, "user_id", *also_equal]
         own, other = F.col("own_item"), F.col("other_item")
@@ -225,9 +256,7 @@ def rating_pairs(ratings: DataFrame, weight: Column | int = 1) -> DataFrame:
     bundles = counts.withColumn("bundle", F.explode(F.sequence(F.lit(0), n_bundles - 1)))
     copies = F.floor((F.col("n") + F.col("bundle")) / n_bundles).alias("copies")
     stored = materialize(bundles.select(*columns, "bundle", copies), "ratings")
-    names = ["isbn", "rating", "bundle", "copies"]
-    sides = [stored.toDF("user_id", *(name + side for name in names)) for side in "12"]
-    pairs = tiled_join(*sides, ["user_id"]).where("isbn1 < isbn2")
+    pairs = tiled_pairs(stored.withColumnRenamed("book_rating", "rating"), ["user_id"], "isbn")
     for side in "12":
         pairs = pairs.withColumn(f"copy{side}", F.explode(F.sequence(F.lit(1), f"copies{side}")))
     return pairs.select("isbn1", "isbn2", "rating1", "rating2", "user_id")

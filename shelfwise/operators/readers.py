@@ -17,14 +17,15 @@ def similar_readers(likes: DataFrame, min_overlap: float = 0.5, min_books: int =
 
     With each shelf sorted from its rarest book on, two such readers must have a book in common
     early on both shelves (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", WWW
-    2007). Only those early books are joined, so readers do not meet over a bestseller unless they
-    read little else. The pairs that meet are then counted on their whole shelves; none is missed.
+    2007). Only those early books are joined, and a bestseller only together with a second common
+    book. The pairs that meet are then counted on their whole shelves; none is missed.
     """
     if not 0 < min_overlap <= 1:
         raise ValueError(f"the least overlap must be above 0 and at most 1, got {min_overlap}")
     likes = materialize(likes, "likes")
-    candidates = _candidates(_early_books(likes, min_overlap, min_books), min_overlap)
-    probes = lookup(candidates, likes.withColumnRenamed("user_id", "user_id1"), ["user_id1"])
+    points = meeting_points(likes, min_overlap, min_books)
+    candidates = materialize(_candidates(points, min_overlap), "candidates")
+    probes = tiled_join(candidates, likes.withColumnRenamed("user_id", "user_id1"), ["user_id1"])
     other_shelf = likes.withColumnRenamed("user_id", "user_id2")
     return (
         lookup(probes, other_shelf, ["user_id2", "isbn"], "left_semi")
@@ -40,8 +41,29 @@ def similar_readers(likes: DataFrame, min_overlap: float = 0.5, min_books: int =
     )
 
 
-def _early_books(likes: DataFrame, min_overlap: float, min_books: int) -> DataFrame:
-    """The books that can be the first common one of a match; ``rest`` counts from them onwards.
+def meeting_points(likes: DataFrame, min_overlap: float, min_books: int) -> DataFrame:
+    """Each reader with every ``isbn`` that can be the first common book of a match.
+
+    A book on which readers would meet more often than it has successors on their shelves comes
+    once for each book that can be the ``second`` common one. For other books that is empty.
+    """
+    front = _front_books(likes, min_overlap, min_books)
+    early = front.where(F.col("rest") / F.col("size") >= min_overlap)
+    if min_overlap <= 1 / (2 * max(min_books, 1) - 1):
+        # A single common book can make a match.
+        return early.withColumn("second", F.lit(""))
+    successors = F.col("rest") + 1 - F.col("size") * min_overlap
+    crowded = (F.count("*") * F.count("*") > 2 * F.sum(successors)).alias("crowded")
+    early = materialize(lookup(early, early.groupBy("isbn").agg(crowded), ["isbn"]), "early")
+    seconds = front.selectExpr("user_id", "isbn AS second", "rest AS second_rest")
+    twos = tiled_join(early.where("crowded"), seconds, ["user_id"]).where("second_rest < rest")
+    twos = twos.withColumn("rest", F.col("second_rest") + 1).drop("second_rest")
+    ones = early.where("NOT crowded").withColumn("second", F.lit(""))
+    return materialize(ones.unionByName(twos).drop("crowded"), "points")
+
+
+def _front_books(likes: DataFrame, min_overlap: float, min_books: int) -> DataFrame:
+    """The books that can be the first or second common one; ``rest`` counts from them onwards.
 
     ``sketch`` has one of 64 bits set for each book on the reader's whole shelf.
     """
@@ -52,23 +74,23 @@ def _early_books(likes: DataFrame, min_overlap: float, min_books: int) -> DataFr
     ordered = number_rows(
         lookup(shelves, fans, ["isbn"]), [F.desc("fans"), "isbn"], "rest", within=["user_id"]
     )
-    early = ordered.where(F.col("rest") / F.col("size") >= min_overlap)
-    return materialize(early.select("isbn", "user_id", "size", "rest", "sketch"), "early")
+    front = ordered.where((F.col("rest") + 1) / F.col("size") >= min_overlap)
+    return materialize(front.select("isbn", "user_id", "size", "rest", "sketch"), "front")
 
 
-def _candidates(early: DataFrame, min_overlap: float) -> DataFrame:
+def _candidates(points: DataFrame, min_overlap: float) -> DataFrame:
     """Pairs that no upper bound on their common books rules out; the smaller shelf comes first."""
-    size = F.col("size")
-    smaller = early.where(_overlap(F.col("rest"), size, size) >= min_overlap)
+    size, key = F.col("size"), ["isbn", "second"]
+    smaller = points.where(_overlap(F.col("rest"), size, size) >= min_overlap)
     sides = [
-        side.toDF("isbn", *(f"{name}{number}" for name in early.columns[1:]))
-        for number, side in enumerate((smaller, early), start=1)
+        side.toDF(*(name if name in key else f"{name}{number}" for name in points.columns))
+        for number, side in enumerate((smaller, points), start=1)
     ]
     size1, size2 = F.col("size1"), F.col("size2")
     unshared = F.bit_count(F.col("sketch1").bitwiseXOR(F.col("sketch2")))
     most_shared = F.least("rest1", "rest2", F.floor((size1 + size2 - unshared) / 2))
     return (
-        tiled_join(*sides, ["isbn"])
+        tiled_join(*sides, key)
         .where("size1 < size2 OR (size1 = size2 AND user_id1 < user_id2)")
         .where(_overlap(most_shared, size1, size2) >= min_overlap)
         .select("user_id1", "user_id2", "size1", "size2")

@@ -35,6 +35,11 @@ from shelfwise.sources.storage import materialize
 MAX_HELD_READERS = 8
 
 _QUESTION = ["seed_isbn", "age_range"]
+_LIMITS = ["min_similarity", "min_pairs"]
+_WITHIN_LIMITS = "similarity >= min_similarity AND pairs_num >= min_pairs"
+
+# Requests that agree in these columns are one call, and have the same answer.
+CALL = [*_QUESTION, *_LIMITS]
 
 
 class _Argument(NamedTuple):
@@ -72,7 +77,9 @@ def parse(requests: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
     numbers, faults = {}, []
     for position, argument in enumerate(_NUMERIC_ARGUMENTS, start=1):
         text = F.coalesce(F.get("args", position), F.lit(str(getattr(defaults, argument.name))))
-        numbers[argument.name] = F.when(matches(text, argument.pattern), text.try_cast("double"))
+        # Adding zero turns -0 into 0, so that equal limits hash alike.
+        number = text.try_cast("double") + 0.0
+        numbers[argument.name] = F.when(matches(text, argument.pattern), number)
         faults.append(F.when(F.isnull(argument.name), f"{argument.name} is not {argument.kind}"))
     seed_isbn = F.coalesce(F.get("args", 0), F.lit(DEFAULT_ISBN))
     parsed = requests.withColumns({"seed_isbn": seed_isbn, **numbers})
@@ -84,6 +91,12 @@ def refused(requests: DataFrame) -> DataFrame:
     return parse(requests).where("reason IS NOT NULL").select("request_id", "args", "reason")
 
 
+def effective_range(age_range: Column | str) -> Column:
+    """The age range that a number selects; all that name none mean readers of any age."""
+    number = F.coalesce(age_range, F.lit(ALL_AGES))
+    return F.when(number.isin(*AGE_RANGES), number.try_cast("int")).otherwise(ALL_AGES)
+
+
 def answer(
     requests: DataFrame, ratings: DataFrame, users: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,25 +105,41 @@ def answer(
     Requests for the same book and age range are one *question*, which is scored once, at the
     loosest limits that any of them sets.
     """
-    age_range = F.when(F.col("age_range").isin(*AGE_RANGES), F.col("age_range").try_cast("int"))
     calls = parse(requests, defaults).where("reason IS NULL")
-    calls = calls.withColumn("age_range", age_range.otherwise(ALL_AGES)).drop("args", "reason")
-    loosest = [F.min(limit).alias(limit) for limit in ("min_similarity", "min_pairs")]
-    questions = calls.groupBy(*_QUESTION).agg(*loosest)
-
-    entries = materialize(to_entries(positive(ratings, defaults)), "entries")
-    asked = entries.withColumnRenamed("isbn", "seed_isbn")
-    asked = lookup(asked, questions.select("seed_isbn"), ["seed_isbn"], "left_semi")
-    seeds = lookup(weigh_by_cohort(asked, users), questions, _QUESTION)
+    calls = calls.withColumn("age_range", effective_range("age_range"))
+    calls = materialize(calls.select("request_id", *CALL), "calls")
+    kept = positive(ratings, defaults)
+    asked = lookup(kept, calls.selectExpr("seed_isbn AS isbn").distinct(), ["isbn"], "left_semi")
+    shelves = lookup(kept, asked.select("user_id").distinct(), ["user_id"], "left_semi")
+    entries = materialize(to_entries(shelves), "entries")
+
+    seeds = weigh_by_cohort(to_entries(asked).withColumnRenamed("isbn", "seed_isbn"), users)
+    seeds = lookup(seeds, _questions(calls), _QUESTION)
     seeds = times(seeds, F.col("n_matches") * F.col("n_matches")).drop("n_matches")
+    seeds = materialize(lookup(seeds, active_readers(entries), ["user_id"], "left"), "seeds")
+    scored = cosine(_sums_with_seeds(seeds, entries)).where(_WITHIN_LIMITS).drop(*_LIMITS)
+    answers = per_request(calls, rank_per_call(calls, scored))
+    return answers.select("request_id", "isbn", "seed_isbn", "place", "similarity", "pairs_num")
+
+
+def asked_for(scored: DataFrame, calls: DataFrame) -> DataFrame:
+    """The scored books, by ``seed_isbn`` and ``age_range``, that some call is answered with."""
+    return lookup(scored, _questions(calls), _QUESTION).where(_WITHIN_LIMITS).drop(*_LIMITS)
+
 
-    within_limits = "similarity >= min_similarity AND pairs_num >= min_pairs"
-    scored = cosine(_sums_with_seeds(materialize(seeds, "seeds"), entries)).where(within_limits)
-    scored = materialize(scored.drop("min_similarity", "min_pairs"), "scored")
-    found = tiled_join(calls, scored, _QUESTION).where(within_limits)
-    found = found.select("request_id", "isbn", "seed_isbn", "similarity", "pairs_num")
-    ranked = number_rows(found, best_first(), within=["request_id"])
-    return ranked.select("request_id", "isbn", "seed_isbn", "place", "similarity", "pairs_num")
+def rank_per_call(calls: DataFrame, scored: DataFrame) -> DataFrame:
+    """For each different call, the scored books within its limits, with their ``place``."""
+    found = tiled_join(calls.select(*CALL).distinct(), materialize(scored, "scored"), _QUESTION)
+    return number_rows(found.where(_WITHIN_LIMITS), best_first(), within=CALL)
+
+
+def per_request(calls: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The result of :func:`rank_per_call`, once for each ``request_id`` that makes the call."""
+    return tiled_join(calls.select("request_id", *CALL), ranked, CALL)
+
+
+def _questions(calls: DataFrame) -> DataFrame:
+    return calls.groupBy(*_QUESTION).agg(*(F.min(limit).alias(limit) for limit in _LIMITS))
 
 
 def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
@@ -121,7 +150,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     in a book on their own, unless they rated it repeatedly; such entries are paired at once.
     Their single ratings are looked up afterwards, for the books that came close enough.
     """
-    held = materialize(_hold_back(seeds, entries), "held")
+    held = _hold_back(seeds)
     others = seeds.join(held, [*_QUESTION, "user_id"], "left_anti")
     marked = held.withColumn("held", F.lit(True)).unionByName(
         others.withColumn("held", F.lit(False))
@@ -129,7 +158,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     meets = F.when(F.col("n") > 1, F.lit([False, True])).otherwise(F.lit([False]))
     partners = _packed(entries.withColumn("held", F.explode(meets)), "partner")
 
-    key = [*_QUESTION, "min_similarity", "min_pairs", "isbn"]
+    key = [*CALL, "isbn"]
     sums = summed_products(F.col("seed"), F.col("partner"))
     candidates = (
         tiled_join(_packed(marked, "seed"), partners, ["user_id", "held"])
@@ -138,12 +167,20 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(*sums)
         .where(F.col("pairs_num") >= F.col("min_pairs") - _budget())
     )
-    candidates = materialize(candidates, "candidates")
-    held_seeds = _packed(held, "seed").select(*_QUESTION, "user_id", "seed")
-    probes = lookup(candidates.select(*key), held_seeds, _QUESTION)
-    singles = _packed(entries.where("n = 1"), "partner")
-    rest = lookup(probes, singles, ["user_id", "isbn"]).groupBy(*key).agg(*sums)
-    return add_up(candidates.unionByName(rest), PAIR_SUMS)
+    held_readers = _packed(held, "seed").groupBy(*_QUESTION)
+    held_readers = held_readers.agg(F.collect_list(F.struct("user_id", "seed")).alias("readers"))
+    probes = (
+        lookup(candidates, held_readers, _QUESTION, "left")
+        .select(*candidates.columns, F.posexplode_outer("readers").alias("turn", "reader"))
+        .select(*candidates.columns, "turn", "reader.*")
+    )
+    probed = lookup(probes, _packed(entries.where("n = 1"), "partner"), ["user_id", "isbn"], "left")
+    # A candidate's sums so far travel with the first of its probes.
+    parts = [
+        F.expr(f"if(turn > 0, 0, {name}) + coalesce(seed.{x} * partner.{y}, 0)").alias(name)
+        for name, (x, y) in PAIR_SUMS.items()
+    ]
+    return add_up(probed.select(*key, *parts), PAIR_SUMS)
 
 
 def _budget() -> Column:
@@ -151,10 +188,10 @@ def _budget() -> Column:
     return F.least(F.col("min_pairs") * 0.75, F.lit(MAX_HELD_READERS))
 
 
-def _hold_back(seeds: DataFrame, entries: DataFrame) -> DataFrame:
+def _hold_back(seeds: DataFrame) -> DataFrame:
     """The entries of each question's most active readers, for as long as its budget lasts."""
     order = [F.desc("activity"), "user_id"]
-    offers = lookup(seeds.where(F.col("n") <= _budget()), active_readers(entries), ["user_id"])
+    offers = seeds.where(F.isnotnull("activity") & (F.col("n") <= _budget()))
     return (
         top_per_group(offers, _QUESTION, order, MAX_HELD_READERS)
         .withColumn("spent", F.sum("n").over(Window.partitionBy(*_QUESTION).orderBy(*order)))

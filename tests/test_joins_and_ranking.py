@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import joins
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import lookup, tiled_join, tiled_pairs
 from shelfwise.operators.ranking import number_rows, top_per_group
 from tests.support import bag, frame, session_settings
 
@@ -74,14 +74,24 @@ def test_tiled_join_spreads_a_key_that_is_large_on_one_side_only(spark):
     )
 
 
-def test_keys_beyond_the_split_list_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "KEY_BUCKETS", 1)
-    monkeypatch.setattr(joins, "SPLIT_KEYS_PER_BUCKET", 2)
+def test_keys_that_share_a_slot_are_still_joined(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_SLOTS", 2)
     rows = spark.range(100).selectExpr("id % 5 AS key", "id")
     other = rows.toDF("key", "other")
     assert bag(tiled_join(rows, other, ["key"], tile_rows=3)) == bag(rows.join(other, "key"))
 
 
+@pytest.mark.parametrize("passive", ["false", "id % 4 = 0", "key = 'hot'"])
+def test_a_triangle_of_tiles_gives_every_pair_once(spark, passive):
+    key = "if(id < 300, 'hot', string(id % 9)) AS key"
+    rows = spark.range(400).selectExpr(key, "id % 70 AS item", "id", f"{passive} AS idle")
+    first, second = (rows.toDF("key", f"item{at}", f"id{at}", f"idle{at}") for at in "12")
+    expected = first.join(second, "key").where("item1 < item2 AND NOT (idle1 AND idle2)")
+    pairs = tiled_pairs(rows, ["key"], "item", F.col("idle"), tile_rows=16)
+    assert bag(pairs) == bag(expected)
+    assert largest_task_share(pairs) < 0.5
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_numbering_equals_a_window_without_gathering_a_group(spark, within):
     rows = uneven(spark, 20_000).replace("7", None)

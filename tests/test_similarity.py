@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.errors import BadRequestError, MissingColumnsError
 from shelfwise.operators import baskets, catalog, ratings, readers, recommend, requests, similarity
-from shelfwise.operators.pairs import PAIR_SUMS, Pairing, active_readers, to_entries
+from shelfwise.operators.pairs import PAIR_SUMS, Pairing, active_readers, times, to_entries
 from shelfwise.operators.ratings import DEFAULT_ISBN, DEFAULTS, Settings
+from shelfwise.operators.sweep import shared_readers, threshold_sweep
 from shelfwise.plans import recommendation as recommendation_queries
 from shelfwise.plans import similarity as similarity_queries
 from shelfwise.plans.recommendation_sql import BOOK_RECOMMENDATIONS
@@ -68,6 +69,14 @@ def test_similarities_by_hand(rated, users, age_range, fill_value, cohort_rows,
     assert bag(similarity.all_pairs(rated, users, settings)) == bag(expected)
 
 
+def test_a_similarity_on_an_exact_half_rounds_up(spark):
+    scores = [(4, 10)] * 9 + [(4, 7), (4, 6), (4, 5)]
+    scores += [pair[::-1] for pair in scores] + [(10, 10)] * 3 + [(7, 7)] * 2
+    rows = [(str(at), *rating) for at, pair in enumerate(scores) for rating in zip((A, B), pair)]
+    found = similarity.all_pairs(frame(spark, "book_ratings", rows), None, Settings(age_range=0))
+    assert bag(found) == bag([(A, B, 0.7888, 29)])
+
+
 def test_limits_apply_after_rounding_and_unlisted_books_stay(rated, users, books):
     found = recommend.for_book(rated, users, books, B, Settings(min_similarity=0.953, min_pairs=1))
     assert bag(found) == bag(
@@ -150,6 +159,44 @@ def test_a_reader_of_every_book_causes_no_quadratic_work(spark):
     assert bag(similarity.cosine(pairing.sums(entries))) == bag([("1", "2", 1.0, 10)])
 
 
+def with_heavy_readers(spark, count, listings):
+    """Entries of readers who rated 1,500 books, and of two who rated books 1 and 2."""
+    heavy = [(f"heavy {at}", str(book), 8) for at in range(count) for book in range(1500)]
+    fans = [(f"fan {at}", isbn, 8) for at in range(2) for isbn in "12"]
+    heavy, fans = (to_entries(frame(spark, "book_ratings", rows)) for rows in (heavy, fans))
+    return materialize(times(heavy, listings).union(fans), "entries")
+
+
+@pytest.mark.parametrize("count, listings, pairs_num", [(2, 2, 10), (1, 3, 11), (8, 1, 10)])
+def test_heavy_readers_who_cannot_reach_the_limit_are_not_paired(
+    spark, monkeypatch, count, listings, pairs_num
+):
+    formed, candidates = [], Pairing.candidates
+    monkeypatch.setattr(
+        Pairing, "candidates", lambda *args: formed.append(args[1].count()) or candidates(*args)
+    )
+    sums = Pairing(min_pairs=10).sums(with_heavy_readers(spark, count, listings))
+    assert bag(similarity.cosine(sums)) == bag([("1", "2", 1.0, pairs_num)])
+    assert formed == [1]
+
+
+@pytest.mark.parametrize("listings", [2, 3])
+def test_the_sweep_counts_a_heavy_readers_pairs_without_listing_them(spark, listings):
+    entries = with_heavy_readers(spark, 1, listings)
+    assert shared_readers(entries).count() == 2
+    alone = listings**2
+    swept = threshold_sweep(entries, [0.99], [alone, alone + 2, alone + 3]).collect()
+    assert [(row.n_links, row.n_books) for row in swept] == [(1_124_250, 1500), (1, 2), (0, 0)]
+
+
+def test_readers_of_bestsellers_meet_only_over_two_books(spark):
+    chance = random.Random(3)
+    shelves = {str(number): chance.sample("abcdefghijklmnopqrstuvwxyz", 5) for number in range(900)}
+    points = readers.meeting_points(likes_of(spark, shelves), 0.5, 5).toPandas()
+    on_two, on_one = (points.groupby(key).user_id.nunique() for key in (["isbn", "second"], "isbn"))
+    assert (on_two**2).sum() < 0.6 * (on_one**2).sum()
+
+
 def random_shelves(seed):
     chance = random.Random(seed)
     shelves = {}
