@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.errors import BadRequestError, MissingColumnsError, NothingToScoreError
 from shelfwise.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, draw_score
 from shelfwise.jobs.book_recommendation import book_recommendation_job
+from shelfwise.jobs.delivery_check import check_delivery
+from shelfwise.jobs.recommendation_serving import recommendation_serving_job
 from shelfwise.jobs.sales_analysis import sales_analysis_job
 from shelfwise.jobs.sales_prediction import sales_prediction_job
 from shelfwise.operators.ratings import DEFAULTS
@@ -27,6 +29,7 @@ from shelfwise.plans import (
     similarity,
 )
 from shelfwise.session import session_builder
+from shelfwise.sources.delivery import LAYOUTS
 from shelfwise.sources.storage import Folder
 from shelfwise.sources.tables import SCHEMAS, read_table
 from shelfwise.streaming.feeds import FeedJob, read_stream
@@ -35,13 +38,14 @@ from shelfwise.streaming.ratings import CohortRouting, DailyRatings
 from shelfwise.streaming.sales import GenreRegions, SalesScoring, YearLeaders
 from shelfwise.streaming.similarity import SimilarityRefresh, SimilarityStream
 
-PREVIEW_ROWS = 20
+PREVIEW_ROWS = 25
 
 # Mistakes that a message explains better than a traceback. Spark reports a missing input, or an
 # output that exists already, as an AnalysisException.
 _USAGE_ERRORS = (
     AnalysisException,
     BadRequestError,
+    FileExistsError,
     FileNotFoundError,
     MissingColumnsError,
     NothingToScoreError,
@@ -92,6 +96,14 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return check_delivery(spark, args.input, args.output, args.require)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return recommendation_serving_job(spark, args.input, args.output, args.store, args.age_range)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = QUERIES[args.name]
     if "output_dir" in inspect.signature(query).parameters:
@@ -147,6 +159,19 @@ def _parser() -> argparse.ArgumentParser:
     for dataset in ("ratings", "books", "users"):
         job.add_argument(f"--{dataset}", metavar="PATH", help=f"{dataset} files that lie elsewhere")
 
+    job = command("check", _check, "check a folder of delimited files before loading it")
+    job.add_argument("input", help="a folder with a subfolder for each dataset")
+    job.add_argument("output", help="a new folder for the report")
+    job.add_argument(
+        "--require", nargs="+", choices=LAYOUTS, default=(), help="fail if these have no files"
+    )
+
+    job = command("serve", _serve, "answer the table of requests from stored similarities")
+    job.add_argument("input", help="the folder of tables")
+    job.add_argument("output", help="a new folder for the answers")
+    job.add_argument("--store", required=True, help="the folder of stores; built on first use")
+    job.add_argument("--age-range", type=int, default=DEFAULTS.age_range)
+
     summaries = (f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
     job = command(
         "query",

@@ -1,5 +1,7 @@
 """Errors that callers may want to tell apart."""
 
+from collections.abc import Iterable
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the work needs."""
@@ -11,3 +13,10 @@ class NothingToScoreError(ValueError):
 
 class BadRequestError(ValueError):
     """A recommendation request has an argument that is not a number."""
+
+
+class MissingDatasetError(FileNotFoundError):
+    """A delivery has no files for datasets that the work needs."""
+
+    def __init__(self, path: str, datasets: Iterable[str]):
+        super().__init__(f"{path} has no files of {', '.join(datasets)}")

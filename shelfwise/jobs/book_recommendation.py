@@ -6,6 +6,8 @@ The output folder receives:
   files with the columns they lack;
 * ``recommendations``: the ranked and described books;
 * ``report``: a heading, then one line of text per book, best first.
+
+A run that was stopped is finished by running it again on the same folder.
 """
 
 import logging
@@ -13,12 +15,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.errors import MissingDatasetError
 from shelfwise.operators import catalog, recommend, wording
 from shelfwise.operators.ratings import DEFAULTS, Settings
 from shelfwise.operators.requests import parse_arguments
 from shelfwise.session import run_together
 from shelfwise.sources import delivery
-from shelfwise.sources.storage import output_folder
+from shelfwise.sources.storage import Folder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,21 +42,27 @@ def book_recommendation_job(
 
     The limits and the age range may be given as text; anything but a number is refused before
     any work starts. ``paths`` names the files of datasets that do not lie in ``input_dir``.
+    A dataset without files is an error.
     """
     isbn, settings = parse_arguments([isbn, min_similarity, min_pairs, age_range], defaults)
-    output = output_folder(spark, output_dir)
+    output, paths = output_folder(spark, output_dir), paths or {}
+    layouts = [delivery.RATINGS, delivery.BOOKS, delivery.USERS]
+    unplaced = [layout.dataset for layout in layouts if layout.dataset not in paths]
+    if unplaced and not delivery.is_delivery(Folder(spark, input_dir)):
+        raise MissingDatasetError(input_dir, unplaced)
 
     def load(layout: delivery.Layout) -> DataFrame:
-        lines = delivery.read_delivery(spark, (paths or {}).get(layout.dataset, input_dir), layout)
+        lines = delivery.read_delivery(spark, paths.get(layout.dataset, input_dir), layout)
         rows = delivery.load(lines, layout, output / "load" / layout.dataset)
         return rows.select(*layout.schema.names)
 
-    layouts = [delivery.RATINGS, delivery.BOOKS, delivery.USERS]
     ratings, books, users = run_together(spark, load, layouts)
+    versions = [delivery.loaded_version(output / "load" / layout.dataset) for layout in layouts]
+    output.claim(isbn, settings, versions)
     seed = catalog.describe_one(books, isbn)
     if not seed.first().in_catalog:
         log.warning("book %s is not in the catalog", isbn)
     found = recommend.for_book(ratings, users, books, isbn, settings)
-    found = (output / "recommendations").write(found)
-    (output / "report").write_text(wording.recommendation_lines(seed, found))
+    found = (output / "recommendations").publish(found)
+    (output / "report").publish_text(wording.recommendation_lines(seed, found))
     return found.orderBy("place")

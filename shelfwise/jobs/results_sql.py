@@ -1,4 +1,4 @@
-"""What the two file-based jobs return, stated in DuckDB SQL over the delivered lines."""
+"""What the jobs with an exact result return, stated in DuckDB SQL."""
 
 from shelfwise.plans.loading_sql import (
     LOAD_BOOK_FILES,
@@ -6,7 +6,8 @@ from shelfwise.plans.loading_sql import (
     LOAD_SALES_FILES,
     LOAD_USER_FILES,
 )
-from shelfwise.plans.recommendation_sql import BOOK_RECOMMENDATIONS
+from shelfwise.plans.quality_sql import BOOK_CATALOG_RESOLVED
+from shelfwise.plans.recommendation_sql import BOOK_RECOMMENDATIONS, both_ways
 from shelfwise.plans.sales_sql import (
     GENRE_BEST_REGION,
     GENRE_PLATFORM_BEST_REGION,
@@ -14,6 +15,7 @@ from shelfwise.plans.sales_sql import (
     SALES_GLOBAL_TOTAL,
     SALES_TOP_YEAR,
 )
+from shelfwise.plans.similarity_sql import ITEM_SIMILARITY, SEED
 
 SALES_OVERVIEW = f"""
 WITH game_sales AS MATERIALIZED ({LOAD_SALES_FILES}),
@@ -40,3 +42,27 @@ WITH book_ratings AS MATERIALIZED (
 books AS MATERIALIZED (SELECT * EXCLUDE (file_name, line_no) FROM ({LOAD_BOOK_FILES})),
 book_users AS MATERIALIZED (SELECT * EXCLUDE (file_name, line_no) FROM ({LOAD_USER_FILES}))
 {BOOK_RECOMMENDATIONS}"""
+
+SERVED_ANSWERS = f"""
+WITH calls AS (
+    SELECT request_id, coalesce(args[1], {SEED}) AS seed_isbn,
+        TRY_CAST(coalesce(args[2], '0.98') AS DOUBLE) AS min_similarity,
+        TRY_CAST(coalesce(args[3], '10') AS DOUBLE) AS min_pairs,
+        CASE
+            WHEN min_similarity ISNULL
+                OR NOT regexp_full_match(coalesce(args[3], '10'), '[+-]?[0-9]+')
+                OR NOT regexp_full_match(coalesce(args[4], '2'), '[+-]?[0-9]+') THEN 'bad_arguments'
+            WHEN TRY_CAST(args[4] AS DOUBLE) <> 2 THEN 'other_age_range'
+        END AS refusal
+    FROM book_requests
+),
+matches AS (
+    SELECT request_id, isbn, similarity, pairs_num,
+        row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, isbn) AS place
+    FROM calls JOIN ({both_ways(ITEM_SIMILARITY)}) USING (seed_isbn)
+    WHERE refusal ISNULL AND similarity >= min_similarity AND pairs_num >= min_pairs
+)
+SELECT request_id, isbn, seed_isbn,
+    coalesce(refusal, if(isbn ISNULL, 'no_match', 'answered')) AS status,
+    place, similarity, pairs_num, book_title, book_author, publisher, year_of_publication
+FROM calls LEFT JOIN matches USING (request_id) LEFT JOIN ({BOOK_CATALOG_RESOLVED}) USING (isbn)"""

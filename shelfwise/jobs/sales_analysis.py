@@ -6,6 +6,8 @@ The output folder receives:
 * ``summary``: sentences on the best year, its top title and the number of groups;
 * ``best_year``, ``genres``, ``genre_platforms`` and ``platforms``: the report tables;
 * ``model_errors`` and ``predictions``, if any test row can be scored.
+
+A run that was stopped is finished by running it again on the same folder.
 """
 
 import logging
@@ -34,6 +36,7 @@ def sales_analysis_job(
     output = output_folder(spark, output_dir)
     lines = delivery.read_delivery(spark, input_dir, delivery.SALES)
     sales = delivery.load(lines, delivery.SALES, output / "load")
+    output.claim(delivery.loaded_version(output / "load"))
     steps = [_write_reports, _write_predictions]
     sections, _ = run_together(spark, lambda step: step(sales, output), steps)
     return _overview(sections)
@@ -48,13 +51,13 @@ def _write_predictions(sales: DataFrame, output: Folder) -> None:
 
 def _write_reports(sales: DataFrame, output: Folder) -> dict[str, DataFrame]:
     top_title = reports.best_year_top_title(sales, ties=("sales_rank", "file_name", "line_no"))
-    top_title = (output / "best_year").write(top_title)
-    genres = (output / "genres").write(reports.best_regions(sales, "genre"))
+    top_title = (output / "best_year").publish(top_title)
+    genres = (output / "genres").publish(reports.best_regions(sales, "genre"))
     cells = reports.best_regions(sales, "genre", "platform").orderBy("genre", "platform")
-    cells = (output / "genre_platforms").write(cells)
+    cells = (output / "genre_platforms").publish(cells)
     leaders = reports.platform_leaders(cells).orderBy("platform", "genre")
-    leaders = (output / "platforms").write(leaders)
-    (output / "summary").write_text(wording.sales_lines(top_title, reports.count_groups(cells)))
+    leaders = (output / "platforms").publish(leaders)
+    (output / "summary").publish_text(wording.sales_lines(top_title, reports.count_groups(cells)))
     return {"best_year": top_title, "genre": genres, "genre_platform": cells, "platform": leaders}
 
 

@@ -17,18 +17,20 @@ def predict_sales(sales: DataFrame, output: Folder) -> DataFrame:
     """Write both models' test errors to ``model_errors``, and the test rows to ``predictions``.
 
     ``prediction`` is that of ``best_model``: the one with the lower error, the forest on a tie.
+    The models are repeatable, so a stopped run is finished by running it again.
     """
     trial = run_trial(*split(sales), TREE_LEARNERS)
     best = trial.winner()
     log.info("the better model is: %s", best)
-    (output / "model_errors").write(trial.errors)
+    (output / "model_errors").publish(trial.errors)
     chosen = {"best_model": F.lit(best), "prediction": F.col(f"{best}_prediction")}
-    return (output / "predictions").write(trial.predictions.withColumns(chosen))
+    return (output / "predictions").publish(trial.predictions.withColumns(chosen))
 
 
 def sales_prediction_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the test listings' worldwide sales with two tree models, and pick the better."""
-    sales = read_table(spark, data_dir, "game_sales")
-    return predict_sales(sales, output_folder(spark, output_dir))
+    sales, output = read_table(spark, data_dir, "game_sales"), output_folder(spark, output_dir)
+    output.claim(sorted(sales.inputFiles()))
+    return predict_sales(sales, output)

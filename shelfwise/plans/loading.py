@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources import delivery
 from shelfwise.sources.storage import output_folder
-from shelfwise.sources.tables import read_table
 
 
 def _load(
@@ -40,9 +39,9 @@ def load_user_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a delivery without loading it: missing columns and failing lines, file by file."""
-    return delivery.load_report(read_table(spark, data_dir, "csv_lines"))
+    return delivery.load_report(delivery.read_whole_delivery(spark, data_dir))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types, and count the values that they would strip of zeros."""
-    return delivery.infer_schemas(read_table(spark, data_dir, "csv_lines"))
+    return delivery.infer_schemas(delivery.read_whole_delivery(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of :mod:`shelfwise.plans.loading`, stated in DuckDB SQL."""
 
-_FIELDS = r"""
+FIELDS = r"""
 split AS (
     SELECT *, list_transform(
         CASE WHEN dataset = 'sales'
@@ -21,7 +21,7 @@ data AS (
 )"""
 
 # Per dataset: each required header name, the column it feeds and that column's type.
-_REQUIRED = {
+REQUIRED = {
     "sales": [
         ("Rank", "sales_rank", "BIGINT"),
         ("Name", "game_name", "VARCHAR"),
@@ -61,27 +61,28 @@ def _field(name: str) -> str:
     return f"nullif(fields[list_position(folded, '{name.lower()}')], '')"
 
 
-def _fits(text: str, sql_type: str) -> str:
+def fits(text: str, sql_type: str) -> str:
+    """Whether the text is a well-formed number of the type."""
     pattern = r"[+-]?[0-9]+(\.[0-9]+)?" if sql_type == "DOUBLE" else "[+-]?[0-9]+"
     return f"(regexp_full_match({text}, '{pattern}') AND TRY_CAST({text} AS {sql_type}) NOTNULL)"
 
 
 def _loadable(dataset: str) -> str:
     checks = [f"dataset = '{dataset}'"]
-    for name, _, sql_type in _REQUIRED[dataset]:
+    for name, _, sql_type in REQUIRED[dataset]:
         checks.append(f"list_contains(folded, '{name.lower()}')")
         if sql_type != "VARCHAR":
-            checks.append(f"({_field(name)} IS NULL OR {_fits(_field(name), sql_type)})")
+            checks.append(f"({_field(name)} IS NULL OR {fits(_field(name), sql_type)})")
     return " AND ".join(checks)
 
 
 def _loaded(dataset: str) -> str:
     columns = ", ".join(
         f"TRY_CAST({_field(name)} AS {sql_type}) AS {column}"
-        for name, column, sql_type in _REQUIRED[dataset]
+        for name, column, sql_type in REQUIRED[dataset]
     )
     return f"""
-WITH {_FIELDS}
+WITH {FIELDS}
 SELECT file_name, line_no, {columns} FROM data WHERE {_loadable(dataset)}"""
 
 
@@ -91,15 +92,15 @@ LOAD_BOOK_FILES = _loaded("books")
 LOAD_USER_FILES = _loaded("users")
 
 _REQUIRED_NAMES = ", ".join(
-    f"('{dataset}', {[name for name, _, _ in columns]})" for dataset, columns in _REQUIRED.items()
+    f"('{dataset}', {[name for name, _, _ in columns]})" for dataset, columns in REQUIRED.items()
 )
 
 FILE_LOAD_REPORT = f"""
-WITH {_FIELDS},
+WITH {FIELDS},
 layouts(dataset, required) AS (VALUES {_REQUIRED_NAMES}),
 counts AS (
     SELECT file_name, count(*) AS lines, count(*) FILTER (len(fields) <> len(names)) AS ragged,
-        count(*) FILTER ({" OR ".join(map(_loadable, _REQUIRED))}) AS loaded
+        count(*) FILTER ({" OR ".join(map(_loadable, REQUIRED))}) AS loaded
     FROM data GROUP BY file_name
 ),
 files AS (
@@ -116,7 +117,7 @@ SELECT file_name, dataset,
 FROM files LEFT JOIN counts USING (file_name)"""
 
 INFER_FILE_SCHEMAS = f"""
-WITH {_FIELDS},
+WITH {FIELDS},
 header_fields AS (
     SELECT file_name, generate_subscripts(names, 1)::INTEGER AS column_no,
         unnest(names) AS column_name
@@ -128,9 +129,9 @@ cells AS (
 )
 SELECT file_name, column_no, column_name,
     CASE
-        WHEN bool_and({_fits("cell", "INTEGER")}) FILTER (cell NOTNULL) THEN 'int'
-        WHEN bool_and({_fits("cell", "BIGINT")}) FILTER (cell NOTNULL) THEN 'bigint'
-        WHEN bool_and({_fits("cell", "DOUBLE")}) FILTER (cell NOTNULL) THEN 'double'
+        WHEN bool_and({fits("cell", "INTEGER")}) FILTER (cell NOTNULL) THEN 'int'
+        WHEN bool_and({fits("cell", "BIGINT")}) FILTER (cell NOTNULL) THEN 'bigint'
+        WHEN bool_and({fits("cell", "DOUBLE")}) FILTER (cell NOTNULL) THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(cell) AS n_values,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.ranking import number_runs
-from shelfwise.sources.storage import materialize
+from shelfwise.sources.storage import Folder, materialize
 from shelfwise.sources.tables import conform
 
 
@@ -22,6 +22,13 @@ def read_delimited(
     return rows if schema is None else conform(rows, schema, path)
 
 
+def list_files(source: Folder) -> list[str]:
+    """The files that :func:`read_lines` reads at a path or pattern, and the empty ones there."""
+    if not source.glob(""):
+        return []
+    return source.spark.read.text(source.path, recursiveFileLookup=True).inputFiles()
+
+
 def read_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """Read a file, folder or pattern as ``file_name, line_no, dataset, line_text``.
 

@@ -7,6 +7,7 @@ then parsed wherever they lie; no file is ever gathered in one task.
 
 import logging
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.errors import MissingDatasetError
 from shelfwise.functions.delimited import empty_to_null, is_blank, split_fields
 from shelfwise.functions.numbers import parse_number
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.delimited import read_lines
+from shelfwise.sources.delimited import list_files, read_lines
 from shelfwise.sources.journal import Journal
 from shelfwise.sources.storage import Folder, materialize
 from shelfwise.sources.tables import SCHEMAS, read_table
@@ -27,8 +29,8 @@ log = logging.getLogger(__name__)
 # The log names at most this many refused files; the ``files`` table names them all.
 LOGGED_FILES = 20
 
-# The types that inference chooses from, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
+# The types that inference tries before it settles for text, narrowest first.
+NUMBER_TYPES = ("int", "bigint", "double")
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,46 @@ def read_delivery(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
     1. ``<path>/csv_lines.parquet``, a table of lines;
     2. the files in ``<path>/<dataset>``;
-    3. the file, folder or pattern ``path`` itself.
+    3. the file, folder or pattern ``path`` itself, unless it holds another dataset's folder.
+
+    It is an error if that leaves no file.
     """
     folder = Folder(spark, path)
     if (folder / "csv_lines.parquet").exists():
         return read_table(spark, path, "csv_lines").where(F.col("dataset") == layout.dataset)
-    own = folder / layout.dataset
-    return read_lines(spark, own.path if own.exists() else path, layout.dataset)
+    own = folder / layout.dataset if is_delivery(folder) else folder
+    if not list_files(own):
+        raise MissingDatasetError(path, [layout.dataset])
+    return read_lines(spark, own.path, layout.dataset)
+
+
+def is_delivery(folder: Folder) -> bool:
+    """Whether the folder keeps datasets apart, in subfolders or as a table of lines."""
+    return any((folder / name).exists() for name in ("csv_lines.parquet", *LAYOUTS))
+
+
+def count_files(folder: Folder) -> dict[str, int]:
+    """The number of files in each dataset's subfolder."""
+    return {dataset: len(list_files(folder / dataset)) for dataset in LAYOUTS}
+
+
+def read_datasets(folder: Folder, datasets: Iterable[str]) -> DataFrame:
+    """The lines of the files in the subfolders of these datasets."""
+    parts = (read_lines(folder.spark, (folder / dataset).path, dataset) for dataset in datasets)
+    nothing = folder.spark.range(0).select(
+        *(F.lit(None).cast(field.dataType).alias(field.name) for field in SCHEMAS["csv_lines"])
+    )
+    return reduce(DataFrame.unionByName, parts, nothing)
+
+
+def read_whole_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all datasets that are there, from ``csv_lines.parquet`` or their subfolders."""
+    folder = Folder(spark, path)
+    if (folder / "csv_lines.parquet").exists():
+        return read_table(spark, path, "csv_lines")
+    if present := [dataset for dataset, files in count_files(folder).items() if files]:
+        return read_datasets(folder, present)
+    raise MissingDatasetError(path, LAYOUTS)
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
@@ -174,6 +209,11 @@ def load(lines: DataFrame, layout: Layout, folder: Folder) -> DataFrame:
     return journal.read("rows").select(*columns)
 
 
+def loaded_version(folder: Folder) -> int:
+    """A number that rises whenever :func:`load` adds to the journal at ``folder``."""
+    return Journal(folder).next_batch_id()
+
+
 def _with_unread_lines(files: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The files that are new or have grown, with ``skip_to`` moved past what is already loaded."""
     if seen is None:
@@ -223,7 +263,7 @@ def _each_field(rows: DataFrame, line: str, name: str) -> DataFrame:
     commas = split_fields(F.col(line), SALES.separator)
     semicolons = split_fields(F.col(line), RATINGS.separator)
     fields = F.when(F.col("dataset") == SALES.dataset, commas).otherwise(semicolons)
-    return rows.select("file_name", F.posexplode(fields).alias("position", name))
+    return rows.select("file_name", "dataset", F.posexplode(fields).alias("position", name))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -233,25 +273,71 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     inference damages book numbers.
     """
     files = materialize(find_headers(lines), "headers")
-    key = ["file_name", "position"]
     columns = _each_field(files, "header", "column_name")
-    values = _each_field(_data_lines(lines, files), "line_text", "value").where("value != ''")
-    value, text_rank = F.col("value"), len(INFERRED_TYPES) - 1
-    fits = [
-        F.when(parse_number(value, type_name).isNotNull(), rank)
-        for rank, type_name in enumerate(INFERRED_TYPES[:text_rank])
-    ]
-    findings = values.groupBy(*key).agg(
-        F.max(F.coalesce(*fits, F.lit(text_rank))).alias("rank"),
-        F.count("*").alias("n_values"),
-        F.count_if(value.rlike(r"\A0[0-9]")).alias("padded"),
-    )
-    described = columns.join(findings, key, "left").fillna({"rank": text_rank, "n_values": 0})
-    return described.select(
+    described = columns.join(_value_counts(lines, files), ["file_name", "position"], "left")
+    inferred_type, zeros_lost = _inference()
+    return described.fillna(0).select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.lit(list(INFERRED_TYPES))[F.col("rank")].alias("inferred_type"),
+        inferred_type,
         "n_values",
-        F.when(F.col("rank") < text_rank, F.col("padded")).otherwise(0).alias("zeros_lost"),
+        zeros_lost,
+    )
+
+
+def profile_columns(lines: DataFrame) -> DataFrame:
+    """As :func:`infer_schemas`, but for each required column over all files of its dataset.
+
+    ``files_having`` counts the files whose header names the column, and ``n_malformed`` the values
+    that its declared type rejects. A column that no file has gets no row.
+    """
+    files = materialize(find_headers(lines), "headers")
+    required = [
+        F.when(
+            (F.col("dataset") == dataset) & (F.col("folded") == name.lower()),
+            F.lit([name, field.dataType.simpleString()]),
+        )
+        for dataset, layout in LAYOUTS.items()
+        for name, field in zip(layout.names, layout.schema)
+    ]
+    columns = (
+        _each_field(files, "header", "written")
+        .withColumn("folded", _ascii_lower(F.col("written")))
+        .withColumn("required", F.coalesce(*required))
+        .selectExpr("*", "required[0] AS column_name", "required[1] AS type")
+        .dropna(subset="column_name")
+    )
+    counts = _value_counts(lines, files)
+    totals = [F.sum(count).alias(count) for count in counts.columns[2:]]
+    pooled = (
+        columns.join(counts, ["file_name", "position"], "left")
+        .groupBy("dataset", "column_name", "type")
+        .agg(F.count_distinct("file_name").alias("files_having"), *totals)
+    )
+    rejected = [F.when(F.col("type") == kind, F.col(f"not_{kind}")) for kind in NUMBER_TYPES]
+    malformed = F.coalesce(*rejected, F.lit(0)).alias("n_malformed")
+    return pooled.fillna(0).select(
+        "dataset", "column_name", "files_having", "n_values", malformed, *_inference()
+    )
+
+
+def _value_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file and position: its values, those with leading zeros, and those each type rejects."""
+    values = _each_field(_data_lines(lines, files), "line_text", "value").where("value != ''")
+    value = F.col("value")
+    return values.groupBy("file_name", "position").agg(
+        F.count("*").alias("n_values"),
+        F.count_if(value.rlike(r"\A0[0-9]")).alias("padded"),
+        *(F.count_if(parse_number(value, to).isNull()).alias(f"not_{to}") for to in NUMBER_TYPES),
+    )
+
+
+def _inference() -> tuple[Column, Column]:
+    """``inferred_type`` and ``zeros_lost``, from the result of :func:`_value_counts`."""
+    fitting = [F.when(F.col(f"not_{kind}") == 0, kind) for kind in NUMBER_TYPES]
+    number = F.when(F.col("n_values") > 0, F.coalesce(*fitting))
+    return (
+        F.coalesce(number, F.lit("string")).alias("inferred_type"),
+        F.when(number.isNotNull(), F.col("padded")).otherwise(0).alias("zeros_lost"),
     )

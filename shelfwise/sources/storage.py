@@ -2,12 +2,13 @@
 
 Intermediate results are written to the shared folder named by ``spark.checkpoint.dir``, so they
 outlive the executors that made them. Results never replace anything: writing to a path that
-exists is an error.
+exists is an error, and publishing to it keeps what is there.
 """
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -66,9 +67,30 @@ class Folder:
         table = self.spark.read.schema(rows.schema).parquet(self.path)
         return table.select(*rows.columns) if partition_by else table
 
-    def write_text(self, lines: DataFrame) -> None:
-        """Write ``line_text`` here in the order of ``line_no``, as files that sort by name."""
-        lines.orderBy("line_no").select("line_text").write.text(self.path)
+    def make_once(self, make: Callable[["Folder"], object]) -> None:
+        """Unless this folder exists, have ``make`` fill a hidden one and give that this name."""
+        if not self.exists():
+            parent, separator, _ = self.path.rstrip("/").rpartition("/")
+            draft = Folder(self.spark, f"{parent}{separator}_draft-{uuid.uuid4().hex}")
+            make(draft)
+            draft.rename_to(self)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`write`, but whole or not at all, and not again after an earlier attempt."""
+        self.make_once(lambda draft: draft.write(rows))
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def publish_text(self, lines: DataFrame) -> None:
+        """Publish ``line_text`` in the order of ``line_no``, as files that sort by name."""
+        ordered = lines.orderBy("line_no").select("line_text")
+        self.make_once(lambda draft: ordered.write.text(draft.path))
+
+    def claim(self, *inputs: object) -> None:
+        """Reserve this folder for results of these inputs, so that only the same run resumes it."""
+        marker = self / f"_run-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]}"
+        if self.glob("_run-*") and not marker.exists():
+            raise FileExistsError(f"{self.path} holds the results of other input or settings")
+        marker.create()
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,7 +42,9 @@ def local_session(**settings: str) -> SparkSession:
 
 
 def sample_dir(name: str) -> str:
-    """The folder of one of the sample data sets."""
+    """The folder of one of the sample data sets. Without them the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

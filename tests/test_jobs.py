@@ -5,11 +5,15 @@ import shutil
 import pytest
 
 from shelfwise import cli
-from shelfwise.errors import BadRequestError
+from shelfwise.errors import BadRequestError, MissingDatasetError
 from shelfwise.jobs.book_recommendation import book_recommendation_job
+from shelfwise.jobs.recommendation_serving import answer_from_store
 from shelfwise.jobs.sales_analysis import sales_analysis_job
-from shelfwise.plans import feeds_sql, sales_sql
-from tests.support import assert_matches_sql, stored_lines, stored_rows
+from shelfwise.jobs.sales_prediction import sales_prediction_job
+from shelfwise.operators.catalog import DETAILS
+from shelfwise.plans import feeds_sql, loading, recommendation_sql, sales_sql
+from shelfwise.sources.storage import Folder
+from tests.support import assert_matches_sql, frame, stored_lines, stored_rows
 
 SALES_HEADER = "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales"
 BOOK_FILES = {
@@ -81,6 +85,81 @@ def test_a_book_that_the_catalog_lacks_is_reported_and_still_answered(spark, tmp
     assert "book 03 is not in the catalog" in caplog.text
 
 
+def test_a_missing_dataset_is_an_error_that_names_it(spark, tmp_path):
+    write_lines(tmp_path / "loose.csv", BOOK_FILES["ratings"])
+    with pytest.raises(MissingDatasetError, match="no files of ratings, books, users"):
+        book_recommendation_job(spark, str(tmp_path))
+    for dataset in ("ratings", "books"):
+        write_lines(tmp_path / dataset / "part.csv", BOOK_FILES[dataset])
+    with pytest.raises(MissingDatasetError, match="no files of users"):
+        book_recommendation_job(spark, str(tmp_path))
+    (tmp_path / "sales").mkdir()
+    with pytest.raises(MissingDatasetError, match="no files of sales"):
+        sales_analysis_job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job, last",
+    [
+        (book_recommendation_job, "report"),
+        (sales_analysis_job, "summary"),
+        (sales_prediction_job, "predictions"),
+    ],
+)
+def test_a_stopped_job_finishes_when_run_again(spark, awkward_dir, folder, monkeypatch, job, last):
+    rename = Folder.rename_to
+
+    def rename_or_stop(draft, target):
+        if target.path.endswith(f"/{last}"):
+            raise InterruptedError
+        rename(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename_to", rename_or_stop)
+        job(spark, awkward_dir, output_dir=folder.path)
+    assert not (folder / last).exists()
+    assert not job(spark, awkward_dir, output_dir=folder.path).isEmpty()
+    assert (folder / last / "_SUCCESS").exists()
+    with pytest.raises(FileExistsError, match="other input or settings"):
+        folder.claim("another run")
+
+
+def test_real_files_are_checked_before_loading(spark, tmp_path, capsys):
+    files = tmp_path / "files"
+    for dataset in ("ratings", "books"):
+        write_lines(files / dataset / "part.csv", BOOK_FILES[dataset])
+    # The faulty files are made up for the test.
+    write_lines(files / "ratings" / "more.csv", ["isbn;bookrating;userid", "04;ten;3"])
+    (files / "books" / "empty.csv").touch()
+
+    assert cli.main(["check", str(files), str(tmp_path), "--require", "users", "ratings"]) == 1
+    assert "has no files of users\n" in capsys.readouterr().err
+    rows = [tuple(row.values()) for row in stored_rows(tmp_path / "report")]
+    assert len(rows) == 24
+    assert ("ratings", "ISBN", 2, 0, 6, 0, "int", 6, "ok") in rows
+    assert ("ratings", "BookRating", 2, 0, 6, 1, "string", 0, "wrong_type") in rows
+    assert ("books", "BookTitle", 2, 1, 2, 0, "string", 0, "missing_column") in rows
+    assert ("users", "UserID", 0, 0, 0, 0, "string", 0, "no_files") in rows
+
+    report = loading.file_load_report(spark, str(files)).select("rejected_lines", "loaded_lines")
+    assert sorted(report.collect()) == [(0, 2), (0, 5), (1, 0)]
+    assert loading.infer_file_schemas(spark, str(files)).count() == 3 + 3 + 8
+
+
+def test_requests_are_served_from_the_store_without_the_ratings(spark, awkward_dir, tmp_path):
+    store, later = Folder(spark, str(tmp_path / "stores")), tmp_path / "later"
+    calls = frame(spark, "book_requests", [(1, [])])
+    books = spark.read.parquet(f"{awkward_dir}/books.parquet")
+    with pytest.raises(FileNotFoundError, match="no store of similarities"):
+        answer_from_store(store, calls, books)
+    shutil.copytree(awkward_dir, later, ignore=shutil.ignore_patterns("*ratings*", "*users*"))
+    for tables, output in ((awkward_dir, "first"), (later, "second")):
+        assert cli.main(["serve", str(tables), str(tmp_path / output), "--store", store.path]) == 0
+    served = answer_from_store(store / "age_range_2", calls, books)
+    served = served.select("isbn", "place", *DETAILS, "similarity", "pairs_num")
+    assert_matches_sql(served, awkward_dir, recommendation_sql.BOOK_RECOMMENDATIONS)
+
+
 def test_bad_arguments_are_refused_before_any_work(spark, tmp_path, capsys):
     with pytest.raises(BadRequestError, match="min_pairs is not an integer"):
         book_recommendation_job(spark, "nowhere", "01", 0.9, 2.5)
