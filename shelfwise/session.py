@@ -18,10 +18,6 @@ RECOMMENDED_SETTINGS = {
     # Lookups rely on these two to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams remember the ids they have seen, which outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression makes plans several times slower to build.

@@ -18,22 +18,15 @@ class DailyRatings(FeedJob):
 
     An event that arrived more than ``max_delay`` after it happened goes to the table
     ``late_events`` instead. That is judged from its own two timestamps, not from a watermark, so
-    batch boundaries do not matter. The watermark follows ``arrived_at`` and only bounds how long
-    events are remembered: the stream must be in order of arrival to within ``max_disorder``.
+    neither batch boundaries nor the order in which files appear matter.
     """
 
-    def __init__(self, folder: Folder, max_delay: str = "24 hours", max_disorder: str = "2 days"):
+    def __init__(self, folder: Folder, max_delay: str = "24 hours"):
         super().__init__(folder)
         self.max_delay = max_delay
-        self.max_disorder = max_disorder
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark starts at the epoch, and would drop an event whose clock was never set.
-        received = F.greatest(F.col("arrived_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-        timed = stream.withColumn("received", received).withWatermark("received", self.max_disorder)
-        return first_deliveries(timed).drop("received")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
+        rows = first_deliveries(rows, "event_id", batch)
         late = F.expr(f"arrived_at > rated_at + INTERVAL {self.max_delay}")
         given = F.when(~F.col("withdrawn"), F.col("book_rating"))
         tallies = {
@@ -59,11 +52,7 @@ class DailyRatings(FeedJob):
 
 
 class CohortRouting(FeedJob):
-    """Positive ratings, zeros filled, appended to ``cohorts/age_range=<n>`` for their reader.
-
-    A copy of an event may come at any time, so all events are remembered; at scale that needs a
-    state store on disk, such as RocksDB.
-    """
+    """Positive ratings, zeros filled, appended to ``cohorts/age_range=<n>`` for their reader."""
 
     _SCHEMA = (
         "event_id bigint, age_range int, user_id string, isbn string, book_rating int,"
@@ -78,10 +67,10 @@ class CohortRouting(FeedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         given = positive(stream.where("NOT withdrawn"), self.settings)
-        return first_deliveries(given.select("event_id", *RATING_COLUMNS))
+        return given.select("event_id", *RATING_COLUMNS)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        routed = lookup(rows, self.weights, ["user_id"])
+        routed = lookup(first_deliveries(rows, "event_id", batch), self.weights, ["user_id"])
         append_partitions(routed, self.cohorts, "age_range", batch.batch_id)
 
     def result(self) -> DataFrame:

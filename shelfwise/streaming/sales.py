@@ -9,7 +9,7 @@ from shelfwise.ml.regression import SalesModels, forest
 from shelfwise.operators.grouping import add_up
 from shelfwise.operators.merge import latest_reports
 from shelfwise.operators.sales import best_year_first, with_best_region, with_global_sales
-from shelfwise.sources.journal import Batch, new_attempt
+from shelfwise.sources.journal import Batch
 from shelfwise.sources.storage import Folder, materialize
 from shelfwise.streaming.feeds import FeedJob, first_deliveries
 from shelfwise.streaming.merges import keyless
@@ -105,17 +105,15 @@ class SalesScoring(FeedJob):
     def trained_on(cls, folder: Folder, sales: DataFrame) -> "SalesScoring":
         """The job for the forest in ``<folder>/model``, fitted and saved first if it is absent."""
         model = folder / "model"
-        if not model.exists():
-            attempt = new_attempt(folder)
-            SalesModels.fit(usable(sales), {"forest": forest}).save(attempt)
-            attempt.rename_to(model)
+        model.make_once(lambda new: SalesModels.fit(usable(sales), {"forest": forest}).save(new))
         return cls(folder, model)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         columns = ["update_id", "sales_rank", "global_sales", *ATTRIBUTES]
-        return first_deliveries(with_global_sales(stream).select(*columns))
+        return with_global_sales(stream).select(*columns)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
+        rows = first_deliveries(rows, "update_id", batch)
         scored = self.models.predict(rows).withColumnRenamed("forest_prediction", "prediction")
         reports = scored.unionByName(self.models.unscorable(rows), allowMissingColumns=True)
         scorable = F.isnotnull("prediction").alias("scorable")

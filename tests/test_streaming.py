@@ -13,6 +13,7 @@ from shelfwise.functions.sales import ATTRIBUTES
 from shelfwise.ml.features import usable
 from shelfwise.operators import similarity
 from shelfwise.operators.merge import merge_ratings
+from shelfwise.operators.pairs import Pairing
 from shelfwise.operators.ratings import Settings
 from shelfwise.plans import feeds, feeds_sql
 from shelfwise.sources.storage import Folder
@@ -139,6 +140,16 @@ def test_copies_in_later_batches_count_once(spark, folder):
     assert sorted(row.event_id for row in cohorts.result().collect()) == [0, 1, 2, 500]
 
 
+def test_an_event_in_a_file_that_is_days_out_of_order_counts_once(spark, folder):
+    recent, straggler = ((hour, "u", "a", 8, False, at(hour), at(hour)) for hour in (100, 1))
+    job, inbox = DailyRatings(folder / "daily"), (folder / "inbox").path
+    for event in (recent, straggler, straggler):
+        rows = frame(spark, "rating_feed", [event])
+        rows.write.parquet(inbox, mode="append")
+        job.start(read_stream(spark, inbox, rows.schema)).awaitTermination()
+    assert [row.n_events for row in job.result().collect()] == [1, 1]
+
+
 def test_a_late_older_event_does_not_undo_a_withdrawal(spark, folder):
     ratings = frame(spark, "book_ratings", [("u", "a", 3), ("u", "a", 4), (None, "a", 5)] * 2)
     newer = frame(spark, "rating_feed", [(1, "u", "a", 0, True, at(5), at(5))])
@@ -211,6 +222,27 @@ def test_a_reader_of_everything_who_comes_late_displaces_the_held_entries(spark,
     assert job.journal.read("sums").count() < 2_000 * 20
 
 
+def test_one_event_settles_and_stores_only_the_pairs_that_it_touches(spark, folder, monkeypatch):
+    rows = [(f"r{who}", f"b{book:02}", 5 + book % 4) for who in range(12) for book in range(20)]
+    ratings = frame(spark, "book_ratings", [*rows, ("light", "b00", 4)])
+    job = SimilarityRefresh.built_from(folder, ratings)
+    settled, settle = [], Pairing.settle
+    monkeypatch.setattr(
+        Pairing, "settle", lambda *args: settled.append(args[1].count()) or settle(*args)
+    )
+    touched = {"newcomer": 0, "light": 1, "r0": 19}
+    events = [(key, reader, "b01", 10, False, at(1), at(1)) for key, reader in enumerate(touched)]
+    for number, pairs in enumerate(touched.values()):
+        job.apply(frame(spark, "rating_feed", [events[number]]), number)
+        assert sum(settled) == pairs
+        stored = job.journal.folder.glob(f"batch=*{number + 1}/*/*")
+        assert sum(spark.read.parquet(path).count() for path in stored) <= 3 * pairs + 4
+        settled.clear()
+    merged = merge_ratings(ratings, frame(spark, "rating_feed", events))
+    rebuilt = similarity.links(merged, None, Settings(age_range=0, min_similarity=0))
+    assert bag(job.result()) == bag(rebuilt)
+
+
 def test_constant_displacement_changes_no_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("shelfwise.streaming.similarity.DISPLACEMENT_FACTOR", 0.5)
     monkeypatch.setattr("shelfwise.operators.pairs.ACTIVE_FROM", 2)
