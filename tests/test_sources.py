@@ -133,7 +133,15 @@ def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = storage.LoopState("test")
+    first = state.store(spark.range(3))
+    (file, *_), second = first.inputFiles(), state.store(first.union(first))
+    assert second.count() == 6 and not storage.Folder(spark, file).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_scratch_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
