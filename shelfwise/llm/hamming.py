@@ -13,7 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import even_ranges, ranges
@@ -75,8 +75,10 @@ def _tiles(entries: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
     crowded = materialize(sizes.where("probing_bands > 1"), "buckets")
     tiles = crowded.agg(F.sum(F.expr("filed_bands * probing_bands"))).first()[0] or 0
 
-    def row_of_tiles(side: str, other: str):
-        def role(band):
+    def row_of_tiles(side: str, other: str) -> Column:
+        """The entry's own band on one side, against every band of the other."""
+
+        def role(band: Column) -> Column:
             bands = {side: F.pmod(F.xxhash64("fingerprint"), F.col(f"{side}_bands")), other: band}
             return F.struct(
                 F.xxhash64("bucket", bands["filed"], bands["probing"]).alias("tile"),

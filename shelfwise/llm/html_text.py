@@ -21,6 +21,9 @@ from shelfwise.llm.html_lines import HEADINGS, PROSE, Block, Line, parse_lines
 # A line with a larger share of its text in links points elsewhere instead of saying something.
 MAX_LINK_SHARE = 0.7
 
+# Text within a main or article element counts this many times as much as other text.
+DECLARED_WEIGHT = 8
+
 
 def extract_pages(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """The main ``text`` of each page's ``html``, with ``page_id``, ``url`` and ``n_chars``.
@@ -42,9 +45,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """The content of one page: a line for each block, with single spaces and decoded references."""
     lines, blocks = parse_lines(html)
     places = _places(blocks)
-    own_chars = [
-        0 if places[line.block].furniture else len(line.text) - line.link_chars for line in lines
-    ]
+    own_chars = [places[line.block].weight * (len(line.text) - line.link_chars) for line in lines]
     if not any(own_chars):
         return ""
     ratios = np.array(own_chars) / [max(line.tags, 1) for line in lines]
@@ -86,16 +87,23 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class _Place:
-    """What a block's ancestors make of it: the region it is part of, and if it is furniture."""
+    """What a block's ancestors make of it: its region, and how much its text counts."""
 
     region: Block
-    furniture: bool
+    furniture: bool = False
+    declared: bool = False
+
+    @property
+    def weight(self) -> int:
+        if self.furniture:
+            return 0
+        return DECLARED_WEIGHT if self.declared else 1
 
 
 def _places(blocks: list[Block]) -> dict[Block, _Place]:
     """A region is an article, or else the innermost container that holds several lines."""
     page = blocks[0]
-    places = {page: _Place(page, False)}
+    places = {page: _Place(page)}
     for block in blocks[1:]:
         outer = places[block.parent]
         # Some sites put the whole page into a form, or name its frame after the sidebar.
@@ -104,7 +112,8 @@ def _places(blocks: list[Block]) -> dict[Block, _Place]:
         container = block.lines > 1 and (block.tag not in PROSE or block.tag == "td")
         starts_region = outer.region.tag != "article" and (container or block.tag == "article")
         region = block if starts_region else outer.region
-        places[block] = _Place(region, outer.furniture or furniture)
+        declared = outer.declared or block.tag in ("article", "main")
+        places[block] = _Place(region, outer.furniture or furniture, declared)
     return places
 
 

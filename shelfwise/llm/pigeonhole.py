@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import unsigned
@@ -159,6 +159,6 @@ def _distance_shares(prints: DataFrame, groups: list[tuple[int, ...]]) -> dict:
     return {bits: reduce(np.convolve, map(shares, own)) for bits, own in pieces.items()}
 
 
-def long_array(values: Sequence[int]):
+def long_array(values: Sequence[int]) -> Column:
     """A literal array of longs."""
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")

@@ -7,7 +7,8 @@ The pieces are the matches of the usual pattern::
 Each code point gets a class, which takes in the little that the pattern looks ahead. A class is a
 function from states to states of a small automaton, and composing functions is associative, so a
 prefix scan finds the state at every position in a logarithmic number of passes (Ladner and
-Fischer, "Parallel prefix computation", 1980).
+Fischer, "Parallel prefix computation", 1980). Letters and numbers are those of the interpreter's
+version of Unicode.
 """
 
 import unicodedata

@@ -29,6 +29,7 @@ LAYOUTS = {
     "interrupted": "<article>"
     + ARTICLE.replace("<h2>", f'<div class="ad">{REMARK}</div><form>Mail: <input></form><h2>')
     + f'<section class="comments"><article><p>{REMARK * 9}</p></article></section></article>',
+    "outweighed": f"<div><p>{REMARK * 9}</p><p>{REMARK * 9}</p></div><main>{ARTICLE}</main>",
     "title apart": f"<ul>{LINKS}</ul><div>{ARTICLE.replace('</h1>', '</h1><div>')}</div></div>",
 }
 
