@@ -42,11 +42,16 @@ FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe".split()
 )
-# A name that starts with one of these describes the page, as "has-sidebar" does, not the element.
+# A name with one of these describes the page, as "has-sidebar" does, and not the element.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# A header that is named with one of these belongs to the article, not to the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z!/?]")
+# Python refuses to convert numbers of thousands of digits; eight already exceed every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _FEED_CHARS = 1 << 20
 
 
@@ -75,7 +80,7 @@ class Line:
 
 def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The lines of a page that hold visible text, and its blocks, both in page order."""
-    parser = _LineParser()
+    parser, html = _LineParser(), _LONG_REFERENCE.sub(r"&#\1", html)
     for start in range(0, len(html), _FEED_CHARS):
         parser.feed(html[start : start + _FEED_CHARS])
     parser.close()
@@ -85,9 +90,10 @@ def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
 def _named_as_furniture(attributes: dict[str, str | None], in_article: bool) -> bool:
     for key in ("class", "id", "role"):
         for name in (attributes.get(key) or "").split():
-            words = [word.lower() for word in _NAME_WORDS.findall(name)]
-            found = FURNITURE_WORDS.intersection(words) - ({"header"} if in_article else set())
-            if found and words[0] not in QUALIFIERS:
+            words = {word.lower() for word in _NAME_WORDS.findall(name)}
+            if in_article or words & ARTICLE_WORDS:
+                words.discard("header")
+            if words & FURNITURE_WORDS and not words & QUALIFIERS:
                 return True
     return False
 
@@ -140,7 +146,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
-        super().close()
+        """End the page. Markup that never ends is dropped, as in browsers, not parsed anew."""
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
         self._end_line()
         while self._open:
             self._pop()

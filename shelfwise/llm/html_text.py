@@ -21,8 +21,11 @@ from shelfwise.llm.html_lines import HEADINGS, PROSE, Block, Line, parse_lines
 # A line with a larger share of its text in links points elsewhere instead of saying something.
 MAX_LINK_SHARE = 0.7
 
-# Text within a main or article element counts this many times as much as other text.
+# Text counts this many times over within a main or article element, and in the title's region.
 DECLARED_WEIGHT = 8
+TITLED_WEIGHT = 3
+
+_ROOTS = ("html", "body")
 
 
 def extract_pages(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -97,7 +100,8 @@ class _Place:
     def weight(self) -> int:
         if self.furniture:
             return 0
-        return DECLARED_WEIGHT if self.declared else 1
+        titled = self.region.holds_title and self.region.tag not in _ROOTS
+        return DECLARED_WEIGHT**self.declared * TITLED_WEIGHT**titled
 
 
 def _places(blocks: list[Block]) -> dict[Block, _Place]:
@@ -106,9 +110,7 @@ def _places(blocks: list[Block]) -> dict[Block, _Place]:
     places = {page: _Place(page)}
     for block in blocks[1:]:
         outer = places[block.parent]
-        # Some sites put the whole page into a form, or name its frame after the sidebar.
-        frames_page = block.holds_title and block.lines > 1 and 2 * block.chars > page.chars
-        furniture = block.furniture and (block.tag == "header" or not frames_page)
+        furniture = block.furniture and not _frames(block, page)
         container = block.lines > 1 and (block.tag not in PROSE or block.tag == "td")
         starts_region = outer.region.tag != "article" and (container or block.tag == "article")
         region = block if starts_region else outer.region
@@ -117,33 +119,50 @@ def _places(blocks: list[Block]) -> dict[Block, _Place]:
     return places
 
 
+def _frames(block: Block, page: Block) -> bool:
+    """Whether a seeming form or sidebar is really the frame that a site puts around its pages."""
+    if block.tag not in ("div", "form", "section") or block.lines < 2:
+        return False
+    central = block.holds_title if page.holds_title else block.lines >= 0.9 * page.lines
+    return central and 2 * block.chars > page.chars
+
+
 def _content_blocks(
     support: Counter[Block], blocks: list[Block], places: dict[Block, _Place]
 ) -> set[Block]:
-    """The blocks of the best supported region, and of the regions that continue it."""
-    best = max(support, key=lambda region: support[region] * (2 if region.holds_title else 1))
+    """The blocks of the best supported region, and of the regions of its kind that continue it."""
+    best = max(support, key=support.get)
     kind = (best.parent, best.tag, best.style_class)
-    whole_page = best.tag in ("html", "body")
+    blocks = [block for block in blocks if not places[block].furniture]
+    strays = _strays(best, blocks, support) if best.tag in _ROOTS else set()
     content: set[Block] = set()
     for block in blocks:
-        if places[block].furniture:
-            continue
         if (block.parent, block.tag, block.style_class) == kind:
-            belongs = block in support or block.tag == "section"
-        elif block.parent is best and whole_page:
-            # Nothing but their own density ties the loose boxes of a page to its paragraphs.
-            belongs = block.tag in PROSE or block in support or _is_dense(block, best)
+            continues = block.tag == "section" or block in support and bool(block.style_class)
+            belongs = block is best or continues
         else:
-            belongs = block.parent in content
+            belongs = block.parent in content and block not in strays
         if belongs:
             content.add(block)
     return content
 
 
-def _is_dense(block: Block, page: Block) -> bool:
-    return block.lines == 1 and block.chars * page.lines >= page.chars / 2
+def _strays(page: Block, blocks: list[Block], support: Counter[Block]) -> set[Block]:
+    """Where nothing encloses the article: the boxes before its first and after its last part."""
+
+    def is_part(block: Block) -> bool:
+        dense = block.lines == 1 and 2 * block.chars * page.lines >= page.chars
+        return dense or block in support or _is_running_text(block)
+
+    boxes = [block for block in blocks if block.parent is page]
+    parts = [index for index, block in enumerate(boxes) if is_part(block)]
+    outside = boxes[: parts[0]] + boxes[parts[-1] + 1 :] if parts else boxes
+    return {block for block in outside if block.tag not in PROSE}
+
+
+def _is_running_text(block: Block) -> bool:
+    return block.tag == "p" or block.tag in HEADINGS
 
 
 def _says_something(line: Line) -> bool:
-    running_text = line.block.tag == "p" or line.block.tag in HEADINGS
-    return running_text or line.link_chars <= MAX_LINK_SHARE * len(line.text)
+    return _is_running_text(line.block) or line.link_chars <= MAX_LINK_SHARE * len(line.text)

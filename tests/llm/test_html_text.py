@@ -30,6 +30,10 @@ LAYOUTS = {
     + ARTICLE.replace("<h2>", f'<div class="ad">{REMARK}</div><form>Mail: <input></form><h2>')
     + f'<section class="comments"><article><p>{REMARK * 9}</p></article></section></article>',
     "outweighed": f"<div><p>{REMARK * 9}</p><p>{REMARK * 9}</p></div><main>{ARTICLE}</main>",
+    "no names": f"<div>{LINKS}</div><div>{ARTICLE}</div><div><p>{REMARK * 9}</p><p>Ann</p></div>",
+    "loose boxes": f"<div>Buy boots</div>{ARTICLE.replace('<p>It', '<div>It')}<div>Imprint</div>"
+    .replace("passed.</p>", "passed.</div>"),
+    "own header": '<div><div class="post-header">' + ARTICLE.replace("</h1>", "</h1></div>"),
     "title apart": f"<ul>{LINKS}</ul><div>{ARTICLE.replace('</h1>', '</h1><div>')}</div></div>",
 }
 
@@ -47,12 +51,15 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     [
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; <b>bo</b>ld </p>", "a&b <i> é😀 bold"),
         ("<p><b>open<br><p>next</i></div><p>last", "open\nnext\nlast"),
+        ("<form><p>all in</p><p>a form</p></form>", "all in\na form"),
         ("no markup at all", "no markup at all"),
         ("<p>shown<span hidden>not</span><!-- nor --><![odd[ x ]]></p>", "shown"),
+        (f"&#{'0' * 5000}65;&#{'1' * 5000};", "A\ufffd"),
+        ("<p>cut off" + "<a " * 30_000, "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><script>never closed", ""),
     ],
-    ids=["references", "unclosed", "plain", "hidden", "deep", "no content"],
+    ids="references unclosed framed plain hidden digits unfinished deep empty".split(),
 )
 def test_odd_markup(html, expected):
     assert main_text(html) == expected
