@@ -52,7 +52,8 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     that training reads, and ``offsets``: where in the UTF-8 text each token starts, so that any
     run of tokens maps back to its bytes. There is one row for each row, repeats and null ids
     included; other columns are ignored. A null or empty text has no tokens. Texts of any length
-    are encoded whole, in time n log n even if they are one piece.
+    are encoded whole, in time n log n even if they are one piece. Of pairs with equal rank the
+    leftmost merges first. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     splitter = Splitter()

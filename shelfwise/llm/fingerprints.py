@@ -52,7 +52,10 @@ _SIGNS = _Section(start=129, lanes=128, digits=4)
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Every row with the ``fingerprint`` of its ``text``, which replaces a column of that name."""
+    """Every row with the ``fingerprint`` of its whole ``text``, replacing a column of that name.
+
+    Other columns pass through, null or not. Repeated rows stay, and an empty table gives no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint("text"))
 
 

@@ -34,7 +34,7 @@ def extract_pages(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     ``sigma`` is the width of the smoothing, in lines. There is one row for each row, repeats
     included, and other columns are ignored. Null html and pages without content give an empty
     text; null ids and addresses pass through. Pages of any length are read whole, without a
-    shuffle, and broken markup is read as far as it goes.
+    shuffle, and broken markup is read as far as it goes. An empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Results:

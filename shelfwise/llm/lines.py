@@ -19,7 +19,8 @@ def drop_common_lines(
     Returns every row with all its columns and the cleaned ``text``. With ``counts`` it adds
     ``n_lines`` (before) and ``n_dropped``, which replace columns of those names. A null or empty
     text is one empty line and comes back empty. Rows equal in ``doc_id`` and ``text`` count as one
-    document, also where the id is null, and are cleaned alike. Texts may have any length.
+    document, also where the id is null, and are cleaned alike. Texts may have any length, and an
+    empty table gives no rows.
 
     Only digests and positions are shuffled to find the lines; the texts move once at most.
     """

@@ -130,6 +130,7 @@ class MaxEnt:
         Also returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training) and
         ``base_score``, the same by unigram counts plus a half. There is one row for each row, null
         ids and repeats included; a null text is scored as empty, and other columns are ignored.
+        An empty table gives no rows.
         """
         softmaxes = self.softmaxes
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)

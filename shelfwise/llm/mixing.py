@@ -41,7 +41,8 @@ def allocate(
     ``source_size`` in words, the source's ``target`` and the document's ``copies``. A null source
     is a source of its own. Sources without a positive weight and documents without words, null
     texts included, get no copies. Rows equal in ``doc_id`` and ``text`` all count, and are taken
-    or left together. The result depends on the rows and the seed only.
+    or left together. Texts of any length are counted whole, and an empty table gives no rows. The
+    result depends on the rows and the seed only.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")

@@ -64,7 +64,8 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The model and the bands are learned from all these documents, each different text counting
     once, so copies neither sway them nor are judged differently. There is one row for each row,
     null ids included, and other columns are ignored. A null text has no words and fails the base
-    rules; a null ``lang`` is a language of its own. Long texts are scored whole.
+    rules; a null ``lang`` is a language of its own. Long texts are scored whole. A perplexity on
+    the edge of its band is kept, and an empty table gives no rows.
     """
     language = F.xxhash64("lang").alias("language")
     model = fit(_distinct_texts(docs.select(language, "text")), rules.model)

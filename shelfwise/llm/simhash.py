@@ -55,7 +55,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Returns ``doc_id``, ``fingerprint`` as 16 hex digits and ``component_id``, the least id in the
     group. There is one row for each row, repeats included, and other columns are ignored. Null,
     empty and blank texts have the fingerprint zero and link like any other. A row with a null id
-    links too, but never names a group that has an id. Long texts are hashed whole.
+    links too, but never names a group that has an id. Long texts are hashed whole. A bit on which
+    the shingles tie is 0, and an empty table gives no rows.
     """
     prints, groups = _groups(docs, shingle_words, max_distance)
     return lookup(prints, groups, ["fingerprint"]).select(

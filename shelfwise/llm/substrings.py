@@ -52,7 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_B
 
     There is one row for each row, and other columns are ignored. A null text has no words and comes
     back empty. Ids play no part and may be null; repeated rows repeat each other. A text of any
-    length is taken whole; ``block_bytes`` of text are otherwise worked on at a time.
+    length is taken whole; ``block_bytes`` of text are otherwise worked on at a time. An empty
+    table gives no rows.
     """
     if window < 2:
         raise ValueError("window must be at least 2")

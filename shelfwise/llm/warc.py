@@ -64,7 +64,9 @@ def write_archives(
     ``min_revisit_bytes``, the page with the largest ``page_id`` is stored as a response and the
     others as revisits of it. Repeated rows each get a record, a null ``page_id`` counts as the
     least, a null ``url`` is left out, and other columns are ignored. White space in an address is
-    percent-encoded. ``level`` is that of gzip, and ``captured_at`` defaults to now.
+    percent-encoded. ``level`` is that of gzip, and ``captured_at`` defaults to now. Rows that
+    tie for the largest id are all responses. Pages of any length are written whole, and an empty
+    table gives no records.
     """
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
