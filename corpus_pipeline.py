@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
 result is written as Parquet and read back by the next, so a lost executor costs part of one stage.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, extra ones included. Any column
+may be null, rows may repeat, texts may have any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
