@@ -14,7 +14,7 @@ from shelfwise.operators.components import stars
 from shelfwise.operators.grouping import with_group_size
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.similarity import both_ways
-from shelfwise.sources.storage import materialize, scratch_folder
+from shelfwise.sources.storage import LoopState, materialize, scratch_folder
 
 # A walk stores its state after this many steps, which keeps plans and recovery short.
 STEPS_PER_CHECKPOINT = 4
@@ -67,9 +67,10 @@ def random_walk(links: DataFrame, isbn: str, restart: float = 0.15, steps: int =
     if moves.where(F.col("isbn") == isbn).isEmpty():
         return scores
     jump = scores.withColumn("score", F.lit(float(restart)))
+    state = LoopState("scores")
     for step in range(steps):
         if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
+            scores = state.store(scores)
         flow = lookup(moves, scores, ["isbn"]).selectExpr("target", "score * chance")
         scores = jump.union(flow).groupBy("isbn").agg(F.sum("score").alias("score"))
     return scores.where("score > 0")
