@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from shelfwise.operators.joins import shuffle_partitions
 
-# Working arrays take some twenty times the bytes of the text that they describe.
+# Working arrays take some thirty times the bytes of the text that they describe. Counting gains
+# from larger slices, since it merges what repeats within one; work row by row does not.
+ROW_SLICE_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
@@ -27,11 +29,13 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(sizes)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text. No text is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in even_ranges(sizes, SLICE_BYTES):
+        for start, stop in even_ranges(sizes, limit):
             yield batch.slice(start, stop - start)
 
 
@@ -47,7 +51,7 @@ def map_slices(
     names, fields = carried.names, to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, ROW_SLICE_BYTES):
             made = pa.RecordBatch.from_pydict(work(batch), fields)
             yield pa.record_batch(batch.select(names).columns + made.columns, names + fields.names)
 

@@ -11,7 +11,6 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ def read_ranks(name: str, folder: str | None = None) -> Ranks:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, round_trip: bool = False) -> DataFrame:
     """Encode each ``text``, without special tokens.
 
     Returns ``doc_id``, ``n_tokens``, ``ids`` as little-endian unsigned 32-bit integers, the form
@@ -54,8 +53,11 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     included; other columns are ignored. A null or empty text has no tokens. Texts of any length
     are encoded whole, in time n log n even if they are one piece. Of pairs with equal rank the
     leftmost merges first. An empty table gives no rows.
+
+    ``round_trip`` adds what :func:`decode` makes of the ids, without a second Python process.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    spellings = docs.sparkSession.sparkContext.broadcast(_spellings(ranks))
     splitter = Splitter()
     cache: dict[bytes, bytes] = {}
 
@@ -68,36 +70,46 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
         starts = bounds_of(tokens[:, 1])
         bounds = np.searchsorted(starts, text_bounds)
         offsets = starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))
+        ids = binary_array(tokens[:, 0].astype("<u4"), bounds)
         return {
             "n_tokens": np.diff(bounds),
-            "ids": binary_array(tokens[:, 0].astype("<u4"), bounds),
+            "ids": ids,
             "offsets": list_array(offsets.astype(np.int32), bounds),
+            "decoded": _spell(ids, spellings.value) if round_trip else None,
         }
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_slices(texts, encode_slice, "n_tokens long, ids binary, offsets array<int>")
+    results = "n_tokens long, ids binary, offsets array<int>"
+    return map_slices(texts, encode_slice, f"{results}, decoded binary" if round_trip else results)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Every row with the bytes that its ``ids`` stand for, as the column ``decoded``.
+    """Every row with its ``ids`` replaced by the bytes that they stand for, as ``decoded``.
 
     The result is binary, since a run of tokens may end within a character. Null ids give no
     bytes, and an id outside the vocabulary is an error.
     """
+    spellings = encoded.sparkSession.sparkContext.broadcast(_spellings(ranks))
+
+    def decode_slice(batch: pa.RecordBatch) -> Results:
+        return {"decoded": _spell(batch["ids"], spellings.value)}
+
+    return map_slices(encoded.drop("decoded"), decode_slice, "decoded binary", "ids")
+
+
+def _spellings(ranks: Ranks) -> pa.Array:
+    """The bytes of each id, and a null for all ids beyond the last."""
     by_id = {rank: token for token, rank in ranks.items()}
-    spellings = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings)
-
-    @F.arrow_udf("binary")
-    def spell(packed: pa.Array) -> pa.Array:
-        data, bounds = flat_bytes(packed)
-        tokens = pc.take(shared.value, np.minimum(data.view("<u4"), len(shared.value) - 1))
-        if tokens.null_count or (bounds % 4).any():
-            raise ValueError("ids must be 32-bit ranks of the vocabulary")
-        text, starts = flat_bytes(tokens)
-        return binary_array(text, starts[bounds // 4])
-
-    return encoded.withColumn("decoded", spell("ids"))
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.large_binary())
+
+
+def _spell(packed: pa.Array, spellings: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(packed)
+    tokens = spellings.take(np.minimum(data.view("<u4"), len(spellings) - 1))
+    if tokens.null_count or (bounds % 4).any():
+        raise ValueError("ids must be 32-bit ranks of the vocabulary")
+    text, starts = flat_bytes(tokens)
+    return binary_array(text, starts[bounds // 4])
 
 
 def merge_pairs(piece: bytes, ranks: Ranks) -> list[bytes]:

@@ -55,7 +55,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of their decoding."""
     ranks = bpe.read_ranks(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.encode(read_documents(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -16,7 +16,7 @@ from shelfwise.llm import bpe, queries
 from shelfwise.llm.batches import flat_bytes
 from shelfwise.llm.pretokens import Splitter
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import frame
+from tests.support import bag, frame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = "''' \n\t 　stmdrvelS1²é語😀!́\x00"
@@ -43,7 +43,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     texts += ["".join(chance.choices(TRICKY + "\x1c\x85", k=40)) for _ in range(300)]
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = with_clashes(documents(spark, texts))
-    rows = bpe.decode(bpe.encode(docs.union(docs).coalesce(2), ranks), ranks).collect()
+    encoded = bpe.encode(docs.union(docs).coalesce(2), ranks, round_trip=True)
+    rows = encoded.collect()
+    assert bag(bpe.decode(encoded, ranks).drop("offsets")) == bag(encoded.drop("ids", "offsets"))
     assert len(rows) == 2 * len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
@@ -56,7 +58,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
 
 def test_tables_without_any_text(spark, ranks):
     nulls = frame(spark, "doc_id long, text string", [(None, None)])
-    assert bpe.decode(bpe.encode(nulls, ranks), ranks).collect() == [(None, 0, b"", [], b"")]
+    assert bpe.encode(nulls, ranks).collect() == [(None, 0, b"", [])]
+    assert bag(bpe.decode(frame(spark, "ids binary", [(None,), (b"",)]), ranks)) == {(b"",): 2}
     assert bpe.encode(nulls.limit(0), ranks).collect() == []
 
 
