@@ -40,10 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with digests of them and of their decoding. Null has no ids."""
-    ranks = bpe.read_ranks(VOCABULARY_FILE)
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    encoded = bpe.encode(docs, bpe.read_ranks(VOCABULARY_FILE), round_trip=True)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
-    return decoded.select("doc_id", "n_tokens", *digests, "ids")
+    return encoded.select("doc_id", "n_tokens", *digests, "ids")
 
 
 STAGES = [
