@@ -70,7 +70,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """One row, with all its columns, for each group of :func:`near_duplicates`: its least id's."""
     _, groups = _groups(docs, shingle_words, max_distance)
     keepers = groups.where("holds_keeper").select(F.col("keeper").alias("row_key"))
-    kept = pack(docs, row_key("text")).join(keepers, "row_key", "left_semi")
+    # With keys of the very same type, the window can use the join's shuffle.
+    key = row_key("text").cast(keepers.schema["row_key"].dataType).alias("row_key")
+    kept = pack(docs, key).join(keepers, "row_key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
     return unpack(kept.withColumn("copy", copy).where("copy = 1"))
 

@@ -9,8 +9,16 @@ import xxhash
 
 from shelfwise.llm import hamming, pigeonhole, simhash
 from shelfwise.llm.pigeonhole import Partition
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
-from tests.support import bag, frame
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    with_clashes,
+    words_of,
+)
+from tests.support import bag, frame, session_settings
 
 
 def plain_fingerprint(text):
@@ -97,7 +105,9 @@ def test_one_row_of_each_group_stays(spark):
     rows += [(2, "twice", None, "s"), (None, "nameless", None, None)] * 2
     rows += [(4, None, "en", "s"), (3, " ", "en", "s")]
     docs = with_clashes(frame(spark, DOCUMENTS, rows))
-    kept = simhash.keep_one_of_each(docs)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.keep_one_of_each(docs)
+        assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     assert kept.columns == docs.columns
     assert bag(row[:4] for row in kept.collect()) == bag(rows[at] for at in (1, 3, 4, 8))
 
