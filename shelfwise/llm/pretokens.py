@@ -7,13 +7,13 @@ The pieces are the matches of the usual pattern::
 Each code point gets a class, which takes in the little that the pattern looks ahead. A class is a
 function from states to states of a small automaton, and composing functions is associative, so a
 prefix scan finds the state at every position in a logarithmic number of passes (Ladner and
-Fischer, "Parallel prefix computation", 1980). Letters and numbers are those of the interpreter's
-version of Unicode.
+Fischer, "Parallel prefix computation", 1980). Letters and numbers come from Arrow's Unicode
+tables, because the interpreter's lack thousands that current tokenizers know.
 """
 
-import unicodedata
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfwise.llm.batches import run_sums
 
@@ -28,7 +28,7 @@ FIRST = 8
 IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_WHITE, AFTER_LEAD, BETWEEN, ONE_LEFT, TWO_LEFT = range(8)
 
 # The code points with Unicode's White_Space property.
-WHITE_POINTS = frozenset(
+WHITE_POINTS = tuple(
     [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
     + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
@@ -53,10 +53,11 @@ def _step(state: int, kind: int) -> tuple[int, bool]:
     return run, state not in (run, AFTER_LEAD)
 
 
-def _plain_class(point: int) -> int:
-    if point in WHITE_POINTS:
-        return WHITE
-    return {"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(point))[0], OTHER)
+def _plain_classes(points: np.ndarray) -> np.ndarray:
+    """The class of each code point, whatever follows it."""
+    chars = pa.array(map(chr, points.tolist()), pa.string())
+    tests = [np.isin(points, WHITE_POINTS), pc.utf8_is_alpha(chars), pc.utf8_is_numeric(chars)]
+    return np.select(list(map(np.asarray, tests)), [WHITE, LETTER, NUMBER], OTHER)
 
 
 class Splitter:
@@ -99,8 +100,8 @@ class Splitter:
     def _classify(self, points: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The class of each code point. ``first`` marks where texts start, and the very end."""
         classes = self._classes.take(points)
-        if unseen := np.unique(points[classes == _UNSEEN]).tolist():
-            self._classes[unseen] = [_plain_class(point) for point in unseen]
+        if len(unseen := np.unique(points[classes == _UNSEEN])):
+            self._classes[unseen] = _plain_classes(unseen)
             classes = self._classes.take(points)
 
         white = classes == WHITE

@@ -1,7 +1,7 @@
 """Byte-level BPE against the regular expression and the tiktoken library."""
 
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,17 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
+@pytest.mark.parametrize("member, run", [("a", r"\p{L}"), ("1", r"\p{N}"), ("\t", r"\s")])
+def test_every_code_point_continues_the_runs_that_tiktoken_says(member, run):
+    chars = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding(run, pat_str=run, mergeable_ranks=single_bytes, special_tokens={})
+    data, bounds = flat_bytes(pa.array([member + char for char in chars]))
+    pieces = np.diff(np.searchsorted(SPLITTER.piece_starts(data, bounds), bounds))
+    matched = bytes(matcher.encode_ordinary("".join(chars))).decode()
+    assert not set(compress(chars, pieces == 1)) ^ set(matched)
+
+
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     chance = random.Random(7)
     texts = [*ODD_TEXTS, "we'll've  <|endoftext|> 12345 ?'s", prose(chance, 3000), " " * 999]
