@@ -23,6 +23,7 @@ INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+EMPHASIS = frozenset("abbr b cite code em font i mark q s small span strong sub sup u".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
@@ -57,20 +58,31 @@ _FEED_CHARS = 1 << 20
 
 @dataclass(eq=False)
 class Block:
-    """A block element. ``chars`` and ``lines`` count all that it holds, at any depth."""
+    """A block element. The counts cover all that it holds, at any depth.
+
+    The title is a first-level heading, or any heading that the page's own title repeats. A block
+    ``holds_title`` at any depth, and is ``headed`` if the title is its child.
+    """
 
     tag: str
     parent: "Block | None" = None
     style_class: str = ""
     furniture: bool = False
     holds_title: bool = False
+    headed: bool = False
     chars: int = 0
+    link_chars: int = 0
     lines: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What a block shares with the siblings that play the same part."""
+        return self.parent, self.tag, self.style_class
+
 
 @dataclass
 class Line:
-    """The text of a line, the tags met since the line before, and the block it stands in."""
+    """The text of a line, the tags but for emphasis since the line before, and its block."""
 
     text: str
     link_chars: int
@@ -113,6 +125,7 @@ class _LineParser(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._muted = 0
+        self._page_title = ""
         self._pieces: list[str] = []
         self._link_chars = 0
         self._tags = 0
@@ -124,12 +137,12 @@ class _LineParser(HTMLParser):
                 self._end_implied(tag)
         elif tag == "a" and self._open and self._open[-1][0] == "a":
             self._pop()
-        self._tags += 1
+        self._tags += tag not in EMPHASIS
         if tag not in VOID:
             self._push(tag, dict(attrs))
 
     def handle_endtag(self, tag):
-        self._tags += 1
+        self._tags += tag not in EMPHASIS
         if self._open_tags[tag]:
             self._pop_through(tag)
         elif tag in ("p", "br"):
@@ -140,6 +153,8 @@ class _LineParser(HTMLParser):
             self._pieces.append(data)
             if self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
+        elif self._open[-1][0] == "title" and not self._page_title:
+            self._page_title = " ".join(data.split())
 
     def parse_marked_section(self, i, report=1):
         """Read ``<![...`` as a comment, as browsers do; the base class rejects unknown ones."""
@@ -179,8 +194,10 @@ class _LineParser(HTMLParser):
             self._end_line()
             ended, self._block = self._block, self._block.parent
             self._block.chars += ended.chars
+            self._block.link_chars += ended.link_chars
             self._block.lines += ended.lines
             self._block.holds_title |= ended.holds_title
+            self._block.headed |= ended.holds_title and tag in HEADINGS
         return tag
 
     def _pop_through(self, tag: str) -> None:
@@ -195,6 +212,9 @@ class _LineParser(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             self.lines.append(Line(text, self._link_chars, self._tags, self._block))
             self._block.chars += len(text)
+            self._block.link_chars += self._link_chars
             self._block.lines += 1
+            if self._block.tag in HEADINGS and 2 * len(text) > len(self._page_title):
+                self._block.holds_title |= text in self._page_title
             self._tags = 0
         self._pieces, self._link_chars = [], 0

@@ -21,6 +21,10 @@ from shelfwise.llm.html_lines import HEADINGS, PROSE, Block, Line, parse_lines
 # A line with a larger share of its text in links points elsewhere instead of saying something.
 MAX_LINK_SHARE = 0.7
 
+# So does a box within an article, from this share on, if it is no longer than a teaser.
+TEASER_LINK_SHARE = 0.15
+TEASER_CHARS = 200
+
 # Text counts this many times over within a main or article element, and in the title's region.
 DECLARED_WEIGHT = 8
 TITLED_WEIGHT = 3
@@ -100,10 +104,16 @@ class _Place:
     def weight(self) -> int:
         if self.furniture:
             return 0
-        titled = self.region.holds_title and self.region.tag not in _ROOTS
+        region = self.region
+        titled = region.tag not in _ROOTS and (region.holds_title or _beside_title(region))
         return DECLARED_WEIGHT**self.declared * TITLED_WEIGHT**titled
 
 
+def _beside_title(block: Block) -> bool:
+    """Whether the block and the title are children of one element that is not the whole page."""
+    return bool(block.parent) and block.parent.headed and block.parent.tag not in _ROOTS
+
+
 def _places(blocks: list[Block]) -> dict[Block, _Place]:
     """A region is an article, or else the innermost container that holds several lines."""
     page = blocks[0]
@@ -132,14 +142,15 @@ def _content_blocks(
 ) -> set[Block]:
     """The blocks of the best supported region, and of the regions of its kind that continue it."""
     best = max(support, key=support.get)
-    kind = (best.parent, best.tag, best.style_class)
+    strays = _insets(blocks)
     blocks = [block for block in blocks if not places[block].furniture]
-    strays = _strays(best, blocks, support) if best.tag in _ROOTS else set()
+    if best.tag in _ROOTS:
+        strays |= _strays(best, blocks, support)
     content: set[Block] = set()
     for block in blocks:
-        if (block.parent, block.tag, block.style_class) == kind:
-            continues = block.tag == "section" or block in support and bool(block.style_class)
-            belongs = block is best or continues
+        if block.kind == best.kind:
+            continues = bool(block.style_class) and (block in support or _beside_title(block))
+            belongs = block is best or block.tag == "section" or continues
         else:
             belongs = block.parent in content and block not in strays
         if belongs:
@@ -147,6 +158,26 @@ def _content_blocks(
     return content
 
 
+def _insets(blocks: list[Block]) -> set[Block]:
+    """The boxes that interrupt a text to point elsewhere, such as adverts and related reading.
+
+    Boxes of the kind that holds most of their parent's text, furniture aside, are never insets.
+    """
+    of_kind: Counter[tuple] = Counter()
+    in_furniture: Counter[Block] = Counter()
+    for block in blocks:
+        of_kind[block.kind] += block.chars
+        in_furniture[block.parent] += block.furniture * block.chars
+
+    def points_elsewhere(box: Block) -> bool:
+        share = TEASER_LINK_SHARE if box.chars <= TEASER_CHARS else MAX_LINK_SHARE
+        minor = 2 * of_kind[box.kind] < box.parent.chars - in_furniture[box.parent]
+        return minor and box.link_chars > share * box.chars
+
+    boxes = (block for block in blocks if block.tag == "div" and not block.holds_title)
+    return set(filter(points_elsewhere, boxes))
+
+
 def _strays(page: Block, blocks: list[Block], support: Counter[Block]) -> set[Block]:
     """Where nothing encloses the article: the boxes before its first and after its last part."""
 

@@ -35,6 +35,14 @@ LAYOUTS = {
     .replace("passed.</p>", "passed.</div>"),
     "own header": '<div><div class="post-header">' + ARTICLE.replace("</h1>", "</h1></div>"),
     "title apart": f"<ul>{LINKS}</ul><div>{ARTICLE.replace('</h1>', '</h1><div>')}</div></div>",
+    "unnamed advert": "<div>"
+    + ARTICLE.replace("<h2>", '<div><a href="/boots">Dry boots</a> at half the price</div><h2>'),
+    "unnamed related reading": "<div>"
+    + ARTICLE.replace("<h2>", f"<div><h3>Read on</h3><ul>{LINKS * 4}</ul></div><h2>"),
+    "short last part": "<div>"
+    + ARTICLE.replace("</h1>", '</h1><div class="c">').replace(
+        "<p>End", f'</div><div class="d"><ul>{LINKS}</ul></div><div class="c"><p>End'
+    ),
 }
 
 
@@ -46,6 +54,26 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     assert main_text(page.replace("><", ">\n   <")) == TEXT
 
 
+def test_the_heading_that_the_title_repeats_marks_the_article():
+    remarks = f"<div><h2>Views</h2><p>{REMARK * 9}</p></div>"
+    body = f"<body><div>{ARTICLE.replace('h1', 'h2')}</div><ul>{LINKS}</ul>{remarks}"
+    assert main_text(f"<title>Flood | X</title>{body}") == TEXT
+
+
+def test_emphasis_does_not_thin_out_an_article():
+    stressed = " ".join(f"<em>{word}</em>" for word in FIRST.split())
+    page = f"<div><p>{stressed}<p>{stressed}</div><ul>{LINKS}</ul><div><p>{REMARK}<p>Ann</div>"
+    assert main_text(page) == "\n".join([FIRST.strip()] * 2)
+
+
+def test_a_short_paragraph_with_a_link_is_no_inset():
+    linked = '<div>See <a href="/map">the map</a> of the valley.</div>'
+    page = f"<div><h1>Flood</h1><div>{FIRST}</div>{linked}<div>{SECOND}</div></div>"
+    assert "\nSee the map of the valley.\n" in main_text(page)
+    page = f'<article><h1>Flood</h1>{linked}<div class="comments">{REMARK * 3}</div></article>'
+    assert main_text(page) == "Flood\nSee the map of the valley."
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
