@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -46,7 +47,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check. ``readable`` is what a member inflated to before it broke off."""
+
+    def __init__(self, reason: str, readable: bytes = b""):
+        super().__init__(reason)
+        self.readable = readable
 
 
 def gzip_member(data: bytes, level: int) -> bytes:
@@ -67,9 +72,11 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
 
     After a failed check the scan moves on to the next gzip header or version line from which a
     valid record can be read. Every byte belongs to a record or to a gap. Damage inside a member
-    that inflates correctly is reported as a gap over that member, beside its valid records.
+    that inflates correctly is reported as a gap over that member, beside its valid records. So is
+    a member that breaks off, as in an interrupted download, beside the records before the break.
     """
     position, gap = 0, None
+    rescued: set[str] = set()
     while position < len(data):
         try:
             if members and data.startswith(GZIP_MAGIC, position):
@@ -78,8 +85,14 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
                 found = (item._replace(start=position, end=end) for item in inside)
             else:
                 record = _parse(data, position)
+                # A member that was stored without compression shows its records once more.
+                if record.fields["warc-record-id"] in rescued:
+                    raise _Damage("truncated gzip member")
                 found, end = [record], record.end
         except _Damage as damage:
+            for record in _leading_records(damage.readable):
+                rescued.add(record.fields["warc-record-id"])
+                yield record._replace(start=position, end=len(data))
             gap = gap or Gap(position, len(data), str(damage))
             candidate = _POSSIBLE_START.search(data, position + 1)
             position = candidate.start() if candidate else len(data)
@@ -92,13 +105,17 @@ def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
+def _leading_records(content: bytes) -> Iterator[Record]:
+    return takewhile(lambda item: isinstance(item, Record), salvage(content, members=False))
+
+
 def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
     """The content of the member at ``start``, checked against its CRC, and the member's end."""
     inflater, parts, position = zlib.decompressobj(_GZIP_FRAMING), [], start
     while not inflater.eof:
         step = data[position : position + _INFLATE_STEP]
         if not step:
-            raise _Damage("truncated gzip member")
+            raise _Damage("truncated gzip member", b"".join(parts))
         try:
             parts.append(inflater.decompress(step))
         except zlib.error as error:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,16 @@ def test_a_member_may_hold_many_records_and_folded_fields():
     assert gap.reason == "no version line"
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "compressed"])
+def test_a_member_that_breaks_off_keeps_the_records_before_the_break(level):
+    packer = zlib.compressobj(level, wbits=31)
+    # The break, within the fourth record, is made up for the test.
+    data = packer.compress(b"".join(map(record, range(4)))[:-30]) + packer.flush(zlib.Z_SYNC_FLUSH)
+    *saved, gap = salvage(data)
+    assert [item.fields["warc-record-id"] for item in saved] == [f"<urn:{at}>" for at in range(3)]
+    assert gap == (0, len(data), "truncated gzip member")
+
+
 def test_round_trip_restores_every_payload(spark, folder):
     large, small, huge = "é" * 500, "x" * 999, "long page " * 1_800_000
     rows = [(1, "a", large), (7, "b c\r\n", large), (None, None, large), (1, "a", large)]
