@@ -32,14 +32,10 @@ def drop_common_lines(
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    marked = (
-        pack(docs, row_key("text"))
-        .join(drops, "row_key", "left")
-        .select(
-            "row",
-            _lines("row.text").alias("lines"),
-            F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
-        )
+    marked = lookup(pack(docs, row_key("text")), drops, ["row_key"], "left").select(
+        "row",
+        _lines("row.text").alias("lines"),
+        F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")

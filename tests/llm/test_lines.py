@@ -2,7 +2,7 @@
 
 from shelfwise.llm.lines import drop_common_lines
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, plan_of, with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, session_settings
 
 
 def test_lines_go_from_the_threshold_on_and_count_once_per_document(spark):
@@ -43,3 +43,18 @@ def test_null_ids_and_repeated_rows(spark):
     cleaned = drop_common_lines(frame(spark, "doc_id long, text string", rows), 4, counts=False)
     expected = [(None, "a"), (None, "b"), (2, many_lines.replace("all\n", ""))] + [(1, "c")] * 4
     assert bag(cleaned) == bag(expected)
+
+
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(spark):
+    rows = [(at, f"own {at}\nall") for at in range(40)] + [(None, "again\nall")] * 20_000
+    docs = frame(spark, "doc_id long, text string", rows)
+    eager_splitting = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+    with session_settings(spark, eager_splitting):
+        cleaned = drop_common_lines(docs)
+        assert sum(row.text == "again" for row in cleaned.collect()) == 20_000
+        assert plan_of(cleaned).partition("SortMergeJoin")[2].startswith("(skew=true)")
