@@ -67,14 +67,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row, with all its columns, for each group of :func:`near_duplicates`: its least id's."""
+    """One row, with all its columns, for each group of :func:`near_duplicates`: its least id's.
+
+    Rows equal in ``doc_id`` and ``text`` are merged before the texts' only shuffle.
+    """
     _, groups = _groups(docs, shingle_words, max_distance)
     keepers = groups.where("holds_keeper").select(F.col("keeper").alias("row_key"))
-    # With keys of the very same type, the window can use the join's shuffle.
+    # With keys of the very same type, the join can use the window's shuffle. A semi join would
+    # be moved ahead of the window, and send all repeats of a row to one task.
     key = row_key("text").cast(keepers.schema["row_key"].dataType).alias("row_key")
-    kept = pack(docs, key).join(keepers, "row_key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
-    return unpack(kept.withColumn("copy", copy).where("copy = 1"))
+    different = pack(docs, key).withColumn("copy", copy).where("copy = 1")
+    return unpack(different.join(keepers, "row_key"))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

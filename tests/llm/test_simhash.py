@@ -112,5 +112,15 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(row[:4] for row in kept.collect()) == bag(rows[at] for at in (1, 3, 4, 8))
 
 
+def test_repeats_of_one_row_are_merged_before_the_texts_are_shuffled(spark):
+    docs = frame(spark, DOCUMENTS, [(None, "again", "en", "s")] * 300 + [(1, "once", "en", "s")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.keep_one_of_each(docs)
+        text_side = plan_of(kept).partition("LocalTableScan")[0]
+        _, before_the_shuffle = text_side.split("Exchange")
+        assert "WindowGroupLimit" in before_the_shuffle
+        assert bag(kept) == bag(docs.distinct())
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
