@@ -3,174 +3,212 @@
 The estimate is that of Chen and Goodman, "An empirical study of smoothing techniques for language
 modeling" (1998): three discounts for each order, and continuation counts below the highest.
 
-Every n-gram of every text is counted. An n-gram is stored if it makes up a set share of all tokens,
-and the probability of the others passes to the next lower order. At most one over that share can
-qualify, which bounds the model that tasks hold, by the same rule for a corpus of any size.
+Every n-gram of every text is counted. An n-gram is stored from a fixed number of occurrences, and
+the probability of the others passes to the next lower order. So a language's model depends on its
+own texts alone. It grows with them and stays in shards, which each block of texts asks by key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import slices
-from shelfwise.llm.tokens import SHAPES, Tokens
-from shelfwise.llm.words import Words, combine, find_sorted, unsigned
+from shelfwise.llm.batches import deal_blocks, slices
+from shelfwise.llm.shards import (
+    SHARD_ROWS,
+    Excerpt,
+    Shards,
+    map_blocks,
+    shard_rows,
+    sorted_distinct,
+)
+from shelfwise.llm.tokens import SHAPE_MASK, SHAPES, Tokens
+from shelfwise.llm.words import Words, combine, unsigned
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.storage import materialize, scratch_scope
+from shelfwise.sources.storage import Folder, materialize, scratch_folder, scratch_scope
 
-# An n-gram is packed into one long, its last symbol in the lowest bits.
-SYMBOL_BITS = 15
-
-_NO_WORDS = np.zeros(0, np.uint64)
+# What the model holds on a run of symbols: its discounted count as an n-gram, and as a context the
+# total count of what follows it and the part of that which is left to the lower order.
+_ENTRY = ("own", "total", "spare")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The order of the model, and what a word or n-gram must reach to be part of it.
 
-    A word is in a language's vocabulary from ``word_share`` of that language's tokens; others
-    count as their shape. Words and n-grams also need ``min_count`` occurrences and
-    ``stored_share`` of the tokens of all languages.
+    Either needs ``min_count`` occurrences in its language, and a word also ``word_share`` of that
+    language's tokens. Other words count as their shape.
     """
 
     order: int = 3
     word_share: float = 1 / 2000
     min_count: int = 5
-    stored_share: float = 2**-20
 
     def __post_init__(self):
-        if not 1 <= self.order <= 4 or SHAPES + 1 / self.word_share > 2**SYMBOL_BITS:
-            raise ValueError("order must be from 1 to 4, and word_share at least 1/32,000")
+        if not 1 <= self.order <= 4:
+            raise ValueError("order must be from 1 to 4")
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model as sorted arrays of hashes, each beside an array of values.
+    """The model as two tables by :func:`gram_keys`: the words' counts, and the n-grams' entries.
 
-    ``grams`` has discounted counts. ``contexts`` has total counts, and the part of each that is
-    left to the lower order. The last value of either serves the hashes that are absent.
+    The entry of no symbols at all has the size of the language's vocabulary as its own count.
     """
 
     order: int
-    vocabularies: Broadcast
-    grams: Broadcast
-    contexts: Broadcast
-
-    def probabilities(self, language: int, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last symbol of each packed n-gram, given the others."""
-        gram_hashes, discounted = self.grams.value
-        context_hashes, masses = self.contexts.value
-        symbols = SHAPES + len(self.vocabularies.value.get(language, _NO_WORDS))
-        chance = np.full(len(grams), 1 / symbols)
-        for order in range(1, self.order + 1):
-            table = _table_hash(np.array([language]), np.array([order]))
-            gram = grams & np.uint64(_mask(order))
-            context = gram >> np.uint64(SYMBOL_BITS)
-            own = discounted[find_sorted(gram_hashes, combine(table, gram))]
-            total, spare = masses[find_sorted(context_hashes, combine(table, context))].T
-            chance = (own + spare * chance) / total
-        return chance
-
-    def log_perplexities(self, language: int, words: Words) -> np.ndarray:
-        """For each text, the mean negative natural logarithm of its tokens' probabilities."""
-        tokens = Tokens(words)
-        packed = pack_grams(tokens, self.vocabularies.value.get(language, _NO_WORDS), self.order)
-        grams = pa.array(packed).dictionary_encode()
-        surprise = -np.log(self.probabilities(language, grams.dictionary.to_numpy()))
-        return tokens.text_sums(surprise[grams.indices.to_numpy()]) / np.diff(tokens.bounds)
+    vocabulary: Shards
+    entries: Shards
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """Add ``log_perplexity`` to rows with ``doc_id``, ``language`` and ``text``.
+
+        It is the mean negative natural logarithm of the probabilities of the text's tokens.
+        """
+        order, names = self.order, texts.columns
+
+        def wanted(rows: pa.Table, vocabulary: Excerpt) -> np.ndarray:
+            keys = []
+            for batch in slices(rows.to_batches()):
+                for language, _, tokens in _by_language(batch):
+                    grams = _grams(language, tokens, vocabulary, order)
+                    runs = [grams[at:stop] for at in range(order) for stop in (order, -1)]
+                    keys.append(sorted_distinct([gram_keys(language, run) for run in runs]))
+            return sorted_distinct(keys)
+
+        def score_block(rows: pa.Table, vocabulary: Excerpt, entries: Excerpt) -> pa.Table:
+            found = []
+            for batch in slices(rows.to_batches()):
+                found.append(np.zeros(batch.num_rows))
+                for language, own, tokens in _by_language(batch):
+                    grams = _grams(language, tokens, vocabulary, order)
+                    surprise = -np.log(probabilities(entries, language, grams))
+                    found[-1][own] = tokens.text_sums(surprise) / np.diff(tokens.bounds)
+            return rows.select(names).append_column("log_perplexity", pa.chunked_array(found))
+
+        dealt, _ = deal_blocks(texts)
+        vocabulary = self.vocabulary.ask(dealt, _word_keys)
+        entries = self.entries.ask(dealt, wanted, vocabulary)
+        schema = texts.withColumn("log_perplexity", F.lit(None).cast("double")).schema
+        return map_blocks(dealt, score_block, schema, vocabulary, entries)
 
 
 def fit(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> KneserNey:
     """The model of a table of ``text`` and ``language``, a long that is never null."""
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    folder = scratch_folder(texts.sparkSession, "model")
+    dealt, shards = deal_blocks(texts.select(F.lit(0).alias("doc_id"), "language", "text"))
     with scratch_scope():
-        words = materialize(_count_words(texts), "words")
-        tokens = words.agg(F.sum("count")).first()[0] or 0
-        floor = max(settings.min_count, tokens * settings.stored_share)
-        vocabularies = broadcast(_vocabularies(words, floor, settings.word_share))
-        counts = _all_orders(_count_grams(texts, vocabularies, settings.order), settings.order)
-        grams, contexts = _estimate(counts, floor)
-    return KneserNey(settings.order, vocabularies, broadcast(grams), broadcast(contexts))
+        words = materialize(_vocabulary(_count_words(texts), settings), "words")
+        listed = words.select("language", F.array("key").alias("symbols"), "count")
+        vocabulary = _store(listed, ["count"], shards, folder / "vocabulary")
+        counts = _all_orders(_count_grams(dealt, vocabulary, settings.order), settings.order)
+        estimates = _estimate(counts, words, settings.min_count)
+        entries = _store(estimates, _ENTRY, shards, folder / "entries")
+    return KneserNey(settings.order, vocabulary, entries)
+
+
+def probabilities(entries: Excerpt, language: int, grams: Sequence[np.ndarray]) -> np.ndarray:
+    """The probability of the last symbol of each n-gram, given the others.
+
+    ``grams`` has an array for each position. A symbol is the key of a word, or a shape.
+    """
+    chance = 1 / (SHAPES + entries.get(gram_keys(language, []))[:, 0])
+    for start in reversed(range(len(grams))):
+        own = entries.get(gram_keys(language, grams[start:]))[:, 0]
+        _, total, spare = entries.get(gram_keys(language, grams[start:-1])).T
+        chance = np.where(total > 0, (own + spare * chance) / np.maximum(total, 1), chance)
+    return chance
+
+
+def gram_keys(language: int | np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each run of symbols together with its language."""
+    languages = np.array(language, np.int64, ndmin=1).view(np.uint64)
+    return reduce(combine, symbols, combine(np.ones_like(languages), languages))
 
 
-def by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Words]]:
-    """Each ``language`` of the batch, with the numbers of its rows and their words."""
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Tokens]]:
+    """Each ``language`` of the batch, with the numbers of its rows and their tokens."""
     languages = batch["language"].to_numpy()
     for language in np.unique(languages).tolist():
         rows = np.flatnonzero(languages == language)
-        yield language, rows, Words(batch["text"].take(rows))
+        yield language, rows, Tokens(Words(batch["text"].take(rows)))
 
 
-def pack_grams(tokens: Tokens, vocabulary: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends with each token."""
-    packed = symbols = tokens.symbols(vocabulary)[tokens.index]
-    for distance in range(1, order):
-        symbols = tokens.previous(symbols)
-        packed = packed | symbols << np.uint64(distance * SYMBOL_BITS)
-    return packed
+def _word_keys(rows: pa.Table) -> np.ndarray:
+    parts = (part for batch in slices(rows.to_batches()) for part in _by_language(batch))
+    return sorted_distinct([gram_keys(language, [tokens.keys]) for language, _, tokens in parts])
 
 
-def _mask(order: int) -> int:
-    return (1 << order * SYMBOL_BITS) - 1
+def _grams(language: int, tokens: Tokens, vocabulary: Excerpt, order: int) -> list[np.ndarray]:
+    """The n-gram that ends with each token, as an array for each position."""
+    known = vocabulary.get(gram_keys(language, [tokens.keys]))[:, 0] > 0
+    grams = [np.where(known, tokens.keys, tokens.keys & SHAPE_MASK)[tokens.index]]
+    for _ in range(1, order):
+        grams.insert(0, tokens.previous(grams[0]))
+    return grams
 
 
-def _table_hash(languages: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    return combine(languages.astype(np.uint64), orders.astype(np.uint64))
+def _positions(order: int) -> list[str]:
+    """The columns of an n-gram's symbols, named by their distance from its end."""
+    return [f"back_{distance}" for distance in reversed(range(order))]
 
 
-def _count(texts: DataFrame, tally: Callable[[int, Tokens], tuple]) -> DataFrame:
-    """Add up by ``language`` and ``key`` the keys and counts that ``tally`` finds in words."""
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(texts: DataFrame) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for language, _, words in by_language(batch):
-                keys, counts = tally(language, Tokens(words))
-                columns = [np.full(len(keys), language), keys.view(np.int64), counts]
+            for language, _, tokens in _by_language(batch):
+                keys = tokens.keys.view(np.int64)
+                columns = [np.full(len(keys), language), keys, tokens.counts()]
                 yield pa.record_batch(columns, ["language", "key", "count"])
 
-    partial = texts.mapInArrow(partial_counts, "language long, key long, count long")
+    partial = texts.mapInArrow(tally, "language long, key long, count long")
     return partial.groupBy("language", "key").agg(F.sum("count").alias("count"))
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    return _count(texts, lambda _, tokens: (tokens.keys, tokens.counts()))
-
+def _vocabulary(words: DataFrame, settings: ModelSettings) -> DataFrame:
+    """The words that stand for themselves."""
+    words = materialize(words, "words")
+    sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
+    known = lookup(words.where(F.col("count") >= settings.min_count), sizes, ["language"])
+    return known.where(F.col("count") >= settings.word_share * F.col("tokens"))
 
-def _count_grams(texts: DataFrame, vocabularies: Broadcast, order: int) -> DataFrame:
-    def tally(language: int, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        packed = pack_grams(tokens, vocabularies.value.get(language, _NO_WORDS), order)
-        return np.unique(packed, return_counts=True)
 
-    return _count(texts, tally)
+def _count_grams(dealt: DataFrame, vocabulary: Shards, order: int) -> DataFrame:
+    names = ["language", *_positions(order)]
 
+    def tally(rows: pa.Table, known: Excerpt) -> pa.Table:
+        found = []
+        for batch in slices(rows.to_batches()):
+            for language, _, tokens in _by_language(batch):
+                grams = _grams(language, tokens, known, order)
+                keys = gram_keys(language, grams)
+                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                symbols = [own[first].view(np.int64) for own in grams]
+                columns = [np.full(len(first), language), *symbols, counts]
+                found.append(pa.table(columns, [*names, "count"]))
+        return pa.concat_tables(found)
 
-def _vocabularies(words: DataFrame, floor: float, share: float) -> dict[int, np.ndarray]:
-    """The sorted keys of each language's frequent words."""
-    sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
-    frequent = lookup(words.where(F.col("count") >= floor), sizes, ["language"])
-    known = frequent.where(F.col("count") >= share * F.col("tokens"))
-    lists = known.groupBy("language").agg(F.collect_list("key")).collect()
-    return {language: np.sort(np.array(keys).view(np.uint64)) for language, keys in lists}
+    schema = ", ".join(f"{name} long" for name in [*names, "count"])
+    partial = map_blocks(dealt, tally, schema, vocabulary.ask(dealt, _word_keys))
+    # Most n-grams occur once, so merging them again before the shuffle would gain little.
+    return partial.repartition(*names).groupBy(*names).agg(F.sum("count").alias("count"))
 
 
-def _all_orders(highest: DataFrame, order: int) -> DataFrame:
-    """The n-grams of every ``order``, with their ``count`` and the ``adjusted`` one.
+def _all_orders(highest: DataFrame, order: int) -> list[DataFrame]:
+    """The n-grams of each order from 1 up, with their ``count`` and the ``adjusted`` one.
 
     Below the highest order, the adjusted count is the number of different symbols seen before.
     """
     tables = [materialize(highest, "grams").withColumn("adjusted", F.col("count"))]
     for lower in range(order - 1, 0, -1):
-        suffix = F.col("key").bitwiseAND(_mask(lower)).alias("key")
         sums = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-        tables.append(materialize(tables[-1].groupBy("language", suffix).agg(*sums), "grams"))
-    labelled = (table.withColumn("order", F.lit(order - down)) for down, table in enumerate(tables))
-    return reduce(DataFrame.union, labelled)
+        suffixes = tables[0].groupBy("language", *_positions(lower)).agg(*sums)
+        tables.insert(0, materialize(suffixes, "grams"))
+    return tables
 
 
 def _discount(count: int) -> Column:
@@ -180,28 +218,48 @@ def _discount(count: int) -> Column:
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def _estimate(counts: DataFrame, floor: float) -> tuple[tuple, tuple]:
-    """The arrays of the stored n-grams, and those of their contexts."""
-    table = ["language", "order"]
-    counts = counts.withColumn("context", F.shiftright("key", SYMBOL_BITS))
-    discounts = counts.groupBy(*table).agg(F.array(*map(_discount, (1, 2, 3))).alias("discounts"))
-    totals = counts.groupBy(*table, "context").agg(F.sum("adjusted").alias("total"))
-    discount = F.col("discounts")[F.least("adjusted", F.lit(3)) - 1]
-    stored = lookup(counts.where(F.col("count") >= floor), discounts, table)
-    stored = (
-        lookup(stored, totals, [*table, "context"])
-        .select(*table, "key", "context", "total", (F.col("adjusted") - discount).alias("own"))
-        .toArrow()
-    )
-
-    tables = _table_hash(stored["language"].to_numpy(), stored["order"].to_numpy())
-    gram_hashes = combine(tables, unsigned(stored["key"]))
-    by_hash = np.argsort(gram_hashes)
-    own, totals = stored["own"].to_numpy()[by_hash], stored["total"].to_numpy()[by_hash]
-    contexts = combine(tables, unsigned(stored["context"]))[by_hash]
-    context_hashes, first, context = np.unique(contexts, return_index=True, return_inverse=True)
-    masses = np.column_stack([totals[first], totals[first] - np.bincount(context, own)])
-    return (
-        (gram_hashes[by_hash], np.append(own, 0.0)),
-        (context_hashes, np.vstack([masses, [1.0, 1.0]])),
-    )
+def _estimate(tables: list[DataFrame], words: DataFrame, min_count: int) -> DataFrame:
+    """The entries of the stored n-grams and of their contexts, by ``language`` and ``symbols``."""
+
+    def entries(rows: DataFrame, symbols: list[str]) -> DataFrame:
+        values = [(F.col(name) if name in rows.columns else F.lit(0)) for name in _ENTRY]
+        run = F.array(*symbols).cast("array<long>")
+        found = rows.select("language", run, *(value.cast("double") for value in values))
+        return found.toDF("language", "symbols", *_ENTRY)
+
+    parts = [entries(words.groupBy("language").agg(F.count("*").alias("own")), [])]
+    is_stored, step = F.col("count") >= min_count, F.least("adjusted", F.lit(3)) - 1
+    for order, counts in enumerate(tables, 1):
+        symbols = _positions(order)
+        estimated = F.array(*map(_discount, (1, 2, 3))).alias("discounts")
+        discounts = materialize(counts.groupBy("language").agg(estimated), "discounts")
+        own = F.when(is_stored, F.col("adjusted") - F.col("discounts")[step])
+        grams = lookup(counts, discounts, ["language"]).withColumn("own", own)
+        masses = F.sum("adjusted").alias("total"), (F.sum("adjusted") - F.sum("own")).alias("spare")
+        contexts = grams.groupBy("language", *symbols[:-1]).agg(*masses).dropna(subset="spare")
+        parts += [entries(grams.where(is_stored), symbols), entries(contexts, symbols[:-1])]
+    return reduce(DataFrame.union, parts)
+
+
+def _store(rows: DataFrame, columns: Sequence[str], shards: int, folder: Folder) -> Shards:
+    """Write the columns as a table by the key of ``language`` and ``symbols``."""
+    layout = np.dtype((np.float64, (len(columns),)))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["symbols"].value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                own = batch.filter(lengths == length)
+                symbols = unsigned(own["symbols"].flatten()).reshape(len(own), length).T
+                keys = gram_keys(own["language"].to_numpy(), symbols)
+                keys, index = np.unique(keys, return_inverse=True)
+                values = np.zeros(len(keys), layout)
+                np.add.at(values, index, np.column_stack([own[name] for name in columns]))
+                yield from shard_rows(shards, keys, values=values).to_batches()
+
+    def merge(parts: pa.Table) -> pa.Table:
+        shard = Excerpt.of(parts, layout)
+        return shard_rows(shards, shard.keys, values=shard.values[:-1])
+
+    merged = rows.mapInArrow(keyed, SHARD_ROWS).groupBy("shard").applyInArrow(merge, SHARD_ROWS)
+    return Shards(folder.write(merged), shards, layout)

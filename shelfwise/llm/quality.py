@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import Results, map_slices, run_sums
 from shelfwise.llm.columns import pack, row_key, unpack
-from shelfwise.llm.kneser_ney import KneserNey, ModelSettings, by_language, fit
+from shelfwise.llm.kneser_ney import ModelSettings, fit
 from shelfwise.llm.words import Words, combine, covered_by, repeats, window_hashes
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.storage import materialize
@@ -70,8 +70,8 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     language = F.xxhash64("lang").alias("language")
     model = fit(_distinct_texts(docs.select(language, "text")), rules.model)
     texts = docs.select("doc_id", "lang", row_key("lang", "text"), language, "text")
-    results = ", ".join([*(f"{name} long" for name in COUNTS), "log_perplexity double"])
-    measured = map_slices(texts, lambda batch: _measure(batch, model), results)
+    results = ", ".join(f"{name} long" for name in COUNTS)
+    measured = map_slices(model.score(texts), _measure, results)
 
     words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -114,14 +114,12 @@ def _distinct_texts(texts: DataFrame) -> DataFrame:
     return texts.join(buckets, suspected, "left_anti").union(merged)
 
 
-def _measure(batch: pa.RecordBatch, model: KneserNey) -> Results:
+def _measure(batch: pa.RecordBatch) -> Results:
     found = {name: np.zeros(batch.num_rows, np.int64) for name in COUNTS}
-    found["log_perplexity"] = np.zeros(batch.num_rows)
-    for language, rows, words in by_language(batch):
-        found["n_words"][rows] = words.counts
-        found["word_chars"][rows] = run_sums(pc.utf8_length(words.flat).to_numpy(), words.bounds)
-        found["n_repeat_words"][rows] = _repeated_words(words)
-        found["log_perplexity"][rows] = model.log_perplexities(language, words)
+    words = Words(batch["text"])
+    found["n_words"] = words.counts
+    found["word_chars"] = run_sums(pc.utf8_length(words.flat).to_numpy(), words.bounds)
+    found["n_repeat_words"] = _repeated_words(words)
     for row, text in enumerate(batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()):
         lines = [line for line in text.split(b"\n") if line and not line.isspace()]
         found["n_dup_lines"][row] = len(lines) - len(set(lines))

@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import kneser_ney, quality, queries
-from shelfwise.llm.tokens import SHAPES
+from shelfwise.llm.shards import Excerpt
+from shelfwise.llm.tokens import SHAPES, Tokens
 from shelfwise.llm.words import Words
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import frame, sample_dir
@@ -43,23 +45,41 @@ def textbook_log_perplexities(texts):
 def test_the_model_equals_the_textbook_one(spark):
     chance = random.Random(3)
     texts = [prose(chance, 100) for _ in range(100)]
-    rows = [(1, text) for text in texts] + [(-2, "another language the of")]
-    settings = kneser_ney.ModelSettings(word_share=1 / 30_000, min_count=1)
-    model = kneser_ney.fit(frame(spark, "language long, text string", rows), settings)
-    found = model.log_perplexities(1, Words(pa.array(texts[:5])))
+    rows = [(at, 1, text) for at, text in enumerate(texts)] + [(100, -2, "another language the of")]
+    docs = frame(spark, "doc_id long, language long, text string", rows)
+    model = kneser_ney.fit(docs, kneser_ney.ModelSettings(word_share=1 / 30_000, min_count=1))
+    found = [row.log_perplexity for row in sorted(model.score(docs).collect())[:5]]
     assert found == pytest.approx(textbook_log_perplexities(texts))
 
 
 def test_probabilities_add_up_to_one_although_rare_grams_are_not_stored(spark):
-    rows = [(1, prose(random.Random(seed), 200)) for seed in range(50)]
-    settings = kneser_ney.ModelSettings(stored_share=1 / 500)
-    model = kneser_ney.fit(frame(spark, "language long, text string", rows), settings)
-    assert len(model.grams.value[0]) <= 3 * 500
-    assert (np.sort(model.grams.value[0]) == model.grams.value[0]).all()
-    symbols = np.arange(SHAPES + len(model.vocabularies.value[1]), dtype=np.uint64)
-    for before in symbols:
-        for context in (before << np.uint64(15), before * np.uint64(2**15 + 2**30)):
-            assert model.probabilities(1, context | symbols).sum() == pytest.approx(1)
+    texts = [prose(random.Random(seed), 200) for seed in range(50)]
+    model = kneser_ney.fit(frame(spark, "language long, text string", [(1, own) for own in texts]))
+    entries = Excerpt.of(model.entries.rows.toArrow(), model.entries.layout)
+    assert len(entries.keys) <= 3 * 500
+    assert (np.sort(entries.keys) == entries.keys).all()
+    tokens = Tokens(Words(pa.array(texts)))
+    # The end is in the vocabulary, so a symbol that never occurs stands in for its shape.
+    shapes = np.arange(1, SHAPES + 1, dtype=np.uint64)
+    symbols = np.append(shapes, tokens.keys[tokens.counts() >= 5])
+    for symbol in symbols:
+        before = np.full_like(symbols, symbol)
+        for first in (np.zeros_like(symbols), before):
+            chances = kneser_ney.probabilities(entries, 1, [first, before, symbols])
+            assert chances.sum() == pytest.approx(1)
+
+
+def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
+    chance = random.Random(4)
+    small = frame(spark, DOCUMENTS, [(at, prose(chance, 100), "es", None) for at in range(20)])
+    text = F.concat(F.col("id").cast("string"), F.repeat(F.lit(" a"), 100_000))
+    large = spark.range(100, 170).select("id", text, F.lit("en"), F.lit("web"))
+
+    def judged(docs):
+        rows = quality.assess(docs).where("lang = 'es'")
+        return np.array(sorted(rows.select("doc_id", "perplexity", "band_high").collect()))
+
+    assert judged(small.union(large)) == pytest.approx(judged(small))
 
 
 def plain_counts(text):
