@@ -6,8 +6,13 @@ modeling" (1998): three discounts for each order, and continuation counts below
 Every n-gram of every text is counted. An n-gram is stored from a fixed number of occurrences, and
 the probability of the others passes to the next lower order. So a language's model depends on its
 own texts alone. It grows with them and stays in shards, which each block of texts asks by key.
+
+Texts are modelled in two views. In that of their words, every word from the fixed count on stands
+for itself. In that of their build, only the small words of prose do, and the others are shapes. The
+first tells words from garble, but varies too much with repeated passages to tell prose from lists.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import deal_blocks, slices
+from shelfwise.llm.batches import ROW_SLICE_BYTES, deal_blocks, slices
 from shelfwise.llm.shards import (
     SHARD_ROWS,
     Excerpt,
@@ -35,13 +40,19 @@ from shelfwise.sources.storage import Folder, materialize, scratch_folder, scrat
 # total count of what follows it and the part of that which is left to the lower order.
 _ENTRY = ("own", "total", "spare")
 
+# Each view is modelled as a language of its own: the real one with these bits flipped.
+VIEWS = {"build": 0, "word": 0x5851F42D4C957F2D}
+
+# A word too rare to stand for itself is any one of the keys of its shape.
+_RARE_SURPRISE = math.log(2**64 / SHAPES)
+
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The order of the model, and what a word or n-gram must reach to be part of it.
 
-    Either needs ``min_count`` occurrences in its language, and a word also ``word_share`` of that
-    language's tokens. Other words count as their shape.
+    Either needs ``min_count`` occurrences in its language; rarer words count as their shape. The
+    small words, which make up a text's build, are those from ``word_share`` of a language's tokens.
     """
 
     order: int = 3
@@ -55,7 +66,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model as two tables by :func:`gram_keys`: the words' counts, and the n-grams' entries.
+    """The model as two tables by :func:`gram_keys`: each word's views, and the n-grams' entries.
 
     The entry of no symbols at all has the size of the language's vocabulary as its own count.
     """
@@ -65,35 +76,36 @@ class KneserNey:
     entries: Shards
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Add ``log_perplexity`` to rows with ``doc_id``, ``language`` and ``text``.
+        """Add ``build_surprise`` and ``word_surprise``: the log perplexity in either view.
 
-        It is the mean negative natural logarithm of the probabilities of the text's tokens.
+        That is the mean negative natural logarithm of the probabilities of a text's tokens. The
+        rows need ``doc_id``, ``language`` and ``text``.
         """
-        order, names = self.order, texts.columns
+        order, names = self.order, [f"{view}_surprise" for view in VIEWS]
 
         def wanted(rows: pa.Table, vocabulary: Excerpt) -> np.ndarray:
             keys = []
-            for batch in slices(rows.to_batches()):
+            for batch in slices(rows.to_batches(), limit=ROW_SLICE_BYTES):
                 for language, _, tokens in _by_language(batch):
-                    grams = _grams(language, tokens, vocabulary, order)
-                    runs = [grams[at:stop] for at in range(order) for stop in (order, -1)]
-                    keys.append(sorted_distinct([gram_keys(language, run) for run in runs]))
+                    for view, grams in _views(language, tokens, vocabulary, order):
+                        runs = [grams[at:stop] for at in range(order) for stop in (order, -1)]
+                        keys.append(sorted_distinct([gram_keys(view, run) for run in runs]))
             return sorted_distinct(keys)
 
         def score_block(rows: pa.Table, vocabulary: Excerpt, entries: Excerpt) -> pa.Table:
             found = []
-            for batch in slices(rows.to_batches()):
-                found.append(np.zeros(batch.num_rows))
+            for batch in slices(rows.to_batches(), limit=ROW_SLICE_BYTES):
+                found.append(np.zeros((len(VIEWS), batch.num_rows)))
                 for language, own, tokens in _by_language(batch):
-                    grams = _grams(language, tokens, vocabulary, order)
-                    surprise = -np.log(probabilities(entries, language, grams))
-                    found[-1][own] = tokens.text_sums(surprise) / np.diff(tokens.bounds)
-            return rows.select(names).append_column("log_perplexity", pa.chunked_array(found))
+                    found[-1][:, own] = _surprises(language, tokens, vocabulary, entries, order)
+            for name, surprises in zip(names, np.hstack(found)):
+                rows = rows.append_column(name, pa.array(surprises))
+            return rows.drop_columns("block")
 
         dealt, _ = deal_blocks(texts)
         vocabulary = self.vocabulary.ask(dealt, _word_keys)
         entries = self.entries.ask(dealt, wanted, vocabulary)
-        schema = texts.withColumn("log_perplexity", F.lit(None).cast("double")).schema
+        schema = texts.withColumns(dict.fromkeys(names, F.lit(None).cast("double"))).schema
         return map_blocks(dealt, score_block, schema, vocabulary, entries)
 
 
@@ -103,8 +115,8 @@ def fit(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> KneserNe
     dealt, shards = deal_blocks(texts.select(F.lit(0).alias("doc_id"), "language", "text"))
     with scratch_scope():
         words = materialize(_vocabulary(_count_words(texts), settings), "words")
-        listed = words.select("language", F.array("key").alias("symbols"), "count")
-        vocabulary = _store(listed, ["count"], shards, folder / "vocabulary")
+        listed = words.select("language", F.array("key").alias("symbols"), *VIEWS)
+        vocabulary = _store(listed, list(VIEWS), shards, folder / "vocabulary")
         counts = _all_orders(_count_grams(dealt, vocabulary, settings.order), settings.order)
         estimates = _estimate(counts, words, settings.min_count)
         entries = _store(estimates, _ENTRY, shards, folder / "entries")
@@ -143,13 +155,28 @@ def _word_keys(rows: pa.Table) -> np.ndarray:
     return sorted_distinct([gram_keys(language, [tokens.keys]) for language, _, tokens in parts])
 
 
-def _grams(language: int, tokens: Tokens, vocabulary: Excerpt, order: int) -> list[np.ndarray]:
-    """The n-gram that ends with each token, as an array for each position."""
-    known = vocabulary.get(gram_keys(language, [tokens.keys]))[:, 0] > 0
-    grams = [np.where(known, tokens.keys, tokens.keys & SHAPE_MASK)[tokens.index]]
-    for _ in range(1, order):
-        grams.insert(0, tokens.previous(grams[0]))
-    return grams
+def _views(
+    language: int, tokens: Tokens, vocabulary: Excerpt, order: int
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each view's language, and the n-gram that ends with each token, as arrays by position."""
+    for bits, known in zip(VIEWS.values(), vocabulary.get(gram_keys(language, [tokens.keys])).T):
+        grams = [np.where(known > 0, tokens.keys, tokens.keys & SHAPE_MASK)[tokens.index]]
+        for _ in range(1, order):
+            grams.insert(0, tokens.previous(grams[0]))
+        yield language ^ bits, grams
+
+
+def _surprises(
+    language: int, tokens: Tokens, vocabulary: Excerpt, entries: Excerpt, order: int
+) -> list[np.ndarray]:
+    """For each view, the log perplexity of each text."""
+    found = []
+    for name, (view, grams) in zip(VIEWS, _views(language, tokens, vocabulary, order)):
+        surprise = -np.log(probabilities(entries, view, grams))
+        if name == "word":
+            surprise += _RARE_SURPRISE * (grams[-1] != tokens.keys[tokens.index])
+        found.append(tokens.text_sums(surprise) / np.diff(tokens.bounds))
+    return found
 
 
 def _positions(order: int) -> list[str]:
@@ -170,11 +197,12 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _vocabulary(words: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The words that stand for themselves."""
+    """The words that stand for themselves, with a 1 for each view in which they do."""
     words = materialize(words, "words")
     sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
     known = lookup(words.where(F.col("count") >= settings.min_count), sizes, ["language"])
-    return known.where(F.col("count") >= settings.word_share * F.col("tokens"))
+    small = F.col("count") >= settings.word_share * F.col("tokens")
+    return known.select("language", "key", small.cast("int").alias("build"), F.lit(1).alias("word"))
 
 
 def _count_grams(dealt: DataFrame, vocabulary: Shards, order: int) -> DataFrame:
@@ -184,12 +212,13 @@ def _count_grams(dealt: DataFrame, vocabulary: Shards, order: int) -> DataFrame:
         found = []
         for batch in slices(rows.to_batches()):
             for language, _, tokens in _by_language(batch):
-                grams = _grams(language, tokens, known, order)
-                keys = gram_keys(language, grams)
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                symbols = [own[first].view(np.int64) for own in grams]
-                columns = [np.full(len(first), language), *symbols, counts]
-                found.append(pa.table(columns, [*names, "count"]))
+                for view, grams in _views(language, tokens, known, order):
+                    keys = gram_keys(view, grams)
+                    by_key = np.argsort(keys)
+                    _, first, counts = np.unique(keys[by_key], True, return_counts=True)
+                    symbols = [own[by_key[first]].view(np.int64) for own in grams]
+                    columns = [np.full(len(first), view), *symbols, counts]
+                    found.append(pa.table(columns, [*names, "count"]))
         return pa.concat_tables(found)
 
     schema = ", ".join(f"{name} long" for name in [*names, "count"])
@@ -227,7 +256,10 @@ def _estimate(tables: list[DataFrame], words: DataFrame, min_count: int) -> Data
         found = rows.select("language", run, *(value.cast("double") for value in values))
         return found.toDF("language", "symbols", *_ENTRY)
 
-    parts = [entries(words.groupBy("language").agg(F.count("*").alias("own")), [])]
+    parts = []
+    for view, bits in VIEWS.items():
+        language = F.col("language").bitwiseXOR(bits).alias("language")
+        parts.append(entries(words.groupBy(language).agg(F.sum(view).alias("own")), []))
     is_stored, step = F.col("count") >= min_count, F.least("adjusted", F.lit(3)) - 1
     for order, counts in enumerate(tables, 1):
         symbols = _positions(order)

@@ -1,7 +1,8 @@
 """Quality rules: reject documents that are short, repetitive, or of unusual perplexity.
 
-Perplexity above a language's band marks garbled text or the wrong language; below it, lists,
-templates and text without the small words of prose.
+A text has the perplexity of its build and that of its words. Either one above a language's band
+marks garbled text or the wrong language. A build below it marks lists, templates and text without
+the small words of prose. Words that are easy to foresee only mark a passage that is often quoted.
 """
 
 from dataclasses import dataclass
@@ -9,12 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import Results, map_slices, run_sums
 from shelfwise.llm.columns import pack, row_key, unpack
-from shelfwise.llm.kneser_ney import ModelSettings, fit
+from shelfwise.llm.kneser_ney import VIEWS, ModelSettings, fit
 from shelfwise.llm.words import Words, combine, covered_by, repeats, window_hashes
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.storage import materialize
@@ -59,7 +60,9 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``, words in
       windows of five that the text holds twice or more;
     - ``base_failed``: too few words, or too many of them repeated;
-    - ``perplexity``, its bounds ``band_low`` and ``band_high``, and the verdict ``kept``.
+    - ``perplexity``, that of the build, and its bounds ``band_low`` and ``band_high``;
+    - ``word_perplexity``, by the n-grams of all words, and its bound ``word_band_high``;
+    - the verdict ``kept``: the base rules hold, and both perplexities are within their bounds.
 
     The model and the bands are learned from all these documents, each different text counting
     once, so copies neither sway them nor are judged differently. There is one row for each row,
@@ -73,7 +76,7 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     results = ", ".join(f"{name} long" for name in COUNTS)
     measured = map_slices(model.score(texts), _measure, results)
 
-    words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
+    words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | repetitive
     measured = materialize(measured.withColumn("base_failed", base_failed), "quality")
@@ -81,18 +84,25 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     shortness = F.sqrt(F.greatest(F.col("usual_words") / (words + 1), F.lit(1.0)))
     least_reach = F.log(F.lit(rules.min_factor))
-    reach = F.greatest(rules.deviations * F.col("spread") * shortness, least_reach)
-    low, high = F.col("middle") - reach, F.col("middle") + reach
-    in_band = F.coalesce(log_perplexity.between(low, high), F.lit(True))
+
+    def band(view: str) -> tuple[Column, Column]:
+        reach = F.greatest(rules.deviations * F.col(f"{view}_spread") * shortness, least_reach)
+        return F.col(f"{view}_middle") - reach, F.col(f"{view}_middle") + reach
+
+    (low, high), (_, word_high) = band("build"), band("word")
+    usual = F.col("build_surprise").between(low, high) & (F.col("word_surprise") <= word_high)
+    in_band = F.coalesce(usual, F.lit(True))
     return lookup(measured, bands, ["language"], "left").select(
         "doc_id",
         "lang",
         "row_key",
         *COUNTS,
         "base_failed",
-        F.exp(log_perplexity).alias("perplexity"),
+        F.exp("build_surprise").alias("perplexity"),
         F.exp(low).alias("band_low"),
         F.exp(high).alias("band_high"),
+        F.exp("word_surprise").alias("word_perplexity"),
+        F.exp(word_high).alias("word_band_high"),
         (~F.col("base_failed") & in_band).alias("kept"),
     )
 
@@ -136,17 +146,20 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
-    """Each language's median and spread of log perplexity, and its median length."""
+    """Each language's median and spread of log perplexity in each view, and its median length."""
     # Exact quantiles keep a count for each different value, so rounding bounds their memory.
-    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
+    measures = []
+    for view in VIEWS:
+        quartiles = F.percentile(F.round(f"{view}_surprise", 3), [0.25, 0.5, 0.75])
+        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+        measures += [quartiles[1].alias(f"{view}_middle"), spread.alias(f"{view}_spread")]
     return (
         measured.where(~F.col("base_failed"))
-        .select("language", "n_words", "log_perplexity")
+        .select("language", "n_words", *(f"{view}_surprise" for view in VIEWS))
         .distinct()
         .groupBy("language")
         .agg(
-            quartiles[1].alias("middle"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN).alias("spread"),
+            *measures,
             F.exp(F.median(F.round(F.log1p("n_words"), 2))).alias("usual_words"),
             F.count("*").alias("documents"),
         )

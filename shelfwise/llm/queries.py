@@ -37,7 +37,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and perplexity, and whether the quality rules keep it."""
     assessed = quality.assess(read_documents(spark, data_dir))
     verdict = ["base_failed", "kept", "perplexity", "band_low", "band_high"]
-    return assessed.select("doc_id", *quality.COUNTS, *verdict)
+    return assessed.select("doc_id", *quality.COUNTS, *verdict, "word_perplexity", "word_band_high")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -48,8 +49,9 @@ def test_the_model_equals_the_textbook_one(spark):
     rows = [(at, 1, text) for at, text in enumerate(texts)] + [(100, -2, "another language the of")]
     docs = frame(spark, "doc_id long, language long, text string", rows)
     model = kneser_ney.fit(docs, kneser_ney.ModelSettings(word_share=1 / 30_000, min_count=1))
-    found = [row.log_perplexity for row in sorted(model.score(docs).collect())[:5]]
-    assert found == pytest.approx(textbook_log_perplexities(texts))
+    found, expected = sorted(model.score(docs).collect())[:5], textbook_log_perplexities(texts)
+    assert [row.build_surprise for row in found] == pytest.approx(expected)
+    assert [row.word_surprise for row in found] == pytest.approx(expected)
 
 
 def test_probabilities_add_up_to_one_although_rare_grams_are_not_stored(spark):
@@ -61,12 +63,14 @@ def test_probabilities_add_up_to_one_although_rare_grams_are_not_stored(spark):
     tokens = Tokens(Words(pa.array(texts)))
     # The end is in the vocabulary, so a symbol that never occurs stands in for its shape.
     shapes = np.arange(1, SHAPES + 1, dtype=np.uint64)
-    symbols = np.append(shapes, tokens.keys[tokens.counts() >= 5])
-    for symbol in symbols:
-        before = np.full_like(symbols, symbol)
-        for first in (np.zeros_like(symbols), before):
-            chances = kneser_ney.probabilities(entries, 1, [first, before, symbols])
-            assert chances.sum() == pytest.approx(1)
+    for view, least in (("build", len(tokens.index) / 2000), ("word", 5)):
+        language = 1 ^ kneser_ney.VIEWS[view]
+        symbols = np.append(shapes, tokens.keys[tokens.counts() >= least])
+        for symbol in symbols:
+            before = np.full_like(symbols, symbol)
+            for first in (np.zeros_like(symbols), before):
+                chances = kneser_ney.probabilities(entries, language, [first, before, symbols])
+                assert chances.sum() == pytest.approx(1)
 
 
 def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
@@ -82,6 +86,24 @@ def test_a_small_language_is_judged_alike_beside_a_large_one(spark):
     assert judged(small.union(large)) == pytest.approx(judged(small))
 
 
+def test_prose_with_random_letters_for_content_words_is_rejected(spark):
+    chance = random.Random(5)
+    clean = [prose(chance, 400) for _ in range(300)]
+    counts = Counter(word for text in clean for word in words_of(text))
+
+    # The corruption is made up for the test. It spares the commonest words, and keeps all shapes.
+    def corrupted(word):
+        core = word.rstrip(",.")
+        letters = "".join(chance.choices(string.ascii_lowercase, k=len(core)))
+        return word if 2100 * counts[word] >= counts.total() else letters + word[len(core) :]
+
+    junk = " ".join(map(corrupted, words_of(clean[0])))
+    judged = quality.assess(documents(spark, [junk, *clean]))
+    rejected = judged.where("NOT kept").collect()
+    assert [row.doc_id for row in rejected] == [0]
+    assert rejected[0].word_perplexity > rejected[0].word_band_high
+
+
 def plain_counts(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
