@@ -2,38 +2,54 @@
 
 A token's probability is a product of small softmaxes: its class, its subclass, then its slot in
 that (Goodman, "Classes for fast maximum entropy training", 2001). The logits of each add up the
-weights of n-gram and skip features of the history, hashed into tables of fixed size (Mikolov and
-others, "Strategies for training large scale neural network language models", 2011).
+weights of n-gram and skip features of the history, hashed into tables (Mikolov and others,
+"Strategies for training large scale neural network language models", 2011).
 
-Frequent words have a slot each. The others share the slot of their shape, in proportion to their
-training counts plus a half, and a word never seen counts just the half. So the weights have a size
-known beforehand and are broadcast, while the counts grow with the corpus and stay a table.
+Every word from a fixed count on has a slot of its own, and is itself in the history. Rarer ones
+share the slot of their shape, in proportion to their training counts plus a half, and a word never
+seen counts just the half. The tree deepens and the weights grow with the vocabulary, so words and
+weights stay in shards, which each block of texts asks by key.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import BLOCK_BYTES, deal_blocks, slices
+from shelfwise.llm.batches import BLOCK_BYTES, bounds_of, deal_blocks, slices
+from shelfwise.llm.shards import (
+    SHARD_ROWS,
+    Answers,
+    Excerpt,
+    Shards,
+    afresh,
+    map_blocks,
+    shard_rows,
+    sorted_distinct,
+)
 from shelfwise.llm.tokens import SHAPE_MASK, SHAPES, Tokens
-from shelfwise.llm.words import Words, combine, find_sorted, unsigned
-from shelfwise.sources.storage import materialize
+from shelfwise.llm.words import Words, combine, unsigned
+from shelfwise.operators.joins import shuffle_partitions
+from shelfwise.sources.storage import LoopState, materialize
 
-# Each feature is the slots at these distances back: bigram, trigram, and two that skip.
+# Each feature is the words at these distances back: bigram, trigram, and two that skip.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-BATCH_TOKENS = 1 << 16
-TOKENS_PER_TASK = 50_000_000
+# Each feature's table has at least this many weights for every slot.
+WEIGHTS_PER_SLOT = 4
+
+# Words of one count are numbered in this many parts, side by side.
+KEY_PARTS = 1024
 
-# Gradients are added up in this many stripes, side by side.
-STRIPES = 256
+# These bound what a task holds at a time. They never affect the model.
+BATCH_TOKENS = 1 << 16
+BLOCK_TOKENS = 1 << 21
+BLOCK_WEIGHT_ROWS = 1 << 20
+_BYTES_PER_TOKEN = 8
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -42,10 +58,11 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class Settings:
     """The shape of the model and how it learns.
 
-    There are ``depth`` softmaxes over ``width`` choices each, and ``2 ** hash_bits`` rows of
-    weights for each feature. Each of ``epochs`` passes deals the documents into ``updates`` batches
-    and takes a gradient step after each. A weight's step is divided by the evidence for it so far
-    plus ``damping``, so rare features stay near zero.
+    There are at least ``depth`` softmaxes over ``width`` choices each, and ``2 ** hash_bits`` rows
+    of weights for each feature; more if the words with ``min_count`` occurrences need them. Each of
+    ``epochs`` passes deals the documents into ``updates`` batches and takes a gradient step after
+    each. A weight's step is divided by the evidence for it so far plus ``damping``, so rare
+    features stay near zero.
     """
 
     width: int = 16
@@ -55,6 +72,7 @@ class Settings:
     updates: int = 6
     rate: float = 0.5
     damping: float = 10.0
+    min_count: int = 5
 
     def __post_init__(self):
         if self.width**self.depth < SHAPES or self.hash_bits < 8:
@@ -65,50 +83,115 @@ class Settings:
 class _Softmaxes:
     """The tree of classes, with slots in order of frequency.
 
-    ``slot_of`` maps symbols to slots. ``priors[level][parent]`` are the logits of a class's
-    children before any feature, and ``slot_totals`` the smoothed counts of each slot's words.
+    Slots come in runs: one for each shape, and one for all words of each count in ``counts``.
+    ``starts`` has the first slot of each, in that order. ``masses`` has the tokens in the slots
+    before each of the runs' ``bounds``. A corpus of n tokens has under sqrt(2n) different counts.
     """
 
     settings: Settings
-    vocabulary: np.ndarray
-    slot_of: np.ndarray
-    priors: list[np.ndarray]
-    slot_totals: np.ndarray
-
-    def slots(self, tokens: Tokens) -> np.ndarray:
-        """The slot of each different token."""
-        return self.slot_of[tokens.symbols(self.vocabulary)]
-
-    def choices(self, tokens: Tokens, weights: np.ndarray) -> Iterator[tuple]:
+    counts: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+    masses: np.ndarray
+    shape_totals: np.ndarray
+
+    @property
+    def depth(self) -> int:
+        """The number of softmaxes that it takes to reach every slot."""
+        depth = self.settings.depth
+        while self.settings.width**depth < self.bounds[-1]:
+            depth += 1
+        return depth
+
+    @property
+    def hash_bits(self) -> int:
+        """The bits that number the rows of one feature's weights."""
+        rows = WEIGHTS_PER_SLOT * self.bounds[-1] / self.settings.width
+        return max(self.settings.hash_bits, math.ceil(math.log2(rows)))
+
+    @property
+    def size(self) -> int:
+        """The number of rows of weights of all features."""
+        return len(FEATURES) << self.hash_bits
+
+    @property
+    def block_tokens(self) -> int:
+        """How many tokens a block may have, so that the weights it needs fit a task."""
+        if self.size <= BLOCK_WEIGHT_ROWS:
+            return BLOCK_TOKENS
+        return BLOCK_WEIGHT_ROWS // (len(FEATURES) * self.depth)
+
+    def slots(self, tokens: Tokens, words: Excerpt) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each different token, and what it is in a history: its key or its shape."""
+        seen, place = words.get(tokens.keys).T
+        own, shapes = seen >= self.settings.min_count, tokens.keys & SHAPE_MASK
+        runs = np.where(own, SHAPES + np.searchsorted(self.counts, seen), shapes.view(np.int64))
+        return self.starts[runs] + place, np.where(own, tokens.keys, shapes)
+
+    def priors(self, level: int, parents: np.ndarray) -> np.ndarray:
+        """The logits of each class's children before any feature."""
+        width, classes = self.settings.width, pa.array(parents).dictionary_encode()
+        children = classes.dictionary.to_numpy()[:, None] * width + np.arange(width + 1)
+        before = np.interp(children * width ** (self.depth - level - 1), self.bounds, self.masses)
+        mass = np.maximum(np.diff(before), 1e-12)
+        logits = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
+        return logits.take(classes.indices.to_numpy(), axis=0)
+
+    def paths(self, tokens: Tokens, words: Excerpt) -> Iterator[tuple]:
         """Batch by batch, each softmax on the way to each token.
 
-        Gives the batch, the row of weights for each feature and token, the probabilities of all
-        children, and the child that leads to the token.
+        Gives the batch, the level, the row of weights for each feature and token, the class, and
+        its child that leads to the token.
         """
-        width, depth = self.settings.width, self.settings.depth
-        slots = self.slots(tokens)[tokens.index]
-        contexts = _contexts(tokens, slots)
+        width, depth, bits = self.settings.width, self.depth, self.hash_bits
+        slots, symbols = (own[tokens.index] for own in self.slots(tokens, words))
+        contexts = _contexts(tokens, symbols)
+        tables = np.arange(len(FEATURES))[:, None] << bits
         for start in range(0, len(slots), BATCH_TOKENS):
             batch = slice(start, start + BATCH_TOKENS)
-            for level, prior in enumerate(self.priors):
+            for level in range(depth):
                 parent, child = np.divmod(slots[batch] // width ** (depth - level - 1), width)
                 hashed = combine((parent * depth + level).astype(np.uint64), contexts[:, batch])
-                rows = (hashed >> np.uint64(64 - self.settings.hash_bits)).view(np.int64)
-                logits = prior.take(parent, axis=0)
-                for table, own in zip(weights, rows):
-                    logits += table.take(own, axis=0)
-                chances = np.exp(logits, out=logits)
-                chances /= np.einsum("ij->i", chances)[:, None]
-                yield batch, rows, chances, child
+                rows = (hashed >> np.uint64(64 - bits)).view(np.int64) + tables
+                yield batch, level, rows, parent, child
+
+    def weight_keys(self, texts: pa.Table, words: Excerpt) -> np.ndarray:
+        """The rows of weights that a block of texts needs."""
+        found = (path[2] for tokens in _sliced(texts) for path in self.paths(tokens, words))
+        if self.size > BLOCK_WEIGHT_ROWS:
+            return sorted_distinct([rows.ravel().view(np.uint64) for rows in found])
+        needed = np.zeros(self.size, bool)
+        for rows in found:
+            needed[rows] = True
+        return np.flatnonzero(needed).astype(np.uint64)
+
+    def choices(self, tokens: Tokens, words: Excerpt, weights: Excerpt) -> Iterator[tuple]:
+        """As :meth:`paths`, with the weights of the keys that :meth:`weight_keys` gives.
+
+        Gives the batch, the place in ``weights`` for each feature and token, the probabilities of
+        all children, and the child that leads to the token.
+        """
+        dense = self.size <= BLOCK_WEIGHT_ROWS
+        if dense:
+            place_of = np.full(self.size, -1)
+            place_of[weights.keys] = np.arange(len(weights.keys))
+        for batch, level, rows, parent, child in self.paths(tokens, words):
+            places = place_of[rows] if dense else np.searchsorted(weights.keys.view(np.int64), rows)
+            logits = self.priors(level, parent)
+            for own in places:
+                logits += weights.values.take(own, axis=0)
+            chances = np.exp(logits, out=logits)
+            chances /= np.einsum("ij->i", chances)[:, None]
+            yield batch, places, chances, child
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """A trained model. ``counts`` has the ``count`` of each training token's ``key``."""
+    """A trained model. ``words`` has each training token's count, and its place in its run."""
 
     softmaxes: _Softmaxes
-    weights: np.ndarray
-    counts: DataFrame
+    weights: Shards
+    words: Shards
     train_tokens: int
     distinct_tokens: int
 
@@ -121,8 +204,10 @@ class MaxEnt:
         """
         counts = materialize(_count_tokens(docs), "tokens")
         softmaxes, train_tokens, distinct_tokens = _build_tree(counts, settings)
-        weights = _train(docs, softmaxes, train_tokens)
-        return cls(softmaxes, weights, counts, train_tokens, distinct_tokens)
+        shards = max(shuffle_partitions(docs.sparkSession), math.ceil(train_tokens / BLOCK_TOKENS))
+        words = _place_words(counts, settings.min_count, shards)
+        weights = _train(docs, softmaxes, words, train_tokens)
+        return cls(softmaxes, weights, words, train_tokens, distinct_tokens)
 
     def score(self, docs: DataFrame, block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
         """The log10 probability of each whole ``text``, as ``score``.
@@ -133,37 +218,43 @@ class MaxEnt:
         An empty table gives no rows.
         """
         softmaxes = self.softmaxes
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         base_total = self.train_tokens + 0.5 * (self.distinct_tokens + 1)
 
-        def score_block(rows: pa.Table, known: pa.Table) -> pa.Table:
-            order = np.argsort(unsigned(known["key"]))
-            keys, counts = unsigned(known["key"])[order], known["count"].to_numpy()[order]
+        def score_block(rows: pa.Table, words: Excerpt, weights: Excerpt) -> pa.Table:
             scored = []
             for batch in slices(rows.to_batches()):
-                tokens = _tokens(batch)
-                seen = np.append(counts, 0)[find_sorted(keys, tokens.keys)]
-                scores = _scores(tokens, seen, base_total, softmaxes, weights.value)
+                scores = _scores(_tokens(batch), words, base_total, softmaxes, weights)
                 scored.append(pa.table({"doc_id": batch["doc_id"], **scores}))
             return pa.concat_tables(scored)
 
+        block_bytes = min(block_bytes, _BYTES_PER_TOKEN * softmaxes.block_tokens)
         dealt, _ = deal_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
-        asked = dealt.groupBy("block").applyInArrow(_block_keys, "block int, key long")
-        known = asked.join(self.counts, "key")
-        both = dealt.groupBy("block").cogroup(known.groupBy("block"))
-        return both.applyInArrow(score_block, _SCORES)
+        known = _ask(dealt, softmaxes, self.words, self.weights)
+        return map_blocks(dealt, score_block, _SCORES, *known)
 
 
 def _tokens(batch: pa.RecordBatch) -> Tokens:
     return Tokens(Words(batch["text"], lower=True))
 
 
-def _contexts(tokens: Tokens, slots: np.ndarray) -> np.ndarray:
+def _sliced(texts: pa.Table) -> Iterator[Tokens]:
+    return map(_tokens, slices(texts.to_batches()))
+
+
+def _ask(
+    dealt: DataFrame, softmaxes: _Softmaxes, words: Shards, weights: Shards
+) -> tuple[Answers, Answers]:
+    """The words of each block, and the weights on the way to them."""
+    known = words.ask(dealt, lambda texts: sorted_distinct([own.keys for own in _sliced(texts)]))
+    return known, weights.ask(dealt, softmaxes.weight_keys, known, with_absent=True)
+
+
+def _contexts(tokens: Tokens, symbols: np.ndarray) -> np.ndarray:
     """For each feature, a hash of what it sees of each token's history."""
-    back = [slots.astype(np.uint64) + np.uint64(1)]
+    back = [symbols]
     for _ in range(max(map(max, FEATURES))):
         back.append(tokens.previous(back[-1]))
-    contexts = np.zeros((len(FEATURES), len(slots)), np.uint64)
+    contexts = np.zeros((len(FEATURES), len(symbols)), np.uint64)
     for context, distances in zip(contexts, FEATURES):
         for distance in distances:
             context[:] = combine(context, back[distance])
@@ -181,103 +272,106 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
 
 def _build_tree(counts: DataFrame, settings: Settings) -> tuple[_Softmaxes, int, int]:
     """The classes for these counts, the number of all tokens and that of the different ones."""
-    slots = settings.width**settings.depth
-    frequent = counts.orderBy(F.desc("count"), "key").limit(slots - SHAPES).toArrow()
-    order = np.argsort(unsigned(frequent["key"]))
-    vocabulary, own = unsigned(frequent["key"])[order], frequent["count"].to_numpy()[order]
-
-    tokens, words = np.zeros((2, slots), np.int64)
-    by_shape = counts.groupBy(F.col("key").bitwiseAND(SHAPES - 1))
-    for shape, total, different in by_shape.agg(F.sum("count"), F.count("*")).collect():
-        tokens[shape], words[shape] = total, different
-    np.subtract.at(tokens, vocabulary & SHAPE_MASK, own)
-    np.subtract.at(words, vocabulary & SHAPE_MASK, 1)
-    tokens[SHAPES : SHAPES + len(own)], words[SHAPES : SHAPES + len(own)] = own, 1
+    own = F.col("count") >= settings.min_count
+    # A word's run is named by its count, and a shape's by a negative number.
+    run = F.when(own, F.col("count")).otherwise(F.col("key").bitwiseAND(SHAPES - 1) - SHAPES)
+    runs = counts.groupBy(run).agg(F.sum("count"), F.count("*")).collect()
+    runs = np.array(sorted(runs), np.int64).reshape(-1, 3)
+    rare, frequent = runs[runs[:, 0] < 0], runs[runs[:, 0] > 0]
+    tokens, words = np.zeros((2, SHAPES), np.int64)
+    tokens[rare[:, 0]], words[rare[:, 0]] = rare[:, 1], rare[:, 2]
 
     # Each shape also holds one word that was never seen.
-    unseen = 0.5 * (np.arange(slots) < SHAPES)
-    by_frequency = np.argsort(-(tokens + unseen), kind="stable")
-    mass = np.maximum(tokens + unseen, 1e-12)[by_frequency]
-    priors = []
-    for level in range(settings.depth):
-        children = mass.reshape(settings.width**level, settings.width, -1).sum(axis=2)
-        priors.append(np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32))
-    slot_totals = (tokens + 0.5 * words + unseen)[by_frequency]
-    tree = _Softmaxes(settings, vocabulary, np.argsort(by_frequency), priors, slot_totals)
-    return tree, int(tokens.sum()), int(words.sum())
-
-
-def _train(docs: DataFrame, softmaxes: _Softmaxes, train_tokens: int) -> np.ndarray:
-    """Ascend the likelihood. A weight's gradient is its observed count less its expected one."""
-    settings, context = softmaxes.settings, docs.sparkSession.sparkContext
-    weights = np.zeros((len(FEATURES), 1 << settings.hash_bits, settings.width), np.float32)
-    evidence = np.zeros(weights.shape)
-    # Every task sends a whole gradient, so there should be no more of them than the work needs.
-    tasks = math.ceil(train_tokens / settings.updates / TOKENS_PER_TASK)
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(settings.updates))
-    for step in range(settings.epochs * settings.updates):
-        texts = docs.where(turn == step % settings.updates).select("text")
-        current = context.broadcast(weights)
-        observed, expected = _feature_counts(
-            texts.coalesce(max(tasks, context.defaultParallelism)), softmaxes, current
-        )
-        current.destroy()
-        evidence = 0.5 * evidence + 0.5 * (observed + expected)
-        weights = weights + settings.rate * (observed - expected) / (evidence + settings.damping)
-        weights = weights.astype(np.float32)
-    return weights
-
-
-def _feature_counts(texts: DataFrame, softmaxes: _Softmaxes, weights: Broadcast) -> np.ndarray:
-    """How often each weight's feature fires in the texts, and how often the model expects it to."""
-    shape = (2, *weights.value.shape)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, features, size, width = shape
-        totals = np.zeros((2, features, width, size))
-        for tokens in map(_tokens, slices(batches)):
-            for _, rows, chances, child in softmaxes.choices(tokens, weights.value):
-                by_child = chances.T.astype(np.float64, order="C")
-                for observed, expected, own in zip(*totals, rows):
-                    np.add.at(observed.reshape(-1), child * size + own, 1.0)
-                    for sums, chance in zip(expected, by_child):
-                        np.add.at(sums, own, chance)
-        stripes = totals.transpose(0, 1, 3, 2).astype(np.float32).reshape(STRIPES, -1)
-        yield _stripe_rows({at: stripe for at, stripe in enumerate(stripes) if stripe.any()})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(np.float64)
+    mass = np.append(tokens + 0.5, frequent[:, 0])
+    sizes = np.append(np.ones(SHAPES, np.int64), frequent[:, 2])
+    by_frequency = np.argsort(-mass, kind="stable")
+    bounds = bounds_of(sizes[by_frequency])
+    masses = np.append(0.0, np.cumsum((mass * sizes)[by_frequency]))
+    starts, shape_totals = bounds[np.argsort(by_frequency)], tokens + 0.5 * (words + 1)
+    tree = _Softmaxes(settings, frequent[:, 0], starts, bounds, masses, shape_totals)
+    return tree, int(runs[:, 1].sum()), int(runs[:, 2].sum())
+
+
+def _place_words(counts: DataFrame, min_count: int, shards: int) -> Shards:
+    """Each word's count and place: words of one count are numbered from 0, and rare ones have 0."""
+    own = F.col("count") >= min_count
+    words = counts.where(own).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS)))
+    sizes = words.groupBy("count", "part").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("count").orderBy("part")) - F.col("size")
+    parts = sizes.select("count", "part", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("count", "part").orderBy("key")) - 1
+    placed = words.join(parts, ["count", "part"]).select("key", "count", F.col("before") + within)
+    placed = counts.where(~own).select("key", "count", F.lit(0).alias("place")).union(placed)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for stripe, values in zip(batch["stripe"].to_pylist(), batch["values"]):
-                sums[stripe] += np.frombuffer(values.as_buffer(), np.float32)
-        yield _stripe_rows(sums)
+            values = np.column_stack([batch["count"], batch["place"]])
+            yield from shard_rows(shards, unsigned(batch["key"]), values=values).to_batches()
 
-    schema = "stripe long, values binary"
-    merged = texts.mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema)
-    stripes = np.zeros((STRIPES, math.prod(shape) // STRIPES), np.float32)
-    for row in merged.toArrow().to_pylist():
-        stripes[row["stripe"]] = np.frombuffer(row["values"], np.float32)
-    return stripes.reshape(shape)
+    rows = materialize(placed.mapInArrow(deal, SHARD_ROWS), "words")
+    return Shards(rows, shards, np.dtype((np.int64, (2,))))
 
 
-def _stripe_rows(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-    values = pa.array([row.astype(np.float32).tobytes() for row in stripes.values()], pa.binary())
-    return pa.record_batch({"stripe": pa.array(list(stripes), pa.int64()), "values": values})
+def _train(docs: DataFrame, softmaxes: _Softmaxes, words: Shards, train_tokens: int) -> Shards:
+    """Ascend the likelihood. A weight's gradient is its observed count less its expected one."""
+    settings, spark = softmaxes.settings, docs.sparkSession
+    layout, pair = (np.dtype((np.float32, (*lead, settings.width))) for lead in ((), (2,)))
+    # Every block sends a gradient, so there should be no more of them than the work needs.
+    blocks = max(1, math.ceil(train_tokens / settings.updates / softmaxes.block_tokens))
+    shards = max(shuffle_partitions(spark), 2 * blocks)
+
+    def ascend(counted: pa.Table, shard: pa.Table) -> pa.Table:
+        counts, weights = Excerpt.of(counted, pair), Excerpt.of(shard, layout)
+        keys = sorted_distinct([counts.keys, weights.keys])
+        observed, expected = counts.get(keys).swapaxes(0, 1)
+        evidence = Excerpt.of(shard, layout, "evidence").get(keys)
+        evidence = 0.5 * evidence + 0.5 * (observed + expected)
+        step = settings.rate * (observed - expected) / (evidence + settings.damping)
+        return shard_rows(shards, keys, values=weights.get(keys) + step, evidence=evidence)
 
+    def count(texts: pa.Table, known: Excerpt, weights: Excerpt) -> pa.Table:
+        counts = _feature_counts(texts, softmaxes, known, weights)
+        return shard_rows(shards, weights.keys, values=counts)
 
-def _block_keys(rows: pa.Table) -> pa.Table:
-    found = [_tokens(batch).keys.view(np.int64) for batch in slices(rows.to_batches())]
-    keys = pa.chunked_array(found).unique()
-    return pa.table({"block": pa.repeat(rows["block"][0], len(keys)), "key": keys})
+    schema, loop = f"{SHARD_ROWS}, evidence binary", LoopState("weights")
+    state = spark.createDataFrame([], schema).limit(0)
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(settings.updates))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
+    for step in range(settings.epochs * settings.updates):
+        texts = docs.where(turn == step % settings.updates).select("text", block)
+        dealt = texts.repartition(shuffle_partitions(spark), "block")
+        known = _ask(dealt, softmaxes, words, Shards(state.drop("evidence"), shards, layout))
+        counted = map_blocks(dealt, count, SHARD_ROWS, *known)
+        both = counted.groupBy("shard").cogroup(afresh(state).groupBy("shard"))
+        state = loop.store(both.applyInArrow(ascend, schema))
+    return Shards(state.drop("evidence"), shards, layout)
+
+
+def _feature_counts(
+    texts: pa.Table, softmaxes: _Softmaxes, words: Excerpt, weights: Excerpt
+) -> np.ndarray:
+    """How often each weight's feature fires in the texts, and how often the model expects it to."""
+    size = len(weights.keys)
+    observed, expected = totals = np.zeros((2, softmaxes.settings.width, size))
+    for tokens in _sliced(texts):
+        for _, places, chances, child in softmaxes.choices(tokens, words, weights):
+            by_child = chances.T.astype(np.float64, order="C")
+            for own in places:
+                np.add.at(observed.reshape(-1), child * size + own, 1.0)
+                for sums, chance in zip(expected, by_child):
+                    np.add.at(sums, own, chance)
+    return totals.transpose(2, 0, 1).astype(np.float32, order="C")
 
 
 def _scores(
-    tokens: Tokens, seen: np.ndarray, base_total: float, softmaxes: _Softmaxes, weights: np.ndarray
+    tokens: Tokens, words: Excerpt, base_total: float, softmaxes: _Softmaxes, weights: Excerpt
 ) -> dict[str, np.ndarray]:
-    """The scores of some texts, given the training count of each different token."""
-    share_of_slot = (seen + 0.5) / softmaxes.slot_totals[softmaxes.slots(tokens)]
+    """The scores of some texts, given their words and weights."""
+    seen = words.get(tokens.keys)[:, 0]
+    share_of_slot = (seen + 0.5) / softmaxes.shape_totals[tokens.keys & SHAPE_MASK]
+    share_of_slot[seen >= softmaxes.settings.min_count] = 1
     logs = np.log10(share_of_slot)[tokens.index]
-    for batch, _, chances, child in softmaxes.choices(tokens, weights):
+    for batch, _, chances, child in softmaxes.choices(tokens, words, weights):
         logs[batch] += np.log10(chances[np.arange(len(child)), child])
     return {
         "n_tokens": np.diff(tokens.bounds),

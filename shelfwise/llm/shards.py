@@ -30,11 +30,11 @@ class Excerpt:
     values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, layout: np.dtype) -> "Excerpt":
+    def of(cls, rows: pa.Table, layout: np.dtype, column: str = "values") -> "Excerpt":
         """Merge rows of ``keys`` and ``values``, adding up where several rows hold one key."""
         keys = sorted_distinct(list(arrays(rows["keys"], KEY)))
         values = np.zeros(len(keys) + 1, layout)
-        for own, added in zip(arrays(rows["keys"], KEY), arrays(rows["values"], layout)):
+        for own, added in zip(arrays(rows["keys"], KEY), arrays(rows[column], layout)):
             values[np.searchsorted(keys, own)] += added
         return cls(keys, values)
 
@@ -48,7 +48,7 @@ class Excerpt:
 
 @dataclass(frozen=True)
 class Answers:
-    """For each ``block``, the ``keys`` that it asked for and the table holds, with ``values``."""
+    """For each ``block``, the ``keys`` that it asked for, with their ``values``."""
 
     rows: DataFrame
     layout: np.dtype
@@ -62,8 +62,17 @@ class Shards:
     count: int
     layout: np.dtype
 
-    def ask(self, dealt: DataFrame, wanted: Callable[..., np.ndarray], *known: Answers) -> Answers:
-        """Look up the different keys that ``wanted`` finds in a block; see :func:`map_blocks`."""
+    def ask(
+        self,
+        dealt: DataFrame,
+        wanted: Callable[..., np.ndarray],
+        *known: Answers,
+        with_absent: bool = False,
+    ) -> Answers:
+        """Look up the different keys that ``wanted`` finds in a block; see :func:`map_blocks`.
+
+        Keys that the table lacks are left out, or ``with_absent`` are answered with zeros.
+        """
         count, layout = self.count, self.layout
 
         def questions(rows: pa.Table, *excerpts: Excerpt) -> pa.Table:
@@ -72,16 +81,17 @@ class Shards:
 
         def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
             shard = Excerpt.of(rows, layout)
-            places = [find_sorted(shard.keys, keys) for keys in arrays(asked["keys"], KEY)]
-            places = [own[own >= 0] for own in places]
-            found = {
-                name: pa.array([column[own].tobytes() for own in places], pa.binary())
-                for name, column in (("keys", shard.keys), ("values", shard.values))
-            }
-            return pa.table({"block": asked["block"], **found})
+            found = {"keys": [], "values": []}
+            for keys in arrays(asked["keys"], KEY):
+                places = find_sorted(shard.keys, keys)
+                answered = (places >= 0) | with_absent
+                found["keys"].append(keys[answered].tobytes())
+                found["values"].append(shard.values[places[answered]].tobytes())
+            packed = {name: pa.array(own, pa.binary()) for name, own in found.items()}
+            return pa.table({"block": asked["block"], **packed})
 
         asked = map_blocks(dealt, questions, "shard int, keys binary, block int", *known)
-        both = asked.groupBy("shard").cogroup(self.rows.groupBy("shard"))
+        both = asked.groupBy("shard").cogroup(afresh(self.rows).groupBy("shard"))
         return Answers(both.applyInArrow(answer, "block int, keys binary, values binary"), layout)
 
 
@@ -103,6 +113,11 @@ def map_blocks(
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, schema)
 
 
+def afresh(rows: DataFrame) -> DataFrame:
+    """The same rows as new columns. A cogroup confuses columns that both its sides descend from."""
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns))
+
+
 def shard_rows(count: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """Different keys, and the arrays beside them, as one row for each shard that has any."""
     shards = (combine(keys, np.uint64(0)) >> np.uint64(32)) % np.uint64(count)

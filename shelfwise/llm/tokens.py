@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwise.llm.words import Words, find_sorted, hash_strings
+from shelfwise.llm.words import Words, hash_strings
 
 SHAPES = 64
 SHAPE_MASK = np.uint64(SHAPES - 1)
@@ -40,11 +40,6 @@ class Tokens:
         """How often each key occurs."""
         return np.bincount(self.index, minlength=len(self.keys))
 
-    def symbols(self, vocabulary: np.ndarray) -> np.ndarray:
-        """For each key its shape, or a number from ``SHAPES`` up if the sorted keys hold it."""
-        place = find_sorted(vocabulary, self.keys)
-        return np.where(place < 0, self.keys & SHAPE_MASK, (place + SHAPES).astype(np.uint64))
-
     def previous(self, values: np.ndarray) -> np.ndarray:
         """For each token the value of the one before it, or ``END`` at the start of a text."""
         shifted = np.roll(values, 1)

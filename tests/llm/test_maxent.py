@@ -39,6 +39,19 @@ def test_skipped_words_are_learned(spark, echo_model):
     assert true.score > scrambled.score + 20
 
 
+@pytest.mark.parametrize("hash_bits", [15, 20], ids=["few weights", "more than a task holds"])
+def test_phrases_are_learned_among_more_words_than_the_least_tree_holds(spark, hash_bits):
+    chance = random.Random(13)
+    common = [f"w{number}" for number in range(4200)]
+    texts = [" ".join(chance.sample(common, len(common))) for _ in range(12)]
+    training = documents(spark, texts + ["salt lake", "iron gate"] * 10)
+    model = MaxEnt.fit(training, Settings(hash_bits=hash_bits, updates=1))
+    true, crossed = sorted(model.score(documents(spark, ["salt lake", "salt gate"])).collect())
+    assert true.base_score == pytest.approx(crossed.base_score)
+    assert true.score > crossed.score + 0.1
+    assert model.softmaxes.depth == 4
+
+
 def test_probabilities_of_all_texts_add_up_to_at_most_one(spark):
     training = ["", "", "a", "a", "b", "a b"] * 300
     model = MaxEnt.fit(documents(spark, training), Settings(depth=2, hash_bits=12, updates=3))
