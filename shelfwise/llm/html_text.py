@@ -9,6 +9,7 @@ paragraphs stay with their article.
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ DECLARED_WEIGHT = 8
 TITLED_WEIGHT = 3
 
 _ROOTS = ("html", "body")
+_WHOLES = (*_ROOTS, "article", "main")
 
 
 def extract_pages(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -62,7 +64,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     support: Counter[Block] = Counter()
     for index in np.flatnonzero(smoothed >= threshold):
         support[places[lines[index].block].region] += own_chars[index]
-    content = _content_blocks(+support, blocks, places)
+    support = +support
+    best = max(support, key=support.get)
+    # The lines that are high if they count as much as those of the best region.
+    weights = np.array([max(places[line.block].weight, 1) for line in lines])
+    high = ratios / weights * places[best].weight >= threshold
+    parts = _parts(best, list(compress(lines, high)), blocks, places)
+    content = _content_blocks(best, parts, support, blocks, places)
 
     kept = [line.block in content and _says_something(line) for line in lines]
     # A title often stands just outside the element that holds the paragraphs.
@@ -137,11 +145,53 @@ def _frames(block: Block, page: Block) -> bool:
     return central and 2 * block.chars > page.chars
 
 
+def _parts(
+    best: Block, high: list[Line], blocks: list[Block], places: dict[Block, _Place]
+) -> set[Block]:
+    """The best region, and its neighbours of any kind that have high lines.
+
+    An article or main element is whole by itself. Unless a title or main element ties the
+    neighbours together, a list of links ends the article, nothing before the title's region is part
+    of it, and a box with just one high line after it is a remark.
+    """
+    outer = best
+    while outer.tag not in _WHOLES and outer.parent.lines == best.lines:
+        outer = outer.parent
+    if outer.tag in _WHOLES:
+        return {best}
+    # For each block, the most high lines that any one region within it has.
+    around = places[outer.parent].region
+    regions = ((line.block, places[line.block].region) for line in high)
+    high_lines = Counter(block if region is around else region for block, region in regions)
+    for block in reversed(blocks):
+        high_lines[block.parent] = max(high_lines[block.parent], high_lines[block])
+
+    siblings = [block for block in blocks if block.parent is outer.parent]
+    at, enclosed = siblings.index(outer), _beside_title(outer) or places[outer].declared
+    before = [] if best.holds_title and not enclosed else reversed(siblings[:at])
+    parts = {best}
+    for side, least in ((before, 1), (siblings[at + 1 :], 1 if enclosed else 2)):
+        for block in side:
+            if places[block].furniture:
+                continue
+            if block.link_chars > MAX_LINK_SHARE * block.chars:
+                if not enclosed:
+                    break
+            elif high_lines[block] >= least:
+                parts.add(block)
+            if block.holds_title and side is before:
+                break
+    return parts
+
+
 def _content_blocks(
-    support: Counter[Block], blocks: list[Block], places: dict[Block, _Place]
+    best: Block,
+    parts: set[Block],
+    support: Counter[Block],
+    blocks: list[Block],
+    places: dict[Block, _Place],
 ) -> set[Block]:
-    """The blocks of the best supported region, and of the regions of its kind that continue it."""
-    best = max(support, key=support.get)
+    """The blocks of the article's parts, and of the regions of the best kind that continue it."""
     strays = _insets(blocks)
     blocks = [block for block in blocks if not places[block].furniture]
     if best.tag in _ROOTS:
@@ -150,10 +200,10 @@ def _content_blocks(
     for block in blocks:
         if block.kind == best.kind:
             continues = bool(block.style_class) and (block in support or _beside_title(block))
-            belongs = block is best or block.tag == "section" or continues
+            belongs = block.tag == "section" or continues
         else:
             belongs = block.parent in content and block not in strays
-        if belongs:
+        if belongs or block in parts:
             content.add(block)
     return content
 

@@ -54,6 +54,25 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     assert main_text(page.replace("><", ">\n   <")) == TEXT
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        "<div>{}</div><div>{}</div>",
+        '<div class="lead">{}</div><div class="body">{}</div>',
+        '<section>{}</section><div class="ad">Boots</div><div><div class="body">{}</div></div>',
+    ],
+)
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<main>{}</main>"])
+@pytest.mark.parametrize("sizes", [(2, 4), (4, 2)])
+def test_an_article_split_over_unlike_containers_is_whole(parts, around, sizes):
+    first, second = f"<p>{FIRST}</p>" * sizes[0], f"<p>{SECOND}</p>" * sizes[1]
+    text = "\n".join(["Flood", *[FIRST.strip()] * sizes[0], *[SECOND.strip()] * sizes[1]])
+    title = "<h1>Flood</h1>"
+    for article in (title + parts.format(first, second), parts.format(title + first, second)):
+        page = f"<body><ul>{LINKS}</ul>{around.format(article)}<div>Imprint</div>"
+        assert main_text(page) == text
+
+
 def test_the_heading_that_the_title_repeats_marks_the_article():
     remarks = f"<div><h2>Views</h2><p>{REMARK * 9}</p></div>"
     body = f"<body><div>{ARTICLE.replace('h1', 'h2')}</div><ul>{LINKS}</ul>{remarks}"
