@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ ROW_SLICE_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
+# Each wave costs Spark jobs of its own, so less text than this gets fewer waves in proportion.
+ALL_WAVES_BYTES = 768 << 20
+
 Results = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -65,7 +68,43 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
     frequent keys cause no skew. The column ``block`` depends on the row alone and thus survives
     a retry, and all uses of the result within one query share a single shuffle.
     """
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    return _deal_by_hash(docs, docs.agg(_text_bytes()).first()[0] or 0, block_bytes)
+
+
+def deal_waves(
+    docs: DataFrame, max_waves: int, block_bytes: int = BLOCK_BYTES
+) -> tuple[list[DataFrame], int]:
+    """As :func:`deal_blocks`, in up to ``max_waves`` tables that together hold every row once.
+
+    Finishing one wave before the next takes only that wave's share of the disk for shuffles. A
+    row's wave depends on the row alone. Among several waves its block also depends on its input
+    partition, which a retry keeps: texts that are stored together tend to ask for the same keys.
+    """
+    found = dict(docs.groupBy(F.spark_partition_id()).agg(_text_bytes()).collect())
+    sizes = [found.get(number, 0) for number in range(max(found, default=0) + 1)]
+    waves = min(max_waves, math.ceil(max_waves * sum(sizes) / ALL_WAVES_BYTES))
+    if waves <= 1:
+        dealt, blocks = _deal_by_hash(docs, sum(sizes), block_bytes)
+        return [dealt], blocks
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(sum(sizes) / waves / block_bytes))
+    spans = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds_of(sizes))})")
+    start, stop = (spans[F.spark_partition_id() % len(sizes) + end] for end in (0, 1))
+    scatter = F.xxhash64("doc_id", "text")
+    offset = start + F.pmod(F.shiftright(scatter, 16), F.greatest(stop - start, F.lit(1)))
+    block = (offset / sum(sizes) * blocks).cast("int")
+    parts = (docs.where(F.pmod(scatter, F.lit(waves)) == wave) for wave in range(waves))
+    partitions = shuffle_partitions(docs.sparkSession)
+    dealt = [part.withColumn("block", block).repartition(partitions, "block") for part in parts]
+    return dealt, waves * blocks
+
+
+def _text_bytes() -> Column:
+    return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)
+
+
+def _deal_by_hash(docs: DataFrame, total: int, block_bytes: int) -> tuple[DataFrame, int]:
     partitions = shuffle_partitions(docs.sparkSession)
     blocks = max(partitions, math.ceil(total / block_bytes))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")

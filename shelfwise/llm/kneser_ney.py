@@ -13,7 +13,7 @@ first tells words from garble, but varies too much with repeated passages to tel
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,8 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfwise.llm.batches import ROW_SLICE_BYTES, deal_blocks, slices
+from shelfwise.llm.batches import Results, deal_waves, slices
+from shelfwise.llm.gram_counts import CONTEXT, GRAM, SPECTRUM, count_grams, gram_keys
 from shelfwise.llm.shards import (
     SHARD_ROWS,
     Excerpt,
@@ -31,10 +34,22 @@ from shelfwise.llm.shards import (
     shard_rows,
     sorted_distinct,
 )
-from shelfwise.llm.tokens import SHAPE_MASK, SHAPES, Tokens
-from shelfwise.llm.words import Words, combine, unsigned
-from shelfwise.operators.joins import lookup
-from shelfwise.sources.storage import Folder, materialize, scratch_folder, scratch_scope
+from shelfwise.llm.tokens import END, PACKED_TOKENS, SHAPE_MASK, SHAPES, TokenArrays, Tokens
+from shelfwise.llm.words import Words, unsigned
+from shelfwise.operators.joins import lookup, shuffle_partitions
+from shelfwise.sources.storage import (
+    Folder,
+    finish_step,
+    releasing_shuffles,
+    scratch_folder,
+    scratch_scope,
+)
+
+# The most waves in which texts are encoded and scored, and the counting passes for each of the
+# former. They trade Spark jobs for disk space, and never affect the model.
+ENCODING_WAVES = 6
+PASSES_PER_WAVE = 4
+SCORING_WAVES = 16
 
 # What the model holds on a run of symbols: its discounted count as an n-gram, and as a context the
 # total count of what follows it and the part of that which is left to the lower order.
@@ -75,49 +90,67 @@ class KneserNey:
     vocabulary: Shards
     entries: Shards
 
-    def score(self, texts: DataFrame) -> DataFrame:
-        """Add ``build_surprise`` and ``word_surprise``: the log perplexity in either view.
+    def score(
+        self,
+        texts: DataFrame,
+        measure: Callable[[pa.Array, Words], Results] = lambda texts, words: {},
+        measures: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace ``text`` by ``build_surprise`` and ``word_surprise``, its log perplexities.
 
         That is the mean negative natural logarithm of the probabilities of a text's tokens. The
-        rows need ``doc_id``, ``language`` and ``text``.
+        rows need ``doc_id``, ``language`` and ``text``. While some texts are split into words,
+        ``measure`` may derive further columns from them: the longs that ``measures`` names.
         """
         order, names = self.order, [f"{view}_surprise" for view in VIEWS]
+        measured = texts.withColumns(dict.fromkeys(measures, F.lit(None).cast("long"))).drop("text")
+        schema = measured.withColumns(dict.fromkeys(names, F.lit(None).cast("double"))).schema
+        carried = measured.columns
 
         def wanted(rows: pa.Table, vocabulary: Excerpt) -> np.ndarray:
             keys = []
-            for batch in slices(rows.to_batches(), limit=ROW_SLICE_BYTES):
-                for language, _, tokens in _by_language(batch):
-                    for view, grams in _views(language, tokens, vocabulary, order):
-                        runs = [grams[at:stop] for at in range(order) for stop in (order, -1)]
-                        keys.append(sorted_distinct([gram_keys(view, run) for run in runs]))
+            for language, tokens in _unpacked(rows):
+                for view, grams in _views(language, tokens, vocabulary, order):
+                    # A context is the end of the n-gram before, or else the start of a text.
+                    keys += [sorted_distinct([gram_keys(view, grams[at:])]) for at in range(order)]
+                    keys += [gram_keys(view, [END] * length) for length in range(order)]
             return sorted_distinct(keys)
 
         def score_block(rows: pa.Table, vocabulary: Excerpt, entries: Excerpt) -> pa.Table:
-            found = []
-            for batch in slices(rows.to_batches(), limit=ROW_SLICE_BYTES):
-                found.append(np.zeros((len(VIEWS), batch.num_rows)))
-                for language, own, tokens in _by_language(batch):
-                    found[-1][:, own] = _surprises(language, tokens, vocabulary, entries, order)
+            rows = rows.sort_by("position")
+            found = [_surprises(*part, vocabulary, entries, order) for part in _unpacked(rows)]
+            rows = rows.select(carried)
             for name, surprises in zip(names, np.hstack(found)):
                 rows = rows.append_column(name, pa.array(surprises))
-            return rows.drop_columns("block")
+            return rows
 
-        dealt, _ = deal_blocks(texts)
-        vocabulary = self.vocabulary.ask(dealt, _word_keys)
-        entries = self.entries.ask(dealt, wanted, vocabulary)
-        schema = texts.withColumns(dict.fromkeys(names, F.lit(None).cast("double"))).schema
-        return map_blocks(dealt, score_block, schema, vocabulary, entries)
+        def score_wave(dealt: DataFrame) -> DataFrame:
+            dealt = _tokenize(dealt, measured.schema, measure)
+            vocabulary = self.vocabulary.ask(dealt, _word_keys)
+            entries = self.entries.ask(dealt, wanted, vocabulary)
+            scored = map_blocks(dealt, score_block, schema, vocabulary, entries)
+            return finish_step(scored, "scores")
+
+        waves, _ = deal_waves(texts, SCORING_WAVES)
+        return reduce(DataFrame.union, map(score_wave, waves))
 
 
 def fit(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> KneserNey:
     """The model of a table of ``text`` and ``language``, a long that is never null."""
     folder = scratch_folder(texts.sparkSession, "model")
-    dealt, shards = deal_blocks(texts.select(F.lit(0).alias("doc_id"), "language", "text"))
+    nameless = texts.select(F.lit(0).alias("doc_id"), "language", "text")
+    waves, shards = deal_waves(nameless, ENCODING_WAVES)
+    passes = 1 + PASSES_PER_WAVE * (len(waves) - 1)
     with scratch_scope():
-        words = materialize(_vocabulary(_count_words(texts), settings), "words")
+        words = _vocabulary(_count_words(texts), settings)
         listed = words.select("language", F.array("key").alias("symbols"), *VIEWS)
         vocabulary = _store(listed, list(VIEWS), shards, folder / "vocabulary")
-        counts = _all_orders(_count_grams(dealt, vocabulary, settings.order), settings.order)
+        grams = scratch_folder(texts.sparkSession, "grams")
+        with scratch_scope():
+            encoded = reduce(DataFrame.union, (_encode(dealt, vocabulary) for dealt in waves))
+            counts = count_grams(
+                encoded, _decode, settings.order, settings.min_count, shards, passes, grams
+            )
         estimates = _estimate(counts, words, settings.min_count)
         entries = _store(estimates, _ENTRY, shards, folder / "entries")
     return KneserNey(settings.order, vocabulary, entries)
@@ -136,27 +169,82 @@ def probabilities(entries: Excerpt, language: int, grams: Sequence[np.ndarray])
     return chance
 
 
-def gram_keys(language: int | np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
-    """A hash of each run of symbols together with its language."""
-    languages = np.array(language, np.int64, ndmin=1).view(np.uint64)
-    return reduce(combine, symbols, combine(np.ones_like(languages), languages))
-
-
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Tokens]]:
-    """Each ``language`` of the batch, with the numbers of its rows and their tokens."""
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each ``language`` of the batch, with its rows."""
     languages = batch["language"].to_numpy()
     for language in np.unique(languages).tolist():
-        rows = np.flatnonzero(languages == language)
-        yield language, rows, Tokens(Words(batch["text"].take(rows)))
+        yield language, batch.filter(languages == language)
+
+
+def _tokenize(
+    dealt: DataFrame, carried: StructType, measure: Callable[[pa.Array, Words], Results]
+) -> DataFrame:
+    """The same blocks with tokens instead of text, so that no later step splits it again.
+
+    In the order of ``position``, a row has the tokens of all rows up to the next that has any.
+    """
+    added = StructType.fromDDL(f"block int, position long, {PACKED_TOKENS}")
+    schema = StructType(carried.fields + added.fields)
+    fields = to_arrow_schema(schema)
+
+    def split(rows: pa.Table) -> pa.Table:
+        found, done = [], 0
+        for batch in slices(rows.sort_by("language").to_batches()):
+            for _, own in _by_language(batch):
+                words, rest = Words(own["text"]), [None] * (len(own) - 1)
+                columns = dict(zip(own.column_names, own.columns)) | measure(own["text"], words)
+                columns |= {name: [value, *rest] for name, value in Tokens(words).pack().items()}
+                columns["position"] = done + np.arange(len(own))
+                found.append(pa.RecordBatch.from_pydict(columns, fields))
+                done += len(own)
+        return pa.Table.from_batches(found)
+
+    partitions = shuffle_partitions(dealt.sparkSession)
+    return map_blocks(dealt, split, schema).repartition(partitions, "block")
+
+
+def _unpacked(rows: pa.Table) -> Iterator[tuple[int, TokenArrays]]:
+    """Each run of texts in a block of :func:`_tokenize`, as its language and its tokens."""
+    for row in rows.select(["language", "keys", "index", "bounds"]).drop_null().to_pylist():
+        yield row["language"], TokenArrays.unpack(row)
 
 
 def _word_keys(rows: pa.Table) -> np.ndarray:
-    parts = (part for batch in slices(rows.to_batches()) for part in _by_language(batch))
-    return sorted_distinct([gram_keys(language, [tokens.keys]) for language, _, tokens in parts])
+    return sorted_distinct([gram_keys(language, [own.keys]) for language, own in _unpacked(rows)])
+
+
+def _encode(dealt: DataFrame, vocabulary: Shards) -> DataFrame:
+    """Store the texts as tokens in which rare words are shapes, with flags for the small words."""
+
+    def encode(rows: pa.Table, known: Excerpt) -> pa.Table:
+        found = []
+        for language, tokens in _unpacked(rows):
+            small, listed = known.get(gram_keys(language, [tokens.keys])).T > 0
+            symbols = np.where(listed, tokens.keys, tokens.keys & SHAPE_MASK)
+            keys, first, places = np.unique(symbols, return_index=True, return_inverse=True)
+            # Low numbers for frequent keys make the index small.
+            order = np.argsort(-np.bincount(places, tokens.counts()))
+            index = np.argsort(order)[places][tokens.index]
+            packed = TokenArrays(keys[order], index, tokens.bounds).pack()
+            found.append({"language": language, "small": small[first[order]].tobytes(), **packed})
+        return pa.Table.from_pylist(found)
+
+    dealt = _tokenize(dealt, dealt.select("language").schema, lambda texts, words: {})
+    schema = f"language long, small binary, {PACKED_TOKENS}"
+    encoded = map_blocks(dealt, encode, schema, vocabulary.ask(dealt, _word_keys))
+    return finish_step(encoded, "tokens")
+
+
+def _decode(row: dict) -> Iterator[tuple[int, TokenArrays]]:
+    """Each view's language and tokens for a row of :func:`_encode`."""
+    tokens = TokenArrays.unpack(row)
+    build = np.where(np.frombuffer(row["small"], bool), tokens.keys, tokens.keys & SHAPE_MASK)
+    yield row["language"] ^ VIEWS["build"], TokenArrays(build, tokens.index, tokens.bounds)
+    yield row["language"] ^ VIEWS["word"], tokens
 
 
 def _views(
-    language: int, tokens: Tokens, vocabulary: Excerpt, order: int
+    language: int, tokens: TokenArrays, vocabulary: Excerpt, order: int
 ) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Each view's language, and the n-gram that ends with each token, as arrays by position."""
     for bits, known in zip(VIEWS.values(), vocabulary.get(gram_keys(language, [tokens.keys])).T):
@@ -167,7 +255,7 @@ def _views(
 
 
 def _surprises(
-    language: int, tokens: Tokens, vocabulary: Excerpt, entries: Excerpt, order: int
+    language: int, tokens: TokenArrays, vocabulary: Excerpt, entries: Excerpt, order: int
 ) -> list[np.ndarray]:
     """For each view, the log perplexity of each text."""
     found = []
@@ -179,15 +267,11 @@ def _surprises(
     return found
 
 
-def _positions(order: int) -> list[str]:
-    """The columns of an n-gram's symbols, named by their distance from its end."""
-    return [f"back_{distance}" for distance in reversed(range(order))]
-
-
 def _count_words(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for language, _, tokens in _by_language(batch):
+            for language, own in _by_language(batch):
+                tokens = Tokens(Words(own["text"]))
                 keys = tokens.keys.view(np.int64)
                 columns = [np.full(len(keys), language), keys, tokens.counts()]
                 yield pa.record_batch(columns, ["language", "key", "count"])
@@ -198,78 +282,57 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(words: DataFrame, settings: ModelSettings) -> DataFrame:
     """The words that stand for themselves, with a 1 for each view in which they do."""
-    words = materialize(words, "words")
-    sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
-    known = lookup(words.where(F.col("count") >= settings.min_count), sizes, ["language"])
-    small = F.col("count") >= settings.word_share * F.col("tokens")
-    return known.select("language", "key", small.cast("int").alias("build"), F.lit(1).alias("word"))
-
-
-def _count_grams(dealt: DataFrame, vocabulary: Shards, order: int) -> DataFrame:
-    names = ["language", *_positions(order)]
-
-    def tally(rows: pa.Table, known: Excerpt) -> pa.Table:
-        found = []
-        for batch in slices(rows.to_batches()):
-            for language, _, tokens in _by_language(batch):
-                for view, grams in _views(language, tokens, known, order):
-                    keys = gram_keys(view, grams)
-                    by_key = np.argsort(keys)
-                    _, first, counts = np.unique(keys[by_key], True, return_counts=True)
-                    symbols = [own[by_key[first]].view(np.int64) for own in grams]
-                    columns = [np.full(len(first), view), *symbols, counts]
-                    found.append(pa.table(columns, [*names, "count"]))
-        return pa.concat_tables(found)
-
-    schema = ", ".join(f"{name} long" for name in [*names, "count"])
-    partial = map_blocks(dealt, tally, schema, vocabulary.ask(dealt, _word_keys))
-    # Most n-grams occur once, so merging them again before the shuffle would gain little.
-    return partial.repartition(*names).groupBy(*names).agg(F.sum("count").alias("count"))
-
-
-def _all_orders(highest: DataFrame, order: int) -> list[DataFrame]:
-    """The n-grams of each order from 1 up, with their ``count`` and the ``adjusted`` one.
-
-    Below the highest order, the adjusted count is the number of different symbols seen before.
-    """
-    tables = [materialize(highest, "grams").withColumn("adjusted", F.col("count"))]
-    for lower in range(order - 1, 0, -1):
-        sums = F.sum("count").alias("count"), F.count("*").alias("adjusted")
-        suffixes = tables[0].groupBy("language", *_positions(lower)).agg(*sums)
-        tables.insert(0, materialize(suffixes, "grams"))
-    return tables
+    folder = scratch_folder(words.sparkSession, "words")
+    with scratch_scope():
+        words = finish_step(words, "words")
+        sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
+        known = lookup(words.where(F.col("count") >= settings.min_count), sizes, ["language"])
+        small = (F.col("count") >= settings.word_share * F.col("tokens")).cast("int")
+        known = known.select("language", "key", small.alias("build"), F.lit(1).alias("word"))
+        with releasing_shuffles(folder.spark):
+            return (folder / "rows").write(known)
 
 
 def _discount(count: int) -> Column:
     """Aggregate: the discount of an adjusted count; half of it where the data give no estimate."""
-    n1, n2, own, above = (F.count_if(F.col("adjusted") == n) for n in (1, 2, count, count + 1))
+    n1, n2, own, above = (
+        F.sum(F.when(F.col("symbols")[0] == n, F.col("count")).otherwise(0))
+        for n in (1, 2, count, count + 1)
+    )
     estimate = count - (count + 1) * F.try_divide(n1, n1 + 2 * n2) * F.try_divide(above, own)
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def _estimate(tables: list[DataFrame], words: DataFrame, min_count: int) -> DataFrame:
+def _estimate(counts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
     """The entries of the stored n-grams and of their contexts, by ``language`` and ``symbols``."""
 
-    def entries(rows: DataFrame, symbols: list[str]) -> DataFrame:
+    def entries(rows: DataFrame) -> DataFrame:
         values = [(F.col(name) if name in rows.columns else F.lit(0)) for name in _ENTRY]
-        run = F.array(*symbols).cast("array<long>")
+        run = "symbols" if "symbols" in rows.columns else F.array().cast("array<long>")
         found = rows.select("language", run, *(value.cast("double") for value in values))
         return found.toDF("language", "symbols", *_ENTRY)
 
     parts = []
     for view, bits in VIEWS.items():
         language = F.col("language").bitwiseXOR(bits).alias("language")
-        parts.append(entries(words.groupBy(language).agg(F.sum(view).alias("own")), []))
-    is_stored, step = F.col("count") >= min_count, F.least("adjusted", F.lit(3)) - 1
-    for order, counts in enumerate(tables, 1):
-        symbols = _positions(order)
-        estimated = F.array(*map(_discount, (1, 2, 3))).alias("discounts")
-        discounts = materialize(counts.groupBy("language").agg(estimated), "discounts")
-        own = F.when(is_stored, F.col("adjusted") - F.col("discounts")[step])
-        grams = lookup(counts, discounts, ["language"]).withColumn("own", own)
-        masses = F.sum("adjusted").alias("total"), (F.sum("adjusted") - F.sum("own")).alias("spare")
-        contexts = grams.groupBy("language", *symbols[:-1]).agg(*masses).dropna(subset="spare")
-        parts += [entries(grams.where(is_stored), symbols), entries(contexts, symbols[:-1])]
+        parts.append(entries(words.groupBy(language).agg(F.sum(view).alias("own"))))
+    role, model = F.col("role"), ["language", "length"]
+    estimated = F.array(*map(_discount, (1, 2, 3))).alias("discounts")
+    discounts = counts.where(role == SPECTRUM).groupBy(*model).agg(estimated)
+    grams = counts.where((role == GRAM) & (F.col("count") >= min_count))
+    own = F.col("adjusted") - F.col("discounts")[F.least("adjusted", F.lit(3)) - 1]
+    grams = lookup(grams, finish_step(discounts, "discounts"), model).withColumn("own", own)
+
+    context = F.slice("symbols", 1, F.col("length") - 1).alias("symbols")
+    masses = F.sum("adjusted").alias("total"), (F.sum("adjusted") - F.sum("own")).alias("spare")
+    contexts = (
+        grams.select("language", context, "own")
+        .unionByName(counts.where(role == CONTEXT), allowMissingColumns=True)
+        .groupBy("language", "symbols")
+        .agg(*masses)
+        .dropna(subset="spare")
+    )
+    parts += [entries(grams), entries(finish_step(contexts, "contexts"))]
     return reduce(DataFrame.union, parts)
 
 
@@ -294,4 +357,5 @@ def _store(rows: DataFrame, columns: Sequence[str], shards: int, folder: Folder)
         return shard_rows(shards, shard.keys, values=shard.values[:-1])
 
     merged = rows.mapInArrow(keyed, SHARD_ROWS).groupBy("shard").applyInArrow(merge, SHARD_ROWS)
-    return Shards(folder.write(merged), shards, layout)
+    with releasing_shuffles(folder.spark):
+        return Shards(folder.write(merged), shards, layout)

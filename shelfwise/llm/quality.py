@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import Results, map_slices, run_sums
+from shelfwise.llm.batches import Results, run_sums
 from shelfwise.llm.columns import pack, row_key, unpack
 from shelfwise.llm.kneser_ney import VIEWS, ModelSettings, fit
 from shelfwise.llm.words import Words, combine, covered_by, repeats, window_hashes
 from shelfwise.operators.joins import lookup
-from shelfwise.sources.storage import materialize
+from shelfwise.sources.storage import finish_step, materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -73,8 +73,7 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     language = F.xxhash64("lang").alias("language")
     model = fit(_distinct_texts(docs.select(language, "text")), rules.model)
     texts = docs.select("doc_id", "lang", row_key("lang", "text"), language, "text")
-    results = ", ".join(f"{name} long" for name in COUNTS)
-    measured = map_slices(model.score(texts), _measure, results)
+    measured = model.score(texts, _measure, COUNTS)
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -118,19 +117,18 @@ def _distinct_texts(texts: DataFrame) -> DataFrame:
     digest = F.xxhash64(*texts.columns)
     copied = texts.groupBy(digest.alias("digest")).count().where("count > 1")
     buckets = copied.select(F.pmod("digest", F.lit(COPY_BUCKETS)).alias("bucket")).distinct()
-    buckets = F.broadcast(materialize(buckets, "copies"))
+    buckets = F.broadcast(finish_step(buckets, "copies"))
     suspected = F.pmod(digest, F.lit(COPY_BUCKETS)) == F.col("bucket")
-    merged = materialize(texts.join(buckets, suspected, "left_semi").distinct(), "copies")
+    merged = finish_step(texts.join(buckets, suspected, "left_semi").distinct(), "copies")
     return texts.join(buckets, suspected, "left_anti").union(merged)
 
 
-def _measure(batch: pa.RecordBatch) -> Results:
-    found = {name: np.zeros(batch.num_rows, np.int64) for name in COUNTS}
-    words = Words(batch["text"])
+def _measure(texts: pa.Array, words: Words) -> Results:
+    found = {name: np.zeros(len(texts), np.int64) for name in COUNTS}
     found["n_words"] = words.counts
     found["word_chars"] = run_sums(pc.utf8_length(words.flat).to_numpy(), words.bounds)
     found["n_repeat_words"] = _repeated_words(words)
-    for row, text in enumerate(batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()):
+    for row, text in enumerate(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()):
         lines = [line for line in text.split(b"\n") if line and not line.isspace()]
         found["n_dup_lines"][row] = len(lines) - len(set(lines))
         found["n_symbols"][row] = len(text) - len(text.translate(None, SYMBOLS))

@@ -6,7 +6,7 @@ one row for each block and shard, and no table is ever collected or broadcast.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,26 @@ class Excerpt:
         keys = sorted_distinct(list(arrays(rows["keys"], KEY)))
         values = np.zeros(len(keys) + 1, layout)
         for own, added in zip(arrays(rows["keys"], KEY), arrays(rows[column], layout)):
-            values[np.searchsorted(keys, own)] += added
+            places = slice(-1) if np.array_equal(keys, own) else np.searchsorted(keys, own)
+            values[places] += added
         return cls(keys, values)
 
+    @cached_property
+    def _directory(self) -> tuple[np.uint64, np.ndarray]:
+        """The shift that leaves a key's leading bits, and for any such bits their first place."""
+        bits = len(self.keys).bit_length() + 1
+        shift = np.uint64(64 - bits)
+        sizes = np.bincount((self.keys >> shift).view(np.int64), minlength=1 << bits)
+        return shift, bounds_of(sizes).astype(np.int32)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key."""
-        order = np.argsort(keys)
-        places = np.empty(len(keys), np.intp)
-        places[order] = find_sorted(self.keys, keys[order])
+        """The row of each key. Hashes are mostly found by their leading bits, without a search."""
+        shift, firsts = self._directory
+        places = firsts.take((keys >> shift).view(np.int64))
+        if len(self.keys):
+            found = self.keys.take(places, mode="clip")
+            places, later = np.where(found == keys, places, -1), np.flatnonzero(found < keys)
+            places[later] = find_sorted(self.keys, keys[later])
         return self.values.take(places, axis=0)
 
 

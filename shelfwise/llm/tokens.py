@@ -5,6 +5,7 @@ classes by what it is made of, how it ends and how long it is.
 """
 
 import string
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,35 @@ SHAPE_MASK = np.uint64(SHAPES - 1)
 # that shape: it is the one of neither core nor ending.
 END = np.uint64(0)
 
+PACKED_TOKENS = "keys binary, index binary, bounds binary"
+
 # The longest word, in code points, of each class of lengths but the last.
 _LENGTH_CLASSES = (4, 8, 16)
 
 
-class Tokens:
-    """The words of some texts, each text followed by its end.
+class TokenArrays:
+    """The tokens of some texts.
 
-    A word's key is a hash of it, with the word's shape in the lowest bits. Token ``i`` has the key
-    ``keys[index[i]]``, and text ``j`` has the tokens from ``bounds[j]`` to ``bounds[j + 1]``.
+    Token ``i`` has the key ``keys[index[i]]``, and text ``j`` has the tokens from ``bounds[j]`` to
+    ``bounds[j + 1]``.
     """
 
-    def __init__(self, words: Words):
-        different, index = words.distinct()
-        self.keys = np.append(hash_strings(different) & ~SHAPE_MASK | _shapes(different), END)
-        self.index = np.insert(index, words.bounds[1:], len(different)).astype(np.intp)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
+    def __init__(self, keys: np.ndarray, index: np.ndarray, bounds: np.ndarray):
+        self.keys, self.index, self.bounds = keys, index, bounds
+
+    def pack(self) -> dict[str, bytes]:
+        """The columns ``PACKED_TOKENS``. The index compresses best with its like bytes together."""
+        planes = self.index.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+        index = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        return {"keys": self.keys.tobytes(), "index": index, "bounds": self.bounds.tobytes()}
+
+    @staticmethod
+    def unpack(row: Mapping[str, bytes]) -> "TokenArrays":
+        """The tokens that :meth:`pack` turned into this row."""
+        bounds = np.frombuffer(row["bounds"], np.int64)
+        planes = np.frombuffer(pa.decompress(row["index"], 4 * int(bounds[-1]), "zstd"), np.uint8)
+        index = np.column_stack(list(planes.reshape(4, -1))).view(np.uint32).ravel()
+        return TokenArrays(np.frombuffer(row["keys"], np.uint64), index.astype(np.intp), bounds)
 
     def counts(self) -> np.ndarray:
         """How often each key occurs."""
@@ -51,6 +65,21 @@ class Tokens:
         return np.add.reduceat(values, self.bounds[:-1])
 
 
+class Tokens(TokenArrays):
+    """The words of some texts, each text followed by its end.
+
+    A word's key is a hash of it, with the word's shape in the lowest bits.
+    """
+
+    def __init__(self, words: Words):
+        different, index = words.distinct()
+        super().__init__(
+            np.append(hash_strings(different) & ~SHAPE_MASK | _shapes(different), END),
+            np.insert(index, words.bounds[1:], len(different)).astype(np.intp),
+            words.bounds + np.arange(len(words.bounds)),
+        )
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     def flags(found: pa.Array) -> np.ndarray:
         return found.to_numpy(zero_copy_only=False)

@@ -1,6 +1,6 @@
 """A session for the command line, and a way to run independent Spark jobs side by side.
 
-The rest of the library works with whatever session it is given and changes none of its settings.
+The rest of the library works with whatever session it is given and leaves its settings as they were.
 """
 
 import contextvars

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _scoped_scratch: ContextVar[list["Folder"] | None] = ContextVar("scoped_scratch", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -142,6 +144,23 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return scratch_folder(spark, "output") if path is None else Folder(spark, path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as that write ends.
+
+    Otherwise they stay until the JVM happens to collect its garbage, so the steps of a long job add
+    up on disk. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table.
 
@@ -151,10 +170,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return (scratch_folder(rows.sparkSession, purpose) / "rows").write(rows)
 
 
+def finish_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`materialize`, but the table is all that stays on disk."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
 class LoopState:
     """The scratch table of a loop, where each pass is computed from the one before.
 
-    Storing a pass removes the table of the last one, so a long loop holds two tables at most.
+    Storing a pass removes its shuffle files and the table of the last pass, so a long loop holds
+    two tables at most.
     """
 
     def __init__(self, purpose: str):
@@ -164,7 +190,8 @@ class LoopState:
     def store(self, rows: DataFrame) -> DataFrame:
         """As :func:`materialize`; what the previous call returned can no longer be read."""
         folder = scratch_folder(rows.sparkSession, self._purpose)
-        stored = (folder / "rows").write(rows)
+        with releasing_shuffles(rows.sparkSession):
+            stored = (folder / "rows").write(rows)
         if self._latest:
             _remove_scratch(self._latest)
         self._latest = folder

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import kneser_ney, quality, queries
+from shelfwise.llm import batches, kneser_ney, quality, queries
 from shelfwise.llm.shards import Excerpt
 from shelfwise.llm.tokens import SHAPES, Tokens
 from shelfwise.llm.words import Words
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
-from tests.support import frame, sample_dir
+from tests.support import frame, leaving_shuffles_below, sample_dir
 
 
 def textbook_log_perplexities(texts):
@@ -148,3 +148,19 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert quality.assess(documents(spark, [])).collect() == []
+
+
+def test_waves_and_passes_change_no_score_and_leave_no_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(batches, "ALL_WAVES_BYTES", 1)
+    for limit in ("ENCODING_WAVES", "PASSES_PER_WAVE", "SCORING_WAVES"):
+        monkeypatch.setattr(kneser_ney, limit, 2)
+    chance = random.Random(3)
+    texts = [prose(chance, 100) for _ in range(100)]
+    docs = documents(spark, texts).withColumn("language", F.lit(1).cast("long"))
+    with leaving_shuffles_below(spark, 5_000):
+        model = kneser_ney.fit(docs, kneser_ney.ModelSettings(word_share=1 / 30_000, min_count=1))
+        found = sorted(model.score(docs).collect())
+    expected = textbook_log_perplexities(texts)
+    assert [row.doc_id for row in found] == list(range(100))
+    assert [row.build_surprise for row in found[:5]] == pytest.approx(expected)
+    assert [row.word_surprise for row in found[:5]] == pytest.approx(expected)

@@ -1,9 +1,10 @@
 """Helpers shared by the tests: a small session, small tables and comparison with DuckDB."""
 
 import os
+import time
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -129,3 +130,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty(60_000)
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@contextmanager
+def leaving_shuffles_below(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Assert that the shuffle files which the block leaves on disk have fewer bytes than this."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for folder in disks.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        return sizes
+
+    before = files()
+    yield
+    deadline = time.monotonic() + 10
+    while sum(size for file, size in files().items() if file not in before) >= limit:
+        assert time.monotonic() < deadline, "shuffle files were left behind"
+        time.sleep(0.1)
