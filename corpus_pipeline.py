@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, lines, mixing, quality, simhash
 from shelfwise.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE, read_documents
-from shelfwise.sources.storage import output_folder, scratch_scope
+from shelfwise.sources.storage import output_folder, releasing_shuffles, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder, docs = output_folder(spark, output), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope():
-            docs = (folder / name).write(stage(spark, docs, sf_dir))
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = (folder / name).write(result)
     return docs
