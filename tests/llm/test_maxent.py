@@ -6,10 +6,10 @@ from collections import Counter
 
 import pytest
 
-from shelfwise.llm import queries
+from shelfwise.llm import batches, maxent, queries
 from shelfwise.llm.maxent import MaxEnt, Settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
-from tests.support import frame, sample_dir
+from tests.support import frame, leaving_shuffles_below, sample_dir
 
 LETTERS = "abcdefgh"
 
@@ -96,3 +96,13 @@ def test_held_out_sample_texts_are_likelier_than_by_unigrams(spark):
     assert 0.15 < len(held_out) / len(scored) < 0.25
     assert set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     assert (held_out.score > held_out.base_score).mean() > 0.95
+
+
+def test_scoring_in_waves_changes_no_score_and_leaves_no_shuffles(spark, echo_model, monkeypatch):
+    chance = random.Random(14)
+    docs = documents(spark, [echoing(chance) for _ in range(50)])
+    at_once = sorted(echo_model.score(docs).collect())
+    monkeypatch.setattr(batches, "ALL_WAVES_BYTES", 1)
+    monkeypatch.setattr(maxent, "SCORING_WAVES", 2)
+    with leaving_shuffles_below(spark, 5_000):
+        assert sorted(echo_model.score(docs).collect()) == at_once
