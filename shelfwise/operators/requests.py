@@ -16,7 +16,7 @@ from shelfwise.errors import BadRequestError
 from shelfwise.functions.numbers import INTEGER_PATTERN, matches
 from shelfwise.functions.ratings import AGE_RANGES, ALL_AGES
 from shelfwise.operators.grouping import add_up
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import KEY_SLOTS, lookup, tiled_join
 from shelfwise.operators.pairs import (
     MOMENTS,
     PAIR_SUMS,
@@ -124,7 +124,16 @@ def answer(
 
 def asked_for(scored: DataFrame, calls: DataFrame) -> DataFrame:
     """The scored books, by ``seed_isbn`` and ``age_range``, that some call is answered with."""
-    return lookup(scored, _questions(calls), _QUESTION).where(_WITHIN_LIMITS).drop(*_LIMITS)
+    wanted = lookup(_perhaps_asked_for(scored, calls), _questions(calls), _QUESTION)
+    return wanted.where(_WITHIN_LIMITS).drop(*_LIMITS)
+
+
+def _perhaps_asked_for(scored: DataFrame, calls: DataFrame) -> DataFrame:
+    """Drop most unwanted rows before any shuffle, by the loosest limits in each slot of books."""
+    slot = F.pmod(F.xxhash64("seed_isbn"), F.lit(KEY_SLOTS))
+    loosest = calls.groupBy(slot.alias("slot")).agg(*(F.min(own).alias(own) for own in _LIMITS))
+    found = scored.join(F.broadcast(loosest), slot == F.col("slot"))
+    return found.where(_WITHIN_LIMITS).select(*scored.columns)
 
 
 def rank_per_call(calls: DataFrame, scored: DataFrame) -> DataFrame:

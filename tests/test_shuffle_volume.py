@@ -4,11 +4,11 @@ import random
 
 import pytest
 
-from shelfwise.operators import shelves, similarity
+from shelfwise.operators import requests, shelves, similarity
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
 from shelfwise.sources.storage import materialize
-from tests.support import bag, frame, shuffled_bytes
+from tests.support import bag, frame, session_settings, shuffled_bytes
 from tests.test_similarity import sums_over_all_pairs
 
 BOOKS = [f"{number * 7919:010}" for number in range(600)]
@@ -42,3 +42,13 @@ def test_popular_books_and_huge_shelves_change_no_sum(spark, monkeypatch, limit,
     expected = [pair for pair in sums_over_all_pairs(rows) if pair[2] >= min_pairs]
     entries = materialize(to_entries(frame(spark, "book_ratings", rows)), "entries")
     assert bag(Pairing(min_pairs).sums(entries)) == bag(expected)
+
+
+def test_stored_pairs_that_nobody_asks_for_are_not_shuffled(spark):
+    figures = ["2 AS age_range", "1D AS similarity", "10L AS pairs_num"]
+    scored = spark.range(PAIRS).selectExpr("string(id) AS seed_isbn", *figures)
+    calls = requests.parse(frame(spark, "book_requests", [(1, ["7"]), (2, ["8", "1", "11"])]))
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert requests.asked_for(scored, calls).collect() == [("7", 2, 1.0, 10)]
+    assert shuffled_bytes(spark) - before < PAIRS
