@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfwise.operators import requests, shelves, similarity
+from shelfwise.operators import recommend, requests, shelves, similarity
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
 from shelfwise.sources.storage import materialize
@@ -52,3 +52,12 @@ def test_stored_pairs_that_nobody_asks_for_are_not_shuffled(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert requests.asked_for(scored, calls).collect() == [("7", 2, 1.0, 10)]
     assert shuffled_bytes(spark) - before < PAIRS
+
+
+def test_votes_are_not_shuffled_one_by_one(spark):
+    rated = spark.range(2000).selectExpr("string(id) AS user_id", "'hit' AS isbn", "8 book_rating")
+    rows = [("hit", isbn, 1.0) for isbn in BOOKS[:100]]
+    neighbours = frame(spark, "seed_isbn string, isbn string, similarity double", rows)
+    before = shuffled_bytes(spark)
+    assert recommend.for_readers(rated, neighbours).count() == 5 * 2000
+    assert shuffled_bytes(spark) - before < 4 * 100 * 2000
