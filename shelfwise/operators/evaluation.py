@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.hashing import in_training
 from shelfwise.functions.ratings import HIGHEST_SCORE, LOWEST_SCORE, fill_unscored
 from shelfwise.operators import similarity
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import gather, lookup
 from shelfwise.operators.pairs import Pairing
 from shelfwise.operators.ratings import (
     ANY_AGE,
@@ -17,7 +17,7 @@ from shelfwise.operators.ratings import (
     cohort,
     likes,
 )
-from shelfwise.operators.recommend import top_neighbours
+from shelfwise.operators.recommend import LIST_WEIGHT, top_neighbours
 from shelfwise.sources.storage import materialize
 
 
@@ -69,17 +69,23 @@ def holdout_hits(ratings: DataFrame, settings: Settings = ANY_AGE) -> DataFrame:
     visible = in_training("user_id", "isbn")
     known = similarity.cohort_entries(ratings.where(visible), None, settings)
     scored = similarity.cosine(Pairing(settings.min_pairs).sums(known))
-    lists = top_neighbours(similarity.recommendable(scored, settings)).select("seed_isbn", "isbn")
+    lists = top_neighbours(similarity.recommendable(scored, settings)).groupBy("seed_isbn")
+    lists = lists.agg(F.collect_list("isbn").alias("isbns"))
+    sources = lookup(known.selectExpr("user_id", "isbn AS seed_isbn"), lists, ["seed_isbn"])
+    hidden = likes(ratings.where(~visible), settings).selectExpr("user_id", "array(isbn)", "true")
+    books = sources.selectExpr("user_id", "isbns", "false AS hidden").union(hidden)
+    # Lists are taken apart among their readers, not in the one task that has a bestseller.
     reached = (
-        lookup(known.select("user_id", F.col("isbn").alias("seed_isbn")), lists, ["seed_isbn"])
+        gather(books, "user_id", ratings, LIST_WEIGHT)
+        .select("user_id", F.explode("isbns").alias("isbn"), "hidden")
         .groupBy("user_id", "isbn")
-        .agg(F.count("*").alias("n_sources"))
+        .agg(F.count_if(~F.col("hidden")).alias("n_sources"), F.max("hidden").alias("hidden"))
+        .where("hidden")
     )
-    hidden = likes(ratings.where(~visible), settings).join(reached, ["user_id", "isbn"], "left")
     shelf_sizes = known.groupBy("user_id").agg(F.count("*").alias("n_known"))
     return (
-        lookup(hidden, shelf_sizes, ["user_id"], "left")
-        .fillna(0, ["n_known", "n_sources"])
+        lookup(reached, shelf_sizes, ["user_id"], "left")
+        .fillna(0, ["n_known"])
         .select("user_id", "isbn", "n_known", "n_sources", (F.col("n_sources") > 0).alias("hit"))
     )
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfwise.operators import recommend, requests, shelves, similarity
+from shelfwise.operators import evaluation, joins, recommend, requests, shelves, similarity
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
 from shelfwise.sources.storage import materialize
@@ -61,3 +61,24 @@ def test_votes_are_not_shuffled_one_by_one(spark):
     before = shuffled_bytes(spark)
     assert recommend.for_readers(rated, neighbours).count() == 5 * 2000
     assert shuffled_bytes(spark) - before < 4 * 100 * 2000
+
+
+@pytest.fixture
+def task_counts(monkeypatch):
+    """The number of tasks of each gathering by key, at 50 rows a task."""
+    counts, spread = [], joins.spread
+
+    def counted(rows, size, *keys):
+        counts.append(joins.tasks_for(rows, size))
+        return spread(rows, size, *keys)
+
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 50)
+    monkeypatch.setattr(joins, "spread", counted)
+    return counts
+
+
+def test_hidden_books_are_sought_in_tasks_of_bounded_size(spark, task_counts):
+    rows = [(str(reader), isbn, 8) for reader in range(100) for isbn in BOOKS[:3]]
+    hits = evaluation.holdout_hits(frame(spark, "book_ratings", rows)).collect()
+    assert hits and all(row.n_sources == row.n_known for row in hits)
+    assert task_counts[-1] == recommend.LIST_WEIGHT * len(rows) / 50
