@@ -9,17 +9,22 @@ exchange what was counted for them against their true score.
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup, tiled_join, tiled_pairs
-from shelfwise.operators.pairs import MOMENTS, pair_products
+from shelfwise.operators.pairs import MOMENTS, entry_products, pair_products
+from shelfwise.operators.shelves import Shelves
 from shelfwise.operators.similarity import both_ways, cosine
 from shelfwise.sources.storage import materialize
 
 SIMILARITY_LIMITS = (0.9, 0.95, 0.98, 0.99)
 PAIR_LIMITS = (1, 2, 5, 10, 20)
 
+# Beyond this, a few huge readers cause most pairs, and it pays to rule pairs out before they meet.
+MAX_PAIRS_PER_ENTRY = 100
+
 _PAIR = ["isbn1", "isbn2"]
 _BOTH_ENTRIES = [f"{moment}{side}" for side in "12" for moment in MOMENTS]
 
@@ -33,11 +38,7 @@ def threshold_sweep(
 
     ``entries`` is a stored table of entries whose ratings are all above 0.
     """
-    meetings = materialize(shared_readers(entries), "meetings")
-    sums = [F.sum(F.col("readers") * term).alias(name) for name, term in pair_products().items()]
-    true = meetings.groupBy(*_PAIR).agg(F.lit(1).alias("links"), *sums)
-    counted = _alone(meetings.withColumn("links", -F.col("readers")), *_PAIR)
-    corrections = both_ways(true.unionByName(counted)).drop("seed_isbn")
+    corrections = both_ways(_corrections(entries)).drop("seed_isbn")
     ledger = cosine(_counted_by_kind(entries).unionByName(corrections))
 
     def links_of_book(min_similarity: float, min_pairs: int) -> Column:
@@ -60,6 +61,34 @@ def threshold_sweep(
     return degrees.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _corrections(entries: DataFrame) -> DataFrame:
+    """For pairs of books: one of ``links`` with their true sums, and one less for each reader's."""
+    shelves = Shelves.of(entries)
+    in_place = shelves.can_travel and shelves.pairs <= MAX_PAIRS_PER_ENTRY * shelves.size
+    listed = entries.where(shelves.is_popular()) if in_place else entries
+    meetings = materialize(shared_readers(listed), "meetings")
+    sums = [F.sum(F.col("readers") * term).alias(name) for name, term in pair_products().items()]
+    true = meetings.groupBy(*_PAIR).agg(F.lit(1).alias("links"), *sums)
+    found = true.unionByName(_alone(meetings.withColumn("links", -F.col("readers")), *_PAIR))
+    return found.union(shelves.meet(_exchanged, found.schema)) if in_place else found
+
+
+def _exchanged(
+    first: np.ndarray, second: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """A summary of meetings: the :func:`_corrections` of the pairs with several readers."""
+    readers = np.diff(starts, append=len(first))
+    met, readers = np.flatnonzero(np.repeat(readers > 1, readers)), readers[readers > 1]
+    sides, starts = (first[met], second[met]), np.cumsum(readers) - readers
+    true = {name: np.add.reduceat(terms, starts) for name, terms in entry_products(*sides).items()}
+    for side in sides:
+        all_equal = side["total"] * side["total"] == side["n"] * side["squares"]
+        side["total"][all_equal] = side["squares"][all_equal] = side["n"][all_equal]
+    sums = {name: np.append(true[name], alone) for name, alone in entry_products(*sides).items()}
+    links = np.repeat([1, -1], [len(starts), len(met)])
+    return np.append(met[starts], met), {"links": links, **sums}
+
+
 def shared_readers(entries: DataFrame) -> DataFrame:
     """For pairs of books, how many common ``readers`` have each combination of two entries.
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shelfwise.operators import evaluation, joins, recommend, requests, shelves, similarity
+from shelfwise.operators import evaluation, joins, recommend, requests, shelves, similarity, sweep
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
 from shelfwise.sources.storage import materialize
@@ -82,3 +82,11 @@ def test_hidden_books_are_sought_in_tasks_of_bounded_size(spark, task_counts):
     hits = evaluation.holdout_hits(frame(spark, "book_ratings", rows)).collect()
     assert hits and all(row.n_sources == row.n_known for row in hits)
     assert task_counts[-1] == recommend.LIST_WEIGHT * len(rows) / 50
+
+
+def test_the_sweep_shuffles_no_pairs_with_several_readers(spark, two_full_shelves):
+    others = spark.range(3000).selectExpr("string(id)", "'alone'", "8")
+    entries = materialize(to_entries(two_full_shelves.union(others)), "entries")
+    before = shuffled_bytes(spark)
+    assert sweep.threshold_sweep(entries, [0.99], [2]).collect() == [(0.99, 2, PAIRS, len(BOOKS))]
+    assert shuffled_bytes(spark) - before < 4 * PAIRS
