@@ -90,3 +90,10 @@ def test_the_sweep_shuffles_no_pairs_with_several_readers(spark, two_full_shelve
     before = shuffled_bytes(spark)
     assert sweep.threshold_sweep(entries, [0.99], [2]).collect() == [(0.99, 2, PAIRS, len(BOOKS))]
     assert shuffled_bytes(spark) - before < 4 * PAIRS
+
+
+def test_pairs_of_all_age_ranges_shuffle_less_than_a_byte_each(spark, two_full_shelves):
+    users = frame(spark, "book_users", [("a", None, "30")])
+    before = shuffled_bytes(spark)
+    assert similarity.links_by_age_range(two_full_shelves, users, EVERY_PAIR).count() == 2 * PAIRS
+    assert shuffled_bytes(spark) - before < 2 * PAIRS
