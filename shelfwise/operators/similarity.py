@@ -129,7 +129,7 @@ def as_pairs(found: DataFrame, isbn: str) -> DataFrame:
 def author_pairs(ratings: DataFrame, books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The similarity of authors with ``min_pairs`` common readers, by each reader's best rating."""
     rated = lookup(positive(ratings, settings), catalog.authors(books), ["isbn"])
-    entries = materialize(best_score_entries(rated, "author"), "entries")
+    entries = store_entries(best_score_entries(gather(rated, "user_id", ratings), "author"))
     sums = Pairing(settings.min_pairs, "author").sums(entries)
     return cosine(sums).withColumnRenamed("pairs_num", "n_users")
 

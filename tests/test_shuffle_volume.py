@@ -97,3 +97,10 @@ def test_pairs_of_all_age_ranges_shuffle_less_than_a_byte_each(spark, two_full_s
     before = shuffled_bytes(spark)
     assert similarity.links_by_age_range(two_full_shelves, users, EVERY_PAIR).count() == 2 * PAIRS
     assert shuffled_bytes(spark) - before < 2 * PAIRS
+
+
+def test_pairs_of_authors_shuffle_less_than_a_byte_each(spark, two_full_shelves):
+    books = frame(spark, "books", [(isbn, "", isbn, 2000, "", "", "", "") for isbn in BOOKS])
+    before = shuffled_bytes(spark)
+    assert similarity.author_pairs(two_full_shelves, books, EVERY_PAIR).count() == PAIRS
+    assert shuffled_bytes(spark) - before < PAIRS
