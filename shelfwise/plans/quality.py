@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import audits, catalog, pairs, sketches
+from shelfwise.operators.joins import gather
 from shelfwise.operators.ratings import positive
 from shelfwise.sources.storage import output_folder
 from shelfwise.sources.tables import read_table, read_tables
@@ -32,7 +33,7 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many pairs of ratings each reader contributes to the similarities."""
     ratings = read_table(spark, data_dir, "book_ratings")
-    return pairs.reader_load(pairs.to_entries(positive(ratings)))
+    return pairs.reader_load(pairs.to_entries(gather(positive(ratings), "user_id", ratings)))
 
 
 def book_catalog_resolved(

@@ -7,6 +7,7 @@ import pytest
 from shelfwise.operators import evaluation, joins, recommend, requests, shelves, similarity, sweep
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
+from shelfwise.plans.quality import user_pair_load
 from shelfwise.sources.storage import materialize
 from tests.support import bag, frame, session_settings, shuffled_bytes
 from tests.test_similarity import sums_over_all_pairs
@@ -104,3 +105,10 @@ def test_pairs_of_authors_shuffle_less_than_a_byte_each(spark, two_full_shelves)
     before = shuffled_bytes(spark)
     assert similarity.author_pairs(two_full_shelves, books, EVERY_PAIR).count() == PAIRS
     assert shuffled_bytes(spark) - before < PAIRS
+
+
+def test_reader_loads_are_counted_in_tasks_of_bounded_size(spark, tmp_path, task_counts):
+    rows = [(str(reader), isbn, 8) for reader in range(200) for isbn in BOOKS[:3]]
+    frame(spark, "book_ratings", rows).write.parquet(str(tmp_path / "book_ratings.parquet"))
+    assert [row.n_pairs for row in user_pair_load(spark, str(tmp_path)).collect()] == [3] * 200
+    assert task_counts == [len(rows) / 50]
