@@ -1,9 +1,9 @@
 """Readers who like largely the same books."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup, tiled_join
+from shelfwise.operators.joins import key_load, lookup, spread, tiled_join
 from shelfwise.operators.ranking import number_rows
 from shelfwise.sources.storage import materialize
 
@@ -67,13 +67,22 @@ def _front_books(likes: DataFrame, min_overlap: float, min_books: int) -> DataFr
 
     ``sketch`` has one of 64 bits set for each book on the reader's whole shelf.
     """
-    sketch = F.expr("bit_or(shiftleft(1L, pmod(hash(isbn), 64)))")
-    readers = likes.groupBy("user_id").agg(F.count("*").alias("size"), sketch.alias("sketch"))
-    fans = likes.groupBy("isbn").agg(F.count("*").alias("fans"))
-    shelves = lookup(likes, readers.where(F.col("size") >= min_books), ["user_id"])
-    ordered = number_rows(
-        lookup(shelves, fans, ["isbn"]), [F.desc("fans"), "isbn"], "rest", within=["user_id"]
-    )
+    measures = {
+        "size": F.count("*"),
+        "sketch": F.bit_or(F.expr("shiftleft(1L, pmod(hash(isbn), 64))")),
+    }
+    shelves = lookup(likes, likes.groupBy("isbn").agg(F.count("*").alias("fans")), ["isbn"])
+    order, (size, fits) = [F.desc("fans"), "isbn"], key_load(likes, "user_id")
+    if fits:
+        shelf = Window.partitionBy("user_id").orderBy(*order)
+        whole = shelf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns = {name: measure.over(whole) for name, measure in measures.items()}
+        columns["rest"] = F.row_number().over(shelf).cast("long")
+        ordered = spread(shelves, size, "user_id").withColumns(columns)
+    else:
+        readers = likes.groupBy("user_id").agg(*(own.alias(name) for name, own in measures.items()))
+        ordered = number_rows(lookup(shelves, readers, ["user_id"]), order, "rest", ["user_id"])
+    ordered = ordered.where(F.col("size") >= min_books)
     front = ordered.where((F.col("rest") + 1) / F.col("size") >= min_overlap)
     return materialize(front.select("isbn", "user_id", "size", "rest", "sketch"), "front")
 

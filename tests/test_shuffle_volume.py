@@ -4,13 +4,22 @@ import random
 
 import pytest
 
-from shelfwise.operators import evaluation, joins, recommend, requests, shelves, similarity, sweep
+from shelfwise.operators import (
+    evaluation,
+    joins,
+    readers,
+    recommend,
+    requests,
+    shelves,
+    similarity,
+    sweep,
+)
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE, Settings
 from shelfwise.plans.quality import user_pair_load
 from shelfwise.sources.storage import materialize
 from tests.support import bag, frame, session_settings, shuffled_bytes
-from tests.test_similarity import sums_over_all_pairs
+from tests.test_similarity import likes_of, random_shelves, sums_over_all_pairs
 
 BOOKS = [f"{number * 7919:010}" for number in range(600)]
 PAIRS = 600 * 599 // 2
@@ -112,3 +121,16 @@ def test_reader_loads_are_counted_in_tasks_of_bounded_size(spark, tmp_path, task
     frame(spark, "book_ratings", rows).write.parquet(str(tmp_path / "book_ratings.parquet"))
     assert [row.n_pairs for row in user_pair_load(spark, str(tmp_path)).collect()] == [3] * 200
     assert task_counts == [len(rows) / 50]
+
+
+def test_shelves_that_fit_a_task_are_ordered_with_less_shuffling(spark, monkeypatch):
+    likes = materialize(likes_of(spark, random_shelves(1)), "likes")
+
+    def points():
+        before = shuffled_bytes(spark)
+        return bag(readers.meeting_points(likes, 0.1, 5)), shuffled_bytes(spark) - before
+
+    in_place, fewer = points()
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 50)
+    in_runs, more = points()
+    assert in_place == in_runs and fewer < 0.9 * more
