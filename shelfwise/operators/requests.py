@@ -15,27 +15,27 @@ from pyspark.sql import functions as F
 from shelfwise.errors import BadRequestError
 from shelfwise.functions.numbers import INTEGER_PATTERN, matches
 from shelfwise.functions.ratings import AGE_RANGES, ALL_AGES
-from shelfwise.operators.grouping import add_up
+from shelfwise.operators import parcels
 from shelfwise.operators.joins import KEY_SLOTS, lookup, tiled_join
 from shelfwise.operators.pairs import (
+    ACTIVE_FROM,
     MOMENTS,
     PAIR_SUMS,
     active_readers,
-    summed_products,
     times,
-    to_entries,
 )
 from shelfwise.operators.ranking import number_rows, top_per_group
 from shelfwise.operators.ratings import DEFAULT_ISBN, DEFAULTS, Settings, positive, weigh_by_cohort
 from shelfwise.operators.recommend import best_first
-from shelfwise.operators.similarity import cosine
-from shelfwise.sources.storage import materialize
+from shelfwise.operators.similarity import cosine, single_rating
+from shelfwise.sources.storage import finish_step, materialize
 
 # The most readers that one asked-for book holds back; each costs a lookup per candidate.
 MAX_HELD_READERS = 8
 
 _QUESTION = ["seed_isbn", "age_range"]
 _LIMITS = ["min_similarity", "min_pairs"]
+_COSINE_SUMS = ("pairs_num", "sum_xx", "sum_yy", "sum_xy")
 _WITHIN_LIMITS = "similarity >= min_similarity AND pairs_num >= min_pairs"
 
 # Requests that agree in these columns are one call, and have the same answer.
@@ -109,19 +109,30 @@ def answer(
     calls = calls.withColumn("age_range", effective_range("age_range"))
     calls = materialize(calls.select("request_id", *CALL), "calls")
     kept = positive(ratings, defaults)
-    asked = lookup(kept, calls.selectExpr("seed_isbn AS isbn").distinct(), ["isbn"], "left_semi")
-    shelves = lookup(kept, asked.select("user_id").distinct(), ["user_id"], "left_semi")
-    entries = materialize(to_entries(shelves), "entries")
+    books = materialize(calls.selectExpr("seed_isbn AS isbn").distinct(), "books")
+    asked = _stored_entries(kept, books)
+    entries = _stored_entries(kept, finish_step(asked.select("user_id").distinct(), "readers"))
 
-    seeds = weigh_by_cohort(to_entries(asked).withColumnRenamed("isbn", "seed_isbn"), users)
-    seeds = lookup(seeds, _questions(calls), _QUESTION)
+    seeds = parcels.lookup(
+        asked, finish_step(active_readers(entries), "readers"), ["user_id"], "left"
+    )
+    seeds = weigh_by_cohort(seeds.withColumnRenamed("isbn", "seed_isbn"), users)
     seeds = times(seeds, F.col("n_matches") * F.col("n_matches")).drop("n_matches")
-    seeds = materialize(lookup(seeds, active_readers(entries), ["user_id"], "left"), "seeds")
+    questions = materialize(_questions(calls), "questions")
+    seeds = finish_step(parcels.lookup(finish_step(seeds, "seeds"), questions, _QUESTION), "seeds")
     scored = cosine(_sums_with_seeds(seeds, entries)).where(_WITHIN_LIMITS).drop(*_LIMITS)
     answers = per_request(calls, rank_per_call(calls, scored))
     return answers.select("request_id", "isbn", "seed_isbn", "place", "similarity", "pairs_num")
 
 
+def _stored_entries(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The entries of the books, or of the readers, in a stored table of one column."""
+    chosen = parcels.lookup(ratings, wanted, wanted.columns, "left_semi")
+    singles = chosen.select("user_id", "isbn", single_rating(F.col("book_rating")).alias("own"))
+    singles = singles.select("user_id", "isbn", "own.*").withColumn("n", F.col("n").cast("long"))
+    return finish_step(parcels.add_up(singles, MOMENTS, ratings.count()), "entries")
+
+
 def asked_for(scored: DataFrame, calls: DataFrame) -> DataFrame:
     """The scored books, by ``seed_isbn`` and ``age_range``, that some call is answered with."""
     wanted = lookup(_perhaps_asked_for(scored, calls), _questions(calls), _QUESTION)
@@ -159,37 +170,32 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     in a book on their own, unless they rated it repeatedly; such entries are paired at once.
     Their single ratings are looked up afterwards, for the books that came close enough.
     """
-    held = _hold_back(seeds)
-    others = seeds.join(held, [*_QUESTION, "user_id"], "left_anti")
-    marked = held.withColumn("held", F.lit(True)).unionByName(
-        others.withColumn("held", F.lit(False))
-    )
+    held = finish_step(_hold_back(seeds), "held")
+    key = [*_QUESTION, "user_id"]
+    marked = parcels.lookup(seeds, held.select(*key, F.lit(True).alias("held")), key, "left")
+    marked = finish_step(marked.fillna({"held": False}), "seeds")
     meets = F.when(F.col("n") > 1, F.lit([False, True])).otherwise(F.lit([False]))
     partners = _packed(entries.withColumn("held", F.explode(meets)), "partner")
 
-    key = [*CALL, "isbn"]
-    sums = summed_products(F.col("seed"), F.col("partner"))
-    candidates = (
-        tiled_join(_packed(marked, "seed"), partners, ["user_id", "held"])
-        .where("isbn != seed_isbn")
-        .groupBy(*key)
-        .agg(*sums)
-        .where(F.col("pairs_num") >= F.col("min_pairs") - _budget())
-    )
-    held_readers = _packed(held, "seed").groupBy(*_QUESTION)
-    held_readers = held_readers.agg(F.collect_list(F.struct("user_id", "seed")).alias("readers"))
-    probes = (
-        lookup(candidates, held_readers, _QUESTION, "left")
-        .select(*candidates.columns, F.posexplode_outer("readers").alias("turn", "reader"))
-        .select(*candidates.columns, "turn", "reader.*")
-    )
-    probed = lookup(probes, _packed(entries.where("n = 1"), "partner"), ["user_id", "isbn"], "left")
-    # A candidate's sums so far travel with the first of its probes.
-    parts = [
-        F.expr(f"if(turn > 0, 0, {name}) + coalesce(seed.{x} * partner.{y}, 0)").alias(name)
-        for name, (x, y) in PAIR_SUMS.items()
-    ]
-    return add_up(probed.select(*key, *parts), PAIR_SUMS)
+    met = tiled_join(_packed(marked.drop("activity"), "seed"), partners, ["user_id", "held"])
+    shelf = F.coalesce(F.when(~F.col("held"), F.col("activity")), F.lit(ACTIVE_FROM))
+    size = marked.agg(F.sum(shelf)).first()[0] or 0
+    sums = parcels.add_up(_products(met.where("isbn != seed_isbn")), _COSINE_SUMS, size)
+    close = F.col("pairs_num") >= F.col("min_pairs") - _budget()
+    candidates = finish_step(sums.where(close), "candidates")
+
+    held_readers = _packed(held, "seed").select(*key, "seed")
+    probes = parcels.collect(candidates.select(*CALL, "isbn"), held_readers, _QUESTION, "readers")
+    probes = finish_step(probes.select(*CALL, "isbn", F.inline("readers")), "probes")
+    found = parcels.lookup(probes, _packed(entries.where("n = 1"), "partner"), ["user_id", "isbn"])
+    parts = candidates.unionByName(_products(found))
+    return parcels.add_up(parts, _COSINE_SUMS, candidates.count() + probes.count())
+
+
+def _products(met: DataFrame) -> DataFrame:
+    """What each meeting of a ``seed`` and a ``partner`` adds to the sums of their books."""
+    terms = {name: F.expr(f"seed.{x} * partner.{y}") for name, (x, y) in PAIR_SUMS.items()}
+    return met.select(*CALL, "isbn", *(terms[name].alias(name) for name in _COSINE_SUMS))
 
 
 def _budget() -> Column:
