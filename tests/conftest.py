@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.sources.storage import Folder
+from shelfwise.sources.storage import Folder, materialize
 from tests.awkward_tables import awkward_tables
 from tests.support import local_session, write_tables
 
@@ -22,3 +22,14 @@ def folder(spark, tmp_path):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def casual_ratings(spark):
+    """A stored table, in no order, of readers with about five books each."""
+    ratings = spark.range(60_000, numPartitions=2).selectExpr(
+        "string(pmod(xxhash64(id, 1), 12000)) AS user_id",
+        "lpad(pmod(xxhash64(id, 2), 30000) * 7919, 10, '0') AS isbn",
+        "int(4 + id % 7) AS book_rating",
+    )
+    return materialize(ratings, "ratings")
