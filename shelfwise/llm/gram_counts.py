@@ -7,7 +7,7 @@ from two up. It passes on the frequent ones, and of the rest only the sums that
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import list_array
+from shelfwise.llm.batches import hand_over, list_array
 from shelfwise.llm.shards import KEY, arrays, shard_rows
 from shelfwise.llm.tokens import END, TokenArrays
 from shelfwise.llm.words import combine
@@ -28,6 +28,11 @@ GRAM, CONTEXT, SPECTRUM = range(3)
 # Discounts are estimated from the numbers of n-grams with adjusted counts up to this one.
 SPECTRUM_LIMIT = 4
 
+# A task merges this many n-grams before it deals them out, and sums up a shard in this many parts.
+# Both bound what it holds at a time, and never affect a count.
+GRAMS_AT_ONCE = 1 << 18
+PARTS_PER_SHARD = 4
+
 _ROWS = "role int, length int, language long, symbols array<long>, count long, adjusted long"
 
 Views = Callable[[dict], Iterator[tuple[int, TokenArrays]]]
@@ -64,13 +69,17 @@ def count_grams(
     stored = stored.coalesce(shards)
 
     def one_pass(number: int) -> DataFrame:
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             for batch in batches:
                 for at in range(len(batch)):
                     for language, tokens in views(batch.slice(at, 1).to_pylist()[0]):
                         turns = (gram_keys(language, [tokens.keys]) >> np.uint64(32)) % passes
                         grams = _ending_in(turns == number, tokens, order)
-                        yield from _deal(language, grams, shards)
+                        yield [np.full(len(grams[0]), language, np.int64).view(KEY), *grams]
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for language, *grams in _pooled(found(batches)):
+                yield from _deal(language, grams, shards * PARTS_PER_SHARD)
 
         partial = stored.mapInArrow(tally, "shard int, values binary").groupBy("shard")
         summed = partial.applyInArrow(lambda parts: _sum_up(parts, order, min_count), _ROWS)
@@ -111,15 +120,26 @@ def _merge(keys: np.ndarray, *measures: np.ndarray) -> list[np.ndarray]:
     return [by_key[first], *(np.add.reduceat(own[by_key], first) for own in measures)]
 
 
-def _deal(language: int, grams: list[np.ndarray], shards: int) -> list[pa.RecordBatch]:
+def _pooled(runs: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The same columns in portions of about ``GRAMS_AT_ONCE`` rows, none of them empty."""
+    waiting, size = [], 0
+    for run in runs:
+        waiting.append(run)
+        size += len(run[0])
+        if size >= GRAMS_AT_ONCE:
+            full, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield full
+    if size:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
+def _deal(language: np.ndarray, grams: list[np.ndarray], shards: int) -> list[pa.RecordBatch]:
     """Records of language, symbols and count, in the shards of their last two symbols."""
-    if not len(grams[0]):
-        return []
-    at, count = _merge(gram_keys(language, grams), np.ones(len(grams[0]), KEY))
-    grams = [own[at] for own in grams]
-    records = np.column_stack([np.full(len(at), language, np.int64).view(KEY), *grams, count])
-    dealt = shard_rows(shards, gram_keys(language, grams[-2:]), values=records)
-    return dealt.drop_columns("keys").to_batches()
+    at, count = _merge(gram_keys(language.view(np.int64), grams), np.ones(len(language), KEY))
+    language, *grams = (own[at] for own in (language, *grams))
+    records = np.column_stack([language, *grams, count])
+    dealt = shard_rows(shards, gram_keys(language.view(np.int64), grams[-2:]), values=records)
+    return hand_over(dealt.drop_columns("keys")).to_batches()
 
 
 def _sum_up(parts: pa.Table, order: int, min_count: int) -> pa.Table:
@@ -140,7 +160,7 @@ def _sum_up(parts: pa.Table, order: int, min_count: int) -> pa.Table:
             columns = (own[chosen] for own in (language, counts, adjusted, *run))
             found.append(_rows(role, length, *columns))
         adjusted = ones
-    return pa.concat_tables(found)
+    return hand_over(pa.concat_tables(found))
 
 
 def _rows(
