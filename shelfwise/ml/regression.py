@@ -8,7 +8,7 @@ forest draws its bootstrap samples from the listings themselves, and is fitted o
 import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from shelfwise.errors import NothingToScoreError
 from shelfwise.functions.hashing import DEFAULT_SEED
 from shelfwise.functions.sales import ATTRIBUTES, MILLION
 from shelfwise.ml.features import LabelEncoding, is_scorable, pool, rmse, singles, usable
+from shelfwise.ml.treetops import cut_back
 from shelfwise.session import run_together
 from shelfwise.sources.storage import Folder, materialize
 
@@ -189,18 +190,22 @@ def run_trial(
     train: DataFrame, test: DataFrame, learners: Mapping[str, Learner], drop_last: bool = True
 ) -> Trial:
     """Fit the learners and measure them on the same test rows. Of equals, the first is best."""
-    models = SalesModels.fit(train, learners, drop_last)
+    return _measured(SalesModels.fit(train, learners, drop_last), test)
+
+
+def _measured(models: SalesModels, test: DataFrame) -> Trial:
+    names = list(models.regressors)
     scored = models.predict(test.select("sales_rank", "global_sales", *ATTRIBUTES))
     predictions = materialize(scored.drop(*ATTRIBUTES), "predictions")
     summary = predictions.agg(
         F.lit(models.encoding.train_rows).cast("long").alias("train_rows"),
         F.count("*").alias("scored_rows"),
         rmse(F.lit(models.encoding.mean_sales)).alias("baseline_rmse"),
-        F.array(*(rmse(F.col(f"{name}_prediction")) for name in learners)).alias("all_errors"),
+        F.array(*(rmse(F.col(f"{name}_prediction")) for name in names)).alias("all_errors"),
     )
     best = F.coalesce(F.array_position("all_errors", F.array_min("all_errors")) - 1, F.lit(0))
     errors = summary.select("*", F.posexplode("all_errors").alias("position", "rmse")).select(
-        F.lit(list(learners))[F.col("position")].alias("model_name"),
+        F.lit(names)[F.col("position")].alias("model_name"),
         "train_rows",
         "scored_rows",
         (test.agg(F.count("*")).scalar() - F.col("scored_rows")).alias("unseen_rows"),
@@ -214,13 +219,21 @@ def run_trial(
 def tune_forest_depth(
     sales: DataFrame, depths: Sequence[int] = (3, 5, 8), folds: int = 3
 ) -> DataFrame:
-    """Cross-validate the forest at each depth, and mark the depth with the lowest mean error."""
-    rows = usable(sales)
+    """Cross-validate the forest at each depth, and mark the depth with the lowest mean error.
+
+    A fit caches a number for every listing and label. So each fold grows only the deepest forest,
+    which holds the others, and folds that keep all cores busy on their own take turns.
+    """
+    spark, rows = sales.sparkSession, usable(sales)
     fold = F.pmod("sales_rank", F.lit(folds))
-    learners = {str(depth): partial(forest, max_depth=depth) for depth in depths}
+    learners = {"deepest": partial(forest, max_depth=max(depths))}
 
     def validate(number: int) -> DataFrame:
-        trial = run_trial(rows.where(fold != number), rows.where(fold == number), learners)
+        models = SalesModels.fit(rows.where(fold != number), learners)
+        deepest, trained = models.regressors["deepest"], models.encoding.train_rows > 0
+        forests = cut_back(spark, deepest, depths) if trained else [deepest] * len(depths)
+        models = replace(models, regressors=dict(zip(map(str, depths), forests)))
+        trial = _measured(models, rows.where(fold == number))
         return trial.errors.select(
             F.col("model_name").cast("int").alias("max_depth"),
             F.lit(number).alias("fold"),
@@ -230,7 +243,8 @@ def tune_forest_depth(
             "rmse",
         )
 
-    results = run_together(sales.sparkSession, validate, range(folds))
+    small = rows.count() < EXAMPLES_PER_TASK * spark.sparkContext.defaultParallelism
+    results = run_together(spark, validate, range(folds)) if small else map(validate, range(folds))
     errors = reduce(DataFrame.unionByName, results)
     means = errors.groupBy("max_depth").agg(F.avg("rmse").alias("rmse"))
     best = means.orderBy(F.asc_nulls_last("rmse"), "max_depth").limit(1).select("max_depth")
