@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import joins, parcels
 from shelfwise.streaming.similarity import SimilarityRefresh, SimilarityStream
-from tests.support import shuffled_bytes
+from tests.support import bag, shuffled_bytes
 
 
 @pytest.mark.parametrize("job", [SimilarityStream, SimilarityRefresh])
@@ -14,3 +15,23 @@ def test_a_batch_is_folded_reader_by_reader(spark, folder, casual_ratings, job):
     places = set(entries.select("user_id", F.spark_partition_id()).collect())
     assert shuffled_bytes(spark) - before < 10 * casual_ratings.count()
     assert len(places) == casual_ratings.select("user_id").distinct().count()
+
+
+def test_the_rows_of_unchanged_readers_are_not_shuffled(spark, casual_ratings):
+    rows = casual_ratings.withColumn("user_id", F.nullif("user_id", F.lit("0")))
+    changed = spark.range(300).selectExpr("nullif(string(id), '0') AS user_id")
+    before = shuffled_bytes(spark)
+    found = bag(parcels.lookup(rows, changed, ["user_id"], "left_semi"))
+    assert shuffled_bytes(spark) - before < 2 * rows.count()
+    assert found == bag(rows.where("user_id IS NULL OR int(user_id) < 300"))
+
+
+def test_the_sums_of_a_book_stay_together_unless_it_is_a_bestseller(spark):
+    sums = spark.range(30_000, numPartitions=2).selectExpr(
+        "if(id < 20000, 'hit', string(id % 50)) AS isbn1", "string(id % 15000) AS isbn2", "1L AS n"
+    )
+    added = parcels.add_up(sums, ["n"], *joins.grain(sums, "isbn1", "isbn2"))
+    added = added.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in added) == bag(sums.groupBy("isbn1", "isbn2").sum("n"))
+    books = [book for book, _ in {(row.isbn1, row.task) for row in added}]
+    assert books.count("hit") > 1 and len(books) - books.count("hit") == 50
