@@ -40,7 +40,7 @@ POPULAR_FROM = 10_000
 
 _NUMBERS = {"int": np.int32, "bigint": np.int64, "double": np.float64}
 _FLAGS = [("passive", np.uint8), ("popular", bool), ("owner", bool), ("starts_shelf", bool)]
-_PARCELS = "bucket int, size int, records binary, names binary"
+_PARCELS = "bucket int, size int, kinds int, records binary, codes binary, names binary"
 
 # Takes the two entries of each meeting, in order of their pair, and where each pair starts. Gives
 # for each result row a meeting of its pair, and the columns of those rows.
@@ -198,20 +198,40 @@ def _send(
         part = records.take(sent)
         part["owner"][np.searchsorted(sent, own)] = True
         part["starts_shelf"][_run_starts(shelf[sent])] = True
-        text = rows[item].take(sent).buffers()[2][: int(part["length"].sum())]
-        header = [np.array([number], np.int32) for number in (bucket[own[0]], len(sent))]
-        packed = [[pa.compress(data, "zstd", asbytes=True)] for data in (part.tobytes(), text)]
-        yield pa.record_batch([*header, *packed], ["bucket", "size", "records", "names"])
+        yield _parcel(bucket[own[0]], part, rows[item].take(sent))
+
+
+def _parcel(bucket: int, records: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+    """Records are of few kinds, so each kind is sent once, and each entry as the code of its own."""
+    buffers = [None, pa.py_buffer(records.view(np.uint8))]
+    whole = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), buffers)
+    coded = whole.dictionary_encode()
+    kinds = len(coded.dictionary)
+    header = {"bucket": bucket, "size": len(records), "kinds": kinds}
+    contents = {
+        "records": coded.dictionary.buffers()[1][: kinds * records.itemsize],
+        "codes": coded.indices.to_numpy().astype(np.min_scalar_type(kinds)).tobytes(),
+        "names": names.buffers()[2][: int(records["length"].sum())],
+    }
+    return pa.record_batch(
+        {name: np.array([number], np.int32) for name, number in header.items()}
+        | {name: [pa.compress(data, "zstd", asbytes=True)] for name, data in contents.items()}
+    )
+
+
+def _decompressed(data: bytes, size: int, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * layout.itemsize, "zstd"), layout)
 
 
 def _open(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> tuple[np.ndarray, pa.Array]:
     """The entries in some parcels, and the names of their items."""
     records, text = bytearray(), bytearray()
     for parcel in (row for batch in batches for row in batch.to_pylist()):
-        part = pa.decompress(parcel["records"], parcel["size"] * layout.itemsize, "zstd")
-        length = int(np.frombuffer(part, layout)["length"].sum())
-        records += part
-        text += pa.decompress(parcel["names"], length, "zstd")
+        kinds = _decompressed(parcel["records"], parcel["kinds"], layout)
+        codes = _decompressed(parcel["codes"], parcel["size"], np.min_scalar_type(len(kinds)))
+        part = kinds.take(codes)
+        records += part.tobytes()
+        text += pa.decompress(parcel["names"], int(part["length"].sum()), "zstd")
     records = np.frombuffer(records, layout)
     bounds = pa.py_buffer(np.append(0, np.cumsum(records["length"], dtype=np.int64)))
     return records, pa.LargeStringArray.from_buffers(len(records), bounds, pa.py_buffer(text))
