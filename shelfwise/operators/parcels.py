@@ -30,6 +30,7 @@ SIFT_FROM = 8
 PARCELS = "_task int, side int, rows binary"
 
 _BATCH_ROWS = 4_096
+_JOINED_AT_ONCE = 16 * _BATCH_ROWS
 
 Keys = Sequence[Column | str]
 
@@ -91,14 +92,14 @@ def lookup(
         raise ValueError(f"unknown kind of lookup: {how}")
     table = table.select(*keys) if how == "left_semi" else table
 
-    def attach(chunk: pa.Table, offered: pa.Table) -> pa.Table:
+    def attach(chunk: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
         own, wanted = _codes(offered, chunk, keys)
         places = pc.index_in(wanted, pa.array(own))
         if how != "left":
             chunk, places = chunk.filter(places.is_valid()), places.drop_null()
         for name in offered.drop_columns(keys).column_names:
             chunk = chunk.append_column(name, offered[name].take(places))
-        return chunk
+        yield chunk
 
     added = [StructField(field.name, field.dataType) for field in table.drop(*keys).schema]
     like, selective = rows if like is None else like, selective or how == "left_semi"
@@ -110,7 +111,7 @@ def collect(
 ) -> DataFrame:
     """As :func:`lookup`, but add the table's few rows of each key as one array; null if none."""
 
-    def attach(chunk: pa.Table, offered: pa.Table) -> pa.Table:
+    def attach(chunk: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
         own, wanted = _codes(offered, chunk, keys)
         different, sizes = np.unique(own, return_counts=True)
         values = offered.drop_columns(keys).take(np.argsort(own, kind="stable"))
@@ -119,12 +120,30 @@ def collect(
             np.append(0, np.cumsum(sizes)).astype(np.int32),
             pa.StructArray.from_arrays(columns, fields=list(values.schema)),
         )
-        return chunk.append_column(name, lists.take(pc.index_in(wanted, pa.array(different))))
+        yield chunk.append_column(name, lists.take(pc.index_in(wanted, pa.array(different))))
 
     added = [StructField(name, ArrayType(table.drop(*keys).schema))]
     return _beside(rows, table, keys, rows if like is None else like, attach, added)
 
 
+def join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As an inner :func:`lookup`, for a table with up to some hundred rows of each key."""
+
+    def attach(chunk: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
+        own, wanted = _codes(offered, chunk, keys)
+        order = np.argsort(own, kind="stable")
+        starts, stops = (np.searchsorted(own[order], wanted, side) for side in ("left", "right"))
+        values, ends = offered.drop_columns(keys), np.cumsum(stops - starts)
+        for first in range(0, ends[-1], _JOINED_AT_ONCE):
+            matches = np.arange(first, min(first + _JOINED_AT_ONCE, ends[-1]))
+            asking = np.searchsorted(ends, matches, "right")
+            found = values.take(order[stops[asking] - ends[asking] + matches])
+            names = chunk.column_names + found.column_names
+            yield pa.table(chunk.take(asking).columns + found.columns, names)
+
+    return _beside(rows, table, keys, rows, attach, table.drop(*keys).schema.fields)
+
+
 def pack(rows: pa.Table, side: int = 0) -> Iterator[pa.RecordBatch]:
     """One of the ``PARCELS`` for each ``_task`` that the rows name."""
     if not len(rows):
@@ -196,7 +215,7 @@ def _beside(
     table: DataFrame,
     keys: Sequence[str],
     like: DataFrame,
-    attach: Callable[[pa.Table, pa.Table], pa.Table],
+    attach: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
     added: list[StructField],
     together: Keys = (),
     selective: bool = False,
@@ -219,7 +238,7 @@ def _beside(
 
     def work(asking: Iterator[pa.Table], offered: Iterator[pa.Table]) -> Iterator[pa.Table]:
         whole = pa.concat_tables(offered).combine_chunks()
-        return (attach(chunk, whole) for chunk in asking if len(chunk))
+        return (part for chunk in asking if len(chunk) for part in attach(chunk, whole))
 
     return _exchange(sides, bounds[-1], work, StructType(rows.schema.fields + added))
 

@@ -108,10 +108,13 @@ def all_cohorts(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return everyone.unionByName(lookup(ratings, memberships(users), ["user_id"]))
 
 
-def weigh_by_cohort(rows: DataFrame, users: DataFrame) -> DataFrame:
+def weigh_by_cohort(
+    rows: DataFrame, users: DataFrame, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Repeat each row for range 0 and its reader's ranges, with ``age_range`` and ``n_matches``.
 
     Unlike :func:`all_cohorts` this reads the rows once and counts listings instead of copying.
+    ``join`` takes the place of :func:`lookup` in finding each row's reader, and may add columns.
     """
     ranges = (
         cohort_weights(users)
@@ -125,7 +128,8 @@ def weigh_by_cohort(rows: DataFrame, users: DataFrame) -> DataFrame:
         for number, weight in weights.items()
     ]
     return (
-        lookup(rows, ranges, ["user_id"], "left")
-        .select(*rows.columns, F.inline(F.array(*copies)))
+        join(rows, ranges, ["user_id"], "left")
+        .select("*", F.inline(F.array(*copies)))
+            .drop(*map(str, AGE_RANGES))
         .dropna(subset="n_matches")
     )

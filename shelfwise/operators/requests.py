@@ -16,18 +16,20 @@ from shelfwise.errors import BadRequestError
 from shelfwise.functions.numbers import INTEGER_PATTERN, matches
 from shelfwise.functions.ratings import AGE_RANGES, ALL_AGES
 from shelfwise.operators import parcels
-from shelfwise.operators.joins import KEY_SLOTS, lookup, tiled_join
+from shelfwise.operators.joins import KEY_SLOTS, TILE_ROWS, lookup, sift, tiled_join
 from shelfwise.operators.pairs import (
     ACTIVE_FROM,
     MOMENTS,
     PAIR_SUMS,
     active_readers,
+    entries_by_reader,
+    store_entries,
     times,
 )
 from shelfwise.operators.ranking import number_rows, top_per_group
 from shelfwise.operators.ratings import DEFAULT_ISBN, DEFAULTS, Settings, positive, weigh_by_cohort
 from shelfwise.operators.recommend import best_first
-from shelfwise.operators.similarity import cosine, single_rating
+from shelfwise.operators.similarity import cosine
 from shelfwise.sources.storage import finish_step, materialize
 
 # The most readers that one asked-for book holds back; each costs a lookup per candidate.
@@ -108,29 +110,28 @@ def answer(
     calls = parse(requests, defaults).where("reason IS NULL")
     calls = calls.withColumn("age_range", effective_range("age_range"))
     calls = materialize(calls.select("request_id", *CALL), "calls")
-    kept = positive(ratings, defaults)
-    books = materialize(calls.selectExpr("seed_isbn AS isbn").distinct(), "books")
-    asked = _stored_entries(kept, books)
-    entries = _stored_entries(kept, finish_step(asked.select("user_id").distinct(), "readers"))
-
-    seeds = parcels.lookup(
-        asked, finish_step(active_readers(entries), "readers"), ["user_id"], "left"
-    )
-    seeds = weigh_by_cohort(seeds.withColumnRenamed("isbn", "seed_isbn"), users)
-    seeds = times(seeds, F.col("n_matches") * F.col("n_matches")).drop("n_matches")
     questions = materialize(_questions(calls), "questions")
-    seeds = finish_step(parcels.lookup(finish_step(seeds, "seeds"), questions, _QUESTION), "seeds")
-    scored = cosine(_sums_with_seeds(seeds, entries)).where(_WITHIN_LIMITS).drop(*_LIMITS)
+    entries = store_entries(entries_by_reader(positive(ratings, defaults), ratings))
+    active = finish_step(active_readers(entries), "readers")
+    seeds = _seeds(questions, entries, active, users)
+    scored = cosine(_sums_with_seeds(seeds, entries, active)).where(_WITHIN_LIMITS).drop(*_LIMITS)
     answers = per_request(calls, rank_per_call(calls, scored))
     return answers.select("request_id", "isbn", "seed_isbn", "place", "similarity", "pairs_num")
 
 
-def _stored_entries(ratings: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The entries of the books, or of the readers, in a stored table of one column."""
-    chosen = parcels.lookup(ratings, wanted, wanted.columns, "left_semi")
-    singles = chosen.select("user_id", "isbn", single_rating(F.col("book_rating")).alias("own"))
-    singles = singles.select("user_id", "isbn", "own.*").withColumn("n", F.col("n").cast("long"))
-    return finish_step(parcels.add_up(singles, MOMENTS, ratings.count()), "entries")
+def _seeds(
+    questions: DataFrame, entries: DataFrame, active: DataFrame, users: DataFrame
+) -> DataFrame:
+    """The entries of each question's book, weighted for its range, with limits and ``activity``."""
+    asked = sift(entries.withColumnRenamed("isbn", "seed_isbn"), questions, ["seed_isbn"])
+
+    def with_readers(rows: DataFrame, ranges: DataFrame, keys: list[str], how: str) -> DataFrame:
+        readers = finish_step(ranges.join(active, keys, "full"), "readers")
+        return parcels.lookup(rows, readers, keys, how)
+
+    seeds = weigh_by_cohort(asked, users, with_readers)
+    seeds = times(seeds, F.col("n_matches") * F.col("n_matches")).drop("n_matches")
+    return finish_step(parcels.lookup(finish_step(seeds, "seeds"), questions, _QUESTION), "seeds")
 
 
 def asked_for(scored: DataFrame, calls: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def _questions(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*_QUESTION).agg(*(F.min(limit).alias(limit) for limit in _LIMITS))
 
 
-def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
+def _sums_with_seeds(seeds: DataFrame, entries: DataFrame, active: DataFrame) -> DataFrame:
     """Exact pair sums of each question's book with the books that may reach its ``min_pairs``.
 
     A question holds back its most active readers, whose books would otherwise be walked once for
@@ -177,7 +178,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     meets = F.when(F.col("n") > 1, F.lit([False, True])).otherwise(F.lit([False]))
     partners = _packed(entries.withColumn("held", F.explode(meets)), "partner")
 
-    met = tiled_join(_packed(marked.drop("activity"), "seed"), partners, ["user_id", "held"])
+    met = _meetings(_packed(marked.drop("activity"), "seed"), partners, active)
     shelf = F.coalesce(F.when(~F.col("held"), F.col("activity")), F.lit(ACTIVE_FROM))
     size = marked.agg(F.sum(shelf)).first()[0] or 0
     sums = parcels.add_up(_products(met.where("isbn != seed_isbn")), _COSINE_SUMS, size)
@@ -192,6 +193,18 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame) -> DataFrame:
     return parcels.add_up(parts, _COSINE_SUMS, candidates.count() + probes.count())
 
 
+def _meetings(seeds: DataFrame, partners: DataFrame, active: DataFrame) -> DataFrame:
+    """Each seed with the partners on its shelf: in parcels, or in tiles if the shelf is long."""
+    key, slot = ["user_id", "held"], F.pmod(F.xxhash64("user_id"), F.lit(KEY_SLOTS))
+    long_shelves = active.where(F.col("activity") > TILE_ROWS).select(slot.alias("slot")).distinct()
+
+    def sides(how: str) -> list[DataFrame]:
+        is_long = slot == F.col("slot")
+        return [side.join(F.broadcast(long_shelves), is_long, how) for side in (seeds, partners)]
+
+    return parcels.join(*sides("left_anti"), key).unionByName(tiled_join(*sides("left_semi"), key))
+
+
 def _products(met: DataFrame) -> DataFrame:
     """What each meeting of a ``seed`` and a ``partner`` adds to the sums of their books."""
     terms = {name: F.expr(f"seed.{x} * partner.{y}") for name, (x, y) in PAIR_SUMS.items()}
