@@ -38,6 +38,9 @@ MAX_SHELF = 100_000
 ITEM_SLOTS = 1 << 16
 POPULAR_FROM = 10_000
 
+# Shelves are measured in this many slots, by how far the slots' sizes stray from their mean.
+SHELF_SLOTS = 1 << 12
+
 _NUMBERS = {"int": np.int32, "bigint": np.int64, "double": np.float64}
 _FLAGS = [("passive", np.uint8), ("popular", bool), ("owner", bool), ("starts_shelf", bool)]
 _PARCELS = "bucket int, size int, kinds int, records binary, codes binary, names binary"
@@ -51,7 +54,7 @@ Summary = Callable[
 
 @dataclass(frozen=True)
 class Shelves:
-    """A stored table of ``size`` entries that form at most ``pairs`` pairs."""
+    """A stored table of ``size`` entries that form about ``pairs`` pairs."""
 
     entries: DataFrame
     item: str
@@ -67,9 +70,10 @@ class Shelves:
         key = [*within, "user_id", item]
         passive = "passive" if "passive" in entries.columns else F.lit(0).alias("passive")
         entries = entries.select(*key, *MOMENTS, passive).dropna(subset=key)
-        sizes = entries.groupBy(*within, "user_id").count()
-        measured = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)) / 2, F.max("count")).first()
-        size, pairs, longest = (value or 0 for value in measured)
+        sizes = entries.groupBy(F.pmod(F.xxhash64(*within, "user_id"), F.lit(SHELF_SLOTS))).count()
+        measured = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)), F.max("count")).first()
+        size, squares, fullest = (value or 0 for value in measured)
+        pairs, longest = (squares - size**2 / SHELF_SLOTS) / 2, fullest - size // SHELF_SLOTS
         slots = entries.groupBy(F.expr(_slot(item))).count()
         popular = slots.where(F.col("count") > POPULAR_FROM + 2 * size / ITEM_SLOTS)
         found = popular.collect() if size > POPULAR_FROM else []

@@ -27,3 +27,17 @@ def test_an_entry_travels_with_a_code_for_its_ratings(spark, keen_entries, monke
     (pairs,) = Pairing().shelf_sums(measured).agg(F.sum("pairs_num")).first()
     assert shuffled_bytes(spark) - before < 19 * measured.size
     assert 2 * pairs == 1000 * 30**2 - keen_entries.agg(F.sum(F.pow("n", 2))).first()[0]
+
+
+def test_shelves_are_measured_without_a_shuffled_row_for_each_reader(spark):
+    entries = spark.range(600_000, numPartitions=2).selectExpr(
+        "if(id < 2000, 'avid', string(id div 5)) AS user_id",
+        "string(id % 2000) AS isbn",
+        *(f"1L AS {moment}" for moment in shelves.MOMENTS),
+    )
+    before = shuffled_bytes(spark)
+    measured = shelves.Shelves.of(entries)
+    assert shuffled_bytes(spark) - before < measured.size / 2
+    assert measured.size == 600_000
+    assert measured.longest == pytest.approx(2000, rel=0.1)
+    assert measured.pairs == pytest.approx((2000**2 + 5 * 598_000) / 2, rel=0.1)
