@@ -19,6 +19,7 @@ from shelfwise.operators import parcels
 from shelfwise.operators.joins import KEY_SLOTS, TILE_ROWS, lookup, sift, tiled_join
 from shelfwise.operators.pairs import (
     ACTIVE_FROM,
+    COSINE_SUMS,
     MOMENTS,
     PAIR_SUMS,
     active_readers,
@@ -37,7 +38,6 @@ MAX_HELD_READERS = 8
 
 _QUESTION = ["seed_isbn", "age_range"]
 _LIMITS = ["min_similarity", "min_pairs"]
-_COSINE_SUMS = ("pairs_num", "sum_xx", "sum_yy", "sum_xy")
 _WITHIN_LIMITS = "similarity >= min_similarity AND pairs_num >= min_pairs"
 
 # Requests that agree in these columns are one call, and have the same answer.
@@ -181,7 +181,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame, active: DataFrame) ->
     met = _meetings(_packed(marked.drop("activity"), "seed"), partners, active)
     shelf = F.coalesce(F.when(~F.col("held"), F.col("activity")), F.lit(ACTIVE_FROM))
     size = marked.agg(F.sum(shelf)).first()[0] or 0
-    sums = parcels.add_up(_products(met.where("isbn != seed_isbn")), _COSINE_SUMS, size)
+    sums = parcels.add_up(_products(met.where("isbn != seed_isbn")), COSINE_SUMS, size)
     close = F.col("pairs_num") >= F.col("min_pairs") - _budget()
     candidates = finish_step(sums.where(close), "candidates")
 
@@ -190,7 +190,7 @@ def _sums_with_seeds(seeds: DataFrame, entries: DataFrame, active: DataFrame) ->
     probes = finish_step(probes.select(*CALL, "isbn", F.inline("readers")), "probes")
     found = parcels.lookup(probes, _packed(entries.where("n = 1"), "partner"), ["user_id", "isbn"])
     parts = candidates.unionByName(_products(found))
-    return parcels.add_up(parts, _COSINE_SUMS, candidates.count() + probes.count())
+    return parcels.add_up(parts, COSINE_SUMS, candidates.count() + probes.count())
 
 
 def _meetings(seeds: DataFrame, partners: DataFrame, active: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def _meetings(seeds: DataFrame, partners: DataFrame, active: DataFrame) -> DataF
 def _products(met: DataFrame) -> DataFrame:
     """What each meeting of a ``seed`` and a ``partner`` adds to the sums of their books."""
     terms = {name: F.expr(f"seed.{x} * partner.{y}") for name, (x, y) in PAIR_SUMS.items()}
-    return met.select(*CALL, "isbn", *(terms[name].alias(name) for name in _COSINE_SUMS))
+    return met.select(*CALL, "isbn", *(terms[name].alias(name) for name in COSINE_SUMS))
 
 
 def _budget() -> Column:

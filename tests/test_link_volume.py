@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import shelves
+from shelfwise.operators import shelves, similarity
 from shelfwise.operators.pairs import Pairing, to_entries
+from shelfwise.operators.ratings import ANY_AGE
 from shelfwise.sources.storage import materialize
-from tests.support import shuffled_bytes
+from tests.support import frame, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,13 @@ def test_shelves_are_measured_without_a_shuffled_row_for_each_reader(spark):
     assert measured.size == 600_000
     assert measured.longest == pytest.approx(2000, rel=0.1)
     assert measured.pairs == pytest.approx((2000**2 + 5 * 598_000) / 2, rel=0.1)
+
+
+def test_candidate_links_carry_only_the_sums_of_their_cosine(spark, monkeypatch):
+    carried, settle = [], Pairing.settle
+    monkeypatch.setattr(
+        Pairing, "settle", lambda *args: carried.extend(args[1].columns) or settle(*args)
+    )
+    rated = frame(spark, "book_ratings", [(str(at), isbn, 8) for at in range(10) for isbn in "ab"])
+    assert similarity.links(rated, None, ANY_AGE).collect() == [("a", "b", 1.0, 10)]
+    assert carried == ["isbn1", "isbn2", "pairs_num", "sum_xx", "sum_yy", "sum_xy"]
