@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.components import stars
 from shelfwise.operators.grouping import with_group_size
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, sift
 from shelfwise.operators.similarity import both_ways
 from shelfwise.sources.storage import LoopState, materialize, scratch_folder
 
@@ -41,7 +41,9 @@ def hops_from(links: DataFrame, isbn: str) -> DataFrame:
     behind = frontier = (levels / "hops=0").write(start)
     for hops in count(1):
         sources = frontier.select(F.col("isbn").alias("via_isbn"))
-        reached = lookup(edges, sources, ["via_isbn"], "left_semi").groupBy("isbn")
+        # Without sifting, every level would shuffle all edges again.
+        leaving = sift(edges, sources, ["via_isbn"])
+        reached = lookup(leaving, sources, ["via_isbn"], "left_semi").groupBy("isbn")
         reached = reached.agg(F.min("via_isbn").alias("via_isbn"))
         # Links go both ways, so a step can only lead back to the last two levels.
         fresh = reached.join(frontier.union(behind), "isbn", "left_anti")

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import shelves, similarity
+from shelfwise.operators import graph, shelves, similarity
 from shelfwise.operators.pairs import Pairing, to_entries
 from shelfwise.operators.ratings import ANY_AGE
 from shelfwise.sources.storage import materialize
-from tests.support import frame, shuffled_bytes
+from tests.support import bag, frame, session_settings, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,13 @@ def test_candidate_links_carry_only_the_sums_of_their_cosine(spark, monkeypatch)
     rated = frame(spark, "book_ratings", [(str(at), isbn, 8) for at in range(10) for isbn in "ab"])
     assert similarity.links(rated, None, ANY_AGE).collect() == [("a", "b", 1.0, 10)]
     assert carried == ["isbn1", "isbn2", "pairs_num", "sum_xx", "sum_yy", "sum_xy"]
+
+
+def test_hops_shuffle_only_the_links_that_leave_the_frontier(spark):
+    others = spark.range(50_000, numPartitions=2).selectExpr("'x' || id isbn1", "'y' || id isbn2")
+    links = others.union(frame(spark, "isbn1 string, isbn2 string", ["ab", "bc"]))
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bag(graph.hops_from(links, "a"))
+    assert shuffled_bytes(spark) - before < others.count()
+    assert found == bag([("a", 0, None), ("b", 1, "a"), ("c", 2, "b")])
