@@ -62,3 +62,14 @@ def test_hops_shuffle_only_the_links_that_leave_the_frontier(spark):
         found = bag(graph.hops_from(links, "a"))
     assert shuffled_bytes(spark) - before < others.count()
     assert found == bag([("a", 0, None), ("b", 1, "a"), ("c", 2, "b")])
+
+
+def test_held_entries_are_chosen_with_few_shuffled_bytes_each(spark, keen_entries):
+    offers = keen_entries.withColumn("activity", F.col("user_id").cast("long") % 10)
+    offers = materialize(offers.repartition(2, "user_id"), "offers")
+    before = shuffled_bytes(spark)
+    held = bag(Pairing(min_pairs=20).hold_back(offers))
+    assert shuffled_bytes(spark) - before < 10 * offers.count()
+    ranked = offers.toPandas().sort_values(["activity", "user_id"], ascending=[False, True])
+    spent = (ranked.n**2).groupby(ranked.isbn).cumsum()
+    assert held == bag(ranked[spent <= 15].itertuples(index=False))
