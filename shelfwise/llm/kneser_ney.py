@@ -35,7 +35,7 @@ from shelfwise.llm.shards import (
     sorted_distinct,
 )
 from shelfwise.llm.tokens import END, PACKED_TOKENS, SHAPE_MASK, SHAPES, TokenArrays, Tokens
-from shelfwise.llm.words import Words, unsigned
+from shelfwise.llm.words import Words, combine, unsigned
 from shelfwise.operators.joins import lookup, shuffle_partitions
 from shelfwise.sources.storage import (
     Folder,
@@ -110,9 +110,10 @@ class KneserNey:
         def wanted(rows: pa.Table, vocabulary: Excerpt) -> np.ndarray:
             keys = []
             for language, tokens in _unpacked(rows):
-                for view, grams in _views(language, tokens, vocabulary, order):
+                for view, symbols in _views(language, tokens, vocabulary):
                     # A context is the end of the n-gram before, or else the start of a text.
-                    keys += [sorted_distinct([gram_keys(view, grams[at:])]) for at in range(order)]
+                    runs = [gram_keys(view, [symbols.keys]), *_longer_runs(view, symbols, order)]
+                    keys += [sorted_distinct([run]) for run in runs]
                     keys += [gram_keys(view, [END] * length) for length in range(order)]
             return sorted_distinct(keys)
 
@@ -165,10 +166,17 @@ def probabilities(entries: Excerpt, language: int, grams: Sequence[np.ndarray])
     for start in reversed(range(len(grams))):
         own = entries.get(gram_keys(language, grams[start:]))[:, 0]
         _, total, spare = entries.get(gram_keys(language, grams[start:-1])).T
-        chance = np.where(total > 0, (own + spare * chance) / np.maximum(total, 1), chance)
+        chance = _interpolated(own, total, spare, chance)
     return chance
 
 
+def _interpolated(
+    own: np.ndarray, total: np.ndarray, spare: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """The probability at one order, given that at the ``lower`` one."""
+    return np.where(total > 0, (own + spare * lower) / np.maximum(total, 1), lower)
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Each ``language`` of the batch, with its rows."""
     languages = batch["language"].to_numpy()
@@ -244,14 +252,37 @@ def _decode(row: dict) -> Iterator[tuple[int, TokenArrays]]:
 
 
 def _views(
-    language: int, tokens: TokenArrays, vocabulary: Excerpt, order: int
-) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each view's language, and the n-gram that ends with each token, as arrays by position."""
+    language: int, tokens: TokenArrays, vocabulary: Excerpt
+) -> Iterator[tuple[int, TokenArrays]]:
+    """Each view's language, and the tokens with the symbols that they have in it."""
     for bits, known in zip(VIEWS.values(), vocabulary.get(gram_keys(language, [tokens.keys])).T):
-        grams = [np.where(known > 0, tokens.keys, tokens.keys & SHAPE_MASK)[tokens.index]]
-        for _ in range(1, order):
-            grams.insert(0, tokens.previous(grams[0]))
-        yield language ^ bits, grams
+        symbols = np.where(known > 0, tokens.keys, tokens.keys & SHAPE_MASK)
+        yield language ^ bits, TokenArrays(symbols, tokens.index, tokens.bounds)
+
+
+def _longer_runs(language: int, tokens: TokenArrays, order: int) -> Iterator[np.ndarray]:
+    """For each length from two, the :func:`gram_keys` of the n-gram that ends with each token."""
+    symbols, run = tokens.keys[tokens.index], gram_keys(language, [tokens.keys])[tokens.index]
+    for length in range(1, order):
+        run = combine(tokens.previous(run, gram_keys(language, [END] * length)), symbols)
+        yield run
+
+
+def _chances(entries: Excerpt, language: int, tokens: TokenArrays, order: int) -> np.ndarray:
+    """As :func:`probabilities`, for running text.
+
+    There a context is the n-gram that ends one token earlier, so its entry is at hand already.
+    Single symbols are looked up once for each different word.
+    """
+    words, total, spare = entries.get(gram_keys(language, [])).T
+    found = entries.get(gram_keys(language, [tokens.keys]))
+    chance = _interpolated(found[:, 0], total, spare, 1 / (SHAPES + words))[tokens.index]
+    found = found.take(tokens.index, axis=0)
+    for length, run in enumerate(_longer_runs(language, tokens, order), start=1):
+        _, total, spare = tokens.previous(found, entries.get(gram_keys(language, [END] * length))).T
+        found = entries.get(run)
+        chance = _interpolated(found[:, 0], total, spare, chance)
+    return chance
 
 
 def _surprises(
@@ -259,10 +290,10 @@ def _surprises(
 ) -> list[np.ndarray]:
     """For each view, the log perplexity of each text."""
     found = []
-    for name, (view, grams) in zip(VIEWS, _views(language, tokens, vocabulary, order)):
-        surprise = -np.log(probabilities(entries, view, grams))
+    for name, (view, symbols) in zip(VIEWS, _views(language, tokens, vocabulary)):
+        surprise = -np.log(_chances(entries, view, symbols, order))
         if name == "word":
-            surprise += _RARE_SURPRISE * (grams[-1] != tokens.keys[tokens.index])
+            surprise += _RARE_SURPRISE * (symbols.keys != tokens.keys)[tokens.index]
         found.append(tokens.text_sums(surprise) / np.diff(tokens.bounds))
     return found
 

@@ -54,10 +54,10 @@ class TokenArrays:
         """How often each key occurs."""
         return np.bincount(self.index, minlength=len(self.keys))
 
-    def previous(self, values: np.ndarray) -> np.ndarray:
-        """For each token the value of the one before it, or ``END`` at the start of a text."""
-        shifted = np.roll(values, 1)
-        shifted[self.bounds[:-1]] = END
+    def previous(self, values: np.ndarray, start: np.ndarray | np.uint64 = END) -> np.ndarray:
+        """For each token the value of the one before it, or ``start`` at the start of a text."""
+        shifted = np.roll(values, 1, axis=0)
+        shifted[self.bounds[:-1]] = start
         return shifted
 
     def text_sums(self, values: np.ndarray) -> np.ndarray:
