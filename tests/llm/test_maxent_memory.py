@@ -27,3 +27,21 @@ def test_a_gradient_takes_less_than_twice_its_own_size():
     assert peak < 2 * counts.nbytes
     firings = 4 * tree.depth * len(maxent.FEATURES)
     assert counts.sum(axis=(0, 2)) == pytest.approx([firings, firings])
+
+
+def test_the_gradient_of_a_long_block_needs_no_second_array_of_its_kind():
+    slots, settings = np.arange(SHAPES + 1), maxent.Settings(hash_bits=18)
+    tree = maxent._Softmaxes(settings, slots[:0], slots[:-1], slots, slots, slots[1:])
+    words = Excerpt(np.zeros(0, np.uint64), np.zeros((1, 2), np.int64))
+    zeros = np.zeros((tree.size + 1, settings.width), np.float32)
+    weights = Excerpt(np.arange(tree.size, dtype=np.uint64), zeros)
+    texts = pa.table({"text": ["several lengthier expressions " * 33] * 3_000})
+    tracemalloc.start()
+    try:
+        counts = maxent._feature_counts(texts, tree, words, weights)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.75 * counts.nbytes
+    firings = 300_000 * tree.depth * len(maxent.FEATURES)
+    assert counts.sum(axis=(0, 2), dtype=float) == pytest.approx([firings, firings])
