@@ -91,7 +91,7 @@ def deal_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
     frequent keys cause no skew. The column ``block`` depends on the row alone and thus survives
     a retry, and all uses of the result within one query share a single shuffle.
     """
-    return _deal_by_hash(docs, docs.agg(_text_bytes()).first()[0] or 0, block_bytes)
+    return _deal_by_hash(docs, text_size(docs), block_bytes)
 
 
 def deal_waves(
@@ -106,10 +106,10 @@ def deal_waves(
     """
     found = dict(docs.groupBy(F.spark_partition_id()).agg(_text_bytes()).collect())
     sizes = [found.get(number, 0) for number in range(max(found, default=0) + 1)]
-    waves = min(max_waves, math.ceil(max_waves * sum(sizes) / ALL_WAVES_BYTES))
+    waves = wave_count(sum(sizes), max_waves)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(sum(sizes) / max(waves, 1) / block_bytes))
-    if waves <= 1:
+    blocks = max(cores, math.ceil(sum(sizes) / waves / block_bytes))
+    if waves == 1:
         return [_deal_by_hash(docs, sum(sizes), block_bytes)[0]], blocks
 
     spans = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds_of(sizes))})")
@@ -123,6 +123,16 @@ def deal_waves(
     return dealt, waves * blocks
 
 
+def wave_count(size: int, max_waves: int) -> int:
+    """In how many waves to work through text of that many bytes."""
+    return max(1, min(max_waves, math.ceil(max_waves * size / ALL_WAVES_BYTES)))
+
+
+def text_size(docs: DataFrame) -> int:
+    """The bytes of all texts, and a few more for each row."""
+    return docs.agg(_text_bytes()).first()[0] or 0
+
+
 def _text_bytes() -> Column:
     return F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)
 

@@ -4,25 +4,29 @@ There are nearly as many different n-grams as tokens, and each is several times
 So they are counted in passes, each over the n-grams that end in its share of the symbols. All that
 end in the same two symbols meet in one shard, which can thus finish their counts at every order
 from two up. It passes on the frequent ones, and of the rest only the sums that smoothing needs.
+
+Languages and symbols travel as 32-bit numbers, in compressed arrays.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import hand_over, list_array
-from shelfwise.llm.shards import KEY, arrays, shard_rows
+from shelfwise.llm.batches import hand_over, run_sums
+from shelfwise.llm.shards import KEY, arrays, map_blocks, run_starts, shard_rows, sorted_distinct
 from shelfwise.llm.tokens import END, TokenArrays
 from shelfwise.llm.words import combine
 from shelfwise.operators.grouping import add_up
+from shelfwise.operators.joins import shuffle_partitions
 from shelfwise.sources.storage import Folder, releasing_shuffles
 
-# The roles of the rows that :func:`count_grams` returns.
+# The roles of :class:`Sums`.
 GRAM, CONTEXT, SPECTRUM = range(3)
 
 # Discounts are estimated from the numbers of n-grams with adjusted counts up to this one.
@@ -30,14 +34,44 @@ SPECTRUM_LIMIT = 4
 
 # A task merges this many n-grams before it deals them out, and sums up a shard in this many parts.
 # Both bound what it holds at a time, and never affect a count.
-GRAMS_AT_ONCE = 1 << 18
+GRAMS_AT_ONCE = 1 << 19
 PARTS_PER_SHARD = 4
 
-_ROWS = "role int, length int, language long, symbols array<long>, count long, adjusted long"
+NUMBER = np.dtype(np.uint32)
+
+_SUMS = "block int, role int, length int, width int, size long, values binary"
 
 Views = Callable[[dict], Iterator[tuple[int, TokenArrays]]]
 
 
+@dataclass(frozen=True)
+class Sums:
+    """Columns of statistics on the n-grams of one ``length``.
+
+    Below the highest order, an ``adjusted`` count is the number of different symbols seen before.
+    The ``role`` is one of these:
+
+    - ``GRAM``: the ``symbols`` have this ``count`` and ``adjusted`` count. All single symbols are
+      listed, and longer n-grams from the least count on.
+    - ``CONTEXT``: the sum of the ``adjusted`` counts of what follows the ``symbols``. The context
+      of every listed n-gram has one; that of no symbols has a part in each block.
+    - ``SPECTRUM``: a further ``count`` n-grams have the adjusted count ``symbols[0]``.
+    """
+
+    role: int
+    length: int
+    language: np.ndarray
+    count: np.ndarray
+    adjusted: np.ndarray
+    symbols: np.ndarray
+
+    @classmethod
+    def of(cls, role: int, length: int, columns: Sequence[np.ndarray]) -> "Sums":
+        """Add up columns of language, count, adjusted count and symbols."""
+        columns = np.ascontiguousarray(_added_up(columns)[1].T)
+        return cls(role, length, *columns[:3], columns[3:].view(KEY))
+
+
 def gram_keys(language: int | np.ndarray, symbols: Sequence[np.ndarray]) -> np.ndarray:
     """A hash of each run of symbols together with its language."""
     languages = np.array(language, np.int64, ndmin=1).view(np.uint64)
@@ -51,18 +85,13 @@ def count_grams(
     min_count: int,
     shards: int,
     passes: int,
+    blocks: int,
     folder: Folder,
 ) -> DataFrame:
     """Count the n-grams of the languages and tokens that ``views`` finds in each stored row.
 
-    Below the highest order, an ``adjusted`` count is the number of different symbols seen before.
-    For each ``language`` and ``length`` of n-grams, the ``role`` of a row is one of these:
-
-    - ``GRAM``: the ``symbols`` have this ``count`` and ``adjusted`` count. All single symbols are
-      listed, and longer n-grams from ``min_count`` on.
-    - ``CONTEXT``: part of the sum of the ``adjusted`` counts of what follows the ``symbols``. The
-      parts are complete for the context of every listed n-gram.
-    - ``SPECTRUM``: a further ``count`` n-grams have the adjusted count ``symbols[0]``.
+    It gives both as ``NUMBER``s, and ``END`` as 0. The result has ``blocks`` blocks, whose rows
+    :func:`block_sums` reads.
     """
     shards = max(math.ceil(shards / passes), stored.sparkSession.sparkContext.defaultParallelism)
     # A pass takes so little from each row that a task for every file would mostly be starting up.
@@ -75,49 +104,88 @@ def count_grams(
                     for language, tokens in views(batch.slice(at, 1).to_pylist()[0]):
                         turns = (gram_keys(language, [tokens.keys]) >> np.uint64(32)) % passes
                         grams = _ending_in(turns == number, tokens, order)
-                        yield [np.full(len(grams[0]), language, np.int64).view(KEY), *grams]
+                        yield [np.full(len(grams[0]), language, NUMBER), *grams]
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, *grams in _pooled(found(batches)):
-                yield from _deal(language, grams, shards * PARTS_PER_SHARD)
+                for dealt in _deal(language, grams, shards * PARTS_PER_SHARD):
+                    records = arrays(dealt["values"], np.dtype((NUMBER, (order + 2,))))
+                    yield pa.record_batch({"shard": dealt["shard"], **_compressed(records)})
 
-        partial = stored.mapInArrow(tally, "shard int, values binary").groupBy("shard")
-        summed = partial.applyInArrow(lambda parts: _sum_up(parts, order, min_count), _ROWS)
+        partial = stored.mapInArrow(tally, "shard int, size long, values binary").groupBy("shard")
+        summed = partial.applyInArrow(lambda parts: _sum_up(parts, order, min_count, blocks), _SUMS)
         with releasing_shuffles(folder.spark):
-            return (folder / str(number)).write(add_up(summed, ["count", "adjusted"]))
-
-    counted = reduce(DataFrame.union, map(one_pass, range(passes))).coalesce(shards)
-    grams = counted.where(F.col("role") == GRAM)
-    singles, context = grams.where("length = 1"), {"role": F.lit(CONTEXT)}
-    # Something follows every token but an end, so these are contexts as often as they occur.
-    followed = grams.where((F.col("length") == order - 1) & (F.element_at("symbols", -1) != 0))
-    implied = [
-        followed.withColumns(context | {"length": F.lit(order), "adjusted": F.col("count")}),
-        singles.withColumns(context | {"symbols": F.array().cast("array<long>")}),
-        singles.withColumns(
-            {"role": F.lit(SPECTRUM), "symbols": F.array("adjusted"), "count": F.lit(1)}
-        ),
-    ]
-    return reduce(DataFrame.unionByName, implied, counted)
+            return (folder / str(number)).write(map_blocks(summed, gather, _SUMS))
+
+    def gather(sums: pa.Table) -> pa.Table:
+        return pa.concat_tables(_deal_sums(blocks, *kind) for kind in _by_kind(sums))
+
+    sums = reduce(DataFrame.union, map(one_pass, range(passes)))
+    return sums.repartition(shuffle_partitions(folder.spark), "block")
+
+
+def block_sums(block: pa.Table, order: int) -> Iterator[Sums]:
+    """The statistics in a block of :func:`count_grams`, and those that follow from them."""
+    for role, length, columns in _by_kind(block):
+        yield (sums := Sums.of(role, length, columns))
+        if role == GRAM and length == order - 1:
+            # Something follows every token but an end, so these are contexts whenever they occur.
+            followed = sums.symbols[-1] != END
+            columns = sums.language, sums.count, sums.count, *sums.symbols.view(np.int64)
+            yield Sums.of(CONTEXT, order, [own[followed] for own in columns])
+        if role == GRAM and length == 1:
+            yield Sums.of(CONTEXT, 1, [sums.language, sums.count, sums.adjusted])
+            yield Sums.of(SPECTRUM, 1, _spectrum(sums.language, sums.adjusted))
+
+
+def block_numbers(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different languages in a block of :func:`count_grams`, and its different symbols."""
+    found = [columns.view(KEY) for _, _, columns in _by_kind(block)]
+    languages, symbols = [own[0] for own in found], [own[3:].ravel() for own in found]
+    return sorted_distinct(languages), sorted_distinct(symbols)
+
+
+def spectra(counts: DataFrame, order: int) -> DataFrame:
+    """For each ``language`` and ``length``, the ``count`` of n-grams by low ``adjusted`` count."""
+
+    def listed(block: pa.Table) -> pa.Table:
+        parts = [np.zeros((4, 0), np.int64)]
+        for sums in block_sums(block, order):
+            if sums.role == SPECTRUM:
+                lengths = np.full_like(sums.count, sums.length)
+                parts.append([sums.language, lengths, sums.symbols[0].view(np.int64), sums.count])
+        return pa.table(list(np.hstack(parts)), ["language", "length", "adjusted", "count"])
+
+    parts = map_blocks(counts, listed, "language long, length long, adjusted long, count long")
+    return add_up(parts, ["count"])
 
 
 def _ending_in(chosen: np.ndarray, tokens: TokenArrays, order: int) -> list[np.ndarray]:
-    """The n-grams that end in one of the chosen keys, as arrays by position."""
+    """The n-grams that end in one of the chosen keys, as arrays by position. ``END`` is 0."""
     ends = np.flatnonzero(chosen.take(tokens.index))
     before = ends - np.repeat(tokens.bounds[:-1], np.diff(np.searchsorted(ends, tokens.bounds)))
     return [
-        np.where(before >= back, tokens.keys[tokens.index.take(ends - back, mode="clip")], END)
+        tokens.keys.take(tokens.index.take(ends - back, mode="clip")) * (before >= back)
         for back in reversed(range(order))
     ]
 
 
 def _merge(keys: np.ndarray, *measures: np.ndarray) -> list[np.ndarray]:
     """A position of each different key, and each measure's sum for that key."""
-    by_key = np.argsort(keys)
-    keys, is_first = keys[by_key], np.ones(len(keys), bool)
-    is_first[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(is_first)
-    return [by_key[first], *(np.add.reduceat(own[by_key], first) for own in measures)]
+    # Sorting keys with their positions in the last bits is several times faster than an argsort.
+    last_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    by_key = keys & ~last_bits
+    by_key |= np.arange(len(keys), dtype=KEY)
+    by_key.sort()
+    by_key &= last_bits
+    by_key = by_key.view(np.int64)
+    keys = keys.take(by_key)
+    if (keys[:-1] > keys[1:]).any():
+        rest = np.argsort(keys, kind="stable")
+        keys, by_key = keys.take(rest), by_key.take(rest)
+    first = run_starts(keys)
+    bounds = np.append(first, len(keys))
+    return [by_key.take(first), *(run_sums(own.take(by_key), bounds) for own in measures)]
 
 
 def _pooled(runs: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
@@ -135,51 +203,84 @@ def _pooled(runs: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
 
 def _deal(language: np.ndarray, grams: list[np.ndarray], shards: int) -> list[pa.RecordBatch]:
     """Records of language, symbols and count, in the shards of their last two symbols."""
-    at, count = _merge(gram_keys(language.view(np.int64), grams), np.ones(len(language), KEY))
-    language, *grams = (own[at] for own in (language, *grams))
-    records = np.column_stack([language, *grams, count])
-    dealt = shard_rows(shards, gram_keys(language.view(np.int64), grams[-2:]), values=records)
-    return hand_over(dealt.drop_columns("keys")).to_batches()
+    ends = gram_keys(language, grams[-2:])
+    at, count = _merge(reduce(combine, grams[:-2], ends), np.ones(len(language), np.uint8))
+    columns = [own.take(at) for own in (language, *grams)]
+    records = np.column_stack([*columns, count.astype(language.dtype)])
+    return shard_rows(shards, ends.take(at), values=records).drop_columns("keys").to_batches()
+
+
+def _compressed(parts: Iterable[np.ndarray]) -> dict[str, pa.Array]:
+    """The ``size`` and ``values`` of arrays of records, which compress best byte by like byte."""
+    sizes, values, codec = [], [], pa.Codec("zstd")
+    for records in parts:
+        sizes.append(records.nbytes)
+        values.append(codec.compress(np.ascontiguousarray(records.view(np.uint8).T), asbytes=True))
+    return {"size": pa.array(sizes, pa.int64()), "values": pa.array(values, pa.binary())}
+
 
+def _columns(parts: pa.Table, field: np.dtype, width: int) -> np.ndarray:
+    """The columns of all records in rows of :func:`_compressed`."""
+    codec, sizes = pa.Codec("zstd"), parts["size"].to_pylist()
+    found = (codec.decompress(own.as_buffer(), size) for own, size in zip(parts["values"], sizes))
+    planes = [np.frombuffer(own, np.uint8).reshape(width, field.itemsize, -1) for own in found]
+    planes = np.concatenate(planes, axis=2).swapaxes(0, 1)
+    return np.stack(list(planes), axis=2).view(field)[:, :, 0]
 
-def _sum_up(parts: pa.Table, order: int, min_count: int) -> pa.Table:
+
+def _sum_up(parts: pa.Table, order: int, min_count: int, blocks: int) -> pa.Table:
     """What the records of one shard contribute to :func:`count_grams`."""
-    records = np.concatenate(list(arrays(parts["values"], np.dtype((KEY, (order + 2,))))))
-    language, *symbols, count = records.T
-    language, count = language.view(np.int64), count.view(np.int64)
-    adjusted, found = count, []
+    language, *symbols, count = _columns(parts, NUMBER, order + 2)
+    found = []
+
+    def add(role: int, length: int, chosen: np.ndarray, *columns: np.ndarray) -> None:
+        at = np.flatnonzero(chosen)
+        found.append(_deal_sums(blocks, role, length, [own.take(at) for own in columns]))
+
     for length in range(order, 0, -1):
-        at, count, adjusted = _merge(gram_keys(language, symbols[-length:]), count, adjusted)
-        language, symbols = language[at], [own[at] for own in symbols[-length:]]
-        ones = np.ones_like(count)
-        roles = [(GRAM, (count >= min_count) | (length == 1), symbols, count)]
+        measures = [count] if length == order else [count, np.ones(len(count), np.uint8)]
+        at, *sums = _merge(gram_keys(language, symbols[-length:]), *measures)
+        count, adjusted = sums[0], sums[-1]
+        language, symbols = language.take(at), [own.take(at) for own in symbols[-length:]]
+        add(GRAM, length, (count >= min_count) | (length == 1), language, count, adjusted, *symbols)
         if length > 1:
-            roles.append((CONTEXT, (symbols[-2] == END) | (length < order), symbols[:-1], 0 * ones))
-            roles.append((SPECTRUM, adjusted <= SPECTRUM_LIMIT, [adjusted.view(KEY)], ones))
-        for role, chosen, run, counts in roles:
-            columns = (own[chosen] for own in (language, counts, adjusted, *run))
-            found.append(_rows(role, length, *columns))
-        adjusted = ones
+            chosen = (symbols[-2] == END) | (length < order)
+            add(CONTEXT, length, chosen, language, np.zeros_like(language), adjusted, *symbols[:-1])
+            found.append(_deal_sums(blocks, SPECTRUM, length, _spectrum(language, adjusted)))
     return hand_over(pa.concat_tables(found))
 
 
-def _rows(
-    role: int,
-    length: int,
-    language: np.ndarray,
-    count: np.ndarray,
-    adjusted: np.ndarray,
-    *symbols: np.ndarray,
-) -> pa.Table:
-    at, count, adjusted = _merge(gram_keys(language, symbols), count, adjusted)
-    flat = np.column_stack([own[at] for own in symbols]).ravel().view(np.int64)
-    return pa.table(
-        {
-            "role": np.full(len(at), role, np.int32),
-            "length": np.full(len(at), length, np.int32),
-            "language": language[at],
-            "symbols": list_array(flat, np.arange(len(at) + 1) * len(symbols)),
-            "count": count,
-            "adjusted": adjusted,
-        }
-    )
+def _spectrum(language: np.ndarray, adjusted: np.ndarray) -> list[np.ndarray]:
+    """How many n-grams of each language have each low adjusted count, as columns of sums."""
+    kinds = language.astype(np.int64) * (SPECTRUM_LIMIT + 1) + adjusted
+    kinds, count = np.unique(kinds[adjusted <= SPECTRUM_LIMIT], return_counts=True)
+    language, adjusted = np.divmod(kinds, SPECTRUM_LIMIT + 1)
+    return [language, count, np.zeros_like(count), adjusted]
+
+
+def _added_up(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and records of sums, given columns of language, count, adjusted count, symbols."""
+    language, count, adjusted, *symbols = columns
+    keys = gram_keys(language, [own.astype(KEY) for own in symbols])
+    at, count, adjusted = _merge(keys, count, adjusted)
+    language, *symbols = (own.take(at) for own in (language, *symbols))
+    return keys.take(at), np.column_stack([language, count, adjusted, *symbols])
+
+
+def _deal_sums(blocks: int, role: int, length: int, columns: Sequence[np.ndarray]) -> pa.Table:
+    """Rows of ``_SUMS``, in which all parts of one sum have the same block."""
+    keys, records = _added_up(columns)
+    dealt, width = shard_rows(blocks, keys, values=records), records.shape[1]
+    kind = {"role": role, "length": length, "width": width}
+    kind = {name: np.full(len(dealt), value, np.int32) for name, value in kind.items()}
+    values = _compressed(arrays(dealt["values"], np.dtype((np.int64, (width,)))))
+    return pa.table({"block": dealt["shard"], **kind, **values})
+
+
+def _by_kind(sums: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each role and length in rows of ``_SUMS``, with its columns."""
+    kinds = defaultdict(list)
+    for at, kind in enumerate(zip(*sums.select(["role", "length", "width"]).to_pydict().values())):
+        kinds[kind].append(at)
+    for (role, length, width), rows in sorted(kinds.items()):
+        yield role, length, _columns(sums.take(rows), np.dtype(np.int64), width)

@@ -15,22 +15,44 @@ first tells words from garble, but varies too much with repeated passages to tel
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.typing import DTypeLike
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwise.llm.batches import Results, deal_waves, slices
-from shelfwise.llm.gram_counts import CONTEXT, GRAM, SPECTRUM, count_grams, gram_keys
+from shelfwise.llm.batches import (
+    BLOCK_BYTES,
+    Results,
+    deal_waves,
+    hand_over,
+    release_memory,
+    slices,
+    small_batches,
+    text_size,
+    wave_count,
+)
+from shelfwise.llm.gram_counts import (
+    CONTEXT,
+    GRAM,
+    NUMBER,
+    block_numbers,
+    block_sums,
+    count_grams,
+    gram_keys,
+    spectra,
+)
 from shelfwise.llm.shards import (
+    KEY,
     SHARD_ROWS,
     Excerpt,
     Shards,
     map_blocks,
+    merge_shards,
     shard_rows,
     sorted_distinct,
 )
@@ -39,6 +61,7 @@ from shelfwise.llm.words import Words, combine, unsigned
 from shelfwise.operators.joins import lookup, shuffle_partitions
 from shelfwise.sources.storage import (
     Folder,
+    Stockpile,
     finish_step,
     releasing_shuffles,
     scratch_folder,
@@ -48,12 +71,19 @@ from shelfwise.sources.storage import (
 # The most waves in which texts are encoded and scored, and the counting passes for each of the
 # former. They trade Spark jobs for disk space, and never affect the model.
 ENCODING_WAVES = 6
-PASSES_PER_WAVE = 4
-SCORING_WAVES = 16
+PASSES_PER_WAVE = 1
+SCORING_WAVES = 12
+
+# The model is far smaller than its texts, so one shard of it serves this many blocks of them.
+BLOCKS_PER_SHARD = 8
 
 # What the model holds on a run of symbols: its discounted count as an n-gram, and as a context the
 # total count of what follows it and the part of that which is left to the lower order.
-_ENTRY = ("own", "total", "spare")
+_ENTRY = np.dtype((np.float64, (3,)))
+
+# What an entry is added up from: the first two of those, the discounted counts of the stored
+# n-grams that have the run as their context, and the number of these.
+_PARTS = ("own", "total", "used", "followers")
 
 # Each view is modelled as a language of its own: the real one with these bits flipped.
 VIEWS = {"build": 0, "word": 0x5851F42D4C957F2D}
@@ -83,6 +113,7 @@ class ModelSettings:
 class KneserNey:
     """The model as two tables by :func:`gram_keys`: each word's views, and the n-grams' entries.
 
+    A word's value for a view is above 0 if it stands for itself there.
     The entry of no symbols at all has the size of the language's vocabulary as its own count.
     """
 
@@ -112,9 +143,12 @@ class KneserNey:
             for language, tokens in _unpacked(rows):
                 for view, symbols in _views(language, tokens, vocabulary):
                     # A context is the end of the n-gram before, or else the start of a text.
-                    runs = [gram_keys(view, [symbols.keys]), *_longer_runs(view, symbols, order)]
-                    keys += [sorted_distinct([run]) for run in runs]
-                    keys += [gram_keys(view, [END] * length) for length in range(order)]
+                    singles = gram_keys(view, [symbols.keys])
+                    runs = [singles]
+                    for piece in symbols.pieces():
+                        runs += _longer_runs(singles, _text_starts(view, order), piece)
+                    keys.append(sorted_distinct(runs))
+                    keys += [gram_keys(view, []), _text_starts(view, order)]
             return sorted_distinct(keys)
 
         def score_block(rows: pa.Table, vocabulary: Excerpt, entries: Excerpt) -> pa.Table:
@@ -130,7 +164,8 @@ class KneserNey:
             vocabulary = self.vocabulary.ask(dealt, _word_keys)
             entries = self.entries.ask(dealt, wanted, vocabulary)
             scored = map_blocks(dealt, score_block, schema, vocabulary, entries)
-            return finish_step(scored, "scores")
+            with small_batches(scored.sparkSession):
+                return finish_step(scored, "scores")
 
         waves, _ = deal_waves(texts, SCORING_WAVES)
         return reduce(DataFrame.union, map(score_wave, waves))
@@ -139,21 +174,21 @@ class KneserNey:
 def fit(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> KneserNey:
     """The model of a table of ``text`` and ``language``, a long that is never null."""
     folder = scratch_folder(texts.sparkSession, "model")
-    nameless = texts.select(F.lit(0).alias("doc_id"), "language", "text")
-    waves, shards = deal_waves(nameless, ENCODING_WAVES)
-    passes = 1 + PASSES_PER_WAVE * (len(waves) - 1)
+    texts = texts.select("language", "text")
+    size, cores = text_size(texts), texts.sparkSession.sparkContext.defaultParallelism
+    waves, blocks = wave_count(size, ENCODING_WAVES), max(cores, math.ceil(size / BLOCK_BYTES))
+    shards, passes = max(cores, blocks // BLOCKS_PER_SHARD), 1 + PASSES_PER_WAVE * (waves - 1)
     with scratch_scope():
-        words = _vocabulary(_count_words(texts), settings)
-        listed = words.select("language", F.array("key").alias("symbols"), *VIEWS)
-        vocabulary = _store(listed, list(VIEWS), shards, folder / "vocabulary")
+        tokens = Stockpile(_split(texts, blocks, waves), waves, "tokens")
+        words = _vocabulary(tokens.rows, settings, shards)
+        vocabulary, names = _number(words, shards, folder / "vocabulary")
         grams = scratch_folder(texts.sparkSession, "grams")
         with scratch_scope():
-            encoded = reduce(DataFrame.union, (_encode(dealt, vocabulary) for dealt in waves))
+            encoded = reduce(DataFrame.union, (_encode(own, vocabulary) for own in tokens.use_up()))
             counts = count_grams(
-                encoded, _decode, settings.order, settings.min_count, shards, passes, grams
+                encoded, _decode, settings.order, settings.min_count, blocks, passes, shards, grams
             )
-        estimates = _estimate(counts, words, settings.min_count)
-        entries = _store(estimates, _ENTRY, shards, folder / "entries")
+        entries = _estimate(counts, words, names, settings, folder / "entries")
     return KneserNey(settings.order, vocabulary, entries)
 
 
@@ -218,37 +253,64 @@ def _unpacked(rows: pa.Table) -> Iterator[tuple[int, TokenArrays]]:
 
 
 def _word_keys(rows: pa.Table) -> np.ndarray:
-    return sorted_distinct([gram_keys(language, [own.keys]) for language, own in _unpacked(rows)])
+    """What a block needs from the vocabulary: its words, and its languages in each view."""
+    keys = []
+    for row in rows.select(["language", "keys"]).drop_null().to_pylist():
+        language = row["language"]
+        keys += [gram_keys(language, [np.frombuffer(row["keys"], KEY)]), _view_keys(language)]
+    return sorted_distinct(keys)
+
+
+def _view_keys(language: int) -> np.ndarray:
+    return gram_keys(np.array([language ^ bits for bits in VIEWS.values()]), [END])
+
+
+def _split(texts: DataFrame, blocks: int, waves: int) -> DataFrame:
+    """Runs of texts as ``language``, ``size`` and tokens, each in some ``wave`` and ``block``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, own in _by_language(batch):
+                for run in slices([own], limit=BLOCK_BYTES):
+                    tokens = Tokens(Words(run["text"]))
+                    row = {"language": language, "size": len(tokens.index), **tokens.pack()}
+                    yield pa.RecordBatch.from_pylist([row])
+        release_memory()
+
+    runs = texts.mapInArrow(split, f"language long, size long, {PACKED_TOKENS}")
+    block = F.pmod(F.xxhash64("language", "bounds", "keys"), F.lit(blocks)).cast("int")
+    return runs.withColumn("block", block).withColumn("wave", F.col("block") % waves)
 
 
-def _encode(dealt: DataFrame, vocabulary: Shards) -> DataFrame:
-    """Store the texts as tokens in which rare words are shapes, with flags for the small words."""
+def _encode(runs: DataFrame, vocabulary: Shards) -> DataFrame:
+    """Store runs of texts as tokens whose keys are the numbers of their symbols in both views."""
 
     def encode(rows: pa.Table, known: Excerpt) -> pa.Table:
         found = []
         for language, tokens in _unpacked(rows):
-            small, listed = known.get(gram_keys(language, [tokens.keys])).T > 0
-            symbols = np.where(listed, tokens.keys, tokens.keys & SHAPE_MASK)
-            keys, first, places = np.unique(symbols, return_index=True, return_inverse=True)
+            values = known.get(gram_keys(language, [tokens.keys]))
+            values[tokens.keys == END] = 0
+            shapes = (tokens.keys & SHAPE_MASK).astype(NUMBER)
+            symbols = np.where(values > 0, values[:, -1:], shapes[:, None]).view(KEY).ravel()
+            keys, places = np.unique(symbols, return_inverse=True)
             # Low numbers for frequent keys make the index small.
             order = np.argsort(-np.bincount(places, tokens.counts()))
-            index = np.argsort(order)[places][tokens.index]
+            index = np.argsort(order).astype(NUMBER).take(places).take(tokens.index)
             packed = TokenArrays(keys[order], index, tokens.bounds).pack()
-            found.append({"language": language, "small": small[first[order]].tobytes(), **packed})
+            found.append({"views": known.get(_view_keys(language))[:, -1].tolist(), **packed})
         return pa.Table.from_pylist(found)
 
-    dealt = _tokenize(dealt, dealt.select("language").schema, lambda texts, words: {})
-    schema = f"language long, small binary, {PACKED_TOKENS}"
-    encoded = map_blocks(dealt, encode, schema, vocabulary.ask(dealt, _word_keys))
+    dealt = runs.repartition(shuffle_partitions(runs.sparkSession), "block")
+    known = vocabulary.ask(dealt, _word_keys)
+    encoded = map_blocks(dealt, encode, f"views array<long>, {PACKED_TOKENS}", known)
     return finish_step(encoded, "tokens")
 
 
 def _decode(row: dict) -> Iterator[tuple[int, TokenArrays]]:
-    """Each view's language and tokens for a row of :func:`_encode`."""
+    """Each view's language and tokens, as numbers, for a row of :func:`_encode`."""
     tokens = TokenArrays.unpack(row)
-    build = np.where(np.frombuffer(row["small"], bool), tokens.keys, tokens.keys & SHAPE_MASK)
-    yield row["language"] ^ VIEWS["build"], TokenArrays(build, tokens.index, tokens.bounds)
-    yield row["language"] ^ VIEWS["word"], tokens
+    for language, symbols in zip(row["views"], tokens.keys.view(NUMBER).reshape(-1, len(VIEWS)).T):
+        yield language, TokenArrays(symbols.copy(), tokens.index, tokens.bounds)
 
 
 def _views(
@@ -260,29 +322,44 @@ def _views(
         yield language ^ bits, TokenArrays(symbols, tokens.index, tokens.bounds)
 
 
-def _longer_runs(language: int, tokens: TokenArrays, order: int) -> Iterator[np.ndarray]:
-    """For each length from two, the :func:`gram_keys` of the n-gram that ends with each token."""
-    symbols, run = tokens.keys[tokens.index], gram_keys(language, [tokens.keys])[tokens.index]
-    for length in range(1, order):
-        run = combine(tokens.previous(run, gram_keys(language, [END] * length)), symbols)
+@lru_cache
+def _text_starts(language: int, order: int) -> np.ndarray:
+    """For each length from two, the key of the context of a text's first token."""
+    return np.array([gram_keys(language, [END] * length)[0] for length in range(1, order)], KEY)
+
+
+def _longer_runs(
+    singles: np.ndarray, starts: np.ndarray, tokens: TokenArrays
+) -> Iterator[np.ndarray]:
+    """For each length from two, the :func:`gram_keys` of the n-gram that ends with each token.
+
+    ``singles`` has those of the tokens' keys, and ``starts`` the :func:`_text_starts`.
+    """
+    symbols, run = tokens.keys.take(tokens.index), singles.take(tokens.index)
+    for start in starts:
+        run = combine(tokens.previous(run, start), symbols)
         yield run
 
 
-def _chances(entries: Excerpt, language: int, tokens: TokenArrays, order: int) -> np.ndarray:
-    """As :func:`probabilities`, for running text.
+def _chances(
+    entries: Excerpt, language: int, tokens: TokenArrays, order: int
+) -> Iterator[tuple[TokenArrays, np.ndarray]]:
+    """As :func:`probabilities`, for running text: each piece of it with those of its tokens.
 
     There a context is the n-gram that ends one token earlier, so its entry is at hand already.
     Single symbols are looked up once for each different word.
     """
     words, total, spare = entries.get(gram_keys(language, [])).T
-    found = entries.get(gram_keys(language, [tokens.keys]))
-    chance = _interpolated(found[:, 0], total, spare, 1 / (SHAPES + words))[tokens.index]
-    found = found.take(tokens.index, axis=0)
-    for length, run in enumerate(_longer_runs(language, tokens, order), start=1):
-        _, total, spare = tokens.previous(found, entries.get(gram_keys(language, [END] * length))).T
-        found = entries.get(run)
-        chance = _interpolated(found[:, 0], total, spare, chance)
-    return chance
+    singles, starts = gram_keys(language, [tokens.keys]), _text_starts(language, order)
+    of_singles, of_starts = entries.get(singles), entries.get(starts)
+    lowest = _interpolated(of_singles[:, 0], total, spare, 1 / (SHAPES + words))
+    for piece in tokens.pieces():
+        chance, found = lowest.take(piece.index), of_singles.take(piece.index, axis=0)
+        for of_start, run in zip(of_starts, _longer_runs(singles, starts, piece)):
+            total, spare = (piece.previous(found[:, at], of_start[at]) for at in (1, 2))
+            found = entries.get(run)
+            chance = _interpolated(found[:, 0], total, spare, chance)
+        yield piece, chance
 
 
 def _surprises(
@@ -291,85 +368,167 @@ def _surprises(
     """For each view, the log perplexity of each text."""
     found = []
     for name, (view, symbols) in zip(VIEWS, _views(language, tokens, vocabulary)):
-        surprise = -np.log(_chances(entries, view, symbols, order))
-        if name == "word":
-            surprise += _RARE_SURPRISE * (symbols.keys != tokens.keys)[tokens.index]
-        found.append(tokens.text_sums(surprise) / np.diff(tokens.bounds))
+        sums, is_shape = [], symbols.keys != tokens.keys
+        for piece, chances in _chances(entries, view, symbols, order):
+            surprise = -np.log(chances)
+            if name == "word":
+                surprise += _RARE_SURPRISE * is_shape.take(piece.index)
+            sums.append(piece.text_sums(surprise))
+        found.append(np.concatenate(sums) / np.diff(tokens.bounds))
     return found
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            for language, own in _by_language(batch):
-                tokens = Tokens(Words(own["text"]))
-                keys = tokens.keys.view(np.int64)
-                columns = [np.full(len(keys), language), keys, tokens.counts()]
-                yield pa.record_batch(columns, ["language", "key", "count"])
-
-    partial = texts.mapInArrow(tally, "language long, key long, count long")
-    return partial.groupBy("language", "key").agg(F.sum("count").alias("count"))
-
+def _count_words(runs: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """The ``count`` of each ``language``'s end, and of each of its words from ``min_count`` on."""
 
-def _vocabulary(words: DataFrame, settings: ModelSettings) -> DataFrame:
-    """The words that stand for themselves, with a 1 for each view in which they do."""
-    folder = scratch_folder(words.sparkSession, "words")
-    with scratch_scope():
-        words = finish_step(words, "words")
-        sizes = words.groupBy("language").agg(F.sum("count").alias("tokens"))
-        known = lookup(words.where(F.col("count") >= settings.min_count), sizes, ["language"])
-        small = (F.col("count") >= settings.word_share * F.col("tokens")).cast("int")
-        known = known.select("language", "key", small.alias("build"), F.lit(1).alias("word"))
-        with releasing_shuffles(folder.spark):
-            return (folder / "rows").write(known)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, tokens in _unpacked(pa.table(batch)):
+                order = np.argsort(tokens.keys)
+                dealt = shard_rows(shards, tokens.keys[order], values=tokens.counts()[order])
+                dealt = dealt.append_column("language", pa.repeat(language, len(dealt)))
+                yield from dealt.to_batches()
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        words = Excerpt.of(parts, np.dtype(np.int64))
+        kept = np.flatnonzero((words.values[:-1] >= min_count) | (words.keys == END))
+        language, keys = pa.repeat(parts["language"][0], len(kept)), words.keys[kept].view(np.int64)
+        return pa.table({"language": language, "key": keys, "count": words.values[kept]})
+
+    partial = runs.mapInArrow(tally, f"{SHARD_ROWS}, language long").groupBy("language", "shard")
+    return partial.applyInArrow(add_up, "language long, key long, count long")
+
+
+def _vocabulary(runs: DataFrame, settings: ModelSettings, shards: int) -> DataFrame:
+    """Each language's end and frequent words, with a 1 for each view in which they are words."""
+    sizes = runs.groupBy("language").agg(F.sum("size").alias("tokens"))
+    words = _count_words(runs, settings.min_count, shards)
+    words = lookup(words, finish_step(sizes, "sizes"), ["language"])
+    own = F.col("count") >= settings.min_count
+    small = own & (F.col("count") >= settings.word_share * F.col("tokens"))
+    flags = small.cast("int").alias("build"), own.cast("int").alias("word")
+    return finish_step(words.select("language", "key", *flags), "words")
+
+
+def _number(words: DataFrame, shards: int, folder: Folder) -> tuple[Shards, Shards]:
+    """Number the words, and each view's language in the place of its end.
+
+    Returns the vocabulary, with the number as a word's value in the view of words, and the table
+    of what each number stands for.
+    """
+    is_end = F.col("key") == 0
+    numbered = words.where(~is_end).select("language", "key", "build", F.col("key").alias("name"))
+    for bits in VIEWS.values():
+        view = F.col("language").bitwiseXOR(bits)
+        numbered = numbered.union(words.where(is_end).select(view, "key", "build", view))
+    part = F.pmod(F.xxhash64("language", "key"), F.lit(shards))
+    rank = F.row_number().over(Window.partitionBy(part).orderBy("key", "language"))
+    number = SHAPES + part + shards * rank.cast("long")
+    too_many = F.raise_error("the vocabulary has more words than 32 bits can number")
+    number = F.when(number <= int(np.iinfo(NUMBER).max), number).otherwise(too_many)
+    numbered = finish_step(numbered.withColumn("word", number), "numbers")
+    by_word = numbered.select("language", F.array("key").alias("symbols"), *VIEWS)
+    by_number = numbered.selectExpr("0L AS language", "array(word) AS symbols", "name")
+    names = scratch_folder(folder.spark, "names") / "rows"
+    return (
+        _store(by_word, list(VIEWS), NUMBER, shards, folder),
+        _store(by_number, ["name"], np.int64, shards, names),
+    )
 
 
 def _discount(count: int) -> Column:
     """Aggregate: the discount of an adjusted count; half of it where the data give no estimate."""
     n1, n2, own, above = (
-        F.sum(F.when(F.col("symbols")[0] == n, F.col("count")).otherwise(0))
+        F.sum(F.when(F.col("adjusted") == n, F.col("count")).otherwise(0))
         for n in (1, 2, count, count + 1)
     )
     estimate = count - (count + 1) * F.try_divide(n1, n1 + 2 * n2) * F.try_divide(above, own)
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def _estimate(counts: DataFrame, words: DataFrame, min_count: int) -> DataFrame:
-    """The entries of the stored n-grams and of their contexts, by ``language`` and ``symbols``."""
+def _discounts(counts: DataFrame, order: int, folder: Folder) -> Shards:
+    """The three discounts, by the number of a language and the length of its n-grams."""
+    columns = {f"discount_{count}": _discount(count) for count in (1, 2, 3)}
+    models = spectra(counts, order).groupBy("language", F.array("length").alias("symbols"))
+    estimated = models.agg(*(value.alias(name) for name, value in columns.items()))
+    shards = counts.sparkSession.sparkContext.defaultParallelism
+    return _store(estimated, list(columns), np.float64, shards, folder)
 
-    def entries(rows: DataFrame) -> DataFrame:
-        values = [(F.col(name) if name in rows.columns else F.lit(0)) for name in _ENTRY]
-        run = "symbols" if "symbols" in rows.columns else F.array().cast("array<long>")
-        found = rows.select("language", run, *(value.cast("double") for value in values))
-        return found.toDF("language", "symbols", *_ENTRY)
 
-    parts = []
+def _vocabulary_sizes(words: DataFrame, shards: int, folder: Folder) -> Shards:
+    """The ``_PARTS`` that give the entry of no symbols its own count."""
+    sizes = []
     for view, bits in VIEWS.items():
         language = F.col("language").bitwiseXOR(bits).alias("language")
-        parts.append(entries(words.groupBy(language).agg(F.sum(view).alias("own"))))
-    role, model = F.col("role"), ["language", "length"]
-    estimated = F.array(*map(_discount, (1, 2, 3))).alias("discounts")
-    discounts = counts.where(role == SPECTRUM).groupBy(*model).agg(estimated)
-    grams = counts.where((role == GRAM) & (F.col("count") >= min_count))
-    own = F.col("adjusted") - F.col("discounts")[F.least("adjusted", F.lit(3)) - 1]
-    grams = lookup(grams, finish_step(discounts, "discounts"), model).withColumn("own", own)
-
-    context = F.slice("symbols", 1, F.col("length") - 1).alias("symbols")
-    masses = F.sum("adjusted").alias("total"), (F.sum("adjusted") - F.sum("own")).alias("spare")
-    contexts = (
-        grams.select("language", context, "own")
-        .unionByName(counts.where(role == CONTEXT), allowMissingColumns=True)
-        .groupBy("language", "symbols")
-        .agg(*masses)
-        .dropna(subset="spare")
-    )
-    parts += [entries(grams), entries(finish_step(contexts, "contexts"))]
-    return reduce(DataFrame.union, parts)
-
-
-def _store(rows: DataFrame, columns: Sequence[str], shards: int, folder: Folder) -> Shards:
+        sizes.append(words.groupBy(language).agg(F.sum(view).alias("own")))
+    rest = {"symbols": F.array().cast("array<long>"), **dict.fromkeys(_PARTS[1:], F.lit(0))}
+    sizes = reduce(DataFrame.union, sizes).withColumns(rest)
+    return _store(sizes, _PARTS, np.float64, shards, folder)
+
+
+def _estimate(
+    counts: DataFrame, words: DataFrame, names: Shards, settings: ModelSettings, folder: Folder
+) -> Shards:
+    """Write the entries of the stored n-grams and of their contexts."""
+    order, shards, scratch = settings.order, names.count, scratch_folder(folder.spark, "estimates")
+    sizes = _vocabulary_sizes(words, shards, scratch / "sizes")
+    layout = sizes.layout
+
+    def name_keys(block: pa.Table) -> np.ndarray:
+        return sorted_distinct([gram_keys(0, [numbers]) for numbers in block_numbers(block)])
+
+    def discount_keys(block: pa.Table) -> np.ndarray:
+        languages, lengths = block_numbers(block)[0], np.arange(1, order + 1, dtype=KEY)
+        return sorted_distinct([gram_keys(languages, [length]) for length in lengths])
+
+    def deal(keys: np.ndarray, **parts: np.ndarray) -> pa.Table:
+        keys, index = np.unique(keys, return_inverse=True)
+        values = np.zeros(len(keys), layout)
+        for name, added in parts.items():
+            values[:, _PARTS.index(name)] = np.bincount(index, added)
+        return shard_rows(shards, keys, values=values)
+
+    def contribute(block: pa.Table, known: Excerpt, discounts: Excerpt) -> pa.Table:
+        def named(numbers: np.ndarray) -> np.ndarray:
+            found = known.get(gram_keys(0, [numbers]))[:, 0].view(KEY)
+            return np.where(numbers < SHAPES, numbers, found)
+
+        parts = []
+        for sums in block_sums(block, order):
+            language, symbols = named(sums.language.view(KEY)), list(map(named, sums.symbols))
+            keys = gram_keys(language, symbols)
+            if sums.role == CONTEXT:
+                parts.append(deal(keys, total=sums.adjusted))
+            elif sums.role == GRAM:
+                stored = sums.count >= settings.min_count
+                adjusted = sums.adjusted[stored]
+                rates = discounts.get(gram_keys(sums.language[stored], [KEY.type(sums.length)]))
+                own = adjusted - rates[np.arange(len(rates)), np.minimum(adjusted, 3) - 1]
+                contexts = gram_keys(language, symbols[:-1])[stored]
+                parts.append(deal(keys[stored], own=own))
+                parts.append(deal(contexts, used=own, followers=np.ones_like(own)))
+        return pa.concat_tables(parts)
+
+    def finish(parts: pa.Table) -> pa.Table:
+        shard = Excerpt.of(parts, layout)
+        own, total, used, followers = shard.values[:-1].T
+        is_context = followers > 0
+        entries = np.column_stack([own, total * is_context, (total - used) * is_context])
+        kept = is_context | (own > 0)
+        return hand_over(shard_rows(shards, shard.keys[kept], values=entries[kept]))
+
+    discounts = _discounts(counts, order, scratch / "discounts").ask(counts, discount_keys)
+    parts = map_blocks(counts, contribute, SHARD_ROWS, names.ask(counts, name_keys), discounts)
+    entries = parts.union(sizes.rows).groupBy("shard").applyInArrow(finish, SHARD_ROWS)
+    with releasing_shuffles(folder.spark), small_batches(folder.spark):
+        return Shards(folder.write(entries), shards, _ENTRY)
+
+
+def _store(
+    rows: DataFrame, columns: Sequence[str], kind: DTypeLike, shards: int, folder: Folder
+) -> Shards:
     """Write the columns as a table by the key of ``language`` and ``symbols``."""
-    layout = np.dtype((np.float64, (len(columns),)))
+    layout = np.dtype((kind, (len(columns),)))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -380,13 +539,10 @@ def _store(rows: DataFrame, columns: Sequence[str], shards: int, folder: Folder)
                 keys = gram_keys(own["language"].to_numpy(), symbols)
                 keys, index = np.unique(keys, return_inverse=True)
                 values = np.zeros(len(keys), layout)
-                np.add.at(values, index, np.column_stack([own[name] for name in columns]))
+                for sums, name in zip(values.T, columns):
+                    np.add.at(sums, index, own[name].to_numpy().astype(kind))
                 yield from shard_rows(shards, keys, values=values).to_batches()
 
-    def merge(parts: pa.Table) -> pa.Table:
-        shard = Excerpt.of(parts, layout)
-        return shard_rows(shards, shard.keys, values=shard.values[:-1])
-
-    merged = rows.mapInArrow(keyed, SHARD_ROWS).groupBy("shard").applyInArrow(merge, SHARD_ROWS)
+    merged = merge_shards(rows.mapInArrow(keyed, SHARD_ROWS), shards, layout)
     with releasing_shuffles(folder.spark):
         return Shards(folder.write(merged), shards, layout)

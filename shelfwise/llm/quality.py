@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.batches import Results, run_sums
+from shelfwise.llm.batches import Results, even_ranges, run_sums
 from shelfwise.llm.columns import pack, row_key, unpack
 from shelfwise.llm.kneser_ney import VIEWS, ModelSettings, fit
+from shelfwise.llm.tokens import PIECE_TOKENS
 from shelfwise.llm.words import Words, combine, covered_by, repeats, window_hashes
 from shelfwise.operators.joins import lookup
 from shelfwise.sources.storage import finish_step, materialize
@@ -136,11 +137,20 @@ def _measure(texts: pa.Array, words: Words) -> Results:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    starts = words.window_starts(REPEAT_WINDOW)
-    text = np.repeat(np.arange(len(words.counts), dtype=np.uint64), words.counts)
-    windows = combine(text[starts], window_hashes(words.hashes(), REPEAT_WINDOW)[starts])
-    starts = starts[repeats(windows)]
-    return run_sums(covered_by(starts, starts + REPEAT_WINDOW, len(words)), words.bounds)
+    _, index = words.distinct()
+    found = np.zeros(len(words.counts), np.int64)
+    for first, last in even_ranges(words.counts, PIECE_TOKENS):
+        bounds = words.bounds[first : last + 1]
+        text = np.repeat(np.arange(last - first, dtype=np.uint64), np.diff(bounds))
+        # A word's hash holds its text, so a window that reaches into the next text equals no other.
+        hashes = combine(text, index[bounds[0] : bounds[-1]].astype(np.uint64))
+        windows = window_hashes(hashes, REPEAT_WINDOW)
+        ordered = np.sort(windows)
+        if (ordered[:-1] == ordered[1:]).any():
+            starts = np.flatnonzero(repeats(windows))
+            covered = covered_by(starts, starts + REPEAT_WINDOW, len(text))
+            found[first:last] = run_sums(covered, bounds - bounds[0])
+    return found
 
 
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:

@@ -5,12 +5,13 @@ classes by what it is made of, how it ends and how long it is.
 """
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from shelfwise.llm.batches import even_ranges
 from shelfwise.llm.words import Words, hash_strings
 
 SHAPES = 64
@@ -22,6 +23,9 @@ END = np.uint64(0)
 
 PACKED_TOKENS = "keys binary, index binary, bounds binary"
 
+# Arrays with a few values for each of this many tokens fit the processor's cache.
+PIECE_TOKENS = 1 << 13
+
 # The longest word, in code points, of each class of lengths but the last.
 _LENGTH_CLASSES = (4, 8, 16)
 
@@ -50,6 +54,12 @@ class TokenArrays:
         index = np.column_stack(list(planes.reshape(4, -1))).view(np.uint32).ravel()
         return TokenArrays(np.frombuffer(row["keys"], np.uint64), index.astype(np.intp), bounds)
 
+    def pieces(self) -> Iterator["TokenArrays"]:
+        """The same texts, each whole, in runs of about ``PIECE_TOKENS`` that share the keys."""
+        for start, stop in even_ranges(np.diff(self.bounds), PIECE_TOKENS):
+            bounds = self.bounds[start : stop + 1]
+            yield TokenArrays(self.keys, self.index[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def counts(self) -> np.ndarray:
         """How often each key occurs."""
         return np.bincount(self.index, minlength=len(self.keys))

@@ -177,6 +177,20 @@ def finish_step(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+class Stockpile:
+    """A scratch table that is used up one ``wave`` after the other; waves are numbered from 0."""
+
+    def __init__(self, rows: DataFrame, waves: int, purpose: str):
+        self._folder, self._waves = scratch_folder(rows.sparkSession, purpose) / "rows", waves
+        self.rows = self._folder.write(rows, ["wave"])
+
+    def use_up(self) -> Iterator[DataFrame]:
+        """The rows of each wave. They are removed from the disk when the next is asked for."""
+        for wave in range(self._waves):
+            yield self.rows.where(self.rows.wave == wave).drop("wave")
+            _remove_scratch(self._folder / f"wave={wave}")
+
+
 class LoopState:
     """The scratch table of a loop, where each pass is computed from the one before.
 
